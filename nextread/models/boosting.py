@@ -187,6 +187,7 @@ class _GrowingTree:
         self.leaves = [at for at, node in enumerate(self.nodes) if node.feature is None]
         for leaf, at in enumerate(self.leaves):
             self.nodes[at] = Node(leaf_value=leaf)
+        self.depth += 1
 
     def finish(self) -> Tree:
         for at in self.leaves:
