@@ -8,7 +8,7 @@ possessive, so matching is linear and needs no stack however long a field is.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 _BARE = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _CLOSED_FIELD = rf'(?:"[^"]*+")*+(?!"){_BARE}'

@@ -28,8 +28,9 @@ def section_location(section: Column) -> Column:
 
 
 def section_theme(section: Column) -> Column:
-    """What is left of the section without its location, wherever that occurs, and leading slashes."""
-    return F.ltrim(F.replace(section, section_location(section)), F.lit("/"))
+    """The section less every occurrence of its location and the slashes that then lead; whole without one."""
+    location = section_location(section)
+    return F.when(location == "", section).otherwise(F.ltrim(F.replace(section, location), F.lit("/")))
 
 
 def path_piece(path: Column, index: int) -> Column:
