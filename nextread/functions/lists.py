@@ -14,28 +14,21 @@ class ElementKind:
     data_type: str
 
     def is_broken_in(self, packed: Column) -> Column:
-        """Whether any element of the list is not of this kind."""
-        return packed.rlike(rf"(?:\A|,)(?! *+{self.pattern} *+(?:,|\z))")
+        """Whether any element of the list is not of this kind. Possessive loops need no stack."""
+        return ~packed.rlike(rf"\A *+{self.pattern} *+(?:, *+{self.pattern} *+)*+\z")
 
-    def unpack(self, packed: Column) -> Column:
-        """The typed elements of a list that is known not to be broken."""
-        if self.data_type == "string":
-            return F.split(F.trim(packed), " *, *")
-        return F.split(packed, ",").try_cast(f"array<{self.data_type}>")
+    def cast(self, element: Column) -> Column:
+        """An element that is known to be of this kind as a typed value."""
+        return F.trim(element).try_cast(self.data_type)
 
     def parse(self, element: Column) -> Column:
         """One element as a typed value, or null if it is not of this kind."""
-        return F.when(element.rlike(rf"\A *+{self.pattern} *+\z"), F.trim(element).try_cast(self.data_type))
+        return F.when(element.rlike(rf"\A *+{self.pattern} *+\z"), self.cast(element))
 
 
 IDENTIFIER = ElementKind(r"[^,]++", "string")
-WHOLE_NUMBER = ElementKind(r"[0-9]{1,13}", "bigint")
-DECIMAL_NUMBER = ElementKind(r"[0-9]{1,13}(?:\.[0-9]+)?", "double")
-
-
-def list_length(packed: Column) -> Column:
-    """The number of elements of a comma-joined list, empty ones included."""
-    return F.octet_length(packed) - F.octet_length(F.replace(packed, F.lit(","))) + 1
+WHOLE_NUMBER = ElementKind(r"[0-9]{1,13}+", "bigint")
+DECIMAL_NUMBER = ElementKind(r"[0-9]{1,13}+(?:\.[0-9]++)?+", "double")
 
 
 def quoted_ids(printed: Column) -> Column:

@@ -36,14 +36,14 @@ def light_clean(text: Column) -> Column:
     return unicode_lower(F.regexp_replace(spaced, r"\p{Nd}+", ""))
 
 
-def plain_words(text: Column) -> Column:
-    """The words of the text in lower-case ASCII. Digits vanish, so the letters around them join."""
-    return _runs_without_digits(ascii_lower(text), "[a-z_]+")
+def plain_words(ascii_text: Column) -> Column:
+    """The words of a text from ``ascii_lower``. Digits vanish, so the letters around them join."""
+    return _runs_without_digits(ascii_text, "[a-z_]+")
 
 
-def keyword_candidates(text: Column) -> Column:
+def keyword_candidates(ascii_text: Column) -> Column:
     """Like ``plain_words``, but keeping hyphens and leaving out links, addresses and very short words."""
-    prose = F.regexp_replace(F.regexp_replace(ascii_lower(text), LINK_PATTERN, ""), ADDRESS_PATTERN, "")
+    prose = F.regexp_replace(F.regexp_replace(ascii_text, LINK_PATTERN, ""), ADDRESS_PATTERN, "")
     return _runs_without_digits(prose, f"[a-z_-]{{{MIN_KEYWORD_LENGTH},}}")
 
 

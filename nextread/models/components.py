@@ -27,36 +27,45 @@ MAX_SCANS = 12
 # The search ends when a scan adds less than this share to the variance that the components capture.
 MIN_IMPROVEMENT = 0.01
 ROWS_PER_CHUNK = 256
+# Every task hands in a terms-by-directions sum, which only this many rows make worthwhile.
+MIN_ROWS_PER_TASK = 2_500
 
 
-def principal_coordinates(weights: DataFrame, pages: DataFrame, n_components: int, seed: int = DEFAULT_SEED) -> DataFrame:
+def principal_coordinates(
+    weights: DataFrame, pages: DataFrame, n_components: int, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """For each of ``pages``, the ``components`` of its centred vector along the main directions.
 
     ``weights`` holds the vectors as rows (``page_id``, ``term_no``, ``weight``); a page without rows is the
     zero vector. Coordinates beyond the rank of the data are zero.
     """
-    entries = weights.groupBy("page_id").agg(F.sort_array(F.collect_list(F.struct("term_no", "weight"))).alias("entry"))
-    vectors = materialize(
-        pages.join(entries, "page_id", "left").select("page_id", "entry.term_no", "entry.weight"), "article-vectors"
-    )
-    n_rows, last_term = vectors.agg(F.count("*"), F.max(F.array_max("term_no"))).first()
-    n_terms = (last_term or 0) + 1
+    entry = F.when(F.col("term_no").isNotNull(), F.struct("term_no", "weight"))
+    rows = weights.unionByName(pages, allowMissingColumns=True)
+    entries = rows.groupBy("page_id").agg(F.sort_array(F.collect_list(entry)).alias("entry"))
+    stored = materialize(entries.select("page_id", "entry.term_no", "entry.weight"), "article-vectors")
+    n_rows, last_term = stored.agg(F.count("*"), F.max(F.array_max("term_no"))).first()
+    vectors = stored.coalesce(n_rows // MIN_ROWS_PER_TASK + 1)
     with closing(BatchSums(vectors.select("term_no", "weight"))) as sums:
-        mean = sums.total(partial(_term_sums, n_terms), (n_terms,)) / max(n_rows, 1)
-        found = _main_directions(sums, mean, n_rows, n_components, seed)
+        mean, found = _main_directions(sums, (last_term or 0) + 1, n_rows, n_components, seed)
     directions = np.pad(found, ((0, 0), (0, n_components - found.shape[1])))
     return vectors.mapInArrow(partial(_project, mean, directions), "page_id string, components array<double>")
 
 
-def _main_directions(sums: BatchSums, mean: np.ndarray, n_rows: int, n_components: int, seed: int) -> np.ndarray:
-    """Widen an orthonormal basis by the scatter matrix times its newest block, and pick the best within it."""
-    n_terms = len(mean)
+def _main_directions(
+    sums: BatchSums, n_terms: int, n_rows: int, n_components: int, seed: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The mean vector and the main directions, strongest first.
+
+    Each scan widens an orthonormal basis by the scatter matrix times the basis's newest block.
+    """
     basis, images = np.zeros((2, n_terms, 0))
     image = np.random.default_rng(seed).standard_normal((n_terms, n_components + EXTRA_DIRECTIONS))
     captured = np.zeros(2)
     for _ in range(MAX_SCANS):
         block = np.linalg.qr(np.hstack([basis, image]))[0][:, basis.shape[1] :]
-        image = sums.total(partial(_gram_product, block), block.shape) - n_rows * np.outer(mean, mean @ block)
+        products = sums.total(partial(_products, block), (n_terms, block.shape[1] + 1))
+        mean = products[:, -1] / max(n_rows, 1)
+        image = products[:, :-1] - n_rows * np.outer(mean, mean @ block)
         basis, images = np.hstack([basis, block]), np.hstack([images, image])
         variances, rotation = (part[..., ::-1][..., :n_components] for part in np.linalg.eigh(basis.T @ images))
         before, captured = captured, np.array([variances[0], variances.sum()])
@@ -64,30 +73,27 @@ def _main_directions(sums: BatchSums, mean: np.ndarray, n_rows: int, n_component
             break
     directions = basis @ rotation
     # A direction's sign is arbitrary; pointing it toward its strongest term keeps maps alike between runs.
-    return directions * np.sign(np.take_along_axis(directions, np.abs(directions).argmax(axis=0)[None], axis=0))
+    strongest = np.take_along_axis(directions, np.abs(directions).argmax(axis=0)[None], axis=0)
+    return mean, directions * np.sign(strongest)
 
 
 def _entries(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, term and weight of every non-zero entry."""
     terms, weights = (batch[name].flatten().to_numpy() for name in ("term_no", "weight"))
-    lengths = pc.list_value_length(batch["term_no"]).fill_null(0).to_numpy()
-    return np.repeat(np.arange(len(batch)), lengths), terms, weights
-
-
-def _term_sums(n_terms: int, batch: pa.RecordBatch) -> np.ndarray:
-    _, terms, weights = _entries(batch)
-    return np.bincount(terms, weights, n_terms)
+    return np.repeat(np.arange(len(batch)), pc.list_value_length(batch["term_no"])), terms, weights
 
 
-def _gram_product(block: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-    product = np.zeros(block.shape)
+def _products(block: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    """With X for the batch's vectors, X'X times the block and, as a last column, the sum of the vectors."""
+    products = np.zeros((len(block), block.shape[1] + 1))
     for start in range(0, len(batch), ROWS_PER_CHUNK):
         chunk = batch.slice(start, ROWS_PER_CHUNK)
         rows, terms, weights = _entries(chunk)
-        dense = np.zeros((len(chunk), len(block)))
-        dense[rows, terms] = weights
-        product += dense.T @ (dense @ block)
-    return product
+        used, columns = np.unique(terms, return_inverse=True)
+        dense = np.zeros((len(chunk), len(used)))
+        dense[rows, columns] = weights
+        products[used] += dense.T @ np.column_stack([dense @ block[used], np.ones(len(chunk))])
+    return products
 
 
 def _project(mean: np.ndarray, directions: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

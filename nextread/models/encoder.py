@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nextread.columns import ENCODED_COLUMNS
@@ -22,11 +22,8 @@ class FrequencyEncoder(Estimator):
     def _fit(self, dataset: DataFrame) -> "FrequencyEncoderModel":
         values = dataset.unpivot([], self.columns, "column_name", "category").dropna()
         counts = values.groupBy("column_name", "category").agg(F.count("*").alias("n_rows"))
-        totals = counts.groupBy("column_name").agg(F.sum("n_rows").alias("total"))
-        mapping = counts.join(F.broadcast(totals), "column_name").select(
-            *counts.columns, (F.col("n_rows") / F.col("total")).alias("frequency")
-        )
-        return FrequencyEncoderModel(mapping, self.columns)
+        frequency = F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy("column_name"))
+        return FrequencyEncoderModel(counts.withColumn("frequency", frequency), self.columns)
 
 
 class FrequencyEncoderModel(Model):

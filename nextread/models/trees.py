@@ -30,16 +30,21 @@ class Node(NamedTuple):
 Tree = Sequence[Node]
 
 
-def leaf_values(tree: Tree, inputs: Mapping[str, np.ndarray], at: int = 0) -> np.ndarray | float:
+def leaf_values(tree: Tree, inputs: Mapping[str, np.ndarray]) -> np.ndarray:
     """The leaf value that each row reaches. NaN stands for null, and the inputs' shapes broadcast."""
-    node = tree[at]
-    if node.feature is None:
-        return node.leaf_value
-    value = inputs[node.feature]
-    left, right = leaf_values(tree, inputs, node.left_node), leaf_values(tree, inputs, node.right_node)
-    if node.null_left:
-        return np.where(value > node.threshold, right, left)
-    return np.where(value <= node.threshold, left, right)
+    index_type = np.min_scalar_type(-len(tree)).type
+
+    def reached(at: int) -> np.ndarray:
+        node = tree[at]
+        if node.feature is None:
+            return index_type(at)
+        value, left, right = inputs[node.feature], reached(node.left_node), reached(node.right_node)
+        # Arithmetic on narrow indexes is several times faster than choosing between them.
+        if node.null_left:
+            return left + (value > node.threshold) * (right - left)
+        return right + (value <= node.threshold) * (left - right)
+
+    return np.array([node.leaf_value or 0 for node in tree]).take(reached(0))
 
 
 def summed_leaves(trees: Sequence[Tree], inputs: Mapping[str, np.ndarray]) -> np.ndarray:

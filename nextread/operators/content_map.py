@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextread.models.components import principal_coordinates
-from nextread.operators.articles import distinct_articles
 from nextread.operators.statistics import exact_quantiles
 from nextread.operators.tfidf import keyword_pair_weights, word_weights
 from nextread.operators.words import common_headline_words
@@ -18,12 +17,12 @@ def content_components(
     articles: DataFrame, stop_words: DataFrame, lemmas: DataFrame, n_components: int = N_COMPONENTS
 ) -> DataFrame:
     """Each article's principal ``components`` in the space of its base words."""
-    return principal_coordinates(word_weights(articles, stop_words, lemmas), distinct_articles(articles), n_components)
+    return principal_coordinates(word_weights(articles, stop_words, lemmas), _pages(articles), n_components)
 
 
 def map_positions(articles: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Each article's ``x`` and ``y``: its first two components in the space of keywords and their pairs."""
-    points = principal_coordinates(keyword_pair_weights(articles, stop_words), distinct_articles(articles), 2)
+    points = principal_coordinates(keyword_pair_weights(articles, stop_words), _pages(articles), 2)
     return points.select("page_id", F.get("components", 0).alias("x"), F.get("components", 1).alias("y"))
 
 
@@ -39,3 +38,7 @@ def region_words(
     """The most common headline words of the articles in a region of the map, which say what it is about."""
     inside = positions.where(region).select(F.col("page_id").alias("page"))
     return common_headline_words(articles.join(inside, "page", "left_semi"), stop_words, limit)
+
+
+def _pages(articles: DataFrame) -> DataFrame:
+    return articles.select(F.col("page").alias("page_id"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextread.columns import MEASURES, require_columns
-from nextread.functions.lists import DECIMAL_NUMBER, IDENTIFIER, WHOLE_NUMBER, list_length
+from nextread.functions.lists import DECIMAL_NUMBER, IDENTIFIER, WHOLE_NUMBER
 from nextread.functions.times import day_period, instant_text, is_weekend, minutes_between
 
 # The parallel lists: the name that an element takes in a read, and what it must look like.
@@ -26,29 +26,9 @@ def distinct_histories(histories: DataFrame) -> DataFrame:
     return histories.dropDuplicates(["user_id"])
 
 
-def history_fault() -> Column:
-    """The first fault of a history row as (``reason``, ``bad_column``), or null if the row is sound."""
-    n_pages = list_length(F.col("history"))
-    checks = [
-        (F.col("user_id").isNull(), "missing_reader", "user_id"),
-        *((F.col(name).isNull(), "missing_list", name) for name in LISTS),
-        *((list_length(F.col(name)) != n_pages, "uneven_lists", name) for name in LISTS if name != "history"),
-        *((kind.is_broken_in(F.col(name)), "bad_value", name) for name, (_, kind) in LISTS.items()),
-    ]
-    return F.coalesce(
-        *(
-            F.when(failed, F.expr(f"struct('{reason}' AS reason, '{column}' AS bad_column)"))
-            for failed, reason, column in checks
-        )
-    )
-
-
 def rejected_histories(histories: DataFrame) -> DataFrame:
     """The rows that cannot become reads, whole, with ``reason`` and ``bad_column``."""
-    require_columns(histories, REQUIRED_COLUMNS, "reader_histories")
-    return histories.withColumn("fault", history_fault()).where("fault IS NOT NULL").select(
-        *histories.columns, "fault.*"
-    )
+    return _examined(histories).select(*histories.columns, F.expr("inline(if(fault IS NULL, NULL, array(fault)))"))
 
 
 def unpack_histories(histories: DataFrame, *keep: str) -> DataFrame:
@@ -57,26 +37,24 @@ def unpack_histories(histories: DataFrame, *keep: str) -> DataFrame:
     A row holds its reader's whole history, so the pause before each read comes from sorting the row's own
     lists, without a shuffle or a window.
     """
-    require_columns(histories, REQUIRED_COLUMNS, "reader_histories")
-    lists = histories.where(history_fault().isNull()).select(
-        *keep, *(kind.unpack(F.col(name)).alias(element) for name, (element, kind) in LISTS.items())
-    )
-    in_time_order = lists.withColumn("read_no", F.sequence(F.lit(1), F.size("page_id"))).select(
-        *keep, F.sort_array(F.arrays_zip("epoch_millis", "read_no", "page_id", *MEASURES)).alias("read")
+    lists = _examined(histories).withColumns(
+        {"read_no": F.expr("sequence(1, size(page_id))"), "at": F.col("epoch_millis").try_cast("array<bigint>")}
     )
-    # The first read stands in as its own predecessor, which makes its pause 0.
-    shifted = F.concat(F.slice("read.epoch_millis", 1, 1), F.slice("read.epoch_millis", 1, F.size("read") - 1))
-    reads = in_time_order.withColumn("previous_millis", shifted).select(
-        *keep, F.inline(F.arrays_zip("read", "previous_millis"))
+    in_time_order = F.sort_array(F.arrays_zip("at", "read_no", "page_id", *MEASURES))
+    reads = (
+        lists.select(*keep, F.when(F.col("fault").isNull(), in_time_order).alias("read"))
+        # The first read stands in as its own predecessor, which makes its pause 0.
+        .withColumn("previous_at", F.expr("concat(slice(read.at, 1, 1), slice(read.at, 1, size(read) - 1))"))
+        .select(*keep, F.inline(F.arrays_zip("read", "previous_at")))
     )
-    read_at = F.timestamp_millis("read.epoch_millis")
+    kinds, read_at = dict(LISTS.values()), F.timestamp_millis("read.at")
     return reads.select(
         *keep,
         "read.read_no",
-        "read.page_id",
+        IDENTIFIER.cast(F.col("read.page_id")).alias("page_id"),
         read_at.alias("read_at"),
-        *(f"read.{name}" for name in MEASURES),
-        minutes_between(F.timestamp_millis("previous_millis"), read_at).alias("minutes_since_last"),
+        *(kinds[name].cast(F.col(f"read.{name}")).alias(name) for name in MEASURES),
+        minutes_between(F.timestamp_millis("previous_at"), read_at).alias("minutes_since_last"),
     )
 
 
@@ -129,3 +107,22 @@ def readable_times(histories: DataFrame) -> DataFrame:
     )
     read_times = F.coalesce(F.transform(millis, as_text), F.array()).alias("read_times")
     return distinct_histories(histories).withColumn("span", span.scalar()).select("user_id", read_times, "span.*")
+
+
+def _examined(histories: DataFrame) -> DataFrame:
+    """Add each list as an array, named for its element, and the row's first ``fault``, if any.
+
+    Callers unpack or list rows by their fault and do not filter on it: Spark would push such a filter
+    below this projection, and split every list twice.
+    """
+    require_columns(histories, REQUIRED_COLUMNS, "reader_histories")
+    arrays = {element: F.split(name, ",") for name, (element, _) in LISTS.items()}
+    broken = {f"broken_{name}": kind.is_broken_in(F.col(name)) for name, (_, kind) in LISTS.items()}
+    checks = [
+        ("user_id IS NULL", "missing_reader", "user_id"),
+        *((f"{name} IS NULL", "missing_list", name) for name in LISTS),
+        *((f"size({element}) != size(page_id)", "uneven_lists", name) for name, (element, _) in LISTS.items()),
+        *((f"broken_{name}", "bad_value", name) for name in LISTS),
+    ]
+    faults = ", ".join("if({}, struct('{}' AS reason, '{}' AS bad_column), NULL)".format(*check) for check in checks)
+    return histories.withColumns(arrays | broken).withColumn("fault", F.expr(f"coalesce({faults})"))

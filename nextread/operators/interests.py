@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextread.columns import CATEGORIES, GAP_COLUMNS, READ_KEYS
@@ -33,23 +33,30 @@ def publication_gaps(article_reads: DataFrame) -> DataFrame:
 
 
 def with_category_shares(
-    reads: DataFrame, categories: Sequence[str] = CATEGORIES, fill_zero: bool = False
+    reads: DataFrame, categories: Sequence[str] = CATEGORIES, fill_zero: bool = False, has_hot_readers: bool = True
 ) -> DataFrame:
     """Add the reader's ``total_reads`` and, per category column, the count and share of this row's value.
 
     ``count_<column>`` and ``rel_<column>`` are null where the value is null, or 0 with ``fill_zero``. The
-    windows run over one row per reader and section of the site, never over a reader's reads.
+    windows run over one row per reader and section of the site, and their result is joined back. Only a
+    caller who has checked that no reader is hot may have them run over the reads, which saves the join.
     """
 
-    def reads_per(*columns: str):
-        return F.sum("count").over(Window.partitionBy("user_id", *columns))
+    def with_counts(rows: DataFrame, weight: Column) -> DataFrame:
+        def reads_per(*columns: str) -> Column:
+            return F.sum(weight).over(Window.partitionBy("user_id", *columns))
 
-    counts = {f"count_{name}": F.when(F.col(name).isNotNull(), reads_per(name)) for name in categories}
-    shares = {f"rel_{name}": F.col(f"count_{name}") / F.col("total_reads") for name in categories}
-    sections = reads.groupBy("user_id", *categories).count().repartition("user_id")
-    counted = sections.withColumns({"total_reads": reads_per(), **counts}).drop("count")
-    result = lookup(reads, counted, ["user_id", *categories], "inner").withColumns(shares)
-    return result.fillna(0, [*counts, *shares]) if fill_zero else result
+        counts = {f"count_{name}": F.when(F.col(name).isNotNull(), reads_per(name)) for name in categories}
+        # The total comes first, so that its shuffle by reader serves the other windows too.
+        return rows.withColumn("total_reads", reads_per()).withColumns(counts)
+
+    if has_hot_readers:
+        sections = with_counts(_reads_per_section(reads, categories), F.col("count")).drop("count")
+        counted = lookup(reads, sections, ["user_id", *categories], "inner")
+    else:
+        counted = with_counts(reads, F.lit(1))
+    result = counted.withColumns({f"rel_{name}": F.expr(f"count_{name} / total_reads") for name in categories})
+    return result.fillna(0, result.columns[len(reads.columns) :]) if fill_zero else result
 
 
 def category_counts(events: DataFrame, name: str, categories: Sequence[str] = CATEGORIES) -> DataFrame:
@@ -66,4 +73,17 @@ def with_profile_shares(counts: DataFrame, count_column: str, share_column: str)
 
 def interest_profiles(reads: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
     """Each reader's number and share of reads per dimension and category."""
-    return with_profile_shares(category_counts(reads, "n_reads", categories), "n_reads", "read_share")
+    # Unlike unpivot, stack keeps the partitioning, so one shuffle by reader serves all that follows.
+    pairs = ", ".join(f"'{name}', {name}" for name in categories)
+    counts = (
+        _reads_per_section(reads, categories)
+        .repartition("user_id")
+        .selectExpr("user_id", "count", f"stack({len(categories)}, {pairs}) AS (dimension, category)")
+        .groupBy("user_id", "dimension", "category")
+        .agg(F.sum("count").alias("n_reads"))
+    )
+    return with_profile_shares(counts, "n_reads", "read_share")
+
+
+def _reads_per_section(reads: DataFrame, categories: Sequence[str]) -> DataFrame:
+    return reads.groupBy("user_id", *categories).count()

@@ -1,13 +1,14 @@
 """Order within groups, without ever sorting a large group in one task.
 
 A window partitioned by reader sends all views of a crawler to one core. Here such a group is cut into
-slices that follow each other in the wanted order. Windows run per slice, and one summary row per slice
-carries the running total and the last value over to the next. Small groups are a single slice.
+slices that follow each other in the wanted order, and windows run per slice. Each slice ends at a known
+row, which the next slice takes as its predecessor, and running totals carry over through one sum per
+slice. Small groups are a single slice, so without large ones this is a plain window.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from nextread.sources.scratch import materialize
@@ -26,6 +27,12 @@ def nulls_last(value: Column) -> list[Column]:
     return [value.isNull(), value]
 
 
+def fair_share(spark: SparkSession, n_rows: int) -> float:
+    """How many of ``n_rows`` one group may bring to a task before that task holds up the others."""
+    n_slices = min(SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
+    return max(n_rows / n_slices, MIN_SLICE_ROWS)
+
+
 def with_sequence(
     rows: DataFrame,
     keys: Sequence[str],
@@ -44,28 +51,29 @@ def with_sequence(
     """
     sort_key = F.struct(*(key.alias(f"key_{index}") for index, key in enumerate(order)))
     group = F.struct(*keys) if keys else F.lit(0)
-    cuts, most_cuts = _slice_cuts(rows, group, sort_key)
+    cuts, most_cuts, has_hot_copies = _draw_cuts(rows, group, sort_key, previous)
+    if drop_copies and has_hot_copies:
+        # No cut can part copies of one row, so these are merged where they lie, before the ordering shuffle.
+        return with_sequence(materialize(rows.distinct(), "distinct"), keys, order, weight=weight, previous=previous)
+
     sliced = _assign_slices(rows, group, sort_key, cuts, most_cuts) if most_cuts else rows
     slice_keys = [*keys, "_slice"] if most_cuts else list(keys)
-
-    placed = sliced.repartition(*slice_keys).distinct() if drop_copies else sliced
-    added = _sequence_columns(Window.partitionBy(*slice_keys).orderBy(*order), weight, previous)
-    if not most_cuts:
-        return placed.withColumns(added)
-
-    # Copies matter to sums, but not to a slice's last value.
-    summed = (sliced if weight is None else placed).where(F.col("_slice").isNotNull())
-    carried = _carried_into_slices(summed, group, sort_key, weight, previous)
-    opens_slice = F.row_number().over(Window.partitionBy(*slice_keys).orderBy(*order)) == 1
-    whole = {
-        "preceding": F.col("preceding") + F.coalesce("_carried_preceding", F.lit(0)),
-        "previous": F.when(F.col("_opens_slice"), F.col("_carried_previous")).otherwise(F.col("previous")),
-    }
-    return (
-        placed.withColumns({**added, "_opens_slice": opens_slice, "_group": group})
-        .join(F.broadcast(carried), ["_group", "_slice"], "left")
-        .select(*rows.columns, *(whole[name].alias(name) for name in added))
-    )
+    window = Window.partitionBy(*slice_keys).orderBy(*order)
+    placed, added = sliced, []
+    if previous is not None:
+        value = F.lag(previous).over(window)
+        if most_cuts:
+            value = F.when(F.row_number().over(window) == 1, F.col("_before_slice")).otherwise(value)
+        placed = placed.withColumn("previous", value)
+        added.append("previous")
+    if drop_copies:
+        placed = placed.withColumn("_is_copy", F.lag(sort_key).over(window).eqNullSafe(sort_key)).where("NOT _is_copy")
+    if weight is not None:
+        placed = placed.withColumn("preceding", _sum_before(weight, window))
+        if most_cuts:
+            placed = _add_earlier_slices(placed, sliced, group, sort_key if drop_copies else None, weight)
+        added.insert(0, "preceding")
+    return placed.select(*rows.columns, *added)
 
 
 def with_places(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -89,69 +97,65 @@ def top_rows(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
     return top_per_group(rows, [], order, limit)
 
 
-def _sequence_columns(window, weight: Column | None, previous: Column | None) -> dict[str, Column]:
-    columns = {}
-    if weight is not None:
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        columns["preceding"] = F.coalesce(F.sum(weight).over(earlier), F.lit(0))
-    if previous is not None:
-        columns["previous"] = F.lag(previous).over(window)
-    return columns
+def _sum_before(weight: Column, window: WindowSpec) -> Column:
+    return F.coalesce(F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 
-def _slice_cuts(rows: DataFrame, group: Column, sort_key: Column) -> tuple[DataFrame | None, int]:
-    """The sort keys at which the large groups are cut, and the most cuts that any group has.
+def _draw_cuts(
+    rows: DataFrame, group: Column, sort_key: Column, previous: Column | None
+) -> tuple[DataFrame | None, int, bool]:
+    """The rows at which large groups are cut, the most cuts of a group, and whether copies fill a slice.
 
     The cuts are quantiles of a random draw. They decide only the balance of the work, not its result.
     """
-    spark = rows.sparkSession
     n_rows = rows.count()
-    n_slices = min(SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
-    slice_rows = max(n_rows / n_slices, MIN_SLICE_ROWS)
+    slice_rows = fair_share(rows.sparkSession, n_rows)
     if n_rows <= slice_rows:
-        return None, 0
+        return None, 0, False
+    row = F.struct(sort_key.alias("sort_key"), (F.lit(0) if previous is None else previous).alias("value"))
     cuts = (
-        rows.select(group.alias("_group"), sort_key.alias("sort_key"))
-        .sample(fraction=min(DRAWS_PER_SLICE / slice_rows, 1.0), seed=0)
-        .groupBy("_group")
-        .agg(F.sort_array(F.collect_set("sort_key")).alias("draws"))
-        .where(F.size("draws") > DRAWS_PER_SLICE)
-        .select("_group", F.filter("draws", lambda _, at: (at + 1) % DRAWS_PER_SLICE == 0).alias("_cuts"))
+        rows.sample(fraction=DRAWS_PER_SLICE / slice_rows, seed=0)
+        .groupBy(group.alias("_group"))
+        .agg(F.sort_array(F.collect_set(row)).alias("draws"), F.count("*").alias("n_draws"))
+        .where(F.col("n_draws") > DRAWS_PER_SLICE)
+        .selectExpr(
+            "_group",
+            f"filter(draws, (draw, at) -> (at + 1) % {DRAWS_PER_SLICE} = 0) AS _cuts",
+            f"n_draws - size(draws) >= {DRAWS_PER_SLICE} AS _has_hot_copies",
+        )
     )
     # Fixing the cuts makes every later scan, and every retried task, slice alike.
     fixed = cuts.toArrow()
-    if not fixed.num_rows:
-        return None, 0
-    return spark.createDataFrame(fixed, cuts.schema), max(len(keys) for keys in fixed["_cuts"])
+    most_cuts = max(map(len, fixed["_cuts"]), default=0)
+    table = rows.sparkSession.createDataFrame(fixed, cuts.schema) if most_cuts else None
+    return table, most_cuts, any(fixed["_has_hot_copies"].to_pylist())
 
 
-def _assign_slices(rows: DataFrame, group: Column, sort_key: Column, cuts: DataFrame, most: int) -> DataFrame:
-    """Add ``_slice`` by binary search in the group's cuts; it is null in groups that are not cut."""
+def _assign_slices(rows: DataFrame, group: Column, sort_key: Column, cuts: DataFrame, most_cuts: int) -> DataFrame:
+    """Find each row's ``_slice`` by binary search in its group's cuts; it is null in uncut groups."""
+    is_cut = F.col("_cuts").isNotNull()
     sliced = (
         rows.withColumn("_group", group)
         .join(F.broadcast(cuts), "_group", "left")
-        .withColumns({"_sort_key": sort_key, "_slice": F.when(F.col("_cuts").isNotNull(), 0)})
+        .withColumns({"_sort_key": F.when(is_cut, sort_key), "_slice": F.when(is_cut, 0)})
     )
-    for bit in reversed(range(most.bit_length())):
-        further = F.col("_slice") + (1 << bit)
-        reached = F.get("_cuts", further - 1) <= F.col("_sort_key")
-        sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
-    return sliced.select(*rows.columns, "_slice")
+    for step in (1 << bit for bit in reversed(range(most_cuts.bit_length()))):
+        is_beyond = f"get(_cuts, _slice + {step - 1}).sort_key < _sort_key"
+        sliced = sliced.withColumn("_slice", F.expr(f"if({is_beyond}, _slice + {step}, _slice)"))
+    return sliced.select(*rows.columns, "_slice", F.expr("get(_cuts, _slice - 1).value AS _before_slice"))
 
 
-def _carried_into_slices(
-    sliced: DataFrame, group: Column, sort_key: Column, weight: Column | None, previous: Column | None
+def _add_earlier_slices(
+    placed: DataFrame, sliced: DataFrame, group: Column, identity: Column | None, weight: Column
 ) -> DataFrame:
-    """Per slice, the summed weight of the earlier slices and the last value of the one before."""
-    totals = {}
-    if weight is not None:
-        totals["total"] = F.sum(weight)
-    if previous is not None:
-        totals["last"] = F.max_by(previous, sort_key)
-    summaries = sliced.groupBy(group.alias("_group"), "_slice").agg(*(totals[n].alias(n) for n in totals))
-    carried = _sequence_columns(
-        Window.partitionBy("_group").orderBy("_slice"),
-        F.col("total") if weight is not None else None,
-        F.col("last") if previous is not None else None,
+    """Raise ``preceding`` by the weight of the group's earlier slices, each ``identity`` counted once."""
+    cut_rows = sliced.where("_slice IS NOT NULL")
+    columns = [group.alias("_group"), "_slice", weight.alias("weight")]
+    weights = cut_rows.select(*columns) if identity is None else cut_rows.select(*columns, identity).distinct()
+    earlier = _sum_before(F.sum("weight"), Window.partitionBy("_group").orderBy("_slice"))
+    offsets = weights.groupBy("_group", "_slice").agg(earlier.alias("_offset"))
+    return (
+        placed.withColumn("_group", group)
+        .join(F.broadcast(offsets), ["_group", "_slice"], "left")
+        .withColumn("preceding", F.col("preceding") + F.coalesce("_offset", F.lit(0)))
     )
-    return summaries.select("_group", "_slice", *(carried[n].alias(f"_carried_{n}") for n in carried))

@@ -31,6 +31,7 @@ MIN_SCORE = 15.0
 # An unknown id of this length is a new reader; a shorter one is a mistake of the caller.
 READER_ID_LENGTH = 64
 NEW_READER_SEGMENT = -1
+SHORT_LIST = 100
 # Scores computed at once: few enough to stay in the processor's cache.
 SCORES_PER_CHUNK = 32_768
 
@@ -64,7 +65,7 @@ class Recommender:
 
         ``longest`` is the highest ``max_results``. The minimum score does not apply to new readers.
         """
-        depth = min(longest, self._n_candidates)
+        depth = self._reachable(longest)
         segment = F.coalesce("segment", F.when(is_reader_id(F.col("user_id")), NEW_READER_SEGMENT))
         places = (
             lookup(wishes, self._segment_of_reader, "user_id")
@@ -85,7 +86,7 @@ class Recommender:
         Someone with n reads finds a full list within the first n + ``length`` places of the segment's.
         """
         reach = reads.groupBy("user_id").agg((F.count("*") + length).alias("reach"))
-        depth = min(reach.agg(F.max("reach")).first()[0] or length, self._n_candidates)
+        depth = self._reachable(reach.agg(F.max("reach")).first()[0] or length)
         lists = materialize(self._ranked_lists(depth, min_score), "segment-lists")
         readers = self._segment_of_reader.join(reach, "user_id")
         read_places = lookup(
@@ -101,9 +102,9 @@ class Recommender:
         best = top_per_group(unread.withColumnRenamed("place", "listed_at"), ["user_id"], [F.col("listed_at")], length)
         return best.select("user_id", "place", "page_id", "score")
 
-    @cached_property
-    def _n_candidates(self) -> int:
-        return self._candidates.count()
+    def _reachable(self, depth: int) -> int:
+        """No list is longer than the candidates, which is worth finding out only for a long one."""
+        return depth if depth <= SHORT_LIST else min(depth, self._candidates.count())
 
     def _segment(self) -> Column:
         """A number whose digits are, for each reader input, how many thresholds lie below it."""

@@ -1,30 +1,49 @@
-"""Small reports on the tables of the feature job."""
+"""Small reports on the stages of the feature job."""
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from nextread.columns import CATEGORIES
 from nextread.operators.targets import TARGET_RANGE
+from nextread.session import run_together
+from nextread.sources.scratch import small_table
 
+# The stages that have one row per read, and the reads that each keeps.
+READ_STAGES = {
+    "reads": "true",
+    "mix": "in_catalogue",
+    "gap": "gap_days >= 0",
+    "target": "true",
+    "final": "in_catalogue",
+}
+SUMMARY_SCHEMA = "stage string, n_rows bigint, n_readers bigint, n_pages bigint"
 
-def stage_summary(stages: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, distinct readers and distinct pages of each stage; null where a stage has no such column."""
 
-    def distinct(rows: DataFrame, column: str) -> Column:
-        return F.count_distinct(column) if column in rows.columns else F.lit(None).cast("bigint")
+def stage_summary(article_reads: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
+    """Rows, distinct readers and distinct pages of each stage; null where a stage has no such column.
 
-    summaries = (
-        rows.agg(
-            F.lit(stage).alias("stage"),
-            F.count("*").alias("n_rows"),
-            distinct(rows, "user_id").alias("n_readers"),
-            distinct(rows, "page_id").alias("n_pages"),
-        )
-        for stage, rows in stages.items()
-    )
-    return reduce(DataFrame.unionByName, summaries)
+    Every stage follows from the reads joined to their articles, so one pass by reader and one by page
+    count them all, where counting table by table would shuffle each of them.
+    """
+    reads = {stage: F.count_if(F.expr(kept)) for stage, kept in READ_STAGES.items()}
+    interests = {name: F.size(F.collect_set(name)) for name in categories}
+
+    def totals(key: str, rows_of_stage: Mapping[str, Column]) -> Row:
+        per_key = article_reads.groupBy(key).agg(*(rows.alias(stage) for stage, rows in rows_of_stage.items()))
+        template = "struct(coalesce(sum(`{0}`), 0) AS n_rows, count_if(`{0}` > 0) AS n_keys) AS `{0}`"
+        return per_key.selectExpr(*map(template.format, rows_of_stage)).first()
+
+    passes = {"readers": partial(totals, "user_id", reads | interests), "pages": partial(totals, "page_id", reads)}
+    readers, pages = run_together(article_reads.sparkSession, passes).values()
+    summary = [
+        ("articles", pages["mix"].n_keys, None, pages["mix"].n_keys),
+        *((stage, *readers[stage], pages[stage].n_keys) for stage in READ_STAGES),
+        *((dimension, *readers[dimension], None) for dimension in categories),
+    ]
+    return small_table(article_reads.sparkSession, summary, SUMMARY_SCHEMA)
 
 
 def cold_start_shares(reads: DataFrame, stages: Mapping[str, Column]) -> DataFrame:

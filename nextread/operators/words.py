@@ -1,7 +1,6 @@
 """Words of articles: cleaned text, keywords and key phrases.
 
-Stop words and lemmas stay tables and are joined to the words, so they may be of any size. Whatever is
-gathered again belongs to a single article.
+Whatever is windowed or gathered here belongs to a single article, so it is no larger than an input row.
 """
 
 from collections.abc import Sequence
@@ -10,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextread.columns import TEXT_FIELDS
-from nextread.functions.text import keyword_candidates, light_clean, plain_words, words_and_breaks
+from nextread.functions.text import ascii_lower, keyword_candidates, light_clean, plain_words, words_and_breaks
 from nextread.operators.articles import distinct_articles
 from nextread.operators.joins import lookup
 from nextread.operators.ordering import top_rows
@@ -19,6 +18,8 @@ LANGUAGE_LIST = "base"
 FILLER_LIST = "news"
 HEADLINE_FIELDS = ("title", "caption")
 WORD_CLOUD_SIZE = 100
+# A stop list up to this size becomes a set inside the query; a longer one is joined.
+MAX_INLINE_STOP_WORDS = 5_000
 # Phrase scores this close to the best count as tied.
 SCORE_TOLERANCE = 1e-9
 
@@ -30,35 +31,35 @@ def lightly_cleaned(articles: DataFrame, fields: Sequence[str] = TEXT_FIELDS) ->
 
 
 def base_words(articles: DataFrame, stop_words: DataFrame, lemmas: DataFrame) -> DataFrame:
-    """One row per word of each article's whole text, in its base form, with its ``position``.
+    """One row per word of each article's whole text, stop words aside, as its lemma and with its ``position``.
 
-    ``word`` is null for a stop word, and in the single row of an article without words.
+    An article without words has a single row, whose ``word`` is null.
     """
-    words = plain_words(F.concat_ws(" ", *TEXT_FIELDS))
-    kept = _content_words(distinct_articles(articles, *TEXT_FIELDS), words, stop_words, [LANGUAGE_LIST])
-    base_forms = lookup(kept, lemmas.select("word", "lemma"), "word")
+    texts = _ascii_texts(articles, F.concat_ws(" ", *TEXT_FIELDS))
+    kept = _blank_stop_words(texts, plain_words(F.col("text")), stop_words, [LANGUAGE_LIST])
+    rows = kept.select("page_id", F.posexplode_outer(F.array_remove("words", "")).alias("position", "word"))
+    base_forms = lookup(rows, lemmas.select("word", "lemma"), "word")
     return base_forms.select("page_id", "position", F.coalesce("lemma", "word").alias("word"))
 
 
 def cleaned_text(articles: DataFrame, stop_words: DataFrame, lemmas: DataFrame) -> DataFrame:
     """Per article, its base words joined by spaces, and their number."""
-    lists = base_words(articles, stop_words, lemmas).groupBy("page_id").agg(_words_in_order().alias("words"))
-    return lists.select("page_id", F.array_join("words", " ").alias("clean_text"), F.size("words").alias("n_words"))
+    return _gather_words(base_words(articles, stop_words, lemmas)).select(
+        "page_id", F.array_join("words", " ").alias("clean_text"), F.size("words").alias("n_words")
+    )
 
 
 def keywords(articles: DataFrame, stop_words: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
     """Per article, its distinct content words in order of first use; none if one of the fields is null."""
-    text = F.concat(*(part for name in fields for part in (F.col(name), F.lit(" "))))
-    kept = _content_words(
-        distinct_articles(articles, *fields), keyword_candidates(text), stop_words, [LANGUAGE_LIST, FILLER_LIST]
-    )
-    return kept.groupBy("page_id").agg(F.array_distinct(_words_in_order()).alias("keywords"))
+    texts = _ascii_texts(articles, F.concat(*(part for name in fields for part in (F.col(name), F.lit(" ")))))
+    kept = _blank_stop_words(texts, keyword_candidates(F.col("text")), stop_words, [LANGUAGE_LIST, FILLER_LIST])
+    return kept.selectExpr("page_id", "coalesce(array_except(words, array('')), array()) AS keywords")
 
 
 def common_headline_words(articles: DataFrame, stop_words: DataFrame, limit: int = WORD_CLOUD_SIZE) -> DataFrame:
     """The keywords that the titles and captions of the most articles have."""
-    words = keywords(articles, stop_words, HEADLINE_FIELDS).select(F.explode("keywords").alias("word"))
-    counts = words.groupBy("word").agg(F.count("*").alias("n_articles"))
+    words = keywords(articles, stop_words, HEADLINE_FIELDS).select(F.explode_outer("keywords").alias("word"))
+    counts = words.groupBy("word").agg(F.count("word").alias("n_articles")).where("n_articles > 0")
     return top_rows(counts, [-F.col("n_articles"), F.col("word")], limit).select("place", "word", "n_articles")
 
 
@@ -68,37 +69,45 @@ def key_phrases(articles: DataFrame, stop_words: DataFrame) -> DataFrame:
     A phrase is a run of words between stop words and punctuation. A word scores its degree over its
     frequency, which is the mean length of the phrases it occurs in, and a phrase the sum of its words.
     """
-    article = Window.partitionBy("page_id")
-    word = F.col("word")
-    tokens = _content_words(
-        distinct_articles(articles, "body"), words_and_breaks(F.col("body")), stop_words, [LANGUAGE_LIST]
-    ).withColumn("word", F.nullif(word, F.lit("")))
+    bodies = distinct_articles(articles, "body")
+    tokens = _blank_stop_words(bodies, words_and_breaks(F.col("body")), stop_words, [LANGUAGE_LIST])
+    # Joined by spaces, every blank between two words shows as a double space.
+    runs = F.split(F.trim(F.array_join("words", " ")), " {2,}")
     phrases = (
-        tokens.withColumn("phrase_no", F.count_if(word.isNull()).over(article.orderBy("position")))
-        # The first token stays whatever it is, so that an article without phrases keeps a row.
-        .where(word.isNotNull() | (F.coalesce("position", F.lit(0)) == 0))
-        .withColumn("length", F.count(word).over(Window.partitionBy("page_id", "phrase_no")))
+        tokens.select("page_id", F.posexplode_outer(runs).alias("phrase_no", "key_phrase"))
+        .withColumn("words", F.split("key_phrase", " "))
+        .withColumns({"length": F.size("words"), "word": F.explode_outer("words")})
         .withColumn("word_score", F.avg("length").over(Window.partitionBy("page_id", "word")))
-        .groupBy("page_id", "phrase_no")
-        .agg(F.sum(F.when(word.isNotNull(), F.col("word_score"))).alias("score"), _words_in_order().alias("words"))
+        .groupBy("page_id", "phrase_no", "key_phrase")
+        .agg(F.sum("word_score").alias("score"))
     )
-    is_best = F.col("score") >= F.max("score").over(article) - SCORE_TOLERANCE
-    winners = (
-        phrases.withColumn("best", F.when(is_best, F.struct("phrase_no", "words", "score")))
+    highest = F.max("score").over(Window.partitionBy("page_id"))
+    is_best = (F.col("key_phrase") != "") & (F.col("score") >= highest - SCORE_TOLERANCE)
+    return (
+        phrases.withColumn("best", F.when(is_best, F.struct("phrase_no", "key_phrase", "score")))
         .groupBy("page_id")
         .agg(F.min("best").alias("best"))
+        .select("page_id", "best.key_phrase", "best.score")
     )
-    return winners.select("page_id", F.array_join("best.words", " ").alias("key_phrase"), "best.score")
 
 
-def _content_words(texts: DataFrame, words: Column, stop_words: DataFrame, lists: Sequence[str]) -> DataFrame:
-    """One row per element of ``words``, and at least one per article, with stop words set to null."""
-    stops = stop_words.where(F.col("word_list").isin(*lists)).select("word", F.lit(True).alias("is_stop")).distinct()
-    tokens = texts.select("page_id", F.posexplode_outer(words).alias("position", "word"))
-    kept = F.when(F.col("is_stop").isNull(), F.col("word"))
-    return lookup(tokens, stops, "word").select("page_id", "position", kept.alias("word"))
+def _ascii_texts(articles: DataFrame, text: Column) -> DataFrame:
+    """Normalising comes before the shuffle by page, as Spark forgets a partitioning across a Python step."""
+    return distinct_articles(articles, ascii_lower(text).alias("text"))
+
+
+def _blank_stop_words(texts: DataFrame, words: Column, stop_words: DataFrame, lists: Sequence[str]) -> DataFrame:
+    """Per article, the array ``words`` with an empty string in place of each stop word."""
+    stops = stop_words.where(F.col("word_list").isin(*lists)).select("word")
+    listed = [row.word for row in stops.limit(MAX_INLINE_STOP_WORDS + 1).collect()]
+    if len(listed) <= MAX_INLINE_STOP_WORDS:
+        blanked = F.transform(words, lambda word: F.when(word.isin(listed), "").otherwise(word))
+        return texts.select("page_id", blanked.alias("words"))
+    rows = texts.select("page_id", F.posexplode_outer(words).alias("position", "word"))
+    marked = lookup(rows, stops.distinct().withColumn("blank", F.lit("")), "word")
+    return _gather_words(marked.withColumn("word", F.coalesce("blank", "word")))
 
 
-def _words_in_order() -> Column:
+def _gather_words(rows: DataFrame) -> DataFrame:
     placed = F.when(F.col("word").isNotNull(), F.struct("position", "word"))
-    return F.sort_array(F.collect_list(placed)).getField("word")
+    return rows.groupBy("page_id").agg(F.sort_array(F.collect_list(placed)).getField("word").alias("words"))

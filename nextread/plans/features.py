@@ -7,7 +7,7 @@ aggregate of it, so features and labels never have to be joined back together.
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +18,11 @@ from nextread.functions.urls import UrlLayout
 from nextread.operators.articles import articles_read, parsed_catalogue
 from nextread.operators.histories import COLD_START_THRESHOLD, rejected_histories, typed_reads
 from nextread.operators.interests import interest_profiles, publication_gaps, with_article, with_category_shares
+from nextread.operators.ordering import fair_share
 from nextread.operators.reports import stage_summary
 from nextread.operators.sampling import DEFAULT_SEED, sample_by_rate
 from nextread.operators.targets import TARGET_RANGE, EngagementWeights, engagement_score, with_scaled_target
+from nextread.session import run_together
 from nextread.sources.scratch import materialize
 from nextread.sources.tables import read_job_input
 from nextread.sources.workspace import Workspace
@@ -47,13 +49,12 @@ class FeatureSettings:
 
 
 class FeaturePlan:
-    """The stages of the feature job as DataFrames. A stage costs nothing until it is asked for."""
+    """The stages that follow from typed reads and the parsed catalogue. None runs until it is asked for."""
 
-    def __init__(self, histories: DataFrame, articles: DataFrame, settings: FeatureSettings = FeatureSettings()):
+    def __init__(self, reads: DataFrame, catalogue: DataFrame, settings: FeatureSettings = FeatureSettings()):
+        self.reads = reads
+        self.catalogue = catalogue
         self.settings = settings
-        self.histories = sample_by_rate(histories, settings.sample_rate, settings.seed)
-        self.catalogue = parsed_catalogue(articles, settings.url_layout)
-        self.reads = typed_reads(self.histories, settings.cold_start_threshold)
 
     def article_reads(self) -> DataFrame:
         """All reads with what is known about their article."""
@@ -71,14 +72,11 @@ class FeaturePlan:
 
     def mix(self) -> DataFrame:
         kept = (*READ_KEYS, *READER_CONTEXT, "read_at", "issued_at", *self.settings.categories, *GAP_COLUMNS)
-        return with_category_shares(self.scored_reads.where("in_catalogue").select(*kept), self.settings.categories)
+        return self._with_shares(self.scored_reads.where("in_catalogue").select(*kept))
 
     def gap(self) -> DataFrame:
         return publication_gaps(self.scored_reads)
 
-    def profile(self, dimension: str) -> DataFrame:
-        return interest_profiles(self.scored_reads.where("in_catalogue"), [dimension])
-
     def suggested(self) -> DataFrame:
         return self._candidate_features(self.scored_reads)
 
@@ -89,21 +87,17 @@ class FeaturePlan:
         """The candidate features with their target. Reads of unknown pages count in its scaling only."""
         return self._candidate_features(with_scaled_target(self.scored_reads, self.settings.target_range), "target")
 
-    def stages(self) -> dict[str, DataFrame]:
-        return {
-            "reads": self.reads,
-            "articles": self.articles(),
-            "mix": self.mix(),
-            "gap": self.gap(),
-            **{dimension: self.profile(dimension) for dimension in self.settings.categories},
-            "suggested": self.suggested(),
-            "target": self.target(),
-            "final": self.final(),
-        }
+    @cached_property
+    def _has_hot_readers(self) -> bool:
+        n_reads, longest_history = self.scored_reads.agg(F.count("*"), F.max("read_no")).first()
+        return (longest_history or 0) > fair_share(self.reads.sparkSession, n_reads)
+
+    def _with_shares(self, reads: DataFrame) -> DataFrame:
+        return with_category_shares(reads, self.settings.categories, has_hot_readers=self._has_hot_readers)
 
     def _candidate_features(self, reads: DataFrame, *extra: str) -> DataFrame:
         categories = self.settings.categories
-        return with_category_shares(reads.where("in_catalogue"), categories).select(
+        return self._with_shares(reads.where("in_catalogue")).select(
             *READ_KEYS,
             "user_type",
             "is_weekend",
@@ -122,17 +116,50 @@ def write_quarantine(workspace: Workspace, histories: DataFrame) -> DataFrame:
     return workspace.write(feature_table("quarantine"), rejected_histories(histories).distinct())
 
 
+def write_reads(
+    workspace: Workspace, histories: DataFrame, cold_start_threshold: int = COLD_START_THRESHOLD
+) -> DataFrame:
+    """Write the typed reads and the quarantine, and return the reads as stored."""
+    writes = {
+        "reads": partial(workspace.write, feature_table("reads"), typed_reads(histories, cold_start_threshold)),
+        "quarantine": partial(write_quarantine, workspace, histories),
+    }
+    return run_together(workspace.spark, writes)["reads"]
+
+
+def write_profiles(workspace: Workspace, article_reads: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
+    """Compute the interest profiles together, write one table per dimension and return them all."""
+    profiles = materialize(interest_profiles(article_reads.where("in_catalogue"), categories), "profiles")
+    workspace.write_all({feature_table(name): profiles.where(F.col("dimension") == name) for name in categories})
+    return profiles
+
+
 def run_feature_job(
     data_root: str, workspace: Workspace, settings: FeatureSettings = FeatureSettings(), input_format: str = "parquet"
 ) -> DataFrame:
     """Write every feature table, the quarantine and the run report, and return the final table."""
     histories = read_job_input(workspace.spark, data_root, "reader_histories", input_format)
     articles = read_job_input(workspace.spark, data_root, "articles", input_format)
-    plan = FeaturePlan(histories, articles, settings)
-    write_quarantine(workspace, plan.histories)
-    stages = plan.stages()
-    written = workspace.write_all({feature_table(stage): rows for stage, rows in stages.items()})
-    summary = stage_summary({stage: written[feature_table(stage)] for stage in stages})
-    for row in workspace.write(feature_table("summary"), summary).collect():
-        logger.info("stage %s: %s rows, %s readers, %s pages", *row)
-    return written[feature_table("final")]
+    sample = sample_by_rate(histories, settings.sample_rate, settings.seed)
+    reads = write_reads(workspace, sample, settings.cold_start_threshold)
+    plan = FeaturePlan(reads, parsed_catalogue(articles, settings.url_layout), settings)
+    stages = {"mix": plan.mix(), "articles": plan.articles(), "gap": plan.gap(), "target": plan.target()}
+
+    def write_final_and_suggested() -> None:
+        final = workspace.write(feature_table("final"), plan.final())
+        workspace.write(feature_table("suggested"), final.drop("target"))
+
+    def write_summary() -> None:
+        summary = stage_summary(plan.scored_reads, settings.categories)
+        workspace.write(feature_table("summary"), summary.coalesce(1))
+        for row in summary.collect():
+            logger.info("stage %s: %s rows, %s readers, %s pages", *row)
+
+    writes = {
+        "final": write_final_and_suggested,
+        "profiles": partial(write_profiles, workspace, plan.scored_reads, settings.categories),
+        "summary": write_summary,
+        **{stage: partial(workspace.write, feature_table(stage), rows) for stage, rows in stages.items()},
+    }
+    run_together(workspace.spark, writes)
+    return workspace.read(feature_table("final"))

@@ -12,7 +12,7 @@ from nextread.operators.sampling import sample_by_count
 from nextread.operators.training_sets import TEST
 from nextread.plans.evaluation import export_baseline, export_relevance, run_hit_job, run_ndcg_job
 from nextread.plans.training import scored_test_set, training_table
-from nextread.queries.upstream import feature_plan, with_serving_tables, with_sets
+from nextread.queries.upstream import feature_plan, with_serving_tables, with_set
 from nextread.sources.model_store import TreeTable, load_model
 from nextread.sources.scratch import scratch_path
 from nextread.sources.tables import read_table
@@ -22,22 +22,22 @@ QUICK_CHECK_READERS = 5
 
 def score_test_set(spark: SparkSession, data_root: str) -> DataFrame:
     """The champion's score for every read of the test set."""
-    return scored_test_set(with_sets(spark, data_root, TEST), load_model(TreeTable(spark, data_root)))
+    return scored_test_set(with_set(spark, data_root, TEST), load_model(TreeTable(spark, data_root)))
 
 
 def evaluate_ndcg(spark: SparkSession, data_root: str) -> DataFrame:
     """The champion's NDCG at 10 over the whole test set as one list."""
-    return run_ndcg_job(with_sets(spark, data_root, TEST), TreeTable(spark, data_root))
+    return run_ndcg_job(with_set(spark, data_root, TEST), TreeTable(spark, data_root))
 
 
 def ndcg_per_reader(spark: SparkSession, data_root: str) -> DataFrame:
     """The champion's NDCG at 10 within each reader's own test reads."""
-    return run_ndcg_job(with_sets(spark, data_root, TEST), TreeTable(spark, data_root), per_reader=True)
+    return run_ndcg_job(with_set(spark, data_root, TEST), TreeTable(spark, data_root), per_reader=True)
 
 
 def compare_model_versions(spark: SparkSession, data_root: str) -> DataFrame:
     """Ranking quality on the test set of every stored version and of the constant fallback."""
-    test = with_sets(spark, data_root, TEST).read(training_table(TEST))
+    test = with_set(spark, data_root, TEST).read(training_table(TEST))
     return compare_models(test, [*TreeTable(spark, data_root).versions(), CONSTANT_MODEL])
 
 

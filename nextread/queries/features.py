@@ -1,19 +1,15 @@
 """The feature job, its single stages and its reports."""
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextread.columns import CATEGORIES
 from nextread.operators.articles import articles_read
-from nextread.operators.histories import lenient_reads, typed_reads
+from nextread.operators.histories import lenient_reads
 from nextread.operators.interests import publication_gaps
 from nextread.operators.reports import cold_start_shares, stage_summary, target_histogram
 from nextread.operators.sampling import sample_by_rate
-from nextread.plans.features import feature_table, run_feature_job, write_quarantine
+from nextread.plans.features import feature_table, run_feature_job, write_profiles, write_quarantine, write_reads
 from nextread.queries.upstream import feature_plan
-from nextread.session import run_together
 from nextread.sources.tables import read_job_input, read_table
 from nextread.sources.workspace import Workspace
 
@@ -44,13 +40,7 @@ def sample_readers(spark: SparkSession, data_root: str) -> DataFrame:
 
 def prepare_reads(spark: SparkSession, data_root: str) -> DataFrame:
     """One typed row per read, with the pause before it, time features and the cold-start flag."""
-    workspace = Workspace.temporary(spark)
-    histories = read_table(spark, data_root, "reader_histories")
-    writes = {
-        "quarantine": partial(write_quarantine, workspace, histories),
-        "reads": partial(workspace.write, feature_table("reads"), typed_reads(histories)),
-    }
-    return run_together(spark, writes)["reads"]
+    return write_reads(Workspace.temporary(spark), read_table(spark, data_root, "reader_histories"))
 
 
 def prepare_articles(spark: SparkSession, data_root: str) -> DataFrame:
@@ -71,9 +61,7 @@ def gap_features(spark: SparkSession, data_root: str) -> DataFrame:
 
 def category_profiles(spark: SparkSession, data_root: str) -> DataFrame:
     """Each reader's reads and share of reading per state, region, main theme and sub-theme."""
-    plan = feature_plan(spark, data_root)
-    written = Workspace.temporary(spark).write_all({feature_table(name): plan.profile(name) for name in CATEGORIES})
-    return reduce(DataFrame.unionByName, written.values())
+    return write_profiles(Workspace.temporary(spark), feature_plan(spark, data_root).article_reads())
 
 
 def suggested_features(spark: SparkSession, data_root: str) -> DataFrame:
@@ -88,8 +76,7 @@ def engagement_target(spark: SparkSession, data_root: str) -> DataFrame:
 
 def feature_stage_summary(spark: SparkSession, data_root: str) -> DataFrame:
     """The rows, readers and pages that are left after each stage of the feature job."""
-    stages = feature_plan(spark, data_root).stages()
-    return stage_summary({stage: rows for stage, rows in stages.items() if stage != "suggested"})
+    return stage_summary(feature_plan(spark, data_root).scored_reads)
 
 
 def cold_start_share(spark: SparkSession, data_root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from nextread.operators.unread import unread_by, unread_summary
 from nextread.plans.full_run import run_all
 from nextread.plans.prediction import audience, load_candidates, load_recommender, run_prediction_job, run_request_job
 from nextread.plans.training import training_table
-from nextread.queries.upstream import feature_plan, with_serving_tables, with_sets
+from nextread.queries.upstream import feature_plan, with_serving_tables, with_set
 from nextread.sources.model_store import TreeTable
 from nextread.sources.scratch import small_table
 from nextread.sources.tables import read_table
@@ -26,7 +26,7 @@ def serving_article_features(spark: SparkSession, data_root: str) -> DataFrame:
 
 def serving_reader_features(spark: SparkSession, data_root: str) -> DataFrame:
     """The model inputs that stand for each known reader."""
-    return reader_inputs(with_sets(spark, data_root, TRAIN).read(training_table(TRAIN)))
+    return reader_inputs(with_set(spark, data_root, TRAIN).read(training_table(TRAIN)))
 
 
 def recommend_all_readers(spark: SparkSession, data_root: str) -> DataFrame:

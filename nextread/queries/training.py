@@ -14,11 +14,13 @@ from nextread.plans.training import (
     run_selection_job,
     run_training_job,
     run_training_set_job,
+    split_features,
     training_table,
     write_encoder,
     write_groups,
+    write_sets,
 )
-from nextread.queries.upstream import feature_plan, with_final_table, with_sets
+from nextread.queries.upstream import feature_plan, with_final_table, with_set
 from nextread.session import run_together
 from nextread.sources.scratch import materialize
 from nextread.sources.workspace import Workspace
@@ -45,17 +47,17 @@ def ranking_group_sizes(spark: SparkSession, data_root: str) -> DataFrame:
 
 def training_feature_summary(spark: SparkSession, data_root: str) -> DataFrame:
     """Count, mean, spread and exact quartiles of each model input and of the target in the train set."""
-    return describe(with_sets(spark, data_root, TRAIN).read(training_table(TRAIN)), [*MODEL_INPUTS, "target"])
+    return describe(with_set(spark, data_root, TRAIN).read(training_table(TRAIN)), [*MODEL_INPUTS, "target"])
 
 
 def select_features_by_correlation(spark: SparkSession, data_root: str) -> DataFrame:
     """The correlation of every two inputs; of two above 0.9, the later is redundant."""
-    return run_selection_job(with_sets(spark, data_root, TRAIN), "correlation")
+    return run_selection_job(with_set(spark, data_root, TRAIN), "correlation")
 
 
 def select_features_by_anova(spark: SparkSession, data_root: str) -> DataFrame:
     """The inputs ranked by how well they separate the target's values; the best ten are kept."""
-    return run_selection_job(with_sets(spark, data_root, TRAIN), "univariate")
+    return run_selection_job(with_set(spark, data_root, TRAIN), "univariate")
 
 
 def train_ranker(spark: SparkSession, data_root: str) -> DataFrame:
@@ -74,6 +76,7 @@ def _split_article_reads(spark: SparkSession, data_root: str) -> DataFrame:
 
 
 def _ready_to_train(spark: SparkSession, data_root: str) -> Workspace:
-    workspace = with_sets(spark, data_root, *SUBSETS)
-    write_groups(workspace, TRAIN, workspace.read(training_table(TRAIN)))
+    workspace = with_final_table(spark, data_root)
+    train, _ = write_sets(workspace, split_features(workspace))
+    write_groups(workspace, TRAIN, train)
     return workspace

@@ -4,16 +4,19 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from nextread.operators.training_sets import TRAIN
+from nextread.operators.articles import parsed_catalogue
+from nextread.operators.histories import typed_reads
+from nextread.operators.training_sets import TRAIN, split_reads
 from nextread.plans.features import FeaturePlan, feature_table
-from nextread.plans.training import split_features, write_sets
+from nextread.plans.training import write_sets
 from nextread.session import run_together
 from nextread.sources.tables import read_table
 from nextread.sources.workspace import Workspace
 
 
 def feature_plan(spark: SparkSession, data_root: str) -> FeaturePlan:
-    return FeaturePlan(read_table(spark, data_root, "reader_histories"), read_table(spark, data_root, "articles"))
+    reads = typed_reads(read_table(spark, data_root, "reader_histories"))
+    return FeaturePlan(reads, parsed_catalogue(read_table(spark, data_root, "articles")))
 
 
 def with_final_table(spark: SparkSession, data_root: str) -> Workspace:
@@ -23,22 +26,19 @@ def with_final_table(spark: SparkSession, data_root: str) -> Workspace:
     return workspace
 
 
-def with_sets(spark: SparkSession, data_root: str, *subsets: str) -> Workspace:
-    """A new workspace that holds the encoder and the named sets."""
-    workspace = with_final_table(spark, data_root)
-    write_sets(workspace, split_features(workspace), subsets)
+def with_set(spark: SparkSession, data_root: str, subset: str) -> Workspace:
+    """A new workspace that holds the encoder and either the train or the test set."""
+    workspace = Workspace.temporary(spark)
+    write_sets(workspace, split_reads(feature_plan(spark, data_root).final()), [subset])
     return workspace
 
 
 def with_serving_tables(plan: FeaturePlan) -> Workspace:
     """A new workspace that holds what prediction reads: the train set and the article table."""
     workspace = Workspace.temporary(plan.reads.sparkSession)
-    final, articles = plan.final(), plan.articles()
-
-    def write_train_set() -> None:
-        workspace.write(feature_table("final"), final)
-        write_sets(workspace, split_features(workspace), [TRAIN])
-
-    write_articles = partial(workspace.write, feature_table("articles"), articles)
-    run_together(workspace.spark, {"train": write_train_set, "articles": write_articles})
+    writes = {
+        "train": partial(write_sets, workspace, split_reads(plan.final()), [TRAIN]),
+        "articles": partial(workspace.write, feature_table("articles"), plan.articles()),
+    }
+    run_together(workspace.spark, writes)
     return workspace

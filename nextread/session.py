@@ -14,24 +14,46 @@ Result = TypeVar("Result")
 REQUIRED_SETTINGS = {
     # Hours, weekdays and dates are those of UTC.
     "spark.sql.session.timeZone": "UTC",
-    # A hot join key is split even when that costs the next step a shuffle.
+}
+# These apply unless the session has its own value.
+PREFERRED_SETTINGS = {
+    # A join partition of twice the usual size is split, even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # The rows of a hot key compress so well that even a few megabytes of them are much work.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16MB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16MB",
+    # A lookup whose table side is measured to be this small in every partition needs no sorting.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16MB",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+# These can be set only before a session starts.
+STARTUP_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+}
 MAX_CONCURRENT_ACTIONS = 10
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a session. Reading an input table does this by itself."""
+    """Apply the library's settings to a session. Reading an input table does this by itself."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+    prefer(spark, PREFERRED_SETTINGS)
     return spark
 
 
+def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of the settings that the session has no value of its own for."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A configured session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("nextread").config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName("nextread").config(map={**STARTUP_SETTINGS, **(settings or {})})
     return configure((builder.master(master) if master else builder).getOrCreate())
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from nextread.session import prefer
 from nextread.sources.batch_table import BatchTable
 from nextread.sources.workspace import Workspace
 
@@ -52,9 +53,7 @@ def start_stream(
         finally:
             batch.unpersist()
 
-    for key, value in STATE_SETTINGS.items():
-        if workspace.spark.conf.get(key, None) is None:
-            workspace.spark.conf.set(key, value)
+    prefer(rows.sparkSession, STATE_SETTINGS)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(process).trigger(**trigger)
     return writer.option("checkpointLocation", workspace.path(f"checkpoints/{name}")).start()

@@ -115,6 +115,13 @@ def test_keywords_and_top_words(spark, data_root):
     assert tuples_of(content.top_words(spark, data_root)) == most_common(headlines.values(), 100)
 
 
+@pytest.mark.parametrize("query", [content.clean_article_text, content.article_keywords, content.article_key_phrase])
+def test_a_stop_list_too_long_to_inline_gives_the_same_words(spark, awkward_root, monkeypatch, query):
+    inlined = rows_of(query(spark, awkward_root))
+    monkeypatch.setattr("nextread.operators.words.MAX_INLINE_STOP_WORDS", 1)
+    assert_same_rows(query(spark, awkward_root), inlined)
+
+
 @pytest.mark.parametrize("root", ["medium_root", "awkward_root", "empty_root"])
 def test_word_vectors_and_their_components(spark, request, root):
     data_root = request.getfixturevalue(root)

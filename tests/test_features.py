@@ -70,8 +70,9 @@ def test_missing_columns_are_named(spark, small_root, tmp_path):
         validate_histories(spark, str(tmp_path))
 
 
-def test_null_categories_count_in_the_total_only(categorised):
-    shares = with_category_shares(categorised)
+@pytest.mark.parametrize("has_hot_readers", [True, False])
+def test_null_categories_count_in_the_total_only(categorised, has_hot_readers):
+    shares = with_category_shares(categorised, has_hot_readers=has_hot_readers)
     assert tuples_of(shares, "user_id", "total_reads", "count_local_state", "rel_local_state", "rel_theme_sub") == [
         (1, 3, None, None, 1 / 3),
         (1, 3, 2, 2 / 3, None),
@@ -130,7 +131,7 @@ def test_a_rerun_replaces_earlier_and_half_written_tables(spark, small_root, tmp
 
     with caplog.at_level(logging.INFO, "nextread"):
         assert_same_rows(run_feature_job(small_root, workspace), sql_rows(small_root, BUILD_FEATURE_TABLES_SQL))
-    summary = workspace.read(feature_table("summary")).where("stage != 'suggested'")
+    summary = workspace.read(feature_table("summary"))
     assert_same_rows(summary, sql_rows(small_root, FEATURE_STAGE_SUMMARY_SQL))
     for stage, n_rows in tuples_of(summary, "stage", "n_rows"):
         assert workspace.read(feature_table(stage)).count() == n_rows

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nextread.functions.lists import DECIMAL_NUMBER, IDENTIFIER, WHOLE_NUMBER, listed_ids, quoted_ids
-from nextread.functions.text import keyword_candidates, light_clean, neighbour_pairs, plain_words
+from nextread.functions.text import ascii_lower, keyword_candidates, light_clean, neighbour_pairs, plain_words
 from nextread.functions.times import article_age, at_time_of_day, day_period, minutes_between, parse_instant
 from nextread.functions.urls import UrlLayout
 from nextread.operators.articles import parsed_catalogue
@@ -100,8 +100,9 @@ def test_printed_lists(check):
 def test_text_cleaning(check):
     # The link and the address are made up.
     text = "Ação ﬁna, x1y_z e-mail http://made.up me@made.up Жук 3º"
-    check(plain_words, {text: "acao fina xy_z e mail http made up me made up o".split(), None: None})
-    check(keyword_candidates, {text: ["acao", "fina", "xy_z", "e-mail"]})
+    words = "acao fina xy_z e mail http made up me made up o".split()
+    check(lambda raw: plain_words(ascii_lower(raw)), {text: words, None: None})
+    check(lambda raw: keyword_candidates(ascii_lower(raw)), {text: ["acao", "fina", "xy_z", "e-mail"]})
     check(light_clean, {"Ação: 12 ЖУК, I": "ação  жук i", None: ""})
     check(lambda text: neighbour_pairs(F.split(text, " ")), {"a b c": ["a b", "b c"], "a": []})
 

@@ -14,7 +14,7 @@ from nextread.operators.serving import reader_inputs
 from nextread.operators.training_sets import TRAIN
 from nextread.operators.unread import unread_pairs
 from nextread.plans.prediction import load_candidates
-from nextread.queries.upstream import with_sets
+from nextread.queries.upstream import with_set
 from nextread.sources.schemas import REC_REQUESTS
 from nextread.sources.scratch import small_table
 from nextread.sources.tables import read_table
@@ -102,7 +102,7 @@ def test_missing_inputs_are_named(sides):
 
 
 def test_candidates_do_without_the_article_table(spark, small_root, caplog):
-    candidates = load_candidates(with_sets(spark, small_root, TRAIN))
+    candidates = load_candidates(with_set(spark, small_root, TRAIN))
     assert tuples_of(candidates.select("title", "url", "issued_at").distinct()) == [(None, None, None)]
     assert "without article metadata" in caplog.text
 

@@ -46,6 +46,13 @@ def test_previous_values_alone_are_carried_across_slices(skewed):
     assert_equal(found, skewed.select("*", F.lead("id").over(Window.partitionBy("key").orderBy("id"))))
 
 
+def test_very_many_copies_of_one_row_count_once(spark, skewed):
+    copies = spark.range(N_ROWS).selectExpr("0L AS id", "'hot' AS key", "5 AS at")
+    found = with_sequence(skewed.union(copies), ["key"], [F.col("id")], weight=F.lit(1), drop_copies=True)
+    assert all("distinct" in path for path in found.inputFiles())
+    assert_equal(found, skewed.select("*", F.row_number().over(Window.partitionBy("key").orderBy("id")) - 1))
+
+
 def test_a_hot_group_is_ordered_by_several_tasks(skewed, with_settings):
     with_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "64"})
     hot = with_sequence(skewed, ["key"], [F.col("id")], weight=F.lit(1)).withColumn("task", F.spark_partition_id())
