@@ -19,7 +19,7 @@ from nextread.plans.evaluation import read_holdout_csv, run_hit_job, run_ndcg_jo
 from nextread.plans.features import FeatureSettings, run_feature_job
 from nextread.plans.full_run import STAGES, run_all
 from nextread.plans.ingest import ingest_delivery, merge_delivery, start_catalogue
-from nextread.plans.prediction import audience, load_recommender, run_prediction_job, run_request_job
+from nextread.plans.prediction import all_readers, load_recommender, run_prediction_job, run_request_job
 from nextread.plans.training import (
     LISTWISE_SETTINGS,
     model_store,
@@ -39,8 +39,9 @@ from nextread.queries import (
     training,
 )
 from nextread.session import build_session
+from nextread.sources.csv_files import parse_real_files, stream_files
 from nextread.sources.csv_tables import write_csv
-from nextread.sources.deliveries import HISTORY_FOLDER, is_csv_in, load_files, stream_files
+from nextread.sources.deliveries import HISTORY_FOLDER, is_csv_in
 from nextread.sources.model_store import CHAMPION, ModelSource, TreeTable
 from nextread.sources.tables import INPUT_FORMATS, read_table, stream_table
 from nextread.sources.workspace import Workspace
@@ -56,7 +57,7 @@ QUERIES = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
-STREAMS = ("history-files", "view-features", "visit-gaps", "category-counts", "hourly-activity", "responses")
+STREAMS = ("history-files", "view-features", "visit-gaps", "category-profiles", "hourly-activity", "responses")
 
 
 def _features(workspace: Workspace, options: Options) -> None:
@@ -76,13 +77,14 @@ def _select(workspace: Workspace, options: Options) -> DataFrame:
 
 def _train(workspace: Workspace, options: Options) -> None:
     """Fit a ranker on the train set and store it as a new version."""
-    objective, settings = (LambdaRank(), LISTWISE_SETTINGS) if options.listwise else (SquaredError(), BoostingSettings())
-    run_training_job(workspace, objective, _boosting_settings(settings, options), options.alias)
+    objective = LambdaRank() if options.listwise else SquaredError()
+    settings = _boosting_settings(LISTWISE_SETTINGS if options.listwise else BoostingSettings(), options)
+    run_training_job(workspace, objective, settings, options.alias)
 
 
 def _recommend(workspace: Workspace, options: Options) -> None:
     """Write a list of articles for every reader."""
-    users = audience(*(read_table(workspace.spark, options.data, name) for name in ("reader_histories", "holdout_reads")))
+    users = all_readers(workspace.spark, options.data)
     run_prediction_job(workspace, users, _models(workspace, options), options.alias, options.length, options.min_score)
 
 
@@ -99,7 +101,8 @@ def _hit_rate(workspace: Workspace, options: Options) -> DataFrame:
     else:
         holdout = read_table(workspace.spark, options.data, "holdout_reads")
     models = _models(workspace, options)
-    return hit_rate(run_hit_job(workspace, holdout, models, options.alias, options.length, options.min_score, options.readers))
+    details = run_hit_job(workspace, holdout, models, options.alias, options.length, options.min_score, options.readers)
+    return hit_rate(details)
 
 
 def _ndcg(workspace: Workspace, options: Options) -> DataFrame:
@@ -115,14 +118,14 @@ def _run(workspace: Workspace, options: Options) -> None:
 
 def _ingest(workspace: Workspace, options: Options) -> None:
     """Write the records of CSV files as a table, skipping damaged files."""
-    records = ingest_delivery(workspace, load_files(workspace.spark, options.files), options.table)
+    records = ingest_delivery(workspace, parse_real_files(workspace.spark, options.files), options.table)
     workspace.write(f"ingest/{options.table}", records)
 
 
 def _merge(workspace: Workspace, options: Options) -> None:
     """Upsert article CSV files into the stored catalogue, which starts as the raw articles."""
     start_catalogue(workspace, read_table(workspace.spark, options.data, "articles"))
-    merge_delivery(workspace, load_files(workspace.spark, options.files))
+    merge_delivery(workspace, parse_real_files(workspace.spark, options.files))
 
 
 def _stream(workspace: Workspace, options: Options) -> None:
@@ -136,8 +139,8 @@ def _stream(workspace: Workspace, options: Options) -> None:
     elif name == "responses":
         recommender = load_recommender(workspace, _models(workspace, options), options.alias)
         running = start_responses(stream_table(spark, options.data, "rec_requests"), recommender, *target)
-    elif name in ("view-features", "category-counts"):
-        start = views.start_view_features if name == "view-features" else views.start_category_counts
+    elif name in ("view-features", "category-profiles"):
+        start = views.start_view_features if name == "view-features" else views.start_category_profiles
         catalogue = parsed_catalogue(read_table(spark, options.data, "articles"))
         running = start(stream_table(spark, options.data, "page_views"), catalogue, *target)
     else:
@@ -199,7 +202,8 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(job=job)
         return subparser
 
-    command("features", _features, data, feature).add_argument("--input-format", choices=INPUT_FORMATS, default="parquet")
+    tables = command("features", _features, data, feature)
+    tables.add_argument("--input-format", choices=INPUT_FORMATS, default="parquet")
     command("sets", _sets)
     command("select", _select).add_argument("method", choices=METHODS)
     train = command("train", _train, boosting)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from nextread.models.batch_sums import BatchSums
 from nextread.models.trees import Ensemble, Node, Tree, leaf_values, summed_leaves
 from nextread.session import ship_with_tasks
-from nextread.sources.scratch import materialize
+from nextread.sources.scratch import materialize, scratch_scope
 
 ship_with_tasks(__name__)
 
@@ -119,6 +119,7 @@ class SquaredError:
         return lambda block: (block, np.vstack([block["label"] - block["score"], np.ones((2, len(block)))]))
 
 
+@scratch_scope()
 def fit_boosted_trees(
     rows: DataFrame, inputs: Sequence[str], label: str, objective: Objective, settings: BoostingSettings
 ) -> Ensemble:

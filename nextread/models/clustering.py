@@ -34,7 +34,9 @@ def assign_clusters(points: DataFrame, k: int = N_CLUSTERS, seed: int = DEFAULT_
     return clustered.join(F.broadcast(sizes), "cluster_no").select(*points.columns, "cluster_no", "cluster_size")
 
 
-def sweep_cluster_counts(points: DataFrame, counts: Sequence[int] = CLUSTER_COUNTS, seed: int = DEFAULT_SEED) -> DataFrame:
+def sweep_cluster_counts(
+    points: DataFrame, counts: Sequence[int] = CLUSTER_COUNTS, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Sizes, inertia and squared-distance silhouette for each number of clusters that the points allow."""
     with _feature_vectors(points.select("components"), max(counts)) as (vectors, k_possible):
         fits = {k: partial(_measure, vectors, k, seed) for k in counts if k <= k_possible}

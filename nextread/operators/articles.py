@@ -10,9 +10,7 @@ from nextread.operators.ordering import nulls_last, top_rows
 
 def distinct_articles(articles: DataFrame, *columns: str | Column) -> DataFrame:
     """One row per article: ``page_id`` and the given columns. Rows with the same page are copies."""
-    return articles.select(F.col("page").alias("page_id"), *columns).dropna(subset="page_id").dropDuplicates(
-        ["page_id"]
-    )
+    return articles.dropna(subset="page").select(F.col("page").alias("page_id"), *columns).dropDuplicates(["page_id"])
 
 
 def parsed_catalogue(articles: DataFrame, layout: UrlLayout = UrlLayout()) -> DataFrame:

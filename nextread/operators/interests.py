@@ -59,30 +59,29 @@ def with_category_shares(
     return result.fillna(0, result.columns[len(reads.columns) :]) if fill_zero else result
 
 
-def category_counts(events: DataFrame, name: str, categories: Sequence[str] = CATEGORIES) -> DataFrame:
-    """Events per reader, ``dimension`` and ``category``, null categories included. Works on streams."""
-    values = events.unpivot("user_id", list(categories), "dimension", "category")
-    return values.groupBy("user_id", "dimension", "category").agg(F.count("*").alias(name))
+def category_counts(events: DataFrame, count_column: str, categories: Sequence[str] = CATEGORIES) -> DataFrame:
+    """Reads or views per reader, ``dimension`` and ``category``, null categories included."""
+    # Unlike unpivot, stack keeps the partitioning, so one shuffle by reader serves all that follows.
+    pairs = ", ".join(f"'{name}', {name}" for name in categories)
+    return (
+        _reads_per_section(events, categories)
+        .repartition("user_id")
+        .selectExpr("user_id", "count", f"stack({len(categories)}, {pairs}) AS (dimension, category)")
+        .groupBy("user_id", "dimension", "category")
+        .agg(F.sum("count").alias(count_column))
+    )
 
 
 def with_profile_shares(counts: DataFrame, count_column: str, share_column: str) -> DataFrame:
-    """Turn category counts into profiles: known categories only, with their share of all the reader's events."""
+    """Add to each category count its share of all of the reader's reads or views."""
     total = F.sum(count_column).over(Window.partitionBy("user_id", "dimension"))
-    return counts.withColumn(share_column, F.col(count_column) / total).where(F.col("category").isNotNull())
+    return counts.withColumn(share_column, F.col(count_column) / total)
 
 
 def interest_profiles(reads: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
-    """Each reader's number and share of reads per dimension and category."""
-    # Unlike unpivot, stack keeps the partitioning, so one shuffle by reader serves all that follows.
-    pairs = ", ".join(f"'{name}', {name}" for name in categories)
-    counts = (
-        _reads_per_section(reads, categories)
-        .repartition("user_id")
-        .selectExpr("user_id", "count", f"stack({len(categories)}, {pairs}) AS (dimension, category)")
-        .groupBy("user_id", "dimension", "category")
-        .agg(F.sum("count").alias("n_reads"))
-    )
-    return with_profile_shares(counts, "n_reads", "read_share")
+    """Each reader's number and share of reads per dimension and known category."""
+    profiles = with_profile_shares(category_counts(reads, "n_reads", categories), "n_reads", "read_share")
+    return profiles.dropna(subset="category")
 
 
 def _reads_per_section(reads: DataFrame, categories: Sequence[str]) -> DataFrame:

@@ -58,7 +58,8 @@ class Recommender:
     def recommend(self, users: DataFrame, length: int = LIST_LENGTH, min_score: float = MIN_SCORE) -> DataFrame:
         """One row per place of each ``user_id``'s list."""
         wishes = users.withColumns({"max_results": F.lit(length), "min_score": F.lit(min_score)})
-        return self.fulfil(wishes, length).select("user_id", "place", "page_id", "score", "cold_start", *DISPLAY_COLUMNS)
+        lists = self.fulfil(wishes, length)
+        return lists.select("user_id", "place", "page_id", "score", "cold_start", *DISPLAY_COLUMNS)
 
     def fulfil(self, wishes: DataFrame, longest: int) -> DataFrame:
         """One row per place for rows that each state ``user_id``, ``max_results`` and ``min_score``.

@@ -1,5 +1,7 @@
 """Unit-length TF-IDF vectors of articles, as one row per article and term."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ def tfidf(terms: DataFrame, vocabulary_size: int, min_articles: int = 1, max_sha
         .groupBy("term")
         .agg(F.sum("term_count").alias("occurrences"), F.count("*").alias("holders"))
         .withColumn("n_articles", n_articles)
-        .where(holders.between(min_articles, max_share * F.col("n_articles")))
+        .where(holders.between(min_articles, F.col("n_articles") * Decimal(str(max_share))))
     )
     vocabulary = top_rows(eligible, [-F.col("occurrences"), F.col("term")], vocabulary_size).select(
         "term",
@@ -55,7 +57,9 @@ def word_weights(
     return tfidf(base_words(articles, stop_words, lemmas).select("page_id", term.alias("term")), vocabulary_size)
 
 
-def keyword_pair_weights(articles: DataFrame, stop_words: DataFrame, vocabulary_size: int = PAIR_VOCABULARY) -> DataFrame:
+def keyword_pair_weights(
+    articles: DataFrame, stop_words: DataFrame, vocabulary_size: int = PAIR_VOCABULARY
+) -> DataFrame:
     """TF-IDF over keywords, split at hyphens, and neighbouring pairs, without rare and ubiquitous terms."""
     pieces = F.regexp_extract_all(F.array_join("keywords", "-"), F.lit(f"[^-]{{{MIN_TERM_LENGTH},}}"), 0)
     terms = (

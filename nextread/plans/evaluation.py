@@ -13,7 +13,7 @@ from nextread.plans.training import scored_test_set
 from nextread.sources.csv_tables import read_csv, write_csv
 from nextread.sources.model_store import CHAMPION, ModelSource, load_model
 from nextread.sources.schemas import HOLDOUT_READS
-from nextread.sources.scratch import materialize
+from nextread.sources.scratch import materialize, scratch_scope
 from nextread.sources.workspace import Workspace
 
 HIT_DETAILS_TABLE = "evaluation/hit_details"
@@ -28,6 +28,7 @@ def read_holdout_csv(spark: SparkSession, path: str) -> DataFrame:
     return materialize(lines.select(F.monotonically_increasing_id().alias("line_no"), "*"), "holdout")
 
 
+@scratch_scope()
 def run_hit_job(
     workspace: Workspace,
     holdout: DataFrame,
@@ -45,7 +46,11 @@ def run_hit_job(
 
 
 def run_ndcg_job(
-    workspace: Workspace, models: ModelSource, alias: str = CHAMPION, cutoff: int = NDCG_CUTOFF, per_reader: bool = False
+    workspace: Workspace,
+    models: ModelSource,
+    alias: str = CHAMPION,
+    cutoff: int = NDCG_CUTOFF,
+    per_reader: bool = False,
 ) -> DataFrame:
     """NDCG of a model on the written test set, as one list or per reader. Fails if a row gets no score."""
     score = F.col("score")

@@ -23,7 +23,7 @@ from nextread.operators.reports import stage_summary
 from nextread.operators.sampling import DEFAULT_SEED, sample_by_rate
 from nextread.operators.targets import TARGET_RANGE, EngagementWeights, engagement_score, with_scaled_target
 from nextread.session import run_together
-from nextread.sources.scratch import materialize
+from nextread.sources.scratch import materialize, scratch_scope
 from nextread.sources.tables import read_job_input
 from nextread.sources.workspace import Workspace
 
@@ -134,6 +134,7 @@ def write_profiles(workspace: Workspace, article_reads: DataFrame, categories: S
     return profiles
 
 
+@scratch_scope()
 def run_feature_job(
     data_root: str, workspace: Workspace, settings: FeatureSettings = FeatureSettings(), input_format: str = "parquet"
 ) -> DataFrame:

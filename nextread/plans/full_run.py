@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from nextread.models.boosting import BoostingSettings
 from nextread.operators.metrics import hit_details, hit_rate
 from nextread.plans.features import FeatureSettings, run_feature_job
-from nextread.plans.prediction import RECOMMENDATIONS_TABLE, audience, run_prediction_job
+from nextread.plans.prediction import RECOMMENDATIONS_TABLE, all_readers, run_prediction_job
 from nextread.plans.training import model_store, run_training_job, run_training_set_job
 from nextread.sources.model_store import CHAMPION, ModelUnreadableError
 from nextread.sources.tables import read_table
@@ -54,8 +54,7 @@ def _champion_version(workspace: Workspace) -> int:
 
 def _recommend_to_everyone(data_root: str, workspace: Workspace) -> None:
     logger.info("recommending with version %d", _champion_version(workspace))
-    tables = (read_table(workspace.spark, data_root, name) for name in ("reader_histories", "holdout_reads"))
-    run_prediction_job(workspace, audience(*tables), model_store(workspace))
+    run_prediction_job(workspace, all_readers(workspace.spark, data_root), model_store(workspace))
 
 
 def _record_hit_rate(data_root: str, workspace: Workspace) -> None:

@@ -6,9 +6,9 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from nextread.operators.articles import latest_versions
 from nextread.sources.batch_table import BatchTable
-from nextread.sources.deliveries import file_records, parse_files, skipped_files, warn_of_skipped
+from nextread.sources.deliveries import file_records, skipped_files, warn_of_skipped
 from nextread.sources.schemas import ARTICLES, TABLE_SCHEMAS
-from nextread.sources.scratch import materialize
+from nextread.sources.scratch import materialize, scratch_scope
 from nextread.sources.workspace import Workspace
 
 CATALOGUE_SCHEMA = StructType(
@@ -16,9 +16,9 @@ CATALOGUE_SCHEMA = StructType(
 )
 
 
-def ingest_delivery(workspace: Workspace, delivery: DataFrame, table: str) -> DataFrame:
+def ingest_delivery(workspace: Workspace, parsed_files: DataFrame, table: str) -> DataFrame:
     """The records of a delivery's readable files, typed as ``table``. Each skipped file is reported."""
-    parsed = materialize(parse_files(delivery), "parsed-files")
+    parsed = materialize(parsed_files, "parsed-files")
     warn_of_skipped(workspace.write(f"ingest/{table}_skipped", skipped_files(parsed)))
     return file_records(parsed, TABLE_SCHEMAS[table])
 
@@ -30,11 +30,12 @@ def stored_catalogue(workspace: Workspace) -> BatchTable:
 
 def start_catalogue(workspace: Workspace, articles: DataFrame) -> None:
     """Store the articles as the catalogue's first batch, unless it has one."""
-    rows = articles.dropDuplicates(["page"]).selectExpr("*", "string(NULL) AS file_path", "timestamp(NULL) AS arrived_at")
-    stored_catalogue(workspace).commit(rows, 0)
+    rows = articles.selectExpr("*", "string(NULL) AS file_path", "timestamp(NULL) AS arrived_at")
+    stored_catalogue(workspace).commit(rows.dropDuplicates(["page"]), 0)
 
 
-def merge_delivery(workspace: Workspace, delivery: DataFrame) -> DataFrame:
+@scratch_scope()
+def merge_delivery(workspace: Workspace, parsed_files: DataFrame) -> DataFrame:
     """Upsert delivered articles into the stored catalogue and return it.
 
     Only versions delivered after the stored one are written, so repeating a delivery, or applying an older
@@ -43,7 +44,7 @@ def merge_delivery(workspace: Workspace, delivery: DataFrame) -> DataFrame:
     catalogue = stored_catalogue(workspace)
     delivered = F.struct("arrived_at", "file_path")
     stored = catalogue.read().dropna(subset="file_path").select("page", delivered.alias("stored"))
-    updates = latest_versions(ingest_delivery(workspace, delivery, "articles")).join(stored, "page", "left")
+    updates = latest_versions(ingest_delivery(workspace, parsed_files, "articles")).join(stored, "page", "left")
     newer = updates.where(F.col("stored").isNull() | (delivered > F.col("stored")))
     catalogue.commit(newer, 1 + max(catalogue.batches(), default=0))
     return catalogue.read()

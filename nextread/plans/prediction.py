@@ -1,11 +1,10 @@
 """The prediction jobs: lists for all readers at once, and responses to a batch of requests."""
 
 import logging
-from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from nextread.operators.recommend import LIST_LENGTH, MIN_SCORE, Recommender
 from nextread.operators.responses import respond
@@ -14,6 +13,8 @@ from nextread.operators.training_sets import TRAIN
 from nextread.plans.features import feature_table
 from nextread.plans.training import training_table
 from nextread.sources.model_store import CHAMPION, ModelSource, load_model
+from nextread.sources.scratch import scratch_scope
+from nextread.sources.tables import read_table
 from nextread.sources.workspace import MissingTableError, Workspace
 
 logger = logging.getLogger(__name__)
@@ -38,11 +39,13 @@ def load_recommender(workspace: Workspace, models: ModelSource, alias: str = CHA
     return Recommender(reader_inputs(workspace.read(training_table(TRAIN))), load_candidates(workspace), model)
 
 
-def audience(*tables: DataFrame) -> DataFrame:
-    """The distinct readers that any of the tables names."""
-    return reduce(DataFrame.union, (rows.select("user_id") for rows in tables)).dropna().distinct()
+def all_readers(spark: SparkSession, data_root: str) -> DataFrame:
+    """The distinct readers who have a history or occur in the validation file."""
+    with_history = read_table(spark, data_root, "reader_histories").select("user_id")
+    return with_history.union(read_table(spark, data_root, "holdout_reads").select("user_id")).dropna().distinct()
 
 
+@scratch_scope()
 def run_prediction_job(
     workspace: Workspace,
     users: DataFrame,
@@ -56,6 +59,7 @@ def run_prediction_job(
     return workspace.write(RECOMMENDATIONS_TABLE, lists)
 
 
+@scratch_scope()
 def run_request_job(workspace: Workspace, requests: DataFrame, models: ModelSource, alias: str = CHAMPION) -> DataFrame:
     """Write one response per request, empty lists included, each naming the model version that gave it."""
     return workspace.write(RESPONSES_TABLE, respond(requests, load_recommender(workspace, models, alias)))

@@ -10,7 +10,13 @@ from nextread.operators.serving import reader_inputs
 from nextread.operators.training_sets import TRAIN
 from nextread.operators.unread import unread_by, unread_summary
 from nextread.plans.full_run import run_all
-from nextread.plans.prediction import audience, load_candidates, load_recommender, run_prediction_job, run_request_job
+from nextread.plans.prediction import (
+    all_readers,
+    load_candidates,
+    load_recommender,
+    run_prediction_job,
+    run_request_job,
+)
 from nextread.plans.training import training_table
 from nextread.queries.upstream import feature_plan, with_serving_tables, with_set
 from nextread.sources.model_store import TreeTable
@@ -31,9 +37,8 @@ def serving_reader_features(spark: SparkSession, data_root: str) -> DataFrame:
 
 def recommend_all_readers(spark: SparkSession, data_root: str) -> DataFrame:
     """The champion's five best articles for each known reader, and the five newest for new readers."""
-    users = audience(read_table(spark, data_root, "reader_histories"), read_table(spark, data_root, "holdout_reads"))
     workspace = with_serving_tables(feature_plan(spark, data_root))
-    return run_prediction_job(workspace, users, TreeTable(spark, data_root))
+    return run_prediction_job(workspace, all_readers(spark, data_root), TreeTable(spark, data_root))
 
 
 def answer_requests(spark: SparkSession, data_root: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nextread.operators.articles import parsed_catalogue
-from nextread.operators.interests import with_profile_shares
 from nextread.operators.responses import response_summaries
 from nextread.plans.prediction import load_recommender
 from nextread.queries.upstream import feature_plan, with_serving_tables
@@ -13,7 +12,12 @@ from nextread.sources.tables import read_table, stream_table
 from nextread.sources.workspace import Workspace
 from nextread.streaming.history_files import start_history_files
 from nextread.streaming.requests import start_responses
-from nextread.streaming.views import start_category_counts, start_hourly_activity, start_view_features, start_visit_gaps
+from nextread.streaming.views import (
+    start_category_profiles,
+    start_hourly_activity,
+    start_view_features,
+    start_visit_gaps,
+)
 
 
 def stream_history_files(spark: SparkSession, data_root: str) -> DataFrame:
@@ -38,8 +42,7 @@ def stream_category_profiles(spark: SparkSession, data_root: str) -> DataFrame:
     """Readers' interest profiles by state, region and theme, kept up from the live views."""
     views = stream_table(spark, data_root, "page_views")
     catalogue = parsed_catalogue(read_table(spark, data_root, "articles"))
-    counts = start_category_counts(views, catalogue, Workspace.temporary(spark)).finish()
-    return with_profile_shares(counts, "n_views", "view_share")
+    return start_category_profiles(views, catalogue, Workspace.temporary(spark)).finish().dropna(subset="category")
 
 
 def stream_hourly_activity(spark: SparkSession, data_root: str) -> DataFrame:

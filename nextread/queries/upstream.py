@@ -10,6 +10,7 @@ from nextread.operators.training_sets import TRAIN, split_reads
 from nextread.plans.features import FeaturePlan, feature_table
 from nextread.plans.training import write_sets
 from nextread.session import run_together
+from nextread.sources.scratch import scratch_scope
 from nextread.sources.tables import read_table
 from nextread.sources.workspace import Workspace
 
@@ -19,6 +20,7 @@ def feature_plan(spark: SparkSession, data_root: str) -> FeaturePlan:
     return FeaturePlan(reads, parsed_catalogue(read_table(spark, data_root, "articles")))
 
 
+@scratch_scope()
 def with_final_table(spark: SparkSession, data_root: str) -> Workspace:
     """A new workspace that holds the final feature table."""
     workspace = Workspace.temporary(spark)
@@ -26,6 +28,7 @@ def with_final_table(spark: SparkSession, data_root: str) -> Workspace:
     return workspace
 
 
+@scratch_scope()
 def with_set(spark: SparkSession, data_root: str, subset: str) -> Workspace:
     """A new workspace that holds the encoder and either the train or the test set."""
     workspace = Workspace.temporary(spark)

@@ -3,6 +3,7 @@
 import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -60,7 +61,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def run_together(spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
     """Run independent Spark actions side by side, so that one's last tasks leave no cores idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = {key: pool.submit(inheritable_thread_target(spark)(run)) for key, run in actions.items()}
+        futures = {
+            key: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for key, action in actions.items()
+        }
         return {key: future.result() for key, future in futures.items()}
 
 

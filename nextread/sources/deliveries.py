@@ -1,26 +1,24 @@
 """Deliveries: CSV files with differing headers, some of them damaged, that become one table.
 
-A delivery is a DataFrame with one row per file: ``file_path``, ``arrived_at`` and ``file_text``. It comes
-from a stored table or from real files. Files are parsed where they lie, without a shuffle.
+A delivery is a DataFrame with one row per file: ``file_path``, ``arrived_at`` and ``file_text``. Files are
+parsed where they lie, without a shuffle. A parsed row holds a file's ``header`` and some or all of its raw
+``records``, numbered from ``first_record_no``, or else the ``fault`` for which the whole file is skipped.
 """
 
 import logging
 import re
 from collections.abc import Sequence
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nextread.functions.csv_text import csv_fields, csv_records, ends_inside_quote, field_value
-from nextread.sources.scratch import materialize, small_table
 
 logger = logging.getLogger(__name__)
 
 ARTICLE_FOLDER = "articles"
 HISTORY_FOLDER = "histories"
-FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def is_csv_in(*folders: str) -> Column:
@@ -28,30 +26,24 @@ def is_csv_in(*folders: str) -> Column:
     return F.col("file_path").rlike(rf"\A(?:{'|'.join(map(re.escape, folders))})/[^/]*\.csv\z")
 
 
-def load_files(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
-    """A delivery of the ``.csv`` files directly in a folder, matching a glob or named in a list."""
-    paths = [source] if isinstance(source, str) else list(source)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(paths)
-    # The scan passes over files of length 0, which the listing still has.
-    listed = small_table(spark, [(_scan_path(path),) for path in files.inputFiles()], "path string")
-    empty = listed.join(files.select("path"), "path", "left_anti")
-    return _as_delivery(files.unionByName(empty, allowMissingColumns=True))
-
-
-def stream_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A delivery that grows as ``.csv`` files land in a folder."""
-    reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("pathGlobFilter", "*.csv")
-    return _as_delivery(reader.load(folder))
+def file_fault(is_empty: Column, is_utf8: Column, is_cut: Column, has_long_record: Column) -> Column:
+    """The name of the first fault that a file has, or null."""
+    return (
+        F.when(is_empty, "empty")
+        .when(~is_utf8, "not_utf8")
+        .when(is_cut, "ends_inside_quote")
+        .when(has_long_record, "too_many_fields")
+    )
 
 
 def parse_files(delivery: DataFrame) -> DataFrame:
-    """One row per file: its ``header`` and raw ``records``, or else the ``fault`` it is skipped for."""
+    """One parsed row per file."""
     lines, table = F.col("lines"), F.col("table")
-    fault = (
-        F.when(lines.isNull() | (F.size(lines) == 0), "empty")
-        .when(~F.is_valid_utf8("file_text"), "not_utf8")
-        .when(ends_inside_quote(F.try_element_at(lines, F.lit(-1))), "ends_inside_quote")
-        .when(F.array_max(F.transform(table, F.size)) > F.size(F.get(table, 0)), "too_many_fields")
+    fault = file_fault(
+        is_empty=F.get(lines, 0).isNull(),
+        is_utf8=F.is_valid_utf8("file_text"),
+        is_cut=ends_inside_quote(F.try_element_at(lines, F.lit(-1))),
+        has_long_record=F.array_max(F.transform(table, F.size)) > F.size(F.get(table, 0)),
     )
     readable = F.col("fault").isNull()
     return (
@@ -64,6 +56,7 @@ def parse_files(delivery: DataFrame) -> DataFrame:
             "fault",
             F.when(readable, F.transform(F.get(table, 0), field_value)).alias("header"),
             F.when(readable, F.slice(table, 2, F.size(table))).alias("records"),
+            F.lit(1).cast("bigint").alias("first_record_no"),
         )
     )
 
@@ -73,19 +66,21 @@ def file_records(parsed: DataFrame, schema: StructType) -> DataFrame:
 
     Columns are found by each file's own header. What is missing, empty or not of its type is null.
     """
-    slots = F.array(*(F.array_position("header", name).cast("int") - 1 for name in schema.names))
-    records = parsed.withColumn("slots", slots).select(
-        "file_path", "arrived_at", "slots", F.posexplode_outer("records").alias("record_no", "fields")
+    slots = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in schema.names)
+    records = (
+        parsed.withColumn("slots", F.expr(f"array({slots})"))
+        .select("file_path", "arrived_at", "first_record_no", "slots", F.posexplode_outer("records"))
+        .where("pos IS NOT NULL")
     )
     values = (
-        field_value(F.get("fields", F.get("slots", index))).try_cast(field.dataType).alias(field.name)
+        field_value(F.expr(f"get(col, slots[{index}])")).try_cast(field.dataType).alias(field.name)
         for index, field in enumerate(schema)
     )
-    return records.where(F.col("record_no").isNotNull()).select("file_path", "arrived_at", "record_no", *values)
+    return records.select("file_path", "arrived_at", F.expr("first_record_no + pos AS record_no"), *values)
 
 
 def skipped_files(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("fault").isNotNull()).select("file_path", "fault")
+    return parsed.dropna(subset="fault").select("file_path", "fault")
 
 
 def warn_of_skipped(skipped: DataFrame) -> None:
@@ -94,13 +89,6 @@ def warn_of_skipped(skipped: DataFrame) -> None:
         logger.warning("skipped %d file(s) as %s, such as %s", n_files, fault, example)
 
 
-def read_csv_folder(spark: SparkSession, source: str | Sequence[str], schema: StructType) -> DataFrame:
-    """The records of all readable CSV files of a folder or list, with a warning about the others."""
-    parsed = materialize(parse_files(load_files(spark, source)), "parsed-files")
-    warn_of_skipped(skipped_files(parsed))
-    return file_records(parsed, schema)
-
-
 def audit_delivery(delivery: DataFrame, folders: Sequence[str]) -> DataFrame:
     """Per file, whether it is read, skipped as damaged or ignored as out of place, and its shape if read."""
     wanted = is_csv_in(*folders)
@@ -111,16 +99,3 @@ def audit_delivery(delivery: DataFrame, folders: Sequence[str]) -> DataFrame:
         F.array_size("records").cast("bigint").alias("n_records"),
         F.array_size("header").alias("n_columns"),
     )
-
-
-def _as_delivery(files: DataFrame) -> DataFrame:
-    return files.select(
-        F.col("path").alias("file_path"),
-        F.col("modificationTime").alias("arrived_at"),
-        F.col("content").cast("string").alias("file_text"),
-    )
-
-
-def _scan_path(uri: str) -> str:
-    """A listed file's URI as the scan spells its path."""
-    return unquote(uri).replace(":///", ":/", 1)

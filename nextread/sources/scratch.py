@@ -3,7 +3,9 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
@@ -18,6 +20,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _run_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
 _run_folders_lock = threading.Lock()
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,6 +48,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
         return join_path(folders[shared], f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free what is materialized inside when the block or job ends, whose results must by then be stored."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once into scratch Parquet.
 
@@ -52,6 +63,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, label)
     rows.write.parquet(path)
+    if cleanup := _scope.get():
+        store, just_written = hadoop_path(rows.sparkSession, path)
+        cleanup.callback(store.delete, just_written, True)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nextread.columns import require_columns
 from nextread.session import configure
-from nextread.sources.deliveries import read_csv_folder
+from nextread.sources.csv_files import read_csv_folder
 from nextread.sources.filesystem import escape_glob, join_path
 from nextread.sources.schemas import TABLE_SCHEMAS
 

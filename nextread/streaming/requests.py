@@ -1,7 +1,6 @@
 """Recommendation requests answered as they arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from nextread.operators.recommend import Recommender
 from nextread.operators.responses import RESPONSE_SCHEMA, respond
@@ -16,7 +15,7 @@ def start_responses(
 
     The recommender keeps its ranked lists between batches, so a batch costs two lookups and no scoring.
     """
-    table = stream_output(workspace, "responses", StructType.fromDDL(RESPONSE_SCHEMA))
+    table = stream_output(workspace, "responses", RESPONSE_SCHEMA)
 
     def store(batch: DataFrame, batch_no: int) -> None:
         table.commit(respond(batch, recommender), batch_no)

@@ -1,5 +1,6 @@
 """Starting streams so that they resume from their checkpoint and store every batch exactly once."""
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -17,6 +18,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the stored rows costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -33,8 +36,9 @@ class RunningStream:
         return self.table.read()
 
 
-def stream_output(workspace: Workspace, name: str, schema: StructType, keys: Sequence[str] = ()) -> BatchTable:
-    return BatchTable(workspace.spark, workspace.path(f"streams/{name}"), schema, keys)
+def stream_output(workspace: Workspace, name: str, schema: StructType | str, keys: Sequence[str] = ()) -> BatchTable:
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return BatchTable(workspace.spark, workspace.path(f"streams/{name}"), columns, keys)
 
 
 def start_stream(
@@ -43,25 +47,23 @@ def start_stream(
     """Hand each batch and its number to ``store``: at every ``interval``, or once for all that is there.
 
     After a stop Spark repeats the unfinished batch under the same number, which a batch table takes once.
+    A stateful stream runs without adaptive execution, so its batches are handed over to the workspace's
+    session, where joins split their hot keys.
     """
+    spark = workspace.spark
+    view = f"{name}_{uuid.uuid4().hex}"
 
     def process(batch: DataFrame, batch_no: int) -> None:
         # State is saved only as a batch is computed, so it is computed whole even if it is already stored.
         batch.persist().count()
+        batch.createOrReplaceGlobalTempView(view)
         try:
-            store(batch, batch_no)
+            store(spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}"), batch_no)
         finally:
+            spark.catalog.dropGlobalTempView(view)
             batch.unpersist()
 
     prefer(rows.sparkSession, STATE_SETTINGS)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(process).trigger(**trigger)
     return writer.option("checkpointLocation", workspace.path(f"checkpoints/{name}")).start()
-
-
-def store_stream(
-    rows: DataFrame, workspace: Workspace, name: str, keys: Sequence[str] = (), interval: str | None = None
-) -> RunningStream:
-    """Append the stream's rows to a table, or upsert them by ``keys``."""
-    table = stream_output(workspace, name, rows.schema, keys)
-    return RunningStream(start_stream(rows, workspace, name, table.commit, interval), table)

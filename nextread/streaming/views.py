@@ -2,16 +2,19 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from nextread.columns import CATEGORIES
 from nextread.functions.times import day_period, is_weekend
-from nextread.operators.interests import category_counts, with_article
+from nextread.operators.interests import category_counts, with_article, with_profile_shares
 from nextread.operators.joins import lookup
 from nextread.operators.views import total, with_pauses
-from nextread.sources.scratch import materialize
+from nextread.sources.scratch import materialize, scratch_scope
 from nextread.sources.workspace import Workspace
-from nextread.streaming.runner import RunningStream, start_stream, store_stream, stream_output
+from nextread.streaming.runner import RunningStream, start_stream, stream_output
+
+PROFILE_KEYS = ("user_id", "dimension", "category")
+PROFILE_SCHEMA = "user_id string, dimension string, category string, n_views bigint, view_share double"
+GAP_SCHEMA = "view_id bigint, user_id string, viewed_at timestamp, minutes_since_last bigint"
 
 
 def first_deliveries(views: DataFrame, *columns: str) -> DataFrame:
@@ -23,29 +26,31 @@ def start_view_features(
     views: DataFrame, catalogue: DataFrame, workspace: Workspace, interval: str | None = None
 ) -> RunningStream:
     """Append every view of a known article with its time features, categories and the article's age."""
-    viewed_at = F.col("viewed_at")
-    features = _article_views(views, catalogue).select(
-        "view_id",
-        "user_id",
-        "page_id",
-        is_weekend(viewed_at).alias("is_weekend"),
-        day_period(viewed_at).alias("day_period"),
-        *CATEGORIES,
-        "gap_days",
-        "within_one_day",
-    )
-    return store_stream(features, workspace, "view_features", interval=interval)
+    articles = _stored_articles(catalogue)
+    arrivals = first_deliveries(views.dropna(subset="page_id"), "user_id", "page_id", "viewed_at")
+    table = stream_output(workspace, "view_features", view_features(arrivals, articles).schema)
+
+    def store(batch: DataFrame, batch_no: int) -> None:
+        table.commit(view_features(batch, articles), batch_no)
+
+    return RunningStream(start_stream(arrivals, workspace, "view_features", store, interval), table)
 
 
-def start_category_counts(
+def start_category_profiles(
     views: DataFrame, catalogue: DataFrame, workspace: Workspace, interval: str | None = None
 ) -> RunningStream:
-    """Keep each reader's views per dimension and category, from which ``with_profile_shares`` reads profiles.
+    """Keep each reader's views and their share per dimension and category.
 
-    Shares are not stored: one view changes four counts, but every share of its reader.
+    The rows with a null category stay in the table, as they count toward the reader's total.
     """
-    counts = category_counts(_article_views(views.dropna(subset="user_id"), catalogue), "n_views")
-    return store_stream(counts, workspace, "category_counts", ["user_id", "dimension", "category"], interval)
+    articles = _stored_articles(catalogue)
+    arrivals = first_deliveries(views.dropna(subset=["user_id", "page_id"]), "user_id", "page_id", "viewed_at")
+    table = stream_output(workspace, "category_profiles", PROFILE_SCHEMA, PROFILE_KEYS)
+
+    def store(batch: DataFrame, batch_no: int) -> None:
+        table.commit(changed_profiles(batch, articles, table.read(before=batch_no)), batch_no)
+
+    return RunningStream(start_stream(arrivals, workspace, "category_profiles", store, interval), table)
 
 
 def start_hourly_activity(views: DataFrame, workspace: Workspace, interval: str | None = None) -> RunningStream:
@@ -55,7 +60,8 @@ def start_hourly_activity(views: DataFrame, workspace: Workspace, interval: str
         .groupBy(F.date_trunc("hour", "viewed_at").alias("hour_start"))
         .agg(F.count("*").alias("n_views"), total("time_on_page").alias("total_time"))
     )
-    return store_stream(hours, workspace, "hourly_activity", ["hour_start"], interval)
+    table = stream_output(workspace, "hourly_activity", hours.schema, ["hour_start"])
+    return RunningStream(start_stream(hours, workspace, "hourly_activity", table.commit, interval), table)
 
 
 def start_visit_gaps(views: DataFrame, workspace: Workspace, interval: str | None = None) -> RunningStream:
@@ -64,33 +70,56 @@ def start_visit_gaps(views: DataFrame, workspace: Workspace, interval: str | Non
     Earlier views are looked up in the stored table. As state per reader, a crawler's would fill one task.
     """
     arrivals = first_deliveries(views.dropna(subset=["user_id", "viewed_at"]), "user_id", "viewed_at")
-    schema = StructType([*arrivals.schema, StructField("minutes_since_last", LongType())])
-    table = stream_output(workspace, "visit_gaps", schema, keys=arrivals.columns)
+    table = stream_output(workspace, "visit_gaps", GAP_SCHEMA, ["view_id"])
 
+    @scratch_scope()
     def store(batch: DataFrame, batch_no: int) -> None:
         table.commit(changed_gaps(batch, table.read(before=batch_no)), batch_no)
 
     return RunningStream(start_stream(arrivals, workspace, "visit_gaps", store, interval), table)
 
 
+def view_features(new_views: DataFrame, articles: DataFrame) -> DataFrame:
+    """The views of known articles with their time features, categories and the article's age."""
+    viewed_at = F.col("viewed_at")
+    known = with_article(new_views, articles, "viewed_at").where("in_catalogue")
+    return known.select(
+        "view_id",
+        "user_id",
+        "page_id",
+        is_weekend(viewed_at).alias("is_weekend"),
+        day_period(viewed_at).alias("day_period"),
+        *CATEGORIES,
+        "gap_days",
+        "within_one_day",
+    )
+
+
+def changed_profiles(new_views: DataFrame, articles: DataFrame, stored: DataFrame) -> DataFrame:
+    """The whole profiles of the readers who have new views: one more view changes all of a reader's shares."""
+    added = category_counts(view_features(new_views, articles), "n_views")
+    earlier = stored.join(new_views.select("user_id").distinct(), "user_id", "left_semi").select(*added.columns)
+    counts = added.union(earlier).groupBy(*PROFILE_KEYS).agg(F.sum("n_views").alias("n_views"))
+    return with_profile_shares(counts, "n_views", "view_share")
+
+
 def changed_gaps(new_views: DataFrame, stored: DataFrame) -> DataFrame:
     """The new views with their pause, and the stored views whose pause they change.
 
     Of a reader's stored views only those from the first new one onward are ordered again, along with the
-    last one before it.
+    time of the last one before it.
     """
     since = new_views.groupBy("user_id").agg(F.min("viewed_at").alias("since"))
     affected = lookup(stored, since, "user_id", "inner")
     is_earlier = F.col("viewed_at") < F.col("since")
     anchors = affected.where(is_earlier).groupBy("user_id").agg(F.max("viewed_at").alias("viewed_at"))
     later = affected.where(~is_earlier).select(*new_views.columns, F.col("minutes_since_last").alias("stored_minutes"))
-    stretch = later.unionByName(new_views, allowMissingColumns=True).unionByName(anchors, allowMissingColumns=True)
+    neighbours = materialize(later.unionByName(anchors, allowMissingColumns=True), "neighbouring-views")
+    stretch = neighbours.unionByName(new_views, allowMissingColumns=True)
     changed = F.col("view_id").isNotNull() & ~F.col("minutes_since_last").eqNullSafe(F.col("stored_minutes"))
     return with_pauses(stretch, "stored_minutes").where(changed).select(*stored.columns)
 
 
-def _article_views(views: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The views of known articles. The catalogue is parsed once, not again for every batch."""
-    details = materialize(catalogue.select("page_id", "issued_at", *CATEGORIES), "catalogue")
-    arrivals = first_deliveries(views.dropna(subset="page_id"), "user_id", "page_id", "viewed_at")
-    return with_article(arrivals, details, "viewed_at").where("in_catalogue")
+def _stored_articles(catalogue: DataFrame) -> DataFrame:
+    """The catalogue is parsed once, not again for every batch."""
+    return materialize(catalogue.select("page_id", "issued_at", *CATEGORIES), "catalogue")

@@ -23,7 +23,8 @@ SECTIONS = ["aa/north", "aa/south/sport", "bb/north/sport/ball", "sport", "arts/
 SECTIONS += ["aa/north/arts/aa/north", "aa/north2/arts", "AA/North", "aa/-"]
 ISSUED = ["2024-02-28", "2024-03-01 00:00:00", "2024-03-01T21:00:00.999-03:00", "2024-03-02 00:00:00Z"]
 ISSUED += ["2024-03-05 05:30:00+05:30", "1969-12-31 23:59:59.5", "2024-02-30", "2024-3-1", "soon", "", None]
-WORDS = ["the", "The", "and", "não", "na\N{COMBINING TILDE}o", "today", "goals", "goal", "ﬁlm", "Café", "x1y", "a", "e-mail", "--"]
+WORDS = ["the", "The", "and", "não", "na\N{COMBINING TILDE}o", "today", "goals", "goal"]
+WORDS += ["ﬁlm", "Café", "x1y", "a", "e-mail", "--"]
 WORDS += ["http://made.up/x", "www.made.up", "me@made.up", "жук", "3º", "under_score", "📰", "vote", "rain", "bank"]
 GAPS = [" ", " ", " ", "  ", ", ", ".\n", "\t", "\N{NO-BREAK SPACE}", '"', "\\", "\r\n"]
 
@@ -52,10 +53,10 @@ def csv_text(header, rows, **dialect) -> str:
 
 def random_tree(chance: random.Random, depth: int = 3) -> list[tuple]:
     inner = 2**depth - 1
-    splits = [
-        (chance.choice(MODEL_INPUTS), chance.choice([0.0, chance.random()]), chance.random() < 0.5, 2 * at + 1, 2 * at + 2, None)
-        for at in range(inner)
-    ]
+    splits = []
+    for at in range(inner):
+        feature, threshold = chance.choice(MODEL_INPUTS), chance.choice([0.0, chance.random()])
+        splits.append((feature, threshold, chance.random() < 0.5, 2 * at + 1, 2 * at + 2, None))
     return splits + [(None, None, None, None, None, chance.randrange(-8, 48) / 8) for _ in range(inner + 1)]
 
 
@@ -63,7 +64,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
     chance = random.Random(7)
     articles = [_article(chance, page) for page in PAGES]
     histories = _histories(chance)
-    trees = [(number, 1 + number // 6, [None, "champion", "Champion"][number // 6], random_tree(chance)) for number in range(14)]
+    aliases = [None, "champion", "Champion"]
+    trees = [(number, 1 + number // 6, aliases[number // 6], random_tree(chance)) for number in range(14)]
     requests = [
         (
             number,
@@ -82,7 +84,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "rec_requests": requests + requests[:10],
         "landing_files": _landing_files(chance, histories),
         "ranker_trees": [*trees, (99, 4, "staging", random_tree(chance, 0))],
-        "stop_words": [("the", "base"), ("the", "base"), ("and", "base"), ("and", "news"), ("não", "base"), ("today", "news")],
+        "stop_words": [(word, "base") for word in ("the", "the", "and", "não")] + [("and", "news"), ("today", "news")],
         "word_lemmas": [("goals", "goal"), ("goal", "aim"), ("vote", "the"), ("rain", "r")],
     }
 
@@ -150,7 +152,8 @@ def _holdout(chance: random.Random) -> list[tuple]:
         pages = chance.choice(["\n ", " ", ", "]).join(f"'{page}'" for page in chance.choices(PAGES, k=4))
         return chance.choice([f"[{pages}]"] * 6 + [None, "[]", "['' 'page-01' 'open]", "['missing page']"])
 
-    return [(7 * line, chance.choice([*READERS, *NEW_READERS, None]), printed()) for line in chance.sample(range(99), 70)]
+    readers = [*READERS, *NEW_READERS, None]
+    return [(7 * line, chance.choice(readers), printed()) for line in chance.sample(range(99), 70)]
 
 
 def _landing_files(chance: random.Random, histories: list[tuple]) -> list[tuple]:

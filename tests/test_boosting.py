@@ -79,12 +79,12 @@ def test_lambdarank_orders_unseen_lists(examples):
 
 
 def test_spreading_long_lists_over_blocks_does_not_change_the_model(examples, with_settings):
-    with_settings(
-        {"spark.sql.execution.arrow.maxRecordsPerBatch": "170", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    )
+    with_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "170"})
+    with_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     settings = BoostingSettings(n_trees=4, max_depth=2)
     whole, spread = (
-        fit_boosted_trees(examples, INPUTS, "target", LambdaRank(spread_above=limit), settings) for limit in (10**6, 400)
+        fit_boosted_trees(examples, INPUTS, "target", LambdaRank(spread_above=limit), settings)
+        for limit in (10**6, 400)
     )
     assert scores(spread, examples) == pytest.approx(scores(whole, examples))
 

@@ -58,7 +58,8 @@ def python_tfidf(documents: dict[str, list[str]], size: int, least: int = 1, mos
 
 
 def word_vectors(data_root: str) -> list[dict]:
-    return python_tfidf({page: [w for w in words if len(w) > 1] for page, words in python_words(data_root).items()}, 5_000)
+    documents = {page: [word for word in words if len(word) > 1] for page, words in python_words(data_root).items()}
+    return python_tfidf(documents, 5_000)
 
 
 def pair_vectors(data_root: str) -> list[dict]:

@@ -42,8 +42,10 @@ def test_the_run_recommends_exactly_what_its_saved_model_ranks_highest(spark, tr
     saved.withColumn("model_alias", F.lit("champion")).write.parquet(str(tmp_path / "ranker_trees.parquet"))
 
     # Decimals add up alike in any order, which keeps equal scores equal in SQL.
-    exact_sums = {"sum(leaf_value)": "sum(leaf_value::DECIMAL(38, 20))::DOUBLE"}
-    lists, hits = (sql.replace(*next(iter(exact_sums.items()))) for sql in (RECOMMEND_ALL_READERS_SQL, EVALUATE_HIT_RATE_SQL))
+    lists, hits = (
+        sql.replace("sum(leaf_value)", "sum(leaf_value::DECIMAL(38, 20))::DOUBLE")
+        for sql in (RECOMMEND_ALL_READERS_SQL, EVALUATE_HIT_RATE_SQL)
+    )
     assert_same_rows(trained.read(RECOMMENDATIONS_TABLE), sql_rows(tmp_path, lists))
     assert [model_store(trained).recorded(1, "holdout_metrics")] == sql_rows(tmp_path, hits)
 
@@ -51,7 +53,8 @@ def test_the_run_recommends_exactly_what_its_saved_model_ranks_highest(spark, tr
 def test_the_saved_model_is_described(trained):
     store, train = model_store(trained), trained.read(training_table("train"))
     card = store.recorded(1, "card")
-    assert (card["inputs"], card["training_rows"], card["settings"]["n_trees"]) == (list(MODEL_INPUTS), train.count(), 6)
+    assert card["inputs"] == list(MODEL_INPUTS)
+    assert (card["training_rows"], card["settings"]["n_trees"]) == (train.count(), 6)
     assert set(store.recorded(1, "test_metrics")) == {"rmse", "ndcg", "mean_reader_ndcg"}
     assert trained.read(training_table("test_inputs")).columns == [*MODEL_INPUTS, "target"]
 

@@ -89,7 +89,7 @@ def test_broken_list_elements_are_found(check):
 
 
 def test_checking_a_very_long_list_needs_no_stack(check):
-    check(lambda n: DECIMAL_NUMBER.is_broken_in(F.concat(F.repeat(F.lit("1.5, "), n), F.lit("2"))), {10**6: False}, "int")
+    check(lambda last: DECIMAL_NUMBER.is_broken_in(F.concat(F.repeat(F.lit("1.5, "), 10**6), last)), {"2": False})
 
 
 def test_printed_lists(check):

@@ -5,9 +5,11 @@ import io
 import random
 import re
 from datetime import datetime
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from nextread.functions.csv_text import BYTE_ORDER_MARK
 from nextread.plans.evaluation import export_baseline, export_relevance, read_holdout_csv
@@ -15,8 +17,9 @@ from nextread.plans.ingest import merge_delivery, start_catalogue, stored_catalo
 from nextread.queries import ingest
 from nextread.queries.evaluation_sql import EXPORT_RELEVANCE_LABELS_SQL
 from nextread.queries.streams import stream_history_files
+from nextread.sources.csv_files import parse_real_files, read_csv_folder
 from nextread.sources.csv_tables import read_written_csv, write_csv
-from nextread.sources.deliveries import file_records, parse_files, read_csv_folder
+from nextread.sources.deliveries import file_records, parse_files, skipped_files
 from nextread.sources.schemas import ARTICLES, LANDING_FILES, READER_HISTORIES
 from nextread.sources.scratch import small_table
 from nextread.sources.tables import read_table
@@ -24,12 +27,17 @@ from nextread.sources.workspace import Workspace
 from tests.awkward_tables import csv_text, stored_rows
 from tests.support import assert_same_rows, sql_rows, tuples_of
 
-NASTY_PIECES = ["a", "é", "📰", " ", ",", '"', '""', "\\", '\\"', "\n", "\r\n", "\r", "\t", "#", "\0", "null", BYTE_ORDER_MARK]
+NASTY_PIECES = ["a", "é", "📰", " ", ",", '"', '""', "\\", '\\"', "\n", "\r\n", "\r", "\t", "#", "\0", "null"]
+NASTY_PIECES += [BYTE_ORDER_MARK]
 
 
 def nasty_rows(n_rows: int) -> list[tuple]:
     chance = random.Random(3)
-    return [tuple("".join(chance.choices(NASTY_PIECES, k=chance.randrange(5))) for _ in ARTICLES) for _ in range(n_rows)]
+
+    def value() -> str:
+        return "".join(chance.choices(NASTY_PIECES, k=chance.randrange(5)))
+
+    return [tuple(value() for _ in ARTICLES) for _ in range(n_rows)]
 
 
 def as_read(rows: list[tuple]) -> list[dict]:
@@ -47,7 +55,7 @@ def python_table(text: str | None) -> list[list[str]] | None:
 
 def python_records(data_root: str, folder: str, columns: list[str]) -> list[dict]:
     records = []
-    for file in sorted(stored_rows(data_root, "landing_files"), key=lambda file: (file["arrived_at"], file["file_path"])):
+    for file in sorted(stored_rows(data_root, "landing_files"), key=itemgetter("arrived_at", "file_path")):
         if re.fullmatch(rf"{folder}/[^/]*\.csv", file["file_path"]) and (table := python_table(file["file_text"])):
             for fields in table[1:]:
                 named = dict(zip(table[0], fields, strict=False))
@@ -68,7 +76,8 @@ def test_file_report(spark, data_root):
 
 
 def test_article_files(spark, data_root):
-    assert_same_rows(ingest.ingest_article_files(spark, data_root), python_records(data_root, "articles", ARTICLES.names))
+    records = python_records(data_root, "articles", ARTICLES.names)
+    assert_same_rows(ingest.ingest_article_files(spark, data_root), records)
 
 
 def test_history_files(spark, data_root):
@@ -84,13 +93,11 @@ def test_streamed_history_files(spark, data_root):
     for record in python_records(data_root, "histories", ["user_id", *READER_HISTORIES.names[3:9]]):
         path, user_id, *packed = record.values()
         lists = [[element.strip(" ") for element in (text or "").split(",")] for text in packed]
-        sound = all(re.fullmatch(pattern, e) for pattern, elements in zip(patterns, lists, strict=True) for e in elements)
+        sound = all(re.fullmatch(patterns[at], element) for at, elements in enumerate(lists) for element in elements)
         if user_id is not None and sound and len(set(map(len, lists))) == 1:
             for number, (page, *values) in enumerate(zip(*lists, strict=True), start=1):
                 reads.append((path, user_id, number, page, *map(float, values)))
-    found = stream_history_files(spark, data_root).selectExpr(
-        "file_path", "user_id", "read_no", "page_id", "unix_millis(read_at)", "* EXCEPT (file_path, user_id, read_no, page_id, read_at)"
-    )
+    found = stream_history_files(spark, data_root).withColumn("read_at", F.unix_millis("read_at"))
     assert tuples_of(found) == sorted(reads)
 
 
@@ -104,7 +111,8 @@ def test_merged_catalogue(spark, data_root):
 
 def test_a_stopped_merge_leaves_the_old_catalogue_and_repeating_one_changes_nothing(spark, tmp_path):
     def delivery(day: int, title: str):
-        return small_table(spark, [(f"{day}.csv", datetime(2024, 4, day), f"page,title\na,{title}")], LANDING_FILES)
+        file = (f"{day}.csv", datetime(2024, 4, day), f"page,title\na,{title}")
+        return parse_files(small_table(spark, [file], LANDING_FILES))
 
     def titles(catalogue) -> list[tuple]:
         return tuples_of(catalogue, "page", "title", "url")
@@ -147,16 +155,32 @@ def test_a_real_folder_or_list_of_files(spark, tmp_path, caplog):
     for name, content in files.items():
         (folder / name).write_bytes(content)
     assert tuples_of(read_csv_folder(spark, str(folder), ARTICLES), "page", "title") == [("p", "one"), ("q", "two")]
-    assert sorted(re.findall(r"skipped 1 file\(s\) as (\w+)", caplog.text)) == ["empty", "ends_inside_quote", "not_utf8"]
-    assert tuples_of(read_csv_folder(spark, [str(folder / "a.csv"), str(folder / "old/d.csv")], ARTICLES), "page") == [
-        ("p",),
-        ("t",),
-    ]
+    faults = re.findall(r"skipped 1 file\(s\) as (\w+)", caplog.text)
+    assert sorted(faults) == ["empty", "ends_inside_quote", "not_utf8"]
+    named = read_csv_folder(spark, [str(folder / "a.csv"), str(folder / "old/d.csv")], ARTICLES)
+    assert tuples_of(named, "page") == [("p",), ("t",)]
+
+
+def test_large_files_read_in_splits_give_what_they_give_whole(spark, awkward_root, tmp_path, with_settings):
+    with_settings({"spark.sql.files.maxPartitionBytes": "50k", "spark.sql.files.openCostInBytes": "1k"})
+    (tmp_path / "many + 100% nasty.csv").write_bytes(csv_text(ARTICLES.names, nasty_rows(12_000)).encode())
+    (tmp_path / "latin.csv").write_bytes(b"page\n\xe9")
+    for file in stored_rows(awkward_root, "landing_files"):
+        if file["file_path"].startswith("articles"):
+            (tmp_path / Path(file["file_path"]).name).write_bytes((file["file_text"] or "").encode())
+
+    def read(max_whole_bytes: int) -> tuple[list, list]:
+        parsed = parse_real_files(spark, str(tmp_path), max_whole_bytes)
+        in_order = tuples_of(file_records(parsed, ARTICLES))
+        return [(*row[:2], *row[3:]) for row in in_order], tuples_of(skipped_files(parsed))
+
+    assert read(0) == read(10**9)
 
 
 def test_validation_csv_in_and_label_csv_out(spark, small_root, tmp_path):
     def exported(name: str) -> list[dict]:
-        return [row for file in Path(tmp_path, name).glob("*.csv") for row in csv.DictReader(file.read_text().splitlines())]
+        texts = (file.read_text() for file in Path(tmp_path, name).glob("*.csv"))
+        return [row for text in texts for row in csv.DictReader(text.splitlines())]
 
     lines = sorted(tuple(row.values()) for row in stored_rows(small_root, "holdout_reads"))
     text = csv_text(["history", "extra", "user_id"], [(history, "x", user_id) for _, user_id, history in lines])

@@ -38,7 +38,8 @@ def walk(tree, inputs: dict) -> float:
     node = tree[0]
     while node.feature:
         value = inputs[node.feature]
-        node = tree[node.left_node if (node.null_left if value is None else value <= node.threshold) else node.right_node]
+        goes_left = node.null_left if value is None else value <= node.threshold
+        node = tree[node.left_node if goes_left else node.right_node]
     return node.leaf_value
 
 
@@ -82,7 +83,8 @@ def test_read_articles_are_skipped_however_many_they_are(spark, recommender, mos
 
 def test_every_request_gets_one_response(spark, sides):
     wishes = [("reader-1", None, None), ("reader-1", 2, 0.6), ("n" * 64, 2, 99.0), ("n" * 63, 2, 0.0), (None, 2, 0.0)]
-    requests = small_table(spark, [(n, datetime(2024, 4, 15), *wish) for n, wish in enumerate(wishes)] * 2, REC_REQUESTS)
+    calls = [(number, datetime(2024, 4, 15), *wish) for number, wish in enumerate(wishes)]
+    requests = small_table(spark, calls * 2, REC_REQUESTS)
     responses = respond(requests, Recommender(*sides, CONSTANT_MODEL))
     assert tuples_of(responses, "request_id", "model_version", "cold_start", "recommendations.page_id") == [
         (0, "constant", False, sorted(PAGES)[:5]),

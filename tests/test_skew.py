@@ -94,9 +94,9 @@ def test_exact_quantiles_equal_numpy(spark):
         "sparse": np.where(np.arange(n) < 4, chance.random(n), np.nan),
     }
     schema = ", ".join(f"{name} double" for name in columns)
-    rows = small_table(spark, zip(*columns.values(), strict=True), schema).withColumn("absent", F.lit(None))
+    rows = small_table(spark, zip(*columns.values(), strict=True), schema).selectExpr("*", "int(NULL) AS absent")
     probabilities = [0, 0.1234, 0.25, 0.5, 0.999, 1]
-    found = exact_quantiles(materialize(rows.withColumn("absent", F.lit(None).cast("int")), "values"), rows.columns, probabilities)
+    found = exact_quantiles(materialize(rows, "values"), rows.columns, probabilities)
     assert found.pop("absent") == [None] * len(probabilities)
     for name, values in columns.items():
         np.testing.assert_allclose(found[name], np.nanquantile(values, probabilities), rtol=1e-14, err_msg=name)

@@ -3,8 +3,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql.types import StructType
 
+from nextread.session import run_together
 from nextread.sources.batch_table import BatchTable
-from nextread.sources.scratch import materialize, shared_folder, small_table
+from nextread.sources.filesystem import exists
+from nextread.sources.scratch import materialize, scratch_scope, shared_folder, small_table
 from tests.support import tuples_of
 
 
@@ -19,6 +21,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert stored.count() == 3
 
 
+def test_a_scope_frees_only_what_was_made_inside_it(spark):
+    kept = materialize(spark.range(3), "kept")
+    with scratch_scope():
+        freed = run_together(spark, {"in a thread": lambda: materialize(kept, "freed")})["in a thread"].inputFiles()
+        assert all(exists(spark, path) for path in freed)
+    assert not any(exists(spark, path) for path in freed)
+    assert kept.count() == materialize(kept, "later").count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

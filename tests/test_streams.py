@@ -6,19 +6,23 @@ from pathlib import Path
 import pytest
 
 from nextread.operators.articles import parsed_catalogue
-from nextread.operators.interests import with_profile_shares
 from nextread.operators.responses import response_summaries
 from nextread.plans.prediction import load_recommender
 from nextread.queries import streams_sql
 from nextread.queries.upstream import feature_plan, with_serving_tables
-from nextread.sources.deliveries import stream_files
+from nextread.sources.csv_files import stream_files
 from nextread.sources.model_store import TreeTable
 from nextread.sources.schemas import READER_HISTORIES
 from nextread.sources.tables import read_table, stream_table
 from nextread.sources.workspace import Workspace
 from nextread.streaming.history_files import start_history_files
 from nextread.streaming.requests import start_responses
-from nextread.streaming.views import start_category_counts, start_hourly_activity, start_view_features, start_visit_gaps
+from nextread.streaming.views import (
+    start_category_profiles,
+    start_hourly_activity,
+    start_view_features,
+    start_visit_gaps,
+)
 from tests.awkward_tables import csv_text, stored_rows, write_table
 from tests.support import assert_same_rows, sql_rows, tuples_of
 
@@ -71,8 +75,8 @@ def test_visit_gaps(run_in_pieces, awkward_root):
 
 
 def test_category_profiles(run_in_pieces, awkward_root, catalogue):
-    counts = run_in_pieces("page_views", lambda views, workspace: start_category_counts(views, catalogue, workspace))
-    result = with_profile_shares(counts, "n_views", "view_share")
+    stored = run_in_pieces("page_views", lambda views, workspace: start_category_profiles(views, catalogue, workspace))
+    result = stored.dropna(subset="category")
     assert_same_rows(result, sql_rows(awkward_root, streams_sql.STREAM_CATEGORY_PROFILES_SQL))
 
 
@@ -82,8 +86,9 @@ def test_hourly_activity(run_in_pieces, awkward_root):
 
 
 def test_responses(spark, run_in_pieces, awkward_root):
-    recommender = load_recommender(with_serving_tables(feature_plan(spark, awkward_root)), TreeTable(spark, awkward_root))
-    responses = run_in_pieces("rec_requests", lambda requests, workspace: start_responses(requests, recommender, workspace))
+    serving = with_serving_tables(feature_plan(spark, awkward_root))
+    recommender = load_recommender(serving, TreeTable(spark, awkward_root))
+    responses = run_in_pieces("rec_requests", lambda calls, workspace: start_responses(calls, recommender, workspace))
     assert_same_rows(response_summaries(responses), sql_rows(awkward_root, streams_sql.STREAM_ANSWER_REQUESTS_SQL))
 
 
@@ -106,6 +111,7 @@ def test_files_landing_in_a_folder_are_read_once(spark, tmp_path):
     # This file is cut on purpose.
     (tmp_path / "in" / "4.csv").write_text('user_id\n"cut')
     assert run() == [("u", 1), ("u", 1), ("u", 2), ("u", 2)]
-    quarantine, skipped = (spark.read.parquet(f"{tmp_path}/streams/history_{name}/*") for name in ("quarantine", "skipped"))
+    quarantine = spark.read.parquet(f"{tmp_path}/streams/history_quarantine/*")
+    skipped = spark.read.parquet(f"{tmp_path}/streams/history_skipped/*")
     assert tuples_of(quarantine, "user_id", "reason") == [(None, "missing_reader"), ("uneven", "uneven_lists")]
     assert tuples_of(skipped, "fault") == [("ends_inside_quote",)]

@@ -112,7 +112,6 @@ def test_the_ranker_beats_the_mean_on_held_out_reads(spark, medium_root):
 def test_the_listwise_ranker_beats_a_constant_score_on_held_out_reads(spark, medium_root):
     scored = train_listwise_ranker(spark, medium_root)
     assert_scores_the_test_set(rows_of(scored), medium_root)
-    learned, constant = (
-        ndcg(rows, ["user_id"]).agg(F.avg("ndcg")).first()[0] for rows in (scored, scored.withColumn("score", F.lit(0.5)))
-    )
+    unranked = scored.withColumn("score", F.lit(0.5))
+    learned, constant = (ndcg(rows, ["user_id"]).agg(F.avg("ndcg")).first()[0] for rows in (scored, unranked))
     assert learned > constant
