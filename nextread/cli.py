@@ -19,7 +19,13 @@ from nextread.plans.evaluation import read_holdout_csv, run_hit_job, run_ndcg_jo
 from nextread.plans.features import FeatureSettings, run_feature_job
 from nextread.plans.full_run import STAGES, run_all
 from nextread.plans.ingest import ingest_delivery, merge_delivery, start_catalogue
-from nextread.plans.prediction import all_readers, load_recommender, run_prediction_job, run_request_job
+from nextread.plans.prediction import (
+    all_readers,
+    describe_serving,
+    load_recommender,
+    run_prediction_job,
+    run_request_job,
+)
 from nextread.plans.training import (
     LISTWISE_SETTINGS,
     model_store,
@@ -82,6 +88,11 @@ def _train(workspace: Workspace, options: Options) -> None:
     run_training_job(workspace, objective, settings, options.alias)
 
 
+def _info(workspace: Workspace, options: Options) -> DataFrame:
+    """Show the model behind an alias, and how many readers and articles it can score."""
+    return describe_serving(workspace, _models(workspace, options), options.alias)
+
+
 def _recommend(workspace: Workspace, options: Options) -> None:
     """Write a list of articles for every reader."""
     users = all_readers(workspace.spark, options.data)
@@ -209,6 +220,7 @@ def build_parser() -> argparse.ArgumentParser:
     train = command("train", _train, boosting)
     train.add_argument("--listwise", action="store_true", help="use LambdaRank instead of squared error")
     train.add_argument("--alias", default=CHAMPION)
+    command("info", _info, data, model)
     command("recommend", _recommend, data, model, lists)
     command("answer", _answer, data, model)
     hits = command("hit-rate", _hit_rate, data, model, lists)

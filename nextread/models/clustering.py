@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -17,29 +18,39 @@ from nextread.sources.scratch import materialize, small_table
 
 N_CLUSTERS = 5
 CLUSTER_COUNTS = range(2, 11)
-MAX_ITERATIONS = 100
-# A start can leave a cluster empty; then another is tried.
-MAX_STARTS = 20
+# A start can leave a cluster empty; it is then repeated with a more thorough seeding.
+MAX_ATTEMPTS = 20
 SWEEP_SCHEMA = "k int, n_articles bigint, cluster_sizes array<bigint>, inertia double, silhouette double"
 
 
-def assign_clusters(points: DataFrame, k: int = N_CLUSTERS, seed: int = DEFAULT_SEED) -> DataFrame:
+@dataclass(frozen=True)
+class KMeansSettings:
+    """One start often merges two topics and splits a third, so the best of several is kept."""
+
+    n_starts: int = 4
+    max_iterations: int = 100
+    tolerance: float = 1e-4
+    seed: int = DEFAULT_SEED
+
+
+# Comparing numbers of clusters does not need the last few points to settle.
+SWEEP_SETTINGS = KMeansSettings(n_starts=2, max_iterations=20, tolerance=5e-3)
+
+
+def assign_clusters(points: DataFrame, k: int = N_CLUSTERS, settings: KMeansSettings = KMeansSettings()) -> DataFrame:
     """Add ``cluster_no`` and ``cluster_size`` by ``components``. Fewer distinct points make fewer clusters."""
     with _feature_vectors(points, k) as (vectors, k_possible):
-        if k_possible < 2:
-            clustered = vectors.withColumn("cluster_no", F.lit(0))
-        else:
-            clustered = _fit(vectors, k_possible, seed).transform(vectors)
+        clustered = _cluster(vectors, k_possible, settings)
     sizes = clustered.groupBy("cluster_no").agg(F.count("*").alias("cluster_size"))
     return clustered.join(F.broadcast(sizes), "cluster_no").select(*points.columns, "cluster_no", "cluster_size")
 
 
 def sweep_cluster_counts(
-    points: DataFrame, counts: Sequence[int] = CLUSTER_COUNTS, seed: int = DEFAULT_SEED
+    points: DataFrame, counts: Sequence[int] = CLUSTER_COUNTS, settings: KMeansSettings = SWEEP_SETTINGS
 ) -> DataFrame:
     """Sizes, inertia and squared-distance silhouette for each number of clusters that the points allow."""
     with _feature_vectors(points.select("components"), max(counts)) as (vectors, k_possible):
-        fits = {k: partial(_measure, vectors, k, seed) for k in counts if k <= k_possible}
+        fits = {k: partial(_measure, vectors, k, settings) for k in counts if k <= k_possible}
         return small_table(points.sparkSession, run_together(points.sparkSession, fits).values(), SWEEP_SCHEMA)
 
 
@@ -53,17 +64,25 @@ def _feature_vectors(points: DataFrame, k_wanted: int) -> Iterator[tuple[DataFra
         vectors.unpersist()
 
 
-def _fit(vectors: DataFrame, k: int, seed: int) -> KMeansModel:
-    for start in range(MAX_STARTS):
-        kmeans = KMeans(k=k, seed=seed + start, initSteps=2 + start, maxIter=MAX_ITERATIONS, predictionCol="cluster_no")
-        model = kmeans.fit(vectors)
+def _cluster(vectors: DataFrame, k: int, settings: KMeansSettings) -> DataFrame:
+    if k < 2:
+        return vectors.withColumn("cluster_no", F.lit(0))
+    starts = {start: partial(_fit, vectors, k, settings, start) for start in range(settings.n_starts)}
+    models = run_together(vectors.sparkSession, starts).values()
+    return min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
+
+
+def _fit(vectors: DataFrame, k: int, settings: KMeansSettings, start: int) -> KMeansModel:
+    kmeans = KMeans(k=k, maxIter=settings.max_iterations, tol=settings.tolerance, predictionCol="cluster_no")
+    for attempt in range(MAX_ATTEMPTS):
+        model = kmeans.setSeed(settings.seed + start * MAX_ATTEMPTS + attempt).setInitSteps(2 + attempt).fit(vectors)
         if sum(size > 0 for size in model.summary.clusterSizes) == k:
             return model
-    raise RuntimeError(f"none of {MAX_STARTS} starts filled all {k} clusters")
+    raise RuntimeError(f"none of {MAX_ATTEMPTS} attempts filled all {k} clusters")
 
 
-def _measure(vectors: DataFrame, k: int, seed: int) -> tuple:
-    clustered = _fit(vectors, k, seed).transform(vectors)
+def _measure(vectors: DataFrame, k: int, settings: KMeansSettings) -> tuple:
+    clustered = _cluster(vectors, k, settings)
     spreads = clustered.groupBy("cluster_no").agg(F.count("*"), Summarizer.variance(F.col("features"))).collect()
     sizes = sorted((size for _, size, _ in spreads), reverse=True)
     inertia = sum((size - 1) * float(variances.toArray().sum()) for _, size, variances in spreads)

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from nextread.columns import CATEGORIES
-from nextread.operators.targets import TARGET_RANGE
 from nextread.session import run_together
 from nextread.sources.scratch import small_table
 
@@ -58,19 +57,3 @@ def cold_start_shares(reads: DataFrame, stages: Mapping[str, Column]) -> DataFra
     )
     percent = F.bround(F.try_divide(100 * F.col("cold_rows"), F.col("n_rows")), 2)
     return reads.agg(F.array(*counts).alias("stages")).select(F.inline("stages")).withColumn("cold_percent", percent)
-
-
-def target_histogram(labelled: DataFrame, bin_width: int = 2, target_range: int = TARGET_RANGE) -> DataFrame:
-    """Reads per bin of the target, empty bins included. The last bin also holds the top of the range."""
-    n_bins = -(-target_range // bin_width)
-    bin_no = F.least(F.floor(F.col("target") / bin_width), F.lit(n_bins - 1))
-    counts = labelled.groupBy(bin_no.alias("id")).count()
-    return (
-        labelled.sparkSession.range(0, n_bins, numPartitions=1)
-        .join(F.broadcast(counts), "id", "left")
-        .select(
-            F.col("id").cast("int").alias("bin_no"),
-            (F.col("id") * bin_width).cast("int").alias("lower_edge"),
-            F.coalesce("count", F.lit(0)).alias("n_reads"),
-        )
-    )

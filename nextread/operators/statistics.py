@@ -49,7 +49,7 @@ def exact_quantiles(
     """Each column's quantiles, interpolated linearly; None without values. Scans ``rows`` a few times."""
     values = column_values(rows, columns)
     magnitude = F.floor(F.signum("value") * F.log1p(F.abs("value")) * BUCKETS_PER_LOG_UNIT)
-    histograms = dict(_histograms(values, "column_name", magnitude))
+    histograms = dict(_bucket_counts(values, "column_name", magnitude))
     positions = {name: [p * (int(h["n"].sum()) - 1) for p in probabilities] for name, h in histograms.items()}
     ranges = {
         (name, rank): _range_of_rank(name, histograms[name], 0, rank)
@@ -103,7 +103,27 @@ def approximate_quartiles(rows: DataFrame, columns: Sequence[str], rank_error: f
     )
 
 
-def _histograms(values: DataFrame, key: str, bucket: Column) -> Iterator[tuple[object, pd.DataFrame]]:
+def histogram(rows: DataFrame, column: str, n_bins: int, span: tuple[float, float] | None = None) -> DataFrame:
+    """``n_values`` in each of ``n_bins`` equal bins over the span, or over the column's own, with its edges.
+
+    Empty bins are included, and the last bin also holds the top of the span.
+    """
+    low, high = span or rows.agg(F.min(column), F.max(column)).fillna(0).first()
+    width = (high - low) / n_bins or 1.0
+    bin_no = F.least(F.floor((F.col(column) - low) / width), F.lit(n_bins - 1))
+    counts = rows.where(F.col(column).between(low, high)).groupBy(bin_no.alias("id")).count()
+    return (
+        rows.sparkSession.range(0, n_bins, numPartitions=1)
+        .join(F.broadcast(counts), "id", "left")
+        .select(
+            F.col("id").cast("int").alias("bin_no"),
+            (low + F.col("id") * width).alias("lower_edge"),
+            F.coalesce("count", F.lit(0)).alias("n_values"),
+        )
+    )
+
+
+def _bucket_counts(values: DataFrame, key: str, bucket: Column) -> Iterator[tuple[object, pd.DataFrame]]:
     """Per key, the count and the extremes of each bucket, in ascending order."""
     counted = values.groupBy(key, bucket.alias("bucket")).agg(
         F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")
@@ -111,12 +131,12 @@ def _histograms(values: DataFrame, key: str, bucket: Column) -> Iterator[tuple[o
     return iter(counted.toArrow().to_pandas().sort_values("bucket").groupby(key))
 
 
-def _range_of_rank(name: str, histogram: pd.DataFrame, n_below: int, rank: int) -> _Range:
+def _range_of_rank(name: str, buckets: pd.DataFrame, n_below: int, rank: int) -> _Range:
     """The bucket that holds a zero-based rank, shrunk to one value if the rank is at either end of it."""
-    ends = n_below + histogram["n"].cumsum().to_numpy()
+    ends = n_below + buckets["n"].cumsum().to_numpy()
     at = int(ends.searchsorted(rank, side="right"))
     start = int(ends[at - 1]) if at else n_below
-    low, high = float(histogram["low"].iloc[at]), float(histogram["high"].iloc[at])
+    low, high = float(buckets["low"].iloc[at]), float(buckets["high"].iloc[at])
     if rank == start:
         high = low
     elif rank == ends[at] - 1:
@@ -135,7 +155,7 @@ def _narrow(values: DataFrame, ranges: dict[tuple[str, int], _Range]) -> dict[tu
     value, start, end = F.col("value"), F.col("start"), F.col("end")
     inside = values.join(F.broadcast(bounds), "column_name").where(value.between(start, end))
     bucket = F.floor((value - start) / (end - start) * BUCKETS_PER_RANGE)
-    histograms = {wide[number]: histogram for number, histogram in _histograms(inside, "range_no", bucket)}
+    histograms = {wide[number]: buckets for number, buckets in _bucket_counts(inside, "range_no", bucket)}
     return {
         (name, rank): _range_of_rank(name, histograms[old], old.n_below, rank) if old in histograms else old
         for (name, rank), old in ranges.items()

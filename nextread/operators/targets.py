@@ -12,6 +12,8 @@ from nextread.operators.views import distinct_views, total, with_pauses
 from nextread.sources.scratch import materialize
 
 TARGET_RANGE = 100
+# The bins in which the spread of a target is judged.
+TARGET_BINS = 50
 # A history of this size leaves a score as it is, and an article of this age in days halves it.
 TYPICAL_HISTORY_SIZE = 130
 HALVING_AGE_DAYS = 50

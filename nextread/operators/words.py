@@ -30,6 +30,11 @@ def lightly_cleaned(articles: DataFrame, fields: Sequence[str] = TEXT_FIELDS) ->
     return distinct_articles(articles, *fields).select("page_id", *cleaned)
 
 
+def unaccented(stop_words: DataFrame) -> DataFrame:
+    """The stop list without accents. As stored, accented entries never match base words or keywords."""
+    return stop_words.withColumn("word", ascii_lower("word"))
+
+
 def base_words(articles: DataFrame, stop_words: DataFrame, lemmas: DataFrame) -> DataFrame:
     """One row per word of each article's whole text, stop words aside, as its lemma and with its ``position``.
 

@@ -5,6 +5,7 @@ import logging
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nextread.operators.recommend import LIST_LENGTH, MIN_SCORE, Recommender
 from nextread.operators.responses import respond
@@ -39,6 +40,17 @@ def load_recommender(workspace: Workspace, models: ModelSource, alias: str = CHA
     return Recommender(reader_inputs(workspace.read(training_table(TRAIN))), load_candidates(workspace), model)
 
 
+def describe_serving(workspace: Workspace, models: ModelSource, alias: str = CHAMPION) -> DataFrame:
+    """One row that says which model bears the alias, and for how many readers and articles it can score."""
+    model = load_model(models, alias)
+    return workspace.read(training_table(TRAIN)).agg(
+        F.lit(model.version).alias("model_version"),
+        F.lit(len(model.trees)).alias("n_trees"),
+        F.count_distinct("user_id").alias("n_readers"),
+        F.count_distinct("page_id").alias("n_articles"),
+    )
+
+
 def all_readers(spark: SparkSession, data_root: str) -> DataFrame:
     """The distinct readers who have a history or occur in the validation file."""
     with_history = read_table(spark, data_root, "reader_histories").select("user_id")

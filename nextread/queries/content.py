@@ -66,6 +66,12 @@ def map_region_words(spark: SparkSession, data_root: str) -> DataFrame:
     return region_words(positions, lower_edge(positions), *texts)
 
 
+def map_clusters(spark: SparkSession, data_root: str) -> DataFrame:
+    """The content map divided into five clusters of nearby points, by which to colour it."""
+    points = map_positions(*_texts(spark, data_root)).withColumn("components", F.array("x", "y"))
+    return assign_clusters(points).drop("components")
+
+
 def cluster_count_sweep(spark: SparkSession, data_root: str) -> DataFrame:
     """Inertia and silhouette of two to ten content clusters, for choosing the number of topics."""
     return sweep_cluster_counts(article_components(spark, data_root))

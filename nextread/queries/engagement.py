@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from nextread.operators.articles import parsed_catalogue
 from nextread.operators.interests import with_article
-from nextread.operators.statistics import describe
-from nextread.operators.targets import robust_reader_targets, robust_view_targets, view_targets
+from nextread.operators.joins import lookup
+from nextread.operators.statistics import describe, histogram
+from nextread.operators.targets import TARGET_BINS, robust_reader_targets, robust_view_targets, view_targets
 from nextread.operators.views import (
     broad_cold_start,
     distinct_views,
@@ -50,6 +51,14 @@ def robust_reader_target(spark: SparkSession, data_root: str) -> DataFrame:
     return robust_reader_targets(read_table(spark, data_root, "page_views"))
 
 
+def robust_target_distribution(spark: SparkSession, data_root: str) -> DataFrame:
+    """A histogram of the views by their reader's robust score, to compare its spread with the usual label's."""
+    views = read_table(spark, data_root, "page_views")
+    labelled = lookup(distinct_views(views, "user_id"), robust_reader_targets(views), "user_id", "inner")
+    bins = histogram(materialize(labelled.select("target"), "view-labels"), "target", TARGET_BINS)
+    return bins.withColumnRenamed("n_values", "n_views")
+
+
 def robust_view_target(spark: SparkSession, data_root: str) -> DataFrame:
     """An outlier-resistant engagement score per view, which falls steeply with the article's age."""
     catalogue = parsed_catalogue(read_table(spark, data_root, "articles"))

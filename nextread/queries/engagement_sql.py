@@ -73,6 +73,18 @@ FROM (
 )
 """
 
+ROBUST_TARGET_DISTRIBUTION_SQL = f"""
+WITH labelled AS (
+    SELECT DISTINCT view_id, target FROM page_views JOIN ({ROBUST_READER_TARGET_SQL}) USING (user_id)
+), bins AS (
+    SELECT unnest(range(50))::INT AS bin_no, coalesce(min(target), 0) AS low,
+        coalesce(nullif((max(target) - low) / 50, 0), 1) AS width
+    FROM labelled
+)
+SELECT bin_no, low + bin_no * width AS lower_edge, count(target) AS n_views
+FROM bins LEFT JOIN labelled ON least(floor((target - low) / width), 49) = bin_no GROUP BY ALL
+"""
+
 ROBUST_VIEW_TARGET_SQL = f"""
 SELECT *, {_ROBUST_TARGET} AS target
 FROM (

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from nextread.operators.articles import articles_read
 from nextread.operators.histories import lenient_reads
 from nextread.operators.interests import publication_gaps
-from nextread.operators.reports import cold_start_shares, stage_summary, target_histogram
+from nextread.operators.reports import cold_start_shares, stage_summary
 from nextread.operators.sampling import sample_by_rate
+from nextread.operators.statistics import histogram
+from nextread.operators.targets import TARGET_BINS, TARGET_RANGE
 from nextread.plans.features import feature_table, run_feature_job, write_profiles, write_quarantine, write_reads
 from nextread.queries.upstream import feature_plan
 from nextread.sources.tables import read_job_input, read_table
@@ -87,7 +89,8 @@ def cold_start_share(spark: SparkSession, data_root: str) -> DataFrame:
 
 def target_distribution(spark: SparkSession, data_root: str) -> DataFrame:
     """A histogram of the engagement label in 50 bins."""
-    return target_histogram(feature_plan(spark, data_root).target())
+    bins = histogram(feature_plan(spark, data_root).target(), "target", TARGET_BINS, (0, TARGET_RANGE))
+    return bins.selectExpr("bin_no", "int(lower_edge) AS lower_edge", "n_values AS n_reads")
 
 
 def _written(stage: str, rows: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from nextread.operators.unread import unread_by, unread_summary
 from nextread.plans.full_run import run_all
 from nextread.plans.prediction import (
     all_readers,
+    describe_serving,
     load_candidates,
     load_recommender,
     run_prediction_job,
@@ -35,6 +36,11 @@ def serving_reader_features(spark: SparkSession, data_root: str) -> DataFrame:
     return reader_inputs(with_set(spark, data_root, TRAIN).read(training_table(TRAIN)))
 
 
+def serving_summary(spark: SparkSession, data_root: str) -> DataFrame:
+    """What prediction would run with: the champion's version and size, and the known readers and articles."""
+    return describe_serving(with_set(spark, data_root, TRAIN), TreeTable(spark, data_root))
+
+
 def recommend_all_readers(spark: SparkSession, data_root: str) -> DataFrame:
     """The champion's five best articles for each known reader, and the five newest for new readers."""
     workspace = with_serving_tables(feature_plan(spark, data_root))

@@ -51,6 +51,14 @@ SELECT user_id, is_weekend, user_type_freq, day_period_freq,
 FROM ({TRAIN_ROWS_SQL}) QUALIFY read_no = min(read_no) OVER (PARTITION BY user_id)
 """
 
+SERVING_SUMMARY_SQL = f"""
+SELECT * FROM (
+    SELECT coalesce(string_agg(DISTINCT model_version, '+' ORDER BY model_version), 'constant') AS model_version,
+        greatest(count(*), 1)::INT AS n_trees
+    FROM ranker_trees WHERE model_alias = 'champion'
+), (SELECT count(DISTINCT user_id) AS n_readers, count(DISTINCT page_id) AS n_articles FROM ({TRAIN_ROWS_SQL}))
+"""
+
 _SCORED_CANDIDATES = champion_scores_sql(
     "SELECT * FROM (SELECT DISTINCT * EXCLUDE (user_id, n_variants) FROM readers), candidates"
 )

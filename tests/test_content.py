@@ -10,9 +10,11 @@ import numpy as np
 import pytest
 
 from nextread.models.clustering import assign_clusters, sweep_cluster_counts
+from nextread.operators.words import keywords, unaccented
 from nextread.queries import content
 from nextread.queries.profiling_sql import MOST_READ_ARTICLES_SQL
 from nextread.sources.scratch import small_table
+from nextread.sources.tables import read_table
 from tests.awkward_tables import stored_rows
 from tests.support import assert_same_rows, rows_of, sql_rows, tuples_of
 
@@ -34,13 +36,13 @@ def python_words(data_root: str) -> dict[str, list[str]]:
 
 def python_keywords(data_root: str, fields=("title", "caption", "body")) -> dict[str, list[str]]:
     stops = {row["word"] for row in stored_rows(data_root, "stop_words")}
-    keywords = {}
+    distinct = {}
     for article in stored_rows(data_root, "articles"):
         parts = [article[name] for name in fields]
         text = re.sub(r"\S+@\S+", "", re.sub(r"http\S+|www.\S+", "", "" if None in parts else folded(" ".join(parts))))
         found = re.sub(r"\d", "", re.sub(r"[^\w-]", " ", text)).split()
-        keywords[article["page"]] = list(dict.fromkeys(w for w in found if len(w) >= 3 and w not in stops))
-    return keywords
+        distinct[article["page"]] = list(dict.fromkeys(w for w in found if len(w) >= 3 and w not in stops))
+    return distinct
 
 
 def python_tfidf(documents: dict[str, list[str]], size: int, least: int = 1, most: float = 1.0) -> list[dict]:
@@ -110,6 +112,13 @@ def test_cleaned_text(spark, data_root):
     assert tuples_of(content.clean_article_text(spark, data_root)) == expected
 
 
+def test_accented_stop_words_match_only_once_unaccented(spark, awkward_root):
+    articles, stored = read_table(spark, awkward_root, "articles"), read_table(spark, awkward_root, "stop_words")
+    with_word = "array_contains(keywords, 'nao')"
+    assert keywords(articles, stored).where(with_word).count() > 0
+    assert keywords(articles, unaccented(stored)).where(with_word).count() == 0
+
+
 def test_keywords_and_top_words(spark, data_root):
     assert tuples_of(content.article_keywords(spark, data_root)) == sorted(python_keywords(data_root).items())
     headlines = python_keywords(data_root, ("title", "caption"))
@@ -157,6 +166,14 @@ def test_articles_lie_nearest_to_their_own_cluster(spark, medium_root):
     assert np.mean(squared_distances(points, means).argmin(axis=1) == labels) >= 0.99
 
 
+def test_map_points_lie_nearest_to_their_own_cluster(spark, awkward_root):
+    rows = tuples_of(content.map_clusters(spark, awkward_root))
+    assert [page for page, *_ in rows] == sorted(python_words(awkward_root))
+    points, labels = np.array([row[1:3] for row in rows]), np.array([row[3] for row in rows])
+    means = np.array([points[labels == cluster].mean(axis=0) for cluster in range(5)])
+    assert np.array_equal(squared_distances(points, means).argmin(axis=1), labels)
+
+
 def test_the_sweep_covers_two_to_ten_clusters(spark, small_root):
     sweep = tuples_of(content.cluster_count_sweep(spark, small_root))
     assert [k for k, *_ in sweep] == list(range(2, 11))
