@@ -18,7 +18,7 @@ from nextread.operators.selection import METHODS
 from nextread.plans.evaluation import read_holdout_csv, run_hit_job, run_ndcg_job
 from nextread.plans.features import FeatureSettings, run_feature_job
 from nextread.plans.full_run import STAGES, run_all
-from nextread.plans.ingest import ingest_delivery, merge_delivery, start_catalogue
+from nextread.plans.ingest import INPUT_FORMATS, ingest_files, merge_delivery, start_catalogue
 from nextread.plans.prediction import (
     all_readers,
     describe_serving,
@@ -48,8 +48,8 @@ from nextread.session import build_session
 from nextread.sources.csv_files import parse_real_files, stream_files
 from nextread.sources.csv_tables import write_csv
 from nextread.sources.deliveries import HISTORY_FOLDER, is_csv_in
-from nextread.sources.model_store import CHAMPION, ModelSource, TreeTable
-from nextread.sources.tables import INPUT_FORMATS, read_table, stream_table
+from nextread.sources.model_store import CHAMPION, STAGING, ModelSource, TreeTable
+from nextread.sources.tables import read_table, stream_table
 from nextread.sources.workspace import Workspace
 from nextread.streaming import views
 from nextread.streaming.history_files import start_history_files
@@ -85,7 +85,8 @@ def _train(workspace: Workspace, options: Options) -> None:
     """Fit a ranker on the train set and store it as a new version."""
     objective = LambdaRank() if options.listwise else SquaredError()
     settings = _boosting_settings(LISTWISE_SETTINGS if options.listwise else BoostingSettings(), options)
-    run_training_job(workspace, objective, settings, options.alias)
+    # Listwise scores have no fixed scale, so such a model needs its own minimum score before it serves.
+    run_training_job(workspace, objective, settings, options.alias or (STAGING if options.listwise else CHAMPION))
 
 
 def _info(workspace: Workspace, options: Options) -> DataFrame:
@@ -129,8 +130,7 @@ def _run(workspace: Workspace, options: Options) -> None:
 
 def _ingest(workspace: Workspace, options: Options) -> None:
     """Write the records of CSV files as a table, skipping damaged files."""
-    records = ingest_delivery(workspace, parse_real_files(workspace.spark, options.files), options.table)
-    workspace.write(f"ingest/{options.table}", records)
+    workspace.write(f"ingest/{options.table}", ingest_files(workspace, options.files, options.table))
 
 
 def _merge(workspace: Workspace, options: Options) -> None:
@@ -219,7 +219,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("select", _select).add_argument("method", choices=METHODS)
     train = command("train", _train, boosting)
     train.add_argument("--listwise", action="store_true", help="use LambdaRank instead of squared error")
-    train.add_argument("--alias", default=CHAMPION)
+    train.add_argument("--alias", help=f"by default {CHAMPION}, or {STAGING} for a listwise model")
     command("info", _info, data, model)
     command("recommend", _recommend, data, model, lists)
     command("answer", _answer, data, model)

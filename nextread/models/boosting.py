@@ -11,7 +11,9 @@ bin and so go left at every split, as does the 0 that the encoder gives to unkno
 
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from contextlib import closing
+from dataclasses import dataclass, replace
+from functools import partial
 from typing import Protocol
 
 import numpy as np
@@ -63,8 +65,9 @@ class BlockCodec:
         bins = ("bins", "u1", (len(self.upper_edges),))
         return np.dtype([("score", "f8"), ("label", "f4"), bins, *self.extra_fields])
 
-    def records(self, batch: pa.RecordBatch) -> np.ndarray:
+    def records(self, batch: pa.RecordBatch, score: float) -> np.ndarray:
         block = np.zeros(batch.num_rows, self.dtype)
+        block["score"] = score
         for name in ("label", *dict(self.extra_fields)):
             block[name] = batch[name].to_numpy(zero_copy_only=False)
         for index, (name, edges) in enumerate(self.upper_edges.items()):
@@ -93,8 +96,11 @@ class Objective(Protocol):
     name: str
     extra_fields: tuple[tuple[str, str], ...]
 
-    def arrange(self, rows: DataFrame) -> tuple[DataFrame, float]:
-        """The rows with the extra fields, in the order that blocks need, and the score to start from."""
+    def start_score(self, mean_label: float) -> float:
+        """Every row's score before the first tree."""
+
+    def arrange(self, rows: DataFrame, n_rows: int) -> DataFrame:
+        """The rows with the extra fields, in the order that blocks need."""
 
     def cut(self, chunks: Iterable[np.ndarray]) -> Iterable[np.ndarray]:
         """Divide the records of one task into blocks."""
@@ -109,8 +115,11 @@ class SquaredError:
     name = "squared_error"
     extra_fields = ()
 
-    def arrange(self, rows: DataFrame) -> tuple[DataFrame, float]:
-        return rows, rows.agg(F.avg("label")).first()[0] or 0.0
+    def start_score(self, mean_label: float) -> float:
+        return mean_label
+
+    def arrange(self, rows: DataFrame, n_rows: int) -> DataFrame:
+        return rows
 
     def cut(self, chunks: Iterable[np.ndarray]) -> Iterable[np.ndarray]:
         return chunks
@@ -123,37 +132,36 @@ class SquaredError:
 def fit_boosted_trees(
     rows: DataFrame, inputs: Sequence[str], label: str, objective: Objective, settings: BoostingSettings
 ) -> Ensemble:
-    """Fit ``settings.n_trees`` trees, in as many scans plus the depth of one tree."""
-    numbers = rows.withColumns({name: F.col(name).cast("double") for name in inputs}).withColumn("label", rows[label])
-    arranged, start_score = objective.arrange(numbers)
-    edges = _upper_edges(numbers, inputs, settings.n_bins)
-
-    def codec_with(trees: Sequence[Tree]) -> BlockCodec:
-        return BlockCodec(edges, objective.extra_fields, tuple(trees))
-
-    codec, cut = codec_with([]), objective.cut
-    columns = arranged.select("label", *inputs, *dict(objective.extra_fields))
-    blocks = _store_blocks(columns, lambda batches: cut(map(codec.records, batches)))
-    trees: list[Tree] = [[Node(leaf_value=start_score)]]
-    n_stored = 0
+    """Fit ``settings.n_trees`` trees to a stored table, in as many scans plus the depth of one tree."""
+    numbers = rows.withColumns({"label": F.col(label), **{name: F.col(name).cast("double") for name in inputs}})
+    n_rows, mean_label = numbers.agg(F.count("*"), F.avg("label")).first()
+    start_score = objective.start_score(mean_label or 0.0)
+    codec = BlockCodec(_upper_edges(numbers, inputs, settings.n_bins), objective.extra_fields)
+    arranged = objective.arrange(numbers, n_rows).select("label", *inputs, *dict(objective.extra_fields))
+    blocks = _store_blocks(arranged, partial(_first_blocks, codec, objective.cut, start_score))
+
+    trees: list[Tree] = []
     growing: deque[_GrowingTree] = deque()
     try:
-        for scan in range(settings.n_trees + settings.max_depth - 1):
-            if len(trees) - n_stored > TREES_PER_REWRITE:
-                outdated, blocks = blocks, _store_blocks(blocks.rows, codec_with(trees[n_stored:]).unpack)
-                outdated.close()
-                n_stored = len(trees)
-            if scan < settings.n_trees:
-                growing.append(_GrowingTree(edges, settings))
-            histograms = _leaf_histograms(blocks, codec_with(trees[n_stored:]), objective, growing, settings.n_bins)
+        while len(trees) < settings.n_trees:
+            if len(codec.pending_trees) == TREES_PER_REWRITE:
+                with closing(blocks):
+                    blocks = _store_blocks(blocks.rows, codec.unpack)
+                codec = replace(codec, pending_trees=())
+            if len(trees) + len(growing) < settings.n_trees:
+                growing.append(_GrowingTree(codec.upper_edges, settings))
+            histograms = _leaf_histograms(blocks, codec, objective, growing, settings.n_bins)
+            if (n_seen := histograms[0][ROWS, :, 0].sum()) != n_rows:
+                raise RuntimeError(f"a scan covered {n_seen:.0f} rows, but the table has {n_rows}")
             for tree, histogram in zip(growing, histograms, strict=True):
                 tree.add_level(histogram)
             if growing[0].depth == settings.max_depth:
                 trees.append(growing.popleft().finish())
+                codec = replace(codec, pending_trees=(*codec.pending_trees, trees[-1]))
     finally:
         blocks.close()
-    first = [node if node.feature else node._replace(leaf_value=node.leaf_value + start_score) for node in trees[1]]
-    return Ensemble([first, *trees[2:]])
+    first = [node if node.feature else Node(leaf_value=node.leaf_value + start_score) for node in trees[0]]
+    return Ensemble([first, *trees[1:]])
 
 
 class _GrowingTree:
@@ -212,6 +220,12 @@ def _upper_edges(rows: DataFrame, inputs: Sequence[str], n_bins: int) -> dict[st
     return edges
 
 
+def _first_blocks(
+    codec: BlockCodec, cut: Callable, start_score: float, batches: Iterable[pa.RecordBatch]
+) -> Iterable[np.ndarray]:
+    return cut(codec.records(batch, start_score) for batch in batches)
+
+
 def _store_blocks(rows: DataFrame, to_blocks: Callable[[Iterable[pa.RecordBatch]], Iterable[np.ndarray]]) -> BatchSums:
     packed = rows.mapInArrow(lambda batches: BlockCodec.pack(to_blocks(batches)), "block binary")
     return BatchSums(materialize(packed, "training-blocks"))

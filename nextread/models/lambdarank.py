@@ -35,19 +35,22 @@ class LambdaRank:
     name = "lambdarank"
     extra_fields = (("list_id", "i8"), ("row_id", "i8"), ("spread", "?"))
 
-    def arrange(self, rows: DataFrame) -> tuple[DataFrame, float]:
-        piece_rows = max(self.spread_above, rows.count() // MAX_SPREAD_LISTS)
+    def start_score(self, mean_label: float) -> float:
+        return 0.0
+
+    def arrange(self, rows: DataFrame, n_rows: int) -> DataFrame:
+        """Bring each list together, or spread it evenly over several partitions if it is long."""
+        piece_rows = max(self.spread_above, n_rows // MAX_SPREAD_LISTS)
         listed = rows.withColumns({"list_id": F.xxhash64(self.list_column), "row_id": F.col(self.row_column)})
         long_lists = listed.groupBy("list_id").count().where(F.col("count") > piece_rows).toArrow()
         self._has_spread_lists = long_lists.num_rows > 0
         piece = F.pmod("row_id", F.ceil(F.col("count") / piece_rows))
-        arranged = (
+        return (
             listed.join(F.broadcast(rows.sparkSession.createDataFrame(long_lists)), "list_id", "left")
             .withColumn("spread", F.col("count").isNotNull())
             .repartition("list_id", piece)
             .sortWithinPartitions("list_id")
         )
-        return arranged, 0.0
 
     @staticmethod
     def cut(chunks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:

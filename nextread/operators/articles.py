@@ -10,7 +10,8 @@ from nextread.operators.ordering import nulls_last, top_rows
 
 def distinct_articles(articles: DataFrame, *columns: str | Column) -> DataFrame:
     """One row per article: ``page_id`` and the given columns. Rows with the same page are copies."""
-    return articles.dropna(subset="page").select(F.col("page").alias("page_id"), *columns).dropDuplicates(["page_id"])
+    identified = articles.where("page IS NOT NULL").select(F.col("page").alias("page_id"), *columns)
+    return identified.dropDuplicates(["page_id"])
 
 
 def parsed_catalogue(articles: DataFrame, layout: UrlLayout = UrlLayout()) -> DataFrame:
@@ -51,5 +52,5 @@ def newest_articles(catalogue: DataFrame, limit: int) -> DataFrame:
 def latest_versions(records: DataFrame) -> DataFrame:
     """Of delivered article records, the last for each page: by arrival, file and position in the file."""
     delivered = F.struct("arrived_at", "file_path", "record_no")
-    latest = records.dropna(subset="page").groupBy("page").agg(F.max_by(F.struct("*"), delivered).alias("last"))
+    latest = records.where("page IS NOT NULL").groupBy("page").agg(F.max_by(F.struct("*"), delivered).alias("last"))
     return latest.select("last.*")

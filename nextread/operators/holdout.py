@@ -14,7 +14,7 @@ def holdout_readers(holdout: DataFrame) -> DataFrame:
 def true_reads(holdout: DataFrame) -> DataFrame:
     """The distinct (``user_id``, ``page_id``) pairs. A line without pages gives a null page."""
     pages = F.explode_outer(quoted_ids(F.col("history"))).alias("page_id")
-    return holdout.dropna(subset="user_id").select("user_id", pages).distinct()
+    return holdout.where("user_id IS NOT NULL").select("user_id", pages).distinct()
 
 
 def ground_truth(holdout: DataFrame) -> DataFrame:
@@ -25,12 +25,12 @@ def ground_truth(holdout: DataFrame) -> DataFrame:
 
 def relevance_labels(holdout: DataFrame) -> DataFrame:
     """One row per listed page, graded 1 for the reader's last page and one higher for each step back."""
-    lines = holdout.dropna(subset=["user_id", "history"]).select(
+    lines = holdout.where("user_id IS NOT NULL AND history IS NOT NULL").select(
         "user_id", "line_no", listed_ids(F.col("history")).alias("pages")
     )
     last_line_first = with_sequence(lines, ["user_id"], [F.bitwise_not("line_no")], weight=F.size("pages"))
-    return last_line_first.select(
-        "user_id",
-        (F.col("preceding") + F.size("pages")).alias("highest"),
-        F.posexplode("pages").alias("index", "page_id"),
-    ).select("user_id", "page_id", (F.col("highest") - F.col("index")).cast("int").alias("relevance"))
+    return (
+        last_line_first.withColumn("highest", F.col("preceding") + F.size("pages"))
+        .select("user_id", "highest", F.posexplode("pages").alias("index", "page_id"))
+        .select("user_id", "page_id", (F.col("highest") - F.col("index")).cast("int").alias("relevance"))
+    )

@@ -81,7 +81,7 @@ def with_profile_shares(counts: DataFrame, count_column: str, share_column: str)
 def interest_profiles(reads: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
     """Each reader's number and share of reads per dimension and known category."""
     profiles = with_profile_shares(category_counts(reads, "n_reads", categories), "n_reads", "read_share")
-    return profiles.dropna(subset="category")
+    return profiles.where("category IS NOT NULL")
 
 
 def _reads_per_section(reads: DataFrame, categories: Sequence[str]) -> DataFrame:

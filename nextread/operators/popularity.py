@@ -33,14 +33,14 @@ def distinct_sketch(column: str) -> Column:
 
 def most_viewed(views: DataFrame, column: str, limit: int) -> DataFrame:
     """The non-null values of a column that have the most views, with ``place`` and ``n_views``."""
-    counts = distinct_views(views.dropna(subset=column), column).groupBy(column).agg(F.count("*").alias("n_views"))
-    return _by_views(counts, column, limit)
+    known = distinct_views(views.where(F.col(column).isNotNull()), column)
+    return _by_views(known.groupBy(column).agg(F.count("*").alias("n_views")), column, limit)
 
 
 def estimate_most_viewed(views: DataFrame, limit: int = POPULAR_PAGES) -> DataFrame:
     """The most viewed pages by sketches of their view ids, which ignore copies without shuffling the log."""
     estimate = F.hll_sketch_estimate(distinct_sketch("view_id")).alias("n_views")
-    return _by_views(views.dropna(subset="page_id").groupBy("page_id").agg(estimate), "page_id", limit)
+    return _by_views(views.where("page_id IS NOT NULL").groupBy("page_id").agg(estimate), "page_id", limit)
 
 
 def most_viewed_with_text(views: DataFrame, articles: DataFrame, limit: int = MOST_READ) -> DataFrame:

@@ -28,7 +28,7 @@ def column_agreement(rows: DataFrame, first: str, second: str) -> DataFrame:
 
 def history_sizes(histories: DataFrame) -> DataFrame:
     """Per declared history size, the number of readers and the one with the smallest id as an example."""
-    sized = histories.dropna(subset="history_size")
+    sized = histories.where("history_size IS NOT NULL")
     counts = sized.groupBy("history_size").agg(F.count_distinct("user_id").alias("n_readers"))
     # Apart from the distinct count, each task passes on just one long history per size.
     example = F.min_by(F.struct("user_id", "user_type", "history"), "user_id").alias("example")
@@ -54,13 +54,13 @@ def null_ratios(views: DataFrame, articles: DataFrame) -> DataFrame:
 
 
 def daily_views(views: DataFrame) -> DataFrame:
-    dated = distinct_views(views.dropna(subset="viewed_at"), F.to_date("viewed_at").alias("view_date"))
+    dated = distinct_views(views.where("viewed_at IS NOT NULL"), F.to_date("viewed_at").alias("view_date"))
     return dated.groupBy("view_date").agg(F.count("*").alias("n_views"))
 
 
 def weekly_rhythm(views: DataFrame) -> DataFrame:
     """Views of known pages per hour of the day and per day of the week, both summed from clock hours."""
-    timed = views.dropna(subset=["viewed_at", "page_id"])
+    timed = views.where("viewed_at IS NOT NULL AND page_id IS NOT NULL")
     hourly = distinct_views(timed, F.date_trunc("hour", "viewed_at").alias("start")).groupBy("start").count()
     return (
         hourly.withColumns({"hour": F.date_format("start", "HH"), "weekday": F.date_format("start", "EEEE")})
@@ -77,7 +77,7 @@ def engagement_per_user_type(views: DataFrame) -> DataFrame:
         for name, column in COMPARED_MEASURES.items()
         for prefix, statistic in (("mean", F.avg), ("std", F.stddev_samp))
     )
-    typed = distinct_views(views.dropna(subset="user_type"), "user_type", *COMPARED_MEASURES.values())
+    typed = distinct_views(views.where("user_type IS NOT NULL"), "user_type", *COMPARED_MEASURES.values())
     return typed.groupBy("user_type").agg(F.count("*").alias("n_views"), *statistics)
 
 

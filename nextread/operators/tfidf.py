@@ -29,7 +29,7 @@ def tfidf(terms: DataFrame, vocabulary_size: int, min_articles: int = 1, max_sha
     n_articles = counts.agg(F.count_distinct("page_id")).scalar()
     holders = F.col("holders")
     eligible = (
-        counts.dropna(subset="term")
+        counts.where("term IS NOT NULL")
         .groupBy("term")
         .agg(F.sum("term_count").alias("occurrences"), F.count("*").alias("holders"))
         .withColumn("n_articles", n_articles)

@@ -34,7 +34,7 @@ def with_pauses(views: DataFrame, *columns: str, numbered: bool = False) -> Data
     """
     viewed_at, previous = F.col("viewed_at"), F.col("previous")
     ordered = with_sequence(
-        views.where(F.col("user_id").isNotNull()).select("view_id", "user_id", "viewed_at", *columns),
+        views.where("user_id IS NOT NULL").select("view_id", "user_id", "viewed_at", *columns),
         ["user_id"],
         [*nulls_last(viewed_at), F.col("view_id")],
         weight=F.lit(1) if numbered else None,
@@ -80,7 +80,7 @@ def engagement_ratios(views: DataFrame) -> DataFrame:
     """Per view: ratios that cannot divide by zero, a long-history flag and the reader's own averages."""
     rows = distinct_views(views, "user_id", "history_size", *MEASURES)
     averages = (
-        distinct_views(views.dropna(subset="user_id"), "user_id", "time_on_page", "number_of_clicks")
+        distinct_views(views.where("user_id IS NOT NULL"), "user_id", "time_on_page", "number_of_clicks")
         .groupBy("user_id")
         .agg(F.avg("time_on_page").alias("reader_mean_time"), F.avg("number_of_clicks").alias("reader_mean_clicks"))
     )
@@ -99,7 +99,7 @@ def engagement_ratios(views: DataFrame) -> DataFrame:
 
 def broad_cold_start(views: DataFrame) -> DataFrame:
     """Flag the views with a short history, a first visit to the page or little total reading time."""
-    known = views.dropna(subset="user_id")
+    known = views.where("user_id IS NOT NULL")
     totals = (
         distinct_views(known, "user_id", "time_on_page")
         .groupBy("user_id")

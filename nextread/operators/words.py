@@ -81,10 +81,12 @@ def key_phrases(articles: DataFrame, stop_words: DataFrame) -> DataFrame:
     phrases = (
         tokens.select("page_id", F.posexplode_outer(runs).alias("phrase_no", "key_phrase"))
         .withColumn("words", F.split("key_phrase", " "))
-        .withColumns({"length": F.size("words"), "word": F.explode_outer("words")})
+        .select("*", F.size("words").alias("length"), F.posexplode_outer("words").alias("position", "word"))
+        # The text rides on the first word alone, or a long phrase would take its length squared.
+        .withColumn("key_phrase", F.when(F.col("position") == 0, F.col("key_phrase")))
         .withColumn("word_score", F.avg("length").over(Window.partitionBy("page_id", "word")))
-        .groupBy("page_id", "phrase_no", "key_phrase")
-        .agg(F.sum("word_score").alias("score"))
+        .groupBy("page_id", "phrase_no")
+        .agg(F.max("key_phrase").alias("key_phrase"), F.sum("word_score").alias("score"))
     )
     highest = F.max("score").over(Window.partitionBy("page_id"))
     is_best = (F.col("key_phrase") != "") & (F.col("score") >= highest - SCORE_TOLERANCE)

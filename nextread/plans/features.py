@@ -22,9 +22,9 @@ from nextread.operators.ordering import fair_share
 from nextread.operators.reports import stage_summary
 from nextread.operators.sampling import DEFAULT_SEED, sample_by_rate
 from nextread.operators.targets import TARGET_RANGE, EngagementWeights, engagement_score, with_scaled_target
+from nextread.plans.ingest import read_input
 from nextread.session import run_together
 from nextread.sources.scratch import materialize, scratch_scope
-from nextread.sources.tables import read_job_input
 from nextread.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -139,8 +139,8 @@ def run_feature_job(
     data_root: str, workspace: Workspace, settings: FeatureSettings = FeatureSettings(), input_format: str = "parquet"
 ) -> DataFrame:
     """Write every feature table, the quarantine and the run report, and return the final table."""
-    histories = read_job_input(workspace.spark, data_root, "reader_histories", input_format)
-    articles = read_job_input(workspace.spark, data_root, "articles", input_format)
+    histories = read_input(workspace, data_root, "reader_histories", input_format)
+    articles = read_input(workspace, data_root, "articles", input_format)
     sample = sample_by_rate(histories, settings.sample_rate, settings.seed)
     reads = write_reads(workspace, sample, settings.cold_start_threshold)
     plan = FeaturePlan(reads, parsed_catalogue(articles, settings.url_layout), settings)

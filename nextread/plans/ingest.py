@@ -1,16 +1,22 @@
 """The ingest jobs: delivered CSV files into typed records, and article updates into the stored catalogue."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from nextread.operators.articles import latest_versions
 from nextread.sources.batch_table import BatchTable
+from nextread.sources.csv_files import parse_real_files
 from nextread.sources.deliveries import file_records, skipped_files, warn_of_skipped
+from nextread.sources.filesystem import join_path
 from nextread.sources.schemas import ARTICLES, TABLE_SCHEMAS
 from nextread.sources.scratch import materialize, scratch_scope
+from nextread.sources.tables import read_checked_table
 from nextread.sources.workspace import Workspace
 
+INPUT_FORMATS = ("parquet", "csv")
 CATALOGUE_SCHEMA = StructType(
     [*ARTICLES, StructField("file_path", StringType()), StructField("arrived_at", TimestampType())]
 )
@@ -23,6 +29,20 @@ def ingest_delivery(workspace: Workspace, parsed_files: DataFrame, table: str) -
     return file_records(parsed, TABLE_SCHEMAS[table])
 
 
+def ingest_files(workspace: Workspace, source: str | Sequence[str], table: str) -> DataFrame:
+    """Like ``ingest_delivery``, for the CSV files of a real folder, a glob or a list."""
+    return ingest_delivery(workspace, parse_real_files(workspace.spark, source), table)
+
+
+def read_input(workspace: Workspace, data_root: str, table: str, input_format: str) -> DataFrame:
+    """A raw table from its Parquet files, or from the CSV folder ``<data_root>/<table>``."""
+    if input_format == "parquet":
+        return read_checked_table(workspace.spark, data_root, table)
+    if input_format == "csv":
+        return ingest_files(workspace, join_path(data_root, table), table).select(*TABLE_SCHEMAS[table].names)
+    raise ValueError(f"unknown input format {input_format!r}; choose from {', '.join(INPUT_FORMATS)}")
+
+
 def stored_catalogue(workspace: Workspace) -> BatchTable:
     """The catalogue with, for each updated page, the file that it came from and when that arrived."""
     return BatchTable(workspace.spark, workspace.path("catalogue"), CATALOGUE_SCHEMA, keys=["page"])
@@ -43,7 +63,7 @@ def merge_delivery(workspace: Workspace, parsed_files: DataFrame) -> DataFrame:
     """
     catalogue = stored_catalogue(workspace)
     delivered = F.struct("arrived_at", "file_path")
-    stored = catalogue.read().dropna(subset="file_path").select("page", delivered.alias("stored"))
+    stored = catalogue.read().where("file_path IS NOT NULL").select("page", delivered.alias("stored"))
     updates = latest_versions(ingest_delivery(workspace, parsed_files, "articles")).join(stored, "page", "left")
     newer = updates.where(F.col("stored").isNull() | (delivered > F.col("stored")))
     catalogue.commit(newer, 1 + max(catalogue.batches(), default=0))

@@ -12,7 +12,7 @@ from nextread.operators.statistics import histogram
 from nextread.operators.targets import TARGET_BINS, TARGET_RANGE
 from nextread.plans.features import feature_table, run_feature_job, write_profiles, write_quarantine, write_reads
 from nextread.queries.upstream import feature_plan
-from nextread.sources.tables import read_job_input, read_table
+from nextread.sources.tables import read_checked_table, read_table
 from nextread.sources.workspace import Workspace
 
 DEVELOPMENT_SAMPLE_RATE = 0.1
@@ -25,7 +25,7 @@ def build_feature_tables(spark: SparkSession, data_root: str) -> DataFrame:
 
 def validate_histories(spark: SparkSession, data_root: str) -> DataFrame:
     """Quarantine the readers whose lists cannot become reads, and say why and in which column."""
-    histories = read_job_input(spark, data_root, "reader_histories")
+    histories = read_checked_table(spark, data_root, "reader_histories")
     return write_quarantine(Workspace.temporary(spark), histories).select("user_id", "reason", "bad_column")
 
 

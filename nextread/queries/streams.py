@@ -42,7 +42,7 @@ def stream_category_profiles(spark: SparkSession, data_root: str) -> DataFrame:
     """Readers' interest profiles by state, region and theme, kept up from the live views."""
     views = stream_table(spark, data_root, "page_views")
     catalogue = parsed_catalogue(read_table(spark, data_root, "articles"))
-    return start_category_profiles(views, catalogue, Workspace.temporary(spark)).finish().dropna(subset="category")
+    return start_category_profiles(views, catalogue, Workspace.temporary(spark)).finish().where("category IS NOT NULL")
 
 
 def stream_hourly_activity(spark: SparkSession, data_root: str) -> DataFrame:

@@ -22,6 +22,7 @@ from nextread.plans.training import (
 )
 from nextread.queries.upstream import feature_plan, with_final_table, with_set
 from nextread.session import run_together
+from nextread.sources.model_store import STAGING
 from nextread.sources.scratch import materialize
 from nextread.sources.workspace import Workspace
 
@@ -67,7 +68,7 @@ def train_ranker(spark: SparkSession, data_root: str) -> DataFrame:
 
 def train_listwise_ranker(spark: SparkSession, data_root: str) -> DataFrame:
     """Fit boosted trees that order each reader's articles by engagement, and score the test set."""
-    return run_training_job(_ready_to_train(spark, data_root), LambdaRank(), LISTWISE_SETTINGS)
+    return run_training_job(_ready_to_train(spark, data_root), LambdaRank(), LISTWISE_SETTINGS, STAGING)
 
 
 def _split_article_reads(spark: SparkSession, data_root: str) -> DataFrame:

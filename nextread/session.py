@@ -24,8 +24,8 @@ PREFERRED_SETTINGS = {
     # The rows of a hot key compress so well that even a few megabytes of them are much work.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16MB",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16MB",
-    # A lookup whose table side is measured to be this small in every partition needs no sorting.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16MB",
+    # Histories and texts are unpacked after their shuffle, so a small partition is still worth a core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

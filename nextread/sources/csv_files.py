@@ -10,12 +10,11 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from nextread.functions.csv_text import csv_fields, ends_inside_quote, field_value
 from nextread.operators.joins import lookup
 from nextread.operators.ordering import with_sequence
-from nextread.sources.deliveries import file_fault, file_records, parse_files, skipped_files, warn_of_skipped
+from nextread.sources.deliveries import file_fault, parse_files
 from nextread.sources.scratch import materialize, small_table
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -40,13 +39,6 @@ def parse_real_files(
     return parsed.unionByName(_parse_records(_records_of_lines(lines)))
 
 
-def read_csv_folder(spark: SparkSession, source: str | Sequence[str], schema: StructType) -> DataFrame:
-    """The records of all readable CSV files of a folder or list, with a warning about the others."""
-    parsed = materialize(parse_real_files(spark, source), "parsed-files")
-    warn_of_skipped(skipped_files(parsed))
-    return file_records(parsed, schema)
-
-
 def stream_files(spark: SparkSession, folder: str) -> DataFrame:
     """A delivery that grows as ``.csv`` files land in a folder. Each of them is taken whole."""
     return _as_delivery(spark.readStream.load(folder, "binaryFile", FILE_SCHEMA, pathGlobFilter=CSV_FILES))
@@ -101,5 +93,5 @@ def _parse_records(records: DataFrame) -> DataFrame:
         .where("fault IS NULL AND record_no > header_no")
         .selectExpr("file_path", "arrived_at", "header", "array(fields) AS records", "record_no AS first_record_no")
     )
-    faulty = files.dropna(subset="fault").select("file_path", "arrived_at", "fault")
+    faulty = files.where("fault IS NOT NULL").select("file_path", "arrived_at", "fault")
     return sound.unionByName(faulty, allowMissingColumns=True)

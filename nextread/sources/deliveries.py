@@ -80,7 +80,7 @@ def file_records(parsed: DataFrame, schema: StructType) -> DataFrame:
 
 
 def skipped_files(parsed: DataFrame) -> DataFrame:
-    return parsed.dropna(subset="fault").select("file_path", "fault")
+    return parsed.where("fault IS NOT NULL").select("file_path", "fault")
 
 
 def warn_of_skipped(skipped: DataFrame) -> None:

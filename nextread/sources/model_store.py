@@ -21,6 +21,7 @@ from nextread.sources.tables import table_path
 logger = logging.getLogger(__name__)
 
 CHAMPION = "champion"
+STAGING = "staging"
 # Models travel with every scoring task, so their size is checked when they are loaded.
 MAX_TREES = 50_000
 VERSION_PREFIX = "version-"

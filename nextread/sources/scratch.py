@@ -61,12 +61,14 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     Later steps read only the columns they need, and Spark plans their joins from the true size.
     """
-    path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
-    if cleanup := _scope.get():
-        store, just_written = hadoop_path(rows.sparkSession, path)
-        cleanup.callback(store.delete, just_written, True)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_scratch(rows.sparkSession, rows, label, _scope.get())
+
+
+@contextmanager
+def temporary_copy(spark: SparkSession, rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """The rows, which may be another session's, materialized for the length of a block."""
+    with ExitStack() as cleanup:
+        yield _write_scratch(spark, rows, label, cleanup)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -75,3 +77,12 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
         schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def _write_scratch(spark: SparkSession, rows: DataFrame, label: str, cleanup: ExitStack | None) -> DataFrame:
+    path = scratch_path(spark, label)
+    rows.write.parquet(path)
+    if cleanup:
+        store, just_written = hadoop_path(spark, path)
+        cleanup.callback(store.delete, just_written, True)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nextread.columns import require_columns
 from nextread.session import configure
-from nextread.sources.csv_files import read_csv_folder
 from nextread.sources.filesystem import escape_glob, join_path
 from nextread.sources.schemas import TABLE_SCHEMAS
 
-INPUT_FORMATS = ("parquet", "csv")
 # Declared columns that no job depends on.
 OPTIONAL_COLUMNS = ("timestamp_history_new",)
 
@@ -22,21 +20,14 @@ def read_table(spark: SparkSession, data_root: str, name: str) -> DataFrame:
     return configure(spark).read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_root, name))
 
 
-def read_job_input(spark: SparkSession, data_root: str, name: str, input_format: str = "parquet") -> DataFrame:
-    """An input table as Parquet, checked to hold its columns, or as the CSV folder ``<data_root>/<name>``."""
-    schema = TABLE_SCHEMAS[name]
-    if input_format not in INPUT_FORMATS:
-        raise ValueError(f"unknown input format {input_format!r}; choose from {', '.join(INPUT_FORMATS)}")
-    if input_format == "csv":
-        return read_csv_folder(configure(spark), join_path(data_root, name), schema).select(*schema.names)
-    needed = [column for column in schema.names if column not in OPTIONAL_COLUMNS]
+def read_checked_table(spark: SparkSession, data_root: str, name: str) -> DataFrame:
+    """Like ``read_table``, but failing if the files lack a declared column, instead of reading it as null."""
+    needed = [column for column in TABLE_SCHEMAS[name].names if column not in OPTIONAL_COLUMNS]
     require_columns(spark.read.parquet(table_path(data_root, name)), needed, name)
     return read_table(spark, data_root, name)
 
 
-def stream_table(
-    spark: SparkSession, data_root: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of its Parquet files, present and future."""
     reader = configure(spark).readStream.schema(TABLE_SCHEMAS[name])
     if files_per_batch:

@@ -1,6 +1,5 @@
 """Starting streams so that they resume from their checkpoint and store every batch exactly once."""
 
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -10,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from nextread.session import prefer
 from nextread.sources.batch_table import BatchTable
+from nextread.sources.scratch import temporary_copy
 from nextread.sources.workspace import Workspace
 
 # No row is too late, so the ids seen are never forgotten. That state belongs on disk, not on the heap.
@@ -47,21 +47,14 @@ def start_stream(
     """Hand each batch and its number to ``store``: at every ``interval``, or once for all that is there.
 
     After a stop Spark repeats the unfinished batch under the same number, which a batch table takes once.
-    A stateful stream runs without adaptive execution, so its batches are handed over to the workspace's
-    session, where joins split their hot keys.
+    Each batch is first written to scratch space. That way the stream's state is updated once, however often
+    ``store`` scans the batch, and ``store`` runs in the workspace's session: the stream's own has no
+    adaptive execution, so its joins could not split hot keys.
     """
-    spark = workspace.spark
-    view = f"{name}_{uuid.uuid4().hex}"
 
     def process(batch: DataFrame, batch_no: int) -> None:
-        # State is saved only as a batch is computed, so it is computed whole even if it is already stored.
-        batch.persist().count()
-        batch.createOrReplaceGlobalTempView(view)
-        try:
-            store(spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}"), batch_no)
-        finally:
-            spark.catalog.dropGlobalTempView(view)
-            batch.unpersist()
+        with temporary_copy(workspace.spark, batch, name) as copy:
+            store(copy, batch_no)
 
     prefer(rows.sparkSession, STATE_SETTINGS)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

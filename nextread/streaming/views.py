@@ -27,7 +27,7 @@ def start_view_features(
 ) -> RunningStream:
     """Append every view of a known article with its time features, categories and the article's age."""
     articles = _stored_articles(catalogue)
-    arrivals = first_deliveries(views.dropna(subset="page_id"), "user_id", "page_id", "viewed_at")
+    arrivals = first_deliveries(views.where("page_id IS NOT NULL"), "user_id", "page_id", "viewed_at")
     table = stream_output(workspace, "view_features", view_features(arrivals, articles).schema)
 
     def store(batch: DataFrame, batch_no: int) -> None:
@@ -44,7 +44,8 @@ def start_category_profiles(
     The rows with a null category stay in the table, as they count toward the reader's total.
     """
     articles = _stored_articles(catalogue)
-    arrivals = first_deliveries(views.dropna(subset=["user_id", "page_id"]), "user_id", "page_id", "viewed_at")
+    identified = views.where("user_id IS NOT NULL AND page_id IS NOT NULL")
+    arrivals = first_deliveries(identified, "user_id", "page_id", "viewed_at")
     table = stream_output(workspace, "category_profiles", PROFILE_SCHEMA, PROFILE_KEYS)
 
     def store(batch: DataFrame, batch_no: int) -> None:
@@ -56,7 +57,7 @@ def start_category_profiles(
 def start_hourly_activity(views: DataFrame, workspace: Workspace, interval: str | None = None) -> RunningStream:
     """Keep the views and reading time per clock hour of event time; late rows correct their hour."""
     hours = (
-        first_deliveries(views.dropna(subset="viewed_at"), "viewed_at", "time_on_page")
+        first_deliveries(views.where("viewed_at IS NOT NULL"), "viewed_at", "time_on_page")
         .groupBy(F.date_trunc("hour", "viewed_at").alias("hour_start"))
         .agg(F.count("*").alias("n_views"), total("time_on_page").alias("total_time"))
     )
@@ -69,7 +70,7 @@ def start_visit_gaps(views: DataFrame, workspace: Workspace, interval: str | Non
 
     Earlier views are looked up in the stored table. As state per reader, a crawler's would fill one task.
     """
-    arrivals = first_deliveries(views.dropna(subset=["user_id", "viewed_at"]), "user_id", "viewed_at")
+    arrivals = first_deliveries(views.where("user_id IS NOT NULL AND viewed_at IS NOT NULL"), "user_id", "viewed_at")
     table = stream_output(workspace, "visit_gaps", GAP_SCHEMA, ["view_id"])
 
     @scratch_scope()

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from nextread.functions.csv_text import BYTE_ORDER_MARK
 from nextread.plans.evaluation import export_baseline, export_relevance, read_holdout_csv
-from nextread.plans.ingest import merge_delivery, start_catalogue, stored_catalogue
+from nextread.plans.ingest import ingest_files, merge_delivery, start_catalogue, stored_catalogue
 from nextread.queries import ingest
 from nextread.queries.evaluation_sql import EXPORT_RELEVANCE_LABELS_SQL
 from nextread.queries.streams import stream_history_files
-from nextread.sources.csv_files import parse_real_files, read_csv_folder
+from nextread.sources.csv_files import parse_real_files
 from nextread.sources.csv_tables import read_written_csv, write_csv
 from nextread.sources.deliveries import file_records, parse_files, skipped_files
 from nextread.sources.schemas import ARTICLES, LANDING_FILES, READER_HISTORIES
@@ -146,18 +146,19 @@ def test_catalogue_round_trip(spark, data_root):
 
 
 def test_a_real_folder_or_list_of_files(spark, tmp_path, caplog):
-    folder = tmp_path / "with space"
+    workspace, folder = Workspace(spark, tmp_path / "out"), tmp_path / "with space"
     (folder / "old").mkdir(parents=True)
-    assert read_csv_folder(spark, str(folder), ARTICLES).select(*ARTICLES.names).collect() == []
+    assert ingest_files(workspace, str(folder), "articles").select(*ARTICLES.names).collect() == []
 
     files = {"a.csv": b"page,title\np,one", "b 100%.csv": b"title,page\ntwo,q\n", "empty.csv": b""}
     files |= {"cut.csv": b'page\n"r', "latin.csv": b"page\n\xe9", "c.CSV": b"page\ns", "old/d.csv": b"page\nt"}
     for name, content in files.items():
         (folder / name).write_bytes(content)
-    assert tuples_of(read_csv_folder(spark, str(folder), ARTICLES), "page", "title") == [("p", "one"), ("q", "two")]
-    faults = re.findall(r"skipped 1 file\(s\) as (\w+)", caplog.text)
-    assert sorted(faults) == ["empty", "ends_inside_quote", "not_utf8"]
-    named = read_csv_folder(spark, [str(folder / "a.csv"), str(folder / "old/d.csv")], ARTICLES)
+    assert tuples_of(ingest_files(workspace, str(folder), "articles"), "page", "title") == [("p", "one"), ("q", "two")]
+    skipped = {Path(path).name: fault for path, fault in tuples_of(workspace.read("ingest/articles_skipped"))}
+    assert skipped == {"cut.csv": "ends_inside_quote", "empty.csv": "empty", "latin.csv": "not_utf8"}
+    assert "skipped 1 file(s) as empty" in caplog.text
+    named = ingest_files(workspace, [str(folder / "a.csv"), str(folder / "old/d.csv")], "articles")
     assert tuples_of(named, "page") == [("p",), ("t",)]
 
 
