@@ -54,6 +54,7 @@ from nextread.sources.workspace import Workspace
 from nextread.streaming import views
 from nextread.streaming.history_files import start_history_files
 from nextread.streaming.requests import start_responses
+from nextread.streaming.runner import StreamSettings
 
 Options = argparse.Namespace
 
@@ -141,7 +142,8 @@ def _merge(workspace: Workspace, options: Options) -> None:
 
 def _stream(workspace: Workspace, options: Options) -> None:
     """Run a streaming job, resuming from its checkpoint in the workspace."""
-    spark, name, target = workspace.spark, options.name, (workspace, options.interval)
+    spark, name = workspace.spark, options.name
+    target = workspace, StreamSettings(options.interval, options.horizon)
     if name == "history-files" and options.folder:
         running = start_history_files(stream_files(spark, options.folder), *target)
     elif name == "history-files":
@@ -235,6 +237,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, data, model)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help="such as '1 minute'; without it, the job ends when it has caught up")
+    stream.add_argument("--horizon", help="forget ids after this long, such as '7 days'; by default never")
     stream.add_argument("--folder", help="for history-files: watch this folder instead of landing_files")
     query = command("query", _query, data)
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")

@@ -9,10 +9,12 @@ from nextread.session import run_together
 from nextread.sources.deliveries import file_records, parse_files, skipped_files, warn_of_skipped
 from nextread.sources.schemas import READER_HISTORIES
 from nextread.sources.workspace import Workspace
-from nextread.streaming.runner import RunningStream, start_stream, stream_output
+from nextread.streaming.runner import RunningStream, StreamSettings, start_stream, stream_output
 
 
-def start_history_files(delivery: DataFrame, workspace: Workspace, interval: str | None = None) -> RunningStream:
+def start_history_files(
+    delivery: DataFrame, workspace: Workspace, settings: StreamSettings = StreamSettings()
+) -> RunningStream:
     """Append the reads of each file once; rejected records and skipped files go to tables of their own."""
     parsed = parse_files(delivery)
     tables = {name: stream_output(workspace, name, rows.schema) for name, rows in _outputs(parsed).items()}
@@ -21,7 +23,7 @@ def start_history_files(delivery: DataFrame, workspace: Workspace, interval: str
         writes = {name: partial(tables[name].commit, rows, batch_no) for name, rows in _outputs(batch).items()}
         run_together(batch.sparkSession, {**writes, "warning": partial(warn_of_skipped, skipped_files(batch))})
 
-    return RunningStream(start_stream(parsed, workspace, "history_files", store, interval), tables["history_reads"])
+    return RunningStream(start_stream(parsed, workspace, "history_files", store, settings), tables["history_reads"])
 
 
 def _outputs(parsed: DataFrame) -> dict[str, DataFrame]:

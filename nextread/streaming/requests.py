@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame
 from nextread.operators.recommend import Recommender
 from nextread.operators.responses import RESPONSE_SCHEMA, respond
 from nextread.sources.workspace import Workspace
-from nextread.streaming.runner import RunningStream, start_stream, stream_output
+from nextread.streaming.runner import RunningStream, StreamSettings, first_deliveries, start_stream, stream_output
 
 
 def start_responses(
-    requests: DataFrame, recommender: Recommender, workspace: Workspace, interval: str | None = None
+    requests: DataFrame, recommender: Recommender, workspace: Workspace, settings: StreamSettings = StreamSettings()
 ) -> RunningStream:
     """Append exactly one response per ``request_id``, however often it is retried.
 
@@ -20,5 +20,5 @@ def start_responses(
     def store(batch: DataFrame, batch_no: int) -> None:
         table.commit(respond(batch, recommender), batch_no)
 
-    first_calls = requests.dropDuplicates(["request_id"])
-    return RunningStream(start_stream(first_calls, workspace, "responses", store, interval), table)
+    first_calls = first_deliveries(requests, "request_id", "requested_at", settings)
+    return RunningStream(start_stream(first_calls, workspace, "responses", store, settings), table)

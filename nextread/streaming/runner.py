@@ -12,7 +12,7 @@ from nextread.sources.batch_table import BatchTable
 from nextread.sources.scratch import temporary_copy
 from nextread.sources.workspace import Workspace
 
-# No row is too late, so the ids seen are never forgotten. That state belongs on disk, not on the heap.
+# The ids that a stream has seen belong on disk, not on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,6 +23,20 @@ STATE_SETTINGS = {
 }
 
 
+@dataclass(frozen=True)
+class StreamSettings:
+    """How often a stream runs, and for how long it remembers what it has seen.
+
+    Without an ``interval``, such as "5 minutes", it takes all that is there and ends. Without a ``horizon``
+    it remembers every id, which is exact for any order of arrival. A horizon, such as "7 days", bounds that
+    state: it is how far the arrival time stamped on a row may lag behind the newest, beyond which the row
+    is taken for a redelivery. It does not limit how late an event may be stamped.
+    """
+
+    interval: str | None = None
+    horizon: str | None = None
+
+
 @dataclass(frozen=True)
 class RunningStream:
     """A started stream and the table that it keeps up to date."""
@@ -36,15 +50,23 @@ class RunningStream:
         return self.table.read()
 
 
+def first_deliveries(rows: DataFrame, id_column: str, arrival_column: str, settings: StreamSettings) -> DataFrame:
+    """Each row the first time its id arrives. The state holds the ids alone and is spread by them."""
+    if settings.horizon is None:
+        return rows.drop(arrival_column).dropDuplicates([id_column])
+    recent = rows.withWatermark(arrival_column, settings.horizon)
+    return recent.dropDuplicatesWithinWatermark([id_column]).drop(arrival_column)
+
+
 def stream_output(workspace: Workspace, name: str, schema: StructType | str, keys: Sequence[str] = ()) -> BatchTable:
     columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return BatchTable(workspace.spark, workspace.path(f"streams/{name}"), columns, keys)
 
 
 def start_stream(
-    rows: DataFrame, workspace: Workspace, name: str, store: Callable[[DataFrame, int], None], interval: str | None
+    rows: DataFrame, workspace: Workspace, name: str, store: Callable[[DataFrame, int], None], settings: StreamSettings
 ) -> StreamingQuery:
-    """Hand each batch and its number to ``store``: at every ``interval``, or once for all that is there.
+    """Hand each batch and its number to ``store``.
 
     After a stop Spark repeats the unfinished batch under the same number, which a batch table takes once.
     Each batch is first written to scratch space. That way the stream's state is updated once, however often
@@ -57,6 +79,6 @@ def start_stream(
             store(copy, batch_no)
 
     prefer(rows.sparkSession, STATE_SETTINGS)
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(process).trigger(**trigger)
     return writer.option("checkpointLocation", workspace.path(f"checkpoints/{name}")).start()

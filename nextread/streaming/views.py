@@ -10,34 +10,29 @@ from nextread.operators.joins import lookup
 from nextread.operators.views import total, with_pauses
 from nextread.sources.scratch import materialize, scratch_scope
 from nextread.sources.workspace import Workspace
-from nextread.streaming.runner import RunningStream, start_stream, stream_output
+from nextread.streaming.runner import RunningStream, StreamSettings, first_deliveries, start_stream, stream_output
 
 PROFILE_KEYS = ("user_id", "dimension", "category")
 PROFILE_SCHEMA = "user_id string, dimension string, category string, n_views bigint, view_share double"
 GAP_SCHEMA = "view_id bigint, user_id string, viewed_at timestamp, minutes_since_last bigint"
 
 
-def first_deliveries(views: DataFrame, *columns: str) -> DataFrame:
-    """Each view the first time it arrives. The state holds the ids alone and is spread by them."""
-    return views.select("view_id", *columns).dropDuplicates(["view_id"])
-
-
 def start_view_features(
-    views: DataFrame, catalogue: DataFrame, workspace: Workspace, interval: str | None = None
+    views: DataFrame, catalogue: DataFrame, workspace: Workspace, settings: StreamSettings = StreamSettings()
 ) -> RunningStream:
     """Append every view of a known article with its time features, categories and the article's age."""
     articles = _stored_articles(catalogue)
-    arrivals = first_deliveries(views.where("page_id IS NOT NULL"), "user_id", "page_id", "viewed_at")
+    arrivals = _new_views(views.where("page_id IS NOT NULL"), settings, "user_id", "page_id", "viewed_at")
     table = stream_output(workspace, "view_features", view_features(arrivals, articles).schema)
 
     def store(batch: DataFrame, batch_no: int) -> None:
         table.commit(view_features(batch, articles), batch_no)
 
-    return RunningStream(start_stream(arrivals, workspace, "view_features", store, interval), table)
+    return RunningStream(start_stream(arrivals, workspace, "view_features", store, settings), table)
 
 
 def start_category_profiles(
-    views: DataFrame, catalogue: DataFrame, workspace: Workspace, interval: str | None = None
+    views: DataFrame, catalogue: DataFrame, workspace: Workspace, settings: StreamSettings = StreamSettings()
 ) -> RunningStream:
     """Keep each reader's views and their share per dimension and category.
 
@@ -45,39 +40,44 @@ def start_category_profiles(
     """
     articles = _stored_articles(catalogue)
     identified = views.where("user_id IS NOT NULL AND page_id IS NOT NULL")
-    arrivals = first_deliveries(identified, "user_id", "page_id", "viewed_at")
+    arrivals = _new_views(identified, settings, "user_id", "page_id", "viewed_at")
     table = stream_output(workspace, "category_profiles", PROFILE_SCHEMA, PROFILE_KEYS)
 
     def store(batch: DataFrame, batch_no: int) -> None:
         table.commit(changed_profiles(batch, articles, table.read(before=batch_no)), batch_no)
 
-    return RunningStream(start_stream(arrivals, workspace, "category_profiles", store, interval), table)
+    return RunningStream(start_stream(arrivals, workspace, "category_profiles", store, settings), table)
 
 
-def start_hourly_activity(views: DataFrame, workspace: Workspace, interval: str | None = None) -> RunningStream:
+def start_hourly_activity(
+    views: DataFrame, workspace: Workspace, settings: StreamSettings = StreamSettings()
+) -> RunningStream:
     """Keep the views and reading time per clock hour of event time; late rows correct their hour."""
     hours = (
-        first_deliveries(views.where("viewed_at IS NOT NULL"), "viewed_at", "time_on_page")
+        _new_views(views.where("viewed_at IS NOT NULL"), settings, "viewed_at", "time_on_page")
         .groupBy(F.date_trunc("hour", "viewed_at").alias("hour_start"))
         .agg(F.count("*").alias("n_views"), total("time_on_page").alias("total_time"))
     )
     table = stream_output(workspace, "hourly_activity", hours.schema, ["hour_start"])
-    return RunningStream(start_stream(hours, workspace, "hourly_activity", table.commit, interval), table)
+    return RunningStream(start_stream(hours, workspace, "hourly_activity", table.commit, settings), table)
 
 
-def start_visit_gaps(views: DataFrame, workspace: Workspace, interval: str | None = None) -> RunningStream:
+def start_visit_gaps(
+    views: DataFrame, workspace: Workspace, settings: StreamSettings = StreamSettings()
+) -> RunningStream:
     """Keep the minutes since each reader's previous view; a late view also corrects the one after it.
 
     Earlier views are looked up in the stored table. As state per reader, a crawler's would fill one task.
     """
-    arrivals = first_deliveries(views.where("user_id IS NOT NULL AND viewed_at IS NOT NULL"), "user_id", "viewed_at")
+    timed = views.where("user_id IS NOT NULL AND viewed_at IS NOT NULL")
+    arrivals = _new_views(timed, settings, "user_id", "viewed_at")
     table = stream_output(workspace, "visit_gaps", GAP_SCHEMA, ["view_id"])
 
     @scratch_scope()
     def store(batch: DataFrame, batch_no: int) -> None:
         table.commit(changed_gaps(batch, table.read(before=batch_no)), batch_no)
 
-    return RunningStream(start_stream(arrivals, workspace, "visit_gaps", store, interval), table)
+    return RunningStream(start_stream(arrivals, workspace, "visit_gaps", store, settings), table)
 
 
 def view_features(new_views: DataFrame, articles: DataFrame) -> DataFrame:
@@ -121,6 +121,10 @@ def changed_gaps(new_views: DataFrame, stored: DataFrame) -> DataFrame:
     return with_pauses(stretch, "stored_minutes").where(changed).select(*stored.columns)
 
 
+def _new_views(views: DataFrame, settings: StreamSettings, *columns: str) -> DataFrame:
+    return first_deliveries(views.select("view_id", "received_at", *columns), "view_id", "received_at", settings)
+
+
 def _stored_articles(catalogue: DataFrame) -> DataFrame:
     """The catalogue is parsed once, not again for every batch."""
     return materialize(catalogue.select("page_id", "issued_at", *CATEGORIES), "catalogue")

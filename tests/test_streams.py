@@ -1,6 +1,7 @@
 """Streams end with the batch result however rows fall into batches, and across stops at any point."""
 
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -17,6 +18,7 @@ from nextread.sources.tables import read_table, stream_table
 from nextread.sources.workspace import Workspace
 from nextread.streaming.history_files import start_history_files
 from nextread.streaming.requests import start_responses
+from nextread.streaming.runner import StreamSettings
 from nextread.streaming.views import (
     start_category_profiles,
     start_hourly_activity,
@@ -85,6 +87,17 @@ def test_hourly_activity(run_in_pieces, awkward_root):
     assert_same_rows(result, sql_rows(awkward_root, streams_sql.STREAM_HOURLY_ACTIVITY_SQL))
 
 
+def test_a_horizon_forgets_old_ids_but_still_counts_late_views(spark, tmp_path, with_settings):
+    with_settings({"spark.sql.shuffle.partitions": "2"})
+    viewed_at = datetime(2024, 3, 1)
+    for piece, deliveries in enumerate([[(1, 1), (1, 1)], [(2, 20), (1, 1)], [(2, 20), (1, 1), (3, 19)]]):
+        rows = [(view_id, *[None] * 4, viewed_at, *[None] * 4, datetime(2024, 3, day)) for view_id, day in deliveries]
+        write_table(tmp_path / "page_views.parquet" / f"{piece}.parquet", "page_views", rows)
+        views = stream_table(spark, str(tmp_path), "page_views")
+        hours = start_hourly_activity(views, Workspace(spark, tmp_path), StreamSettings(horizon="2 days")).finish()
+    assert tuples_of(hours) == [(viewed_at, 3, 0)]
+
+
 def test_responses(spark, run_in_pieces, awkward_root):
     serving = with_serving_tables(feature_plan(spark, awkward_root))
     recommender = load_recommender(serving, TreeTable(spark, awkward_root))
