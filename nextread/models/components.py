@@ -25,7 +25,8 @@ ship_with_tasks(__name__)
 EXTRA_DIRECTIONS = 40
 MAX_SCANS = 12
 # The search ends when a scan adds less than this share to the variance that the components capture.
-MIN_IMPROVEMENT = 0.01
+# Gains shrink about tenfold from scan to scan, so far less than that is then still missing.
+MIN_IMPROVEMENT = 0.03
 ROWS_PER_CHUNK = 256
 # Every task hands in a terms-by-directions sum, which only this many rows make worthwhile.
 MIN_ROWS_PER_TASK = 2_500

@@ -17,19 +17,20 @@ def with_article(
 
     The event time is cut to whole seconds, the precision of publication times.
     """
-    details = catalogue.select("page_id", "issued_at", *categories, F.lit(True).alias("in_catalogue"))
-    return lookup(events, details, "page_id").withColumns(
-        {
-            time_column: whole_seconds(F.col(time_column)),
-            "in_catalogue": F.col("in_catalogue").isNotNull(),
-            **article_age(F.col("issued_at"), F.col(time_column)),
-        }
-    )
+    details = catalogue.select("page_id", "issued_at", *categories, F.col("page_id").alias("_known_page"))
+    added = {
+        time_column: whole_seconds(F.col(time_column)),
+        # A filter on a plain null test would make this an inner join, free to broadcast the events.
+        # Spark cannot foresee how many reads a history unpacks into, and would take them for small.
+        "in_catalogue": F.expr("coalesce(page_id = _known_page, false)"),
+        **article_age(F.col("issued_at"), F.col(time_column)),
+    }
+    return lookup(events, details, "page_id").withColumns(added).drop("_known_page")
 
 
 def publication_gaps(article_reads: DataFrame) -> DataFrame:
     """The age of the article at every read that is known to follow its publication."""
-    return article_reads.where(F.col("gap_days") >= 0).select(*READ_KEYS, *GAP_COLUMNS)
+    return article_reads.where("coalesce(gap_days >= 0, false)").select(*READ_KEYS, *GAP_COLUMNS)
 
 
 def with_category_shares(

@@ -70,45 +70,39 @@ class FeaturePlan:
     def articles(self) -> DataFrame:
         return articles_read(self.catalogue, self.scored_reads)
 
-    def mix(self) -> DataFrame:
-        kept = (*READ_KEYS, *READER_CONTEXT, "read_at", "issued_at", *self.settings.categories, *GAP_COLUMNS)
-        return self._with_shares(self.scored_reads.where("in_catalogue").select(*kept))
-
     def gap(self) -> DataFrame:
         return publication_gaps(self.scored_reads)
 
-    def suggested(self) -> DataFrame:
-        return self._candidate_features(self.scored_reads)
-
     def target(self) -> DataFrame:
         return with_scaled_target(self.scored_reads, self.settings.target_range).select(*READ_KEYS, "target")
 
-    def final(self) -> DataFrame:
-        """The candidate features with their target. Reads of unknown pages count in its scaling only."""
-        return self._candidate_features(with_scaled_target(self.scored_reads, self.settings.target_range), "target")
-
-    @cached_property
-    def _has_hot_readers(self) -> bool:
+    def all_features(self) -> DataFrame:
+        """The reads of known articles with every feature and the target, which all reads help to scale."""
         n_reads, longest_history = self.scored_reads.agg(F.count("*"), F.max("read_no")).first()
-        return (longest_history or 0) > fair_share(self.reads.sparkSession, n_reads)
-
-    def _with_shares(self, reads: DataFrame) -> DataFrame:
-        return with_category_shares(reads, self.settings.categories, has_hot_readers=self._has_hot_readers)
+        has_hot_readers = (longest_history or 0) > fair_share(self.reads.sparkSession, n_reads)
+        known = with_scaled_target(self.scored_reads, self.settings.target_range).where("in_catalogue")
+        return with_category_shares(known, self.settings.categories, has_hot_readers=has_hot_readers)
 
-    def _candidate_features(self, reads: DataFrame, *extra: str) -> DataFrame:
+    def projections(self) -> dict[str, tuple[str, ...]]:
+        """The columns of the stages that are cut from ``all_features``."""
         categories = self.settings.categories
-        return self._with_shares(reads.where("in_catalogue")).select(
-            *READ_KEYS,
-            "user_type",
-            "is_weekend",
-            "day_period",
-            "issued_at",
-            "read_at",
-            "cold_start",
-            *categories,
-            *(f"rel_{name}" for name in categories),
-            *extra,
-        )
+        counts, shares = ([f"{prefix}_{name}" for name in categories] for prefix in ("count", "rel"))
+        article = ("issued_at", *categories, *GAP_COLUMNS)
+        context = ("user_type", "is_weekend", "day_period", "issued_at", "read_at", "cold_start")
+        return {
+            "mix": (*READ_KEYS, *READER_CONTEXT, "read_at", *article, "total_reads", *counts, *shares),
+            "suggested": (*READ_KEYS, *context, *categories, *shares),
+            "final": (*READ_KEYS, *context, *categories, *shares, "target"),
+        }
+
+    def mix(self) -> DataFrame:
+        return self.all_features().select(*self.projections()["mix"])
+
+    def suggested(self) -> DataFrame:
+        return self.all_features().select(*self.projections()["suggested"])
+
+    def final(self) -> DataFrame:
+        return self.all_features().select(*self.projections()["final"])
 
 
 def write_quarantine(workspace: Workspace, histories: DataFrame) -> DataFrame:
@@ -144,23 +138,25 @@ def run_feature_job(
     sample = sample_by_rate(histories, settings.sample_rate, settings.seed)
     reads = write_reads(workspace, sample, settings.cold_start_threshold)
     plan = FeaturePlan(reads, parsed_catalogue(articles, settings.url_layout), settings)
-    stages = {"mix": plan.mix(), "articles": plan.articles(), "gap": plan.gap(), "target": plan.target()}
-
-    def write_final_and_suggested() -> None:
-        final = workspace.write(feature_table("final"), plan.final())
-        workspace.write(feature_table("suggested"), final.drop("target"))
-
-    def write_summary() -> None:
-        summary = stage_summary(plan.scored_reads, settings.categories)
-        workspace.write(feature_table("summary"), summary.coalesce(1))
-        for row in summary.collect():
-            logger.info("stage %s: %s rows, %s readers, %s pages", *row)
-
     writes = {
-        "final": write_final_and_suggested,
+        "projections": partial(_write_projections, workspace, plan),
         "profiles": partial(write_profiles, workspace, plan.scored_reads, settings.categories),
-        "summary": write_summary,
-        **{stage: partial(workspace.write, feature_table(stage), rows) for stage, rows in stages.items()},
+        "articles": partial(workspace.write, feature_table("articles"), plan.articles()),
+        "gap": partial(workspace.write, feature_table("gap"), plan.gap()),
+        "target": partial(workspace.write, feature_table("target"), plan.target()),
+        "summary": partial(_write_summary, workspace, plan),
     }
     run_together(workspace.spark, writes)
     return workspace.read(feature_table("final"))
+
+
+def _write_projections(workspace: Workspace, plan: FeaturePlan) -> None:
+    features = materialize(plan.all_features(), "all-features")
+    workspace.write_all({feature_table(stage): features.select(*names) for stage, names in plan.projections().items()})
+
+
+def _write_summary(workspace: Workspace, plan: FeaturePlan) -> None:
+    summary = stage_summary(plan.scored_reads, plan.settings.categories)
+    workspace.write(feature_table("summary"), summary.coalesce(1))
+    for row in summary.collect():
+        logger.info("stage %s: %s rows, %s readers, %s pages", *row)

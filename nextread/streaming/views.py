@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from nextread.columns import CATEGORIES
 from nextread.functions.times import day_period, is_weekend
+from nextread.operators.articles import articles_read
 from nextread.operators.interests import category_counts, with_article, with_profile_shares
 from nextread.operators.joins import lookup
 from nextread.operators.views import total, with_pauses
-from nextread.sources.scratch import materialize, scratch_scope
+from nextread.sources.scratch import materialize, scratch_scope, small_table
 from nextread.sources.workspace import Workspace
 from nextread.streaming.runner import RunningStream, StreamSettings, first_deliveries, start_stream, stream_output
 
@@ -23,7 +24,8 @@ def start_view_features(
     """Append every view of a known article with its time features, categories and the article's age."""
     articles = _stored_articles(catalogue)
     arrivals = _new_views(views.where("page_id IS NOT NULL"), settings, "user_id", "page_id", "viewed_at")
-    table = stream_output(workspace, "view_features", view_features(arrivals, articles).schema)
+    no_views = small_table(workspace.spark, [], arrivals.schema)
+    table = stream_output(workspace, "view_features", view_features(no_views, articles).schema)
 
     def store(batch: DataFrame, batch_no: int) -> None:
         table.commit(view_features(batch, articles), batch_no)
@@ -83,7 +85,8 @@ def start_visit_gaps(
 def view_features(new_views: DataFrame, articles: DataFrame) -> DataFrame:
     """The views of known articles with their time features, categories and the article's age."""
     viewed_at = F.col("viewed_at")
-    known = with_article(new_views, articles, "viewed_at").where("in_catalogue")
+    # Narrowed to the pages of the batch, even a large catalogue is scanned but not shuffled.
+    known = with_article(new_views, articles_read(articles, new_views), "viewed_at").where("in_catalogue")
     return known.select(
         "view_id",
         "user_id",

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from nextread.operators.histories import typed_reads
+from nextread.operators.interests import publication_gaps
 from nextread.queries import content, engagement, ingest, prediction, profiling
+from nextread.queries.upstream import feature_plan
 from nextread.sources.tables import read_table
 from tests.support import final_plan
 
@@ -35,6 +37,12 @@ def test_histories_are_split_once_and_unpacked_without_a_window(spark, small_roo
     assert "Window" not in plan and "timestamp_history_new" not in plan
 
 
+def test_unpacked_reads_are_never_the_broadcast_side(spark, small_root):
+    reads = feature_plan(spark, small_root).article_reads()
+    for known in (reads.where("in_catalogue").select("user_id", "theme_main"), publication_gaps(reads)):
+        assert "LeftOuter, BuildRight" in final_plan(known)
+
+
 def test_filters_and_projections_reach_the_scan(spark, small_root):
     days = final_plan(profiling.views_per_day(spark, small_root))
     assert "PushedFilters: [IsNotNull(viewed_at)], ReadSchema: struct<view_id:bigint,viewed_at:timestamp>" in days
