@@ -51,10 +51,11 @@ from nextread.sources.deliveries import HISTORY_FOLDER, is_csv_in
 from nextread.sources.model_store import CHAMPION, STAGING, ModelSource, TreeTable
 from nextread.sources.tables import read_table, stream_table
 from nextread.sources.workspace import Workspace
-from nextread.streaming import views
 from nextread.streaming.history_files import start_history_files
 from nextread.streaming.requests import start_responses
 from nextread.streaming.runner import StreamSettings
+from nextread.streaming.views import start_category_profiles, start_hourly_activity, start_view_features
+from nextread.streaming.visit_gaps import start_visit_gaps
 
 Options = argparse.Namespace
 
@@ -64,7 +65,14 @@ QUERIES = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
-STREAMS = ("history-files", "view-features", "visit-gaps", "category-profiles", "hourly-activity", "responses")
+STREAMS = {
+    "history-files": start_history_files,
+    "view-features": start_view_features,
+    "visit-gaps": start_visit_gaps,
+    "category-profiles": start_category_profiles,
+    "hourly-activity": start_hourly_activity,
+    "responses": start_responses,
+}
 
 
 def _features(workspace: Workspace, options: Options) -> None:
@@ -142,24 +150,23 @@ def _merge(workspace: Workspace, options: Options) -> None:
 
 def _stream(workspace: Workspace, options: Options) -> None:
     """Run a streaming job, resuming from its checkpoint in the workspace."""
-    spark, name = workspace.spark, options.name
-    target = workspace, StreamSettings(options.interval, options.horizon)
-    if name == "history-files" and options.folder:
-        running = start_history_files(stream_files(spark, options.folder), *target)
-    elif name == "history-files":
-        delivery = stream_table(spark, options.data, "landing_files").where(is_csv_in(HISTORY_FOLDER))
-        running = start_history_files(delivery, *target)
-    elif name == "responses":
-        recommender = load_recommender(workspace, _models(workspace, options), options.alias)
-        running = start_responses(stream_table(spark, options.data, "rec_requests"), recommender, *target)
-    elif name in ("view-features", "category-profiles"):
-        start = views.start_view_features if name == "view-features" else views.start_category_profiles
-        catalogue = parsed_catalogue(read_table(spark, options.data, "articles"))
-        running = start(stream_table(spark, options.data, "page_views"), catalogue, *target)
-    else:
-        start = views.start_visit_gaps if name == "visit-gaps" else views.start_hourly_activity
-        running = start(stream_table(spark, options.data, "page_views"), *target)
-    running.finish()
+    spark = workspace.spark
+
+    def arriving(table: str) -> DataFrame:
+        return stream_table(spark, options.data, table, options.files_per_batch)
+
+    match options.name:
+        case "history-files" if options.folder:
+            inputs = [stream_files(spark, options.folder)]
+        case "history-files":
+            inputs = [arriving("landing_files").where(is_csv_in(HISTORY_FOLDER))]
+        case "responses":
+            inputs = [arriving("rec_requests"), load_recommender(workspace, _models(workspace, options), options.alias)]
+        case "view-features" | "category-profiles":
+            inputs = [arriving("page_views"), parsed_catalogue(read_table(spark, options.data, "articles"))]
+        case _:
+            inputs = [arriving("page_views")]
+    STREAMS[options.name](*inputs, workspace, StreamSettings(options.interval, options.horizon)).finish()
 
 
 def _query(workspace: Workspace, options: Options) -> None:
@@ -238,6 +245,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help="such as '1 minute'; without it, the job ends when it has caught up")
     stream.add_argument("--horizon", help="forget ids after this long, such as '7 days'; by default never")
+    stream.add_argument("--files-per-batch", type=int, help="take a table's backlog this many files at a time")
     stream.add_argument("--folder", help="for history-files: watch this folder instead of landing_files")
     query = command("query", _query, data)
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")

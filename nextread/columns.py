@@ -2,7 +2,8 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 READ_KEYS = ("user_id", "read_no", "page_id")
 MEASURES = ("number_of_clicks", "time_on_page", "scroll_percentage", "page_visits_count")
@@ -18,6 +19,11 @@ READER_INPUTS = ("is_weekend", "user_type_freq", "day_period_freq")
 ARTICLE_INPUTS = tuple(name for name in MODEL_INPUTS if name not in READER_INPUTS)
 
 
+def as_doubles(names: Iterable[str]) -> list[Column]:
+    """The named columns as doubles; flags become 0 and 1."""
+    return [F.expr(f"double(`{name}`) AS `{name}`") for name in names]
+
+
 class MissingColumnsError(ValueError):
     """A table lacks columns that a job needs."""
 

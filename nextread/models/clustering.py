@@ -58,8 +58,10 @@ def sweep_cluster_counts(
 def _feature_vectors(points: DataFrame, k_wanted: int) -> Iterator[tuple[DataFrame, int]]:
     """The points with cached MLlib vectors, and how many of the wanted clusters their variety allows."""
     vectors = materialize(points, "points").withColumn("features", array_to_vector("components")).persist()
+    # Points that differ by rounding alone cannot be told apart by their distances, and count as one.
+    identity = F.expr("xxhash64(transform(components, x -> bigint(rint(x * 1e7))))")
     try:
-        yield vectors, vectors.select(F.xxhash64("components")).distinct().limit(k_wanted).count()
+        yield vectors, vectors.select(identity).distinct().limit(k_wanted).count()
     finally:
         vectors.unpersist()
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from nextread.columns import require_columns
+from nextread.columns import as_doubles, require_columns
 from nextread.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -84,7 +84,7 @@ class Ensemble:
             arrays = (column.to_numpy(zero_copy_only=False) for column in columns)
             return pa.array(summed_leaves(trees, dict(zip(names, arrays, strict=True))))
 
-        return score(*(F.col(name).cast("double") for name in names))
+        return score(*as_doubles(names))
 
 
 # Stands in when no model is stored: every article scores the same.

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextread.columns import DISPLAY_COLUMNS, READER_INPUTS, require_columns
+from nextread.columns import DISPLAY_COLUMNS, READER_INPUTS, as_doubles, require_columns
 from nextread.models.trees import Ensemble, Tree, summed_leaves
 from nextread.operators.articles import newest_articles
 from nextread.operators.joins import lookup
@@ -127,7 +127,7 @@ class Recommender:
 
     def _ranked_lists(self, depth: int, min_score: float = -math.inf) -> DataFrame:
         """The best ``depth`` articles of each segment, ties to the smaller page."""
-        inputs = self._candidates.select("page_id", *(F.col(name).cast("double") for name in self._article_inputs))
+        inputs = self._candidates.select("page_id", *as_doubles(self._article_inputs))
         contenders = inputs.mapInArrow(
             partial(_contenders, self.model.trees, *self._segments, depth, min_score),
             "segment bigint, page_id string, score double",

@@ -6,7 +6,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nextread.columns import MODEL_INPUTS
+from nextread.columns import MODEL_INPUTS, as_doubles
 from nextread.operators.statistics import column_values, for_each_column
 from nextread.sources.scratch import small_table
 
@@ -24,7 +24,7 @@ def pairwise_correlations(
     """
     pairs = list(enumerate(combinations(inputs, 2)))
     cells = ", ".join(f"struct({number} AS pair_no, `{x}` AS x, `{y}` AS y)" for number, (x, y) in pairs)
-    numbers = rows.select(*(F.col(name).cast("double") for name in inputs))
+    numbers = rows.select(*as_doubles(inputs))
     # Rounding can leave a constant column a tiny variance, so its extremes decide.
     varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     correlation = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))

@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nextread.columns import as_doubles
 from nextread.sources.scratch import small_table
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -33,7 +34,7 @@ class _Range:
 
 def column_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row (``column_name``, ``value``) per present value of the columns. Flags count as 0 and 1."""
-    numbers = rows.select(*keep, *(F.col(name).cast("double") for name in columns))
+    numbers = rows.select(*keep, *as_doubles(columns))
     return numbers.unpivot(list(keep), list(columns), "column_name", "value").dropna(subset="value")
 
 

@@ -27,7 +27,7 @@ def distinct_views(views: DataFrame, *columns: str | Column) -> DataFrame:
 
 
 def with_pauses(views: DataFrame, *columns: str, numbered: bool = False) -> DataFrame:
-    """One row per view of a known reader, with ``hours_since_last`` and ``minutes_since_last``.
+    """One row per view of a known reader, with ``previous_at``, ``hours_since_last`` and ``minutes_since_last``.
 
     Views are ordered by time, untimed ones last, then by id. The first view and untimed ones have a pause
     of 0. With ``numbered``, ``step_no`` counts the reader's views from 0.
@@ -45,7 +45,7 @@ def with_pauses(views: DataFrame, *columns: str, numbered: bool = False) -> Data
         "hours_since_last": F.coalesce(hours_between(previous, viewed_at), F.lit(0.0)),
         "minutes_since_last": F.coalesce(minutes_between(previous, viewed_at), F.lit(0)),
     }
-    return ordered.withColumns(pauses).withColumnRenamed("preceding", "step_no").drop("previous")
+    return ordered.withColumns(pauses).withColumnsRenamed({"preceding": "step_no", "previous": "previous_at"})
 
 
 def total(column: str) -> Column:

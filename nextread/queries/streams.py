@@ -12,12 +12,8 @@ from nextread.sources.tables import read_table, stream_table
 from nextread.sources.workspace import Workspace
 from nextread.streaming.history_files import start_history_files
 from nextread.streaming.requests import start_responses
-from nextread.streaming.views import (
-    start_category_profiles,
-    start_hourly_activity,
-    start_view_features,
-    start_visit_gaps,
-)
+from nextread.streaming.views import start_category_profiles, start_hourly_activity, start_view_features
+from nextread.streaming.visit_gaps import start_visit_gaps
 
 
 def stream_history_files(spark: SparkSession, data_root: str) -> DataFrame:
@@ -35,7 +31,8 @@ def stream_view_features(spark: SparkSession, data_root: str) -> DataFrame:
 
 def stream_visit_gaps(spark: SparkSession, data_root: str) -> DataFrame:
     """The minutes since each reader's previous view, corrected as views arrive late and out of order."""
-    return start_visit_gaps(stream_table(spark, data_root, "page_views"), Workspace.temporary(spark)).finish()
+    views = stream_table(spark, data_root, "page_views")
+    return start_visit_gaps(views, Workspace.temporary(spark)).finish().drop("previous_at")
 
 
 def stream_category_profiles(spark: SparkSession, data_root: str) -> DataFrame:

@@ -7,15 +7,18 @@ from nextread.columns import CATEGORIES
 from nextread.functions.times import day_period, is_weekend
 from nextread.operators.articles import articles_read
 from nextread.operators.interests import category_counts, with_article, with_profile_shares
-from nextread.operators.joins import lookup
-from nextread.operators.views import total, with_pauses
-from nextread.sources.scratch import materialize, scratch_scope, small_table
+from nextread.operators.views import total
+from nextread.sources.scratch import materialize, small_table
 from nextread.sources.workspace import Workspace
 from nextread.streaming.runner import RunningStream, StreamSettings, first_deliveries, start_stream, stream_output
 
 PROFILE_KEYS = ("user_id", "dimension", "category")
 PROFILE_SCHEMA = "user_id string, dimension string, category string, n_views bigint, view_share double"
-GAP_SCHEMA = "view_id bigint, user_id string, viewed_at timestamp, minutes_since_last bigint"
+
+
+def new_views(views: DataFrame, settings: StreamSettings, *columns: str) -> DataFrame:
+    """``view_id`` and the given columns of each view, the first time that it arrives."""
+    return first_deliveries(views.select("view_id", "received_at", *columns), "view_id", "received_at", settings)
 
 
 def start_view_features(
@@ -23,7 +26,7 @@ def start_view_features(
 ) -> RunningStream:
     """Append every view of a known article with its time features, categories and the article's age."""
     articles = _stored_articles(catalogue)
-    arrivals = _new_views(views.where("page_id IS NOT NULL"), settings, "user_id", "page_id", "viewed_at")
+    arrivals = new_views(views.where("page_id IS NOT NULL"), settings, "user_id", "page_id", "viewed_at")
     no_views = small_table(workspace.spark, [], arrivals.schema)
     table = stream_output(workspace, "view_features", view_features(no_views, articles).schema)
 
@@ -42,7 +45,7 @@ def start_category_profiles(
     """
     articles = _stored_articles(catalogue)
     identified = views.where("user_id IS NOT NULL AND page_id IS NOT NULL")
-    arrivals = _new_views(identified, settings, "user_id", "page_id", "viewed_at")
+    arrivals = new_views(identified, settings, "user_id", "page_id", "viewed_at")
     table = stream_output(workspace, "category_profiles", PROFILE_SCHEMA, PROFILE_KEYS)
 
     def store(batch: DataFrame, batch_no: int) -> None:
@@ -56,7 +59,7 @@ def start_hourly_activity(
 ) -> RunningStream:
     """Keep the views and reading time per clock hour of event time; late rows correct their hour."""
     hours = (
-        _new_views(views.where("viewed_at IS NOT NULL"), settings, "viewed_at", "time_on_page")
+        new_views(views.where("viewed_at IS NOT NULL"), settings, "viewed_at", "time_on_page")
         .groupBy(F.date_trunc("hour", "viewed_at").alias("hour_start"))
         .agg(F.count("*").alias("n_views"), total("time_on_page").alias("total_time"))
     )
@@ -64,29 +67,11 @@ def start_hourly_activity(
     return RunningStream(start_stream(hours, workspace, "hourly_activity", table.commit, settings), table)
 
 
-def start_visit_gaps(
-    views: DataFrame, workspace: Workspace, settings: StreamSettings = StreamSettings()
-) -> RunningStream:
-    """Keep the minutes since each reader's previous view; a late view also corrects the one after it.
-
-    Earlier views are looked up in the stored table. As state per reader, a crawler's would fill one task.
-    """
-    timed = views.where("user_id IS NOT NULL AND viewed_at IS NOT NULL")
-    arrivals = _new_views(timed, settings, "user_id", "viewed_at")
-    table = stream_output(workspace, "visit_gaps", GAP_SCHEMA, ["view_id"])
-
-    @scratch_scope()
-    def store(batch: DataFrame, batch_no: int) -> None:
-        table.commit(changed_gaps(batch, table.read(before=batch_no)), batch_no)
-
-    return RunningStream(start_stream(arrivals, workspace, "visit_gaps", store, settings), table)
-
-
-def view_features(new_views: DataFrame, articles: DataFrame) -> DataFrame:
+def view_features(batch: DataFrame, articles: DataFrame) -> DataFrame:
     """The views of known articles with their time features, categories and the article's age."""
     viewed_at = F.col("viewed_at")
     # Narrowed to the pages of the batch, even a large catalogue is scanned but not shuffled.
-    known = with_article(new_views, articles_read(articles, new_views), "viewed_at").where("in_catalogue")
+    known = with_article(batch, articles_read(articles, batch), "viewed_at").where("in_catalogue")
     return known.select(
         "view_id",
         "user_id",
@@ -99,35 +84,14 @@ def view_features(new_views: DataFrame, articles: DataFrame) -> DataFrame:
     )
 
 
-def changed_profiles(new_views: DataFrame, articles: DataFrame, stored: DataFrame) -> DataFrame:
+def changed_profiles(batch: DataFrame, articles: DataFrame, stored: DataFrame) -> DataFrame:
     """The whole profiles of the readers who have new views: one more view changes all of a reader's shares."""
-    added = category_counts(view_features(new_views, articles), "n_views")
-    earlier = stored.join(new_views.select("user_id").distinct(), "user_id", "left_semi").select(*added.columns)
+    added = category_counts(view_features(batch, articles), "n_views")
+    earlier = stored.join(batch.select("user_id").distinct(), "user_id", "left_semi").select(*added.columns)
     counts = added.union(earlier).groupBy(*PROFILE_KEYS).agg(F.sum("n_views").alias("n_views"))
     return with_profile_shares(counts, "n_views", "view_share")
 
 
-def changed_gaps(new_views: DataFrame, stored: DataFrame) -> DataFrame:
-    """The new views with their pause, and the stored views whose pause they change.
-
-    Of a reader's stored views only those from the first new one onward are ordered again, along with the
-    time of the last one before it.
-    """
-    since = new_views.groupBy("user_id").agg(F.min("viewed_at").alias("since"))
-    affected = lookup(stored, since, "user_id", "inner")
-    is_earlier = F.col("viewed_at") < F.col("since")
-    anchors = affected.where(is_earlier).groupBy("user_id").agg(F.max("viewed_at").alias("viewed_at"))
-    later = affected.where(~is_earlier).select(*new_views.columns, F.col("minutes_since_last").alias("stored_minutes"))
-    neighbours = materialize(later.unionByName(anchors, allowMissingColumns=True), "neighbouring-views")
-    stretch = neighbours.unionByName(new_views, allowMissingColumns=True)
-    changed = F.col("view_id").isNotNull() & ~F.col("minutes_since_last").eqNullSafe(F.col("stored_minutes"))
-    return with_pauses(stretch, "stored_minutes").where(changed).select(*stored.columns)
-
-
-def _new_views(views: DataFrame, settings: StreamSettings, *columns: str) -> DataFrame:
-    return first_deliveries(views.select("view_id", "received_at", *columns), "view_id", "received_at", settings)
-
-
 def _stored_articles(catalogue: DataFrame) -> DataFrame:
     """The catalogue is parsed once, not again for every batch."""
     return materialize(catalogue.select("page_id", "issued_at", *CATEGORIES), "catalogue")

@@ -19,12 +19,8 @@ from nextread.sources.workspace import Workspace
 from nextread.streaming.history_files import start_history_files
 from nextread.streaming.requests import start_responses
 from nextread.streaming.runner import StreamSettings
-from nextread.streaming.views import (
-    start_category_profiles,
-    start_hourly_activity,
-    start_view_features,
-    start_visit_gaps,
-)
+from nextread.streaming.views import start_category_profiles, start_hourly_activity, start_view_features
+from nextread.streaming.visit_gaps import start_visit_gaps
 from tests.awkward_tables import csv_text, stored_rows, write_table
 from tests.support import assert_same_rows, sql_rows, tuples_of
 
@@ -72,10 +68,22 @@ def test_view_features(run_in_pieces, awkward_root, catalogue):
 
 
 def test_visit_gaps(run_in_pieces, awkward_root):
-    result = run_in_pieces("page_views", start_visit_gaps)
+    result = run_in_pieces("page_views", start_visit_gaps).drop("previous_at")
     assert_same_rows(result, sql_rows(awkward_root, streams_sql.STREAM_VISIT_GAPS_SQL))
 
 
+def test_visit_gaps_write_only_what_a_batch_changes(spark, tmp_path, with_settings):
+    with_settings({"spark.sql.shuffle.partitions": "2"})
+    minutes_of_batch = [[0, 10], [40], [], [4]]
+    written = [[(0, 0), (10, 10)], [(40, 30)], [], [(4, 4), (10, 6)]]
+    for number, minutes in enumerate(minutes_of_batch):
+        rows = [(minute, "u", None, None, None, datetime(2024, 3, 1, 0, minute), *[None] * 5) for minute in minutes]
+        write_table(tmp_path / "page_views.parquet" / f"{number}.parquet", "page_views", rows)
+        start_visit_gaps(stream_table(spark, str(tmp_path), "page_views"), Workspace(spark, tmp_path)).finish()
+        batch = spark.read.parquet(f"{tmp_path}/streams/visit_gaps/batch-{number}")
+        assert tuples_of(batch, "view_id", "minutes_since_last") == written[number]
+
+
 def test_category_profiles(run_in_pieces, awkward_root, catalogue):
     stored = run_in_pieces("page_views", lambda views, workspace: start_category_profiles(views, catalogue, workspace))
     result = stored.dropna(subset="category")
