@@ -197,6 +197,7 @@ def _boosting_settings(defaults: BoostingSettings, options: Options) -> Boosting
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of all subcommands. Each sets ``job`` to the function that runs it."""
     data, feature, boosting, model, lists = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     data.add_argument("--data", required=True, help="root of the raw tables, local or in an object store")
     feature.add_argument("--sample-rate", type=float, default=FeatureSettings.sample_rate)
@@ -254,6 +255,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one subcommand, and show its report if it has one."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("nextread").setLevel(logging.INFO)

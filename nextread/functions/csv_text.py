@@ -22,6 +22,7 @@ def csv_records(text: Column) -> Column:
 
 
 def ends_inside_quote(record: Column) -> Column:
+    """Whether a raw record opens a quoted field that it never closes."""
     return ~record.rlike(rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z")
 
 

@@ -35,6 +35,7 @@ def at_time_of_day(date: Column, time: Column) -> Column:
 
 
 def whole_seconds(instant: Column) -> Column:
+    """The instant without its fraction of a second."""
     return F.timestamp_seconds(F.unix_seconds(instant))
 
 
@@ -48,10 +49,12 @@ def is_weekend(instant: Column) -> Column:
 
 
 def day_period(instant: Column) -> Column:
+    """The name of the instant's quarter of the day."""
     return F.get(F.lit(list(DAY_PERIODS)), (F.hour(instant) / 6).cast("int"))
 
 
 def hours_between(earlier: Column, later: Column) -> Column:
+    """Unrounded hours."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / (SECONDS_PER_HOUR * MICROS_PER_SECOND)
 
 

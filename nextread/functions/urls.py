@@ -24,6 +24,7 @@ def url_section(url: Column, layout: UrlLayout) -> Column:
 
 
 def section_location(section: Column) -> Column:
+    """The ``state/region`` that the section starts with; empty if there is none."""
     return F.regexp_extract(section, LOCATION_PATTERN, 0)
 
 

@@ -39,6 +39,8 @@ Gradients = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 @dataclass(frozen=True)
 class BoostingSettings:
+    """How many trees of which shape. ``l2_penalty`` shrinks the values of leaves that few rows reach."""
+
     n_trees: int = 100
     learning_rate: float = 0.1
     max_depth: int = 5
@@ -66,6 +68,7 @@ class BlockCodec:
         return np.dtype([("score", "f8"), ("label", "f4"), bins, *self.extra_fields])
 
     def records(self, batch: pa.RecordBatch, score: float) -> np.ndarray:
+        """The rows of a batch as binned records that all have the given score."""
         block = np.zeros(batch.num_rows, self.dtype)
         block["score"] = score
         for name in ("label", *dict(self.extra_fields)):
@@ -199,6 +202,7 @@ class _GrowingTree:
         self.depth += 1
 
     def finish(self) -> Tree:
+        """The tree with each leaf's value set to a shrunken Newton step."""
         for at in self.leaves:
             self.nodes[at] = Node(leaf_value=float(self.settings.learning_rate * self._newton_step(self.sums[at])))
         return self.nodes

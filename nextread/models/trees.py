@@ -48,6 +48,7 @@ def leaf_values(tree: Tree, inputs: Mapping[str, np.ndarray]) -> np.ndarray:
 
 
 def summed_leaves(trees: Sequence[Tree], inputs: Mapping[str, np.ndarray]) -> np.ndarray:
+    """Each row's score, added up in the order of the trees so that equal rows get equal scores."""
     scores = np.zeros(np.broadcast_shapes(*(values.shape for values in inputs.values())))
     for tree in trees:
         scores += leaf_values(tree, inputs)

@@ -46,6 +46,7 @@ def newest_first() -> list[Column]:
 
 
 def newest_articles(catalogue: DataFrame, limit: int) -> DataFrame:
+    """The most recently published articles, with their ``place``."""
     return top_rows(catalogue, newest_first(), limit)
 
 

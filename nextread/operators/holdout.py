@@ -8,6 +8,7 @@ from nextread.operators.ordering import with_sequence
 
 
 def holdout_readers(holdout: DataFrame) -> DataFrame:
+    """The distinct readers of the validation file."""
     return holdout.select("user_id").dropna().distinct()
 
 

@@ -54,6 +54,7 @@ def null_ratios(views: DataFrame, articles: DataFrame) -> DataFrame:
 
 
 def daily_views(views: DataFrame) -> DataFrame:
+    """Views per calendar day on which they happened, whenever they arrived."""
     dated = distinct_views(views.where("viewed_at IS NOT NULL"), F.to_date("viewed_at").alias("view_date"))
     return dated.groupBy("view_date").agg(F.count("*").alias("n_views"))
 

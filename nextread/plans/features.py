@@ -39,6 +39,8 @@ def feature_table(stage: str) -> str:
 
 @dataclass(frozen=True)
 class FeatureSettings:
+    """The parameters of the feature job. Training and prediction need the default ``categories``."""
+
     sample_rate: float = 1.0
     seed: int = DEFAULT_SEED
     cold_start_threshold: int = COLD_START_THRESHOLD
@@ -68,12 +70,15 @@ class FeaturePlan:
         return materialize(scored, "scored-reads").withColumns(article_age(F.col("issued_at"), F.col("read_at")))
 
     def articles(self) -> DataFrame:
+        """The parsed articles that anybody read."""
         return articles_read(self.catalogue, self.scored_reads)
 
     def gap(self) -> DataFrame:
+        """The article's age at each read after its publication."""
         return publication_gaps(self.scored_reads)
 
     def target(self) -> DataFrame:
+        """The label of every read."""
         return with_scaled_target(self.scored_reads, self.settings.target_range).select(*READ_KEYS, "target")
 
     def all_features(self) -> DataFrame:
@@ -96,12 +101,15 @@ class FeaturePlan:
         }
 
     def mix(self) -> DataFrame:
+        """Reads of known articles with the article's age and the reader's counts and shares."""
         return self.all_features().select(*self.projections()["mix"])
 
     def suggested(self) -> DataFrame:
+        """The features that the model may learn from."""
         return self.all_features().select(*self.projections()["suggested"])
 
     def final(self) -> DataFrame:
+        """The suggested features with their label."""
         return self.all_features().select(*self.projections()["final"])
 
 

@@ -36,6 +36,7 @@ LISTWISE_SETTINGS = BoostingSettings(learning_rate=0.05, max_depth=6, max_leaves
 
 
 def training_table(name: str) -> str:
+    """The name under which a table of the training jobs lies in the workspace."""
     return f"training/{name}"
 
 
@@ -95,6 +96,7 @@ def run_selection_job(workspace: Workspace, method: str) -> DataFrame:
 
 
 def scored_test_set(workspace: Workspace, model: Ensemble) -> DataFrame:
+    """The written test set's keys and targets with the model's ``score``."""
     test = workspace.read(training_table(TEST))
     return test.select(*READ_KEYS, "target", model.score_of(test).alias("score"))
 

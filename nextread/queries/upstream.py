@@ -16,6 +16,7 @@ from nextread.sources.workspace import Workspace
 
 
 def feature_plan(spark: SparkSession, data_root: str) -> FeaturePlan:
+    """The feature stages of all readers, with the default settings."""
     reads = typed_reads(read_table(spark, data_root, "reader_histories"))
     return FeaturePlan(reads, parsed_catalogue(read_table(spark, data_root, "articles")))
 

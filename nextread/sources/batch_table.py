@@ -30,6 +30,7 @@ class BatchTable:
     batches_per_snapshot: int = 50
 
     def batches(self) -> list[int]:
+        """The numbers of the batches that were written to their end."""
         return complete_numbers(self.spark, self.folder, BATCH_PREFIX)
 
     def commit(self, rows: DataFrame, batch_no: int) -> None:

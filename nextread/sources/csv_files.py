@@ -20,6 +20,8 @@ from nextread.sources.scratch import materialize, small_table
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 CSV_FILES = "*.csv"
 MAX_WHOLE_FILE_BYTES = 32 * 2**20
+# A record longer than this is taken for a quote that was never closed.
+MAX_RECORD_BYTES = 256 * 2**20
 
 
 def parse_real_files(
@@ -36,7 +38,7 @@ def parse_real_files(
     if files.where(is_large).select("path").isEmpty():
         return parsed
     lines = spark.read.text(paths, lineSep="\n", pathGlobFilter=CSV_FILES).where(is_large)
-    return parsed.unionByName(_parse_records(_records_of_lines(lines)))
+    return parsed.unionByName(_parse_records(_records(_numbered_lines(lines))))
 
 
 def stream_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,8 +55,8 @@ def _scan_path(uri: str) -> str:
     return unquote(uri).replace(":///", ":/", 1)
 
 
-def _records_of_lines(text: DataFrame) -> DataFrame:
-    """One row per record of the files whose lines these are, in the order of ``record_no``."""
+def _numbered_lines(text: DataFrame) -> DataFrame:
+    """The lines of text files, each with its ``position`` and the number of the record that it belongs to."""
     lines = text.selectExpr(
         "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path",
         "_metadata.file_modification_time AS arrived_at",
@@ -69,11 +71,20 @@ def _records_of_lines(text: DataFrame) -> DataFrame:
 
     quotes = F.expr("""octet_length(value) - octet_length(replace(value, '"'))""")
     ends_record = 1 - (F.col("quotes_before") + quotes) % 2
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("position", "value"))).getField("value"), "\n")
+    return summed(summed(lines, quotes, "quotes_before"), ends_record, "record_no")
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """One row per record. A quote that stays open for too long is not followed, and stands as just itself."""
+    keys = ["file_path", "arrived_at", "record_no"]
+    sizes = lines.groupBy(*keys).agg(F.sum(F.octet_length("value")).alias("n_bytes"))
+    is_bounded = F.col("n_bytes").isNull()
+    in_order = F.sort_array(F.collect_list(F.when(is_bounded, F.struct("position", "value")))).getField("value")
+    record = F.when(F.bool_and(is_bounded), F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "")).otherwise('"')
     return (
-        summed(summed(lines, quotes, "quotes_before"), ends_record, "record_no")
-        .groupBy("file_path", "arrived_at", "record_no")
-        .agg(F.regexp_replace(joined, r"\r\z", "").alias("record"), F.bool_and(F.is_valid_utf8("value")).alias("utf8"))
+        lookup(lines, sizes.where(F.col("n_bytes") > MAX_RECORD_BYTES), keys)
+        .groupBy(*keys)
+        .agg(record.alias("record"), F.bool_and(F.is_valid_utf8("value")).alias("utf8"))
         .where("record != ''")
     )
 

@@ -80,6 +80,7 @@ def file_records(parsed: DataFrame, schema: StructType) -> DataFrame:
 
 
 def skipped_files(parsed: DataFrame) -> DataFrame:
+    """The files that give no records, each with its fault."""
     return parsed.where("fault IS NOT NULL").select("file_path", "fault")
 
 

@@ -33,6 +33,8 @@ class ModelUnreadableError(RuntimeError):
 
 
 class ModelSource(Protocol):
+    """Where the prediction and evaluation jobs get their model from."""
+
     def find(self, alias: str) -> Ensemble | None:
         """The model that bears the alias, if any does."""
 
@@ -97,9 +99,11 @@ class ModelStore:
         self._write_document(self._path(version, name), facts)
 
     def recorded(self, version: int, name: str) -> dict:
+        """A document that was kept with a version, such as its card."""
         return self._read_document(self._path(version, name))
 
     def set_alias(self, alias: str, version: int) -> None:
+        """Point an alias to a whole version. Pointing it to an older one rolls back."""
         self._require_whole(version)
         folder = join_path(self.folder, "aliases", alias)
         mark = 1 + max(complete_numbers(self.spark, folder, MARK_PREFIX), default=0)

@@ -42,6 +42,7 @@ class Workspace:
         return run_together(self.spark, {name: partial(self.write, name, tables[name]) for name in tables})
 
     def read(self, name: str) -> DataFrame:
+        """A table that was written to its end, by this run or an earlier one."""
         path = self.path(name)
         if name in self._written:
             return self.spark.read.schema(self._written[name]).parquet(path)

@@ -59,6 +59,7 @@ def first_deliveries(rows: DataFrame, id_column: str, arrival_column: str, setti
 
 
 def stream_output(workspace: Workspace, name: str, schema: StructType | str, keys: Sequence[str] = ()) -> BatchTable:
+    """The table ``streams/<name>`` of the workspace; with ``keys``, its batches are upserts."""
     columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return BatchTable(workspace.spark, workspace.path(f"streams/{name}"), columns, keys)
 

@@ -175,7 +175,15 @@ def test_large_files_read_in_splits_give_what_they_give_whole(spark, awkward_roo
         in_order = tuples_of(file_records(parsed, ARTICLES))
         return [(*row[:2], *row[3:]) for row in in_order], tuples_of(skipped_files(parsed))
 
-    assert read(0) == read(10**9)
+    whole = read(10**9)
+    with_settings({"spark.sql.sources.binaryFile.maxLength": "1"})
+    assert read(0) == whole
+
+
+def test_a_runaway_quote_in_a_large_file_is_not_gathered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("nextread.sources.csv_files.MAX_RECORD_BYTES", 100)
+    (tmp_path / "a.csv").write_text('page\n"open\n' + "line\n" * 100 + 'closed"\nlast')
+    assert tuples_of(parse_real_files(spark, str(tmp_path), 0), "fault", "records") == [("ends_inside_quote", None)]
 
 
 def test_validation_csv_in_and_label_csv_out(spark, small_root, tmp_path):
