@@ -2,7 +2,7 @@
 
 Spark's exact ``percentile`` holds all distinct values in one task. Here a scan counts the values per
 bucket, which tells in which bucket each wanted rank lies, and the next scan divides only those buckets.
-Each scan narrows a bucket some 4,000-fold and shuffles nothing but counts.
+Each scan narrows a bucket some 4,000-fold and shuffles nothing but counts; no data needs more than five.
 """
 
 import math
@@ -17,8 +17,10 @@ from nextread.columns import as_doubles
 from nextread.sources.scratch import small_table
 
 QUARTILES = (0.25, 0.5, 0.75)
-# The first scan knows no bounds and buckets by logarithm: under 400,000 buckets span all doubles.
+# The first scan knows no bounds and buckets by logarithm: under 750,000 buckets span all doubles.
 BUCKETS_PER_LOG_UNIT = 256
+# Just below the logarithm of the smallest positive double.
+LOG_FLOOR = -746
 BUCKETS_PER_RANGE = 4_096
 
 
@@ -49,7 +51,8 @@ def exact_quantiles(
 ) -> dict[str, list[float | None]]:
     """Each column's quantiles, interpolated linearly; None without values. Scans ``rows`` a few times."""
     values = column_values(rows, columns)
-    magnitude = F.floor(F.signum("value") * F.log1p(F.abs("value")) * BUCKETS_PER_LOG_UNIT)
+    signed_log = F.coalesce(F.signum("value") * (F.log(F.abs("value")) - LOG_FLOOR), F.lit(0.0))
+    magnitude = F.floor(signed_log * BUCKETS_PER_LOG_UNIT)
     histograms = dict(_bucket_counts(values, "column_name", magnitude))
     positions = {name: [p * (int(h["n"].sum()) - 1) for p in probabilities] for name, h in histograms.items()}
     ranges = {
