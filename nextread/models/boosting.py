@@ -30,6 +30,8 @@ ship_with_tasks(__name__)
 
 # Scores are written into the blocks after this many trees, so no scan walks more trees than that.
 TREES_PER_REWRITE = 20
+# Every task hands in a whole histogram, which only this many rows make worthwhile.
+MIN_ROWS_PER_TASK = 15_000
 # What a histogram sums per leaf, input and bin.
 PULL, CURVATURE, ROWS = range(3)
 
@@ -141,7 +143,7 @@ def fit_boosted_trees(
     start_score = objective.start_score(mean_label or 0.0)
     codec = BlockCodec(_upper_edges(numbers, inputs, settings.n_bins), objective.extra_fields)
     arranged = objective.arrange(numbers, n_rows).select("label", *inputs, *dict(objective.extra_fields))
-    blocks = _store_blocks(arranged, partial(_first_blocks, codec, objective.cut, start_score))
+    blocks = _store_blocks(arranged, n_rows, partial(_first_blocks, codec, objective.cut, start_score))
 
     trees: list[Tree] = []
     growing: deque[_GrowingTree] = deque()
@@ -149,7 +151,7 @@ def fit_boosted_trees(
         while len(trees) < settings.n_trees:
             if len(codec.pending_trees) == TREES_PER_REWRITE:
                 with closing(blocks):
-                    blocks = _store_blocks(blocks.rows, codec.unpack)
+                    blocks = _store_blocks(blocks.rows, n_rows, codec.unpack)
                 codec = replace(codec, pending_trees=())
             if len(trees) + len(growing) < settings.n_trees:
                 growing.append(_GrowingTree(codec.upper_edges, settings))
@@ -230,9 +232,11 @@ def _first_blocks(
     return cut(codec.records(batch, start_score) for batch in batches)
 
 
-def _store_blocks(rows: DataFrame, to_blocks: Callable[[Iterable[pa.RecordBatch]], Iterable[np.ndarray]]) -> BatchSums:
+def _store_blocks(
+    rows: DataFrame, n_rows: int, to_blocks: Callable[[Iterable[pa.RecordBatch]], Iterable[np.ndarray]]
+) -> BatchSums:
     packed = rows.mapInArrow(lambda batches: BlockCodec.pack(to_blocks(batches)), "block binary")
-    return BatchSums(materialize(packed, "training-blocks"))
+    return BatchSums(materialize(packed, "training-blocks").coalesce(n_rows // MIN_ROWS_PER_TASK + 1))
 
 
 def _leaf_histograms(

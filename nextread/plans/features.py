@@ -167,4 +167,4 @@ def _write_summary(workspace: Workspace, plan: FeaturePlan) -> None:
     summary = stage_summary(plan.scored_reads, plan.settings.categories)
     workspace.write(feature_table("summary"), summary.coalesce(1))
     for row in summary.collect():
-        logger.info("stage %s: %s rows, %s readers, %s pages", *row)
+        logger.info("stage %s: %s rows, %s readers, %s pages", *("no" if value is None else value for value in row))

@@ -78,7 +78,8 @@ def test_lambdarank_orders_unseen_lists(examples):
     assert per_reader.agg(F.avg("ndcg")).first()[0] > 0.97
 
 
-def test_spreading_long_lists_over_blocks_does_not_change_the_model(examples, with_settings):
+def test_spreading_long_lists_over_blocks_does_not_change_the_model(examples, with_settings, monkeypatch):
+    monkeypatch.setattr("nextread.models.boosting.MIN_ROWS_PER_TASK", 100)
     with_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "170"})
     with_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     settings = BoostingSettings(n_trees=4, max_depth=2)
