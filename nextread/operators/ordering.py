@@ -71,7 +71,7 @@ def with_sequence(
     if weight is not None:
         placed = placed.withColumn("preceding", _sum_before(weight, window))
         if most_cuts:
-            placed = _add_earlier_slices(placed, sliced, group, sort_key if drop_copies else None, weight)
+            placed = _add_earlier_slices(placed, sliced, weight, order if drop_copies else [])
         added.insert(0, "preceding")
     return placed.select(*rows.columns, *added)
 
@@ -120,6 +120,7 @@ def _draw_cuts(
         .where(F.col("n_draws") > DRAWS_PER_SLICE)
         .selectExpr(
             "_group",
+            "monotonically_increasing_id() AS _cut_group",
             f"filter(draws, (draw, at) -> (at + 1) % {DRAWS_PER_SLICE} = 0) AS _cuts",
             f"n_draws - size(draws) >= {DRAWS_PER_SLICE} AS _has_hot_copies",
         )
@@ -142,20 +143,14 @@ def _assign_slices(rows: DataFrame, group: Column, sort_key: Column, cuts: DataF
     for step in (1 << bit for bit in reversed(range(most_cuts.bit_length()))):
         is_beyond = f"get(_cuts, _slice + {step - 1}).sort_key < _sort_key"
         sliced = sliced.withColumn("_slice", F.expr(f"if({is_beyond}, _slice + {step}, _slice)"))
-    return sliced.select(*rows.columns, "_slice", F.expr("get(_cuts, _slice - 1).value AS _before_slice"))
+    return sliced.select(*rows.columns, "_cut_group", "_slice", F.expr("get(_cuts, _slice - 1).value AS _before_slice"))
 
 
-def _add_earlier_slices(
-    placed: DataFrame, sliced: DataFrame, group: Column, identity: Column | None, weight: Column
-) -> DataFrame:
-    """Raise ``preceding`` by the weight of the group's earlier slices, each ``identity`` counted once."""
-    cut_rows = sliced.where("_slice IS NOT NULL")
-    columns = [group.alias("_group"), "_slice", weight.alias("weight")]
-    weights = cut_rows.select(*columns) if identity is None else cut_rows.select(*columns, identity).distinct()
-    earlier = _sum_before(F.sum("weight"), Window.partitionBy("_group").orderBy("_slice"))
-    offsets = weights.groupBy("_group", "_slice").agg(earlier.alias("_offset"))
-    return (
-        placed.withColumn("_group", group)
-        .join(F.broadcast(offsets), ["_group", "_slice"], "left")
-        .withColumn("preceding", F.col("preceding") + F.coalesce("_offset", F.lit(0)))
-    )
+def _add_earlier_slices(placed: DataFrame, sliced: DataFrame, weight: Column, identity: Sequence[Column]) -> DataFrame:
+    """Raise ``preceding`` by the weight of the group's earlier slices. Rows of one ``identity`` count once."""
+    keys = ["_cut_group", "_slice"]
+    weights = sliced.where("_cut_group IS NOT NULL").select(*keys, weight.alias("_weight"), *identity)
+    earlier = _sum_before(F.sum("_weight"), Window.partitionBy("_cut_group").orderBy("_slice"))
+    offsets = (weights.distinct() if identity else weights).groupBy(*keys).agg(earlier.alias("_offset"))
+    raised = F.col("preceding") + F.coalesce("_offset", F.lit(0))
+    return placed.join(F.broadcast(offsets), keys, "left").withColumn("preceding", raised)

@@ -33,7 +33,7 @@ def places_to_try(read_places: DataFrame, keys: Sequence[str], length: int) -> D
 def unread_summary(views: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Per reader: how many articles were read and not read, and the newest unread one."""
     dated = materialize(catalogue.select("page_id", "issued_at"), "dated-pages")
-    ranked = with_places(dated, [], newest_first()).select("page_id", "place")
+    ranked = materialize(with_places(dated, [], newest_first()).select("page_id", "place"), "ranked-pages")
     viewed = views.select("user_id", "page_id").where("user_id IS NOT NULL")
     read_places = lookup(viewed, ranked, "page_id", "inner").unionByName(
         viewed.select("user_id"), allowMissingColumns=True
