@@ -40,10 +40,9 @@ def principal_coordinates(
     ``weights`` holds the vectors as rows (``page_id``, ``term_no``, ``weight``); a page without rows is the
     zero vector. Coordinates beyond the rank of the data are zero.
     """
-    entry = F.when(F.col("term_no").isNotNull(), F.struct("term_no", "weight"))
-    rows = weights.unionByName(pages, allowMissingColumns=True)
-    entries = rows.groupBy("page_id").agg(F.sort_array(F.collect_list(entry)).alias("entry"))
-    stored = materialize(entries.select("page_id", "entry.term_no", "entry.weight"), "article-vectors")
+    entries = weights.groupBy("page_id").agg(F.sort_array(F.collect_list(F.struct("term_no", "weight"))).alias("entry"))
+    complete = pages.join(entries, "page_id", "left").withColumn("entry", F.coalesce("entry", F.array()))
+    stored = materialize(complete.select("page_id", "entry.term_no", "entry.weight"), "article-vectors")
     n_rows, last_term = stored.agg(F.count("*"), F.max(F.array_max("term_no"))).first()
     vectors = stored.coalesce(n_rows // MIN_ROWS_PER_TASK + 1)
     with closing(BatchSums(vectors.select("term_no", "weight"))) as sums:

@@ -96,7 +96,10 @@ def view_targets(
 
 
 def robust_reader_targets(views: DataFrame) -> DataFrame:
-    """One robustly scaled engagement score per reader; null for readers without any scroll value."""
+    """One robustly scaled engagement score per reader; null for readers without any scroll value.
+
+    A click and a percent of mean scroll count 1 point, half a second 1.5, and 20 minutes of mean pause cost 1.
+    """
     score = (
         total("number_of_clicks")
         + 1.5 * total("time_on_page") / 500
@@ -108,7 +111,10 @@ def robust_reader_targets(views: DataFrame) -> DataFrame:
 
 
 def robust_view_targets(views: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """A robustly scaled score for each view after publication, divided by the article's age in days."""
+    """A robustly scaled score for each view after publication, which falls with the article's age in days.
+
+    A click, half a second and a percent scrolled count 1 point each, and 50 minutes of pause cost 1.
+    """
     points = (
         F.col("number_of_clicks")
         + F.col("time_on_page") / 500

@@ -1,8 +1,10 @@
 """Starting streams so that they resume from their checkpoint and store every batch exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -50,11 +52,25 @@ class RunningStream:
         return self.table.read()
 
 
+def merge_nearby_copies(rows: DataFrame, id_column: str) -> DataFrame:
+    """Keep one row per id of every few thousand that a task reads.
+
+    A stream's deduplication has no such step of its own, so a storm of retries would reach one task whole.
+    """
+
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch[id_column]
+            yield batch.take(pc.index_in(ids.unique(), ids))
+
+    return rows.mapInArrow(merge, rows.schema)
+
+
 def first_deliveries(rows: DataFrame, id_column: str, arrival_column: str, settings: StreamSettings) -> DataFrame:
     """Each row the first time its id arrives. The state holds the ids alone and is spread by them."""
     if settings.horizon is None:
-        return rows.drop(arrival_column).dropDuplicates([id_column])
-    recent = rows.withWatermark(arrival_column, settings.horizon)
+        return merge_nearby_copies(rows.drop(arrival_column), id_column).dropDuplicates([id_column])
+    recent = merge_nearby_copies(rows, id_column).withWatermark(arrival_column, settings.horizon)
     return recent.dropDuplicatesWithinWatermark([id_column]).drop(arrival_column)
 
 

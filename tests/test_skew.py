@@ -9,6 +9,7 @@ from nextread.operators.joins import lookup
 from nextread.operators.ordering import nulls_last, top_per_group, top_rows, with_sequence
 from nextread.operators.statistics import exact_quantiles
 from nextread.sources.scratch import materialize, small_table
+from nextread.streaming.runner import merge_nearby_copies
 from tests.support import final_plan
 
 N_ROWS = 150_000
@@ -82,6 +83,13 @@ def test_lookup_splits_a_hot_key_when_the_table_is_too_large_to_broadcast(skewed
     assert_equal(joined, skewed.select("*", F.count("*").over(Window.partitionBy("key"))))
 
 
+def test_a_storm_of_copies_is_thinned_out_before_a_stream_shuffles_it(spark):
+    rows = spark.range(N_ROWS).selectExpr("if(id % 3 = 0, 0, id) AS view_id")
+    merged = merge_nearby_copies(rows, "view_id")
+    assert merged.where("view_id = 0").count() < 200
+    assert_equal(merged.distinct(), rows.distinct())
+
+
 def test_exact_quantiles_equal_numpy(spark):
     chance = np.random.default_rng(1)
     n = 20_001

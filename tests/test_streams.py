@@ -77,7 +77,7 @@ def test_visit_gaps_write_only_what_a_batch_changes(spark, tmp_path, with_settin
     minutes_of_batch = [[0, 10], [40], [], [4]]
     written = [[(0, 0), (10, 10)], [(40, 30)], [], [(4, 4), (10, 6)]]
     for number, minutes in enumerate(minutes_of_batch):
-        rows = [(minute, "u", None, None, None, datetime(2024, 3, 1, 0, minute), *[None] * 5) for minute in minutes]
+        rows = [(minute, "u", *[None] * 3, datetime(2024, 3, 1, 0, minute), *[None] * 5) for minute in minutes]
         write_table(tmp_path / "page_views.parquet" / f"{number}.parquet", "page_views", rows)
         start_visit_gaps(stream_table(spark, str(tmp_path), "page_views"), Workspace(spark, tmp_path)).finish()
         batch = spark.read.parquet(f"{tmp_path}/streams/visit_gaps/batch-{number}")
