@@ -1,12 +1,14 @@
 """Comparing results with each other and with DuckDB."""
 
 import math
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from nextread.sources.schemas import TABLE_SCHEMAS
 
@@ -30,9 +32,15 @@ def rows_of(result: DataFrame | pa.Table | list[dict]) -> list[dict]:
     return [{name: _without_zone(value) for name, value in row.items()} for row in rows]
 
 
-def tuples_of(result: DataFrame, *columns: str) -> list[tuple]:
+def run_queries(spark: SparkSession, data_root: str, *queries: Callable) -> list[pa.Table]:
+    """The results of queries that ran side by side: on small tables, one alone leaves the cores idle."""
+    with ThreadPoolExecutor() as pool:
+        return list(pool.map(lambda query: query(spark, data_root).toArrow(), queries))
+
+
+def tuples_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The chosen columns, or all, as sorted tuples; nulls sort first."""
-    rows = rows_of(result.select(*columns) if columns else result)
+    rows = rows_of(result.select(list(columns)) if columns else result)
     return sorted((tuple(row.values()) for row in rows), key=_sort_key)
 
 

@@ -16,7 +16,7 @@ from nextread.queries.profiling_sql import MOST_READ_ARTICLES_SQL
 from nextread.sources.scratch import small_table
 from nextread.sources.tables import read_table
 from tests.awkward_tables import stored_rows
-from tests.support import assert_same_rows, rows_of, sql_rows, tuples_of
+from tests.support import assert_same_rows, rows_of, run_queries, sql_rows, tuples_of
 
 
 def folded(text: str) -> str:
@@ -135,18 +135,21 @@ def test_a_stop_list_too_long_to_inline_gives_the_same_words(spark, awkward_root
 @pytest.mark.parametrize("root", ["medium_root", "awkward_root", "empty_root"])
 def test_word_vectors_and_their_components(spark, request, root):
     data_root = request.getfixturevalue(root)
+    vectors, components = run_queries(spark, data_root, content.tfidf_words, content.article_components)
     weights = word_vectors(data_root)
-    assert_same_rows(content.tfidf_words(spark, data_root), weights)
-    assert_principal(dict(tuples_of(content.article_components(spark, data_root))), weights, data_root, 50)
+    assert_same_rows(vectors, weights)
+    assert_principal(dict(tuples_of(components)), weights, data_root, 50)
 
 
 @pytest.mark.parametrize("root", ["medium_root", "awkward_root", "empty_root"])
 def test_pair_vectors_the_map_and_its_lower_region(spark, request, root):
     data_root = request.getfixturevalue(root)
+    queries = content.tfidf_word_pairs, content.article_map, content.map_region_words
+    vectors, positions, region_words = run_queries(spark, data_root, *queries)
     weights = pair_vectors(data_root)
-    assert_same_rows(content.tfidf_word_pairs(spark, data_root), weights)
+    assert_same_rows(vectors, weights)
 
-    placed = tuples_of(content.article_map(spark, data_root))
+    placed = tuples_of(positions)
     points = {page: [x, y] for page, x, y, _ in placed}
     assert_principal(points, weights, data_root, 2)
     most_read = {row["page_id"] for row in sql_rows(data_root, MOST_READ_ARTICLES_SQL)}
@@ -155,7 +158,7 @@ def test_pair_vectors_the_map_and_its_lower_region(spark, request, root):
     height = np.quantile([y for _, y in points.values()] or [0], 0.1)
     headlines = python_keywords(data_root, ("title", "caption"))
     expected = most_common((headlines[page] for page, (_, y) in points.items() if y <= height), 20)
-    assert tuples_of(content.map_region_words(spark, data_root)) == expected
+    assert tuples_of(region_words) == expected
 
 
 def test_articles_lie_nearest_to_their_own_cluster(spark, medium_root):

@@ -14,7 +14,7 @@ from nextread.queries.training import train_listwise_ranker, train_ranker
 from nextread.queries.training_sql import TEST_ROWS_SQL, TRAIN_ROWS_SQL
 from nextread.sources.model_store import ModelStore, ModelUnreadableError, TreeTable, load_model
 from nextread.sources.scratch import small_table
-from tests.support import rows_of, sql_rows, tuples_of
+from tests.support import rows_of, run_queries, sql_rows, tuples_of
 
 
 @pytest.fixture
@@ -101,16 +101,22 @@ def assert_scores_the_test_set(scored: list[dict], data_root: str) -> None:
         assert score_of_inputs.setdefault(tuple(row[name] for name in MODEL_INPUTS), score) == score
 
 
-def test_the_ranker_beats_the_mean_on_held_out_reads(spark, medium_root):
-    scored = rows_of(train_ranker(spark, medium_root))
+@pytest.fixture(scope="module")
+def held_out_scores(spark, medium_root) -> dict:
+    pointwise, listwise = run_queries(spark, medium_root, train_ranker, train_listwise_ranker)
+    return {"pointwise": pointwise, "listwise": listwise}
+
+
+def test_the_ranker_beats_the_mean_on_held_out_reads(held_out_scores, medium_root):
+    scored = rows_of(held_out_scores["pointwise"])
     assert_scores_the_test_set(scored, medium_root)
     mean = sql_rows(medium_root, f"SELECT avg(target) AS mean FROM ({TRAIN_ROWS_SQL})")[0]["mean"]
     targets = [row["target"] for row in scored]
     assert math.dist(targets, [row["score"] for row in scored]) < 0.9 * math.dist(targets, [mean] * len(targets))
 
 
-def test_the_listwise_ranker_beats_a_constant_score_on_held_out_reads(spark, medium_root):
-    scored = train_listwise_ranker(spark, medium_root)
+def test_the_listwise_ranker_beats_a_constant_score_on_held_out_reads(spark, held_out_scores, medium_root):
+    scored = spark.createDataFrame(held_out_scores["listwise"])
     assert_scores_the_test_set(rows_of(scored), medium_root)
     unranked = scored.withColumn("score", F.lit(0.5))
     learned, constant = (ndcg(rows, ["user_id"]).agg(F.avg("ndcg")).first()[0] for rows in (scored, unranked))
