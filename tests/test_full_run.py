@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from nextread.cli import main
 from nextread.columns import MODEL_INPUTS
 from nextread.plans.evaluation import HIT_DETAILS_TABLE
+from nextread.plans.ingest import stored_catalogue
 from nextread.plans.prediction import RECOMMENDATIONS_TABLE, RESPONSES_TABLE
 from nextread.plans.training import model_store, training_table
 from nextread.queries.evaluation_sql import EVALUATE_HIT_RATE_SQL
@@ -16,6 +17,7 @@ from nextread.queries.prediction_sql import RECOMMEND_ALL_READERS_SQL
 from nextread.queries.profiling_sql import VIEWS_PER_DAY_SQL
 from nextread.sources.model_store import ModelUnreadableError
 from nextread.sources.workspace import MissingTableError, Workspace
+from tests.awkward_tables import stored_rows
 from tests.support import assert_same_rows, sql_rows, tuples_of
 
 
@@ -92,3 +94,21 @@ def test_single_jobs(workspace, small_root, capsys):
     assert_same_rows(workspace.read("queries/views_per_day"), sql_rows(small_root, VIEWS_PER_DAY_SQL))
     run("stream hourly-activity", workspace, small_root)
     assert workspace.read("streams/hourly_activity/batch-0").count() > 0
+
+
+def test_reports_on_the_written_tables(workspace, small_root, capsys):
+    run("info", workspace, small_root)
+    run("select univariate", workspace)
+    assert {"n_trees", "f_value"} <= set(capsys.readouterr().out.replace("|", " ").split())
+    assert len(workspace.read(training_table("selected_by_univariate")).columns) == 11
+
+
+def test_real_files_are_ingested_and_merged(spark, small_root, tmp_path):
+    workspace = Workspace(spark, tmp_path / "out")
+    (tmp_path / "update.csv").write_text("title,page\nfresh,new page")
+    run(f"ingest articles {tmp_path}/*.csv", workspace)
+    assert tuples_of(workspace.read("ingest/articles"), "page", "title") == [("new page", "fresh")]
+
+    run(f"merge {tmp_path}/update.csv", workspace, small_root)
+    known = {article["page"]: article["title"] for article in stored_rows(small_root, "articles")}
+    assert dict(tuples_of(stored_catalogue(workspace).read(), "page", "title")) == known | {"new page": "fresh"}
