@@ -3,7 +3,7 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -64,6 +64,14 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _write_scratch(rows.sparkSession, rows, label, _scope.get())
 
 
+def materialize_result(build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize what ``build`` returns, and free whatever it materialized on the way."""
+    outer_scope = _scope.get()
+    with scratch_scope():
+        rows = build()
+        return _write_scratch(rows.sparkSession, rows, label, outer_scope)
+
+
 @contextmanager
 def temporary_copy(spark: SparkSession, rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """The rows, which may be another session's, materialized for the length of a block."""
