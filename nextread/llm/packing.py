@@ -46,12 +46,12 @@ def cut_pieces(docs: DataFrame, tokenizer: ByteBpe, capacity: int = CAPACITY, en
     return tokenized.select("doc_id", F.inline("cut.pieces"))
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, n_groups: int = 512, small_share: float = 1 / 32) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, n_groups: int = 128) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, in place of any columns of those names.
 
-    Sequences are numbered from 0, hold at most ``capacity`` ids and have no gaps. Pieces longer than ``small_share`` of
-    the capacity are rounded to ``n_groups`` sizes. A ``length`` that is null or not from 1 to ``capacity`` is an error.
-    Pieces of one length are dealt out in an order that is scrambled, but the same in every run.
+    Sequences are numbered from 0, hold at most ``capacity`` ids and have no gaps. The plan rounds large pieces to
+    ``n_groups`` sizes. A ``length`` that is null or not from 1 to ``capacity`` is an error. Pieces of one length are
+    dealt out in an order that is scrambled, but the same in every run.
     """
     spark = pieces.sparkSession
     row = F.struct("*").alias("row")
@@ -63,7 +63,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, n_groups: int = 512
         histogram[length] = n_pieces
     if histogram[0]:
         raise ValueError(f"{histogram[0]} pieces have no length from 1 to {capacity}")
-    slots = small_table(spark, plan_slots(histogram, n_groups, int(capacity * small_share)), SLOT_SCHEMA)
+    slots = small_table(spark, plan_slots(histogram, n_groups), SLOT_SCHEMA)
 
     order = [F.xxhash64("row.doc_id", "row.piece"), F.col("row_no")]
     ranked = with_sequence(numbered, ["length"], order, weight=F.lit(1))

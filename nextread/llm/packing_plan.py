@@ -2,22 +2,27 @@
 
 1. The large lengths are sorted into groups of equally many pieces, and rounded up to the longest of their group.
 2. With so few sizes, a linear programme chooses how many sequences to fill in each way (Gilmore and Gomory, 1961).
-3. Actual lengths take the places of the rounded ones, which frees a little room.
+3. Actual pieces take the places of the rounded ones, and use up the room that rounding left.
 4. The small pieces, and those of the programme's fractional sequences, go in by best fit, longest first.
 
 Sequences that hold the same lengths are planned as one, so time and memory depend on the capacity and the number of
 groups, not on the number of pieces.
 """
 
-from bisect import bisect_left, insort
-from collections import defaultdict
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right, insort
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 
-# The programme stops once its solution is proven to be within this share of the best.
+# Up to which share of the capacity a piece is small. Which of these packs tightest depends on the lengths.
+SMALL_SHARES = (1 / 3, 1 / 4, 1 / 8)
+# The programme stops once it is proven to be within this share of its optimum. A solution that is cut short by the
+# limit on rounds still places every piece.
 OPTIMALITY_GAP = 2e-4
+MAX_ROUNDS_PER_SIZE = 10
 EPSILON = 1e-9
 
 
@@ -39,37 +44,31 @@ class Batch(NamedTuple):
     contents: tuple[tuple[int, int], ...]
 
 
-def plan_slots(histogram: np.ndarray, n_groups: int, small_length: int) -> list[Slot]:
+def plan_slots(histogram: np.ndarray, n_groups: int) -> list[Slot]:
     """Place ``histogram[n]`` pieces of each length n in sequences as long as the histogram's last length."""
     capacity = len(histogram) - 1
-    # All pieces in descending order of length: those of length ``capacity - i`` end before the place ``ends[i]``.
-    ends = np.cumsum(histogram[::-1])
-    sizes, bounds = _linear_groups(ends, n_groups, min(small_length, capacity - 1))
-    batches, unplaced = [], histogram.copy()
-    taken = bounds[:-1].copy()
-    for n_sequences, configuration in _best_configurations(sizes, np.diff(bounds), capacity):
-        places = []
-        for group in np.repeat(np.arange(len(sizes)), configuration):
-            places.append((taken[group], min(taken[group] + n_sequences, bounds[group + 1])))
-            taken[group] = places[-1][1]
-        batches.extend(_substitute(places, ends))
-    for batch in batches:
-        for length, per_sequence in batch.contents:
-            unplaced[length] -= batch.n_sequences * per_sequence
-    return list(_number_slots(_best_fit(batches, unplaced)))
+
+    def plan(small_length: int) -> list[Batch]:
+        sizes, demands = _linear_groups(histogram, n_groups, small_length)
+        configurations = sorted(_best_configurations(sizes, demands, capacity), key=itemgetter(1), reverse=True)
+        unplaced = Counter({length: int(histogram[length]) for length in np.flatnonzero(histogram).tolist()})
+        return _best_fit(_substitute(configurations, unplaced, capacity, small_length), unplaced, capacity)
+
+    plans = (plan(int(capacity * share)) for share in SMALL_SHARES)
+    return list(_number_slots(min(plans, key=lambda batches: sum(batch.n_sequences for batch in batches))))
 
 
-def _linear_groups(ends: np.ndarray, n_groups: int, small_length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The rounded size of each group, and the places at which groups begin and end. Full pieces need no group."""
-    capacity = len(ends) - 1
-    first, end = int(ends[0]), int(ends[capacity - small_length - 1])
-    starts = np.array([first + (end - first) * group // n_groups for group in range(n_groups * (end > first))], int)
-    descents, is_new = np.unique(np.searchsorted(ends, starts, "right"), return_index=True)
-    return capacity - descents, np.append(starts[is_new], end)
+def _linear_groups(histogram: np.ndarray, n_groups: int, small_length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rounded sizes, descending, and how many pieces have each. Pieces that fill a sequence need no group."""
+    lengths = np.arange(len(histogram) - 2, small_length, -1)
+    n_large = int(histogram[lengths].sum())
+    starts = np.array([n_large * group // n_groups for group in range(n_groups if n_large else 0)], np.int64)
+    longest, firsts = np.unique(np.searchsorted(np.cumsum(histogram[lengths]), starts, "right"), return_index=True)
+    return lengths[longest], np.diff(starts[firsts], append=n_large)
 
 
-def _best_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Whole numbers of sequences, each with a number of pieces per size, by the simplex method with generated columns."""
+def _best_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> Iterator[tuple[int, list[int]]]:
+    """Whole numbers of sequences with the sizes of their places, by the simplex method with generated columns."""
     if not len(sizes):
         return
     basis = _greedy_basis(sizes, demands, capacity)
@@ -78,7 +77,9 @@ def _best_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int)
     shares = demands / demands.sum() + basis @ np.random.default_rng(0).uniform(1e-9, 2e-9, len(sizes))
     amounts = inverse @ shares
     lower_bound = shares @ sizes / capacity
-    while amounts.sum() > lower_bound * (1 + OPTIMALITY_GAP) + 0.5 / demands.sum():
+    for _ in range(MAX_ROUNDS_PER_SIZE * len(sizes)):
+        if amounts.sum() <= lower_bound * (1 + OPTIMALITY_GAP) + 0.5 / demands.sum():
+            break
         prices = inverse.sum(axis=0)
         candidates = _dearest_configurations(sizes, prices, capacity)
         gains = candidates @ prices - 1
@@ -98,7 +99,7 @@ def _best_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int)
             gains -= gain * (candidates @ pivot_row)
     for amount, configuration in zip(np.linalg.solve(basis, demands), basis.T, strict=True):
         if amount + 1e-6 >= 1:
-            yield int(amount + 1e-6), configuration.astype(np.int64)
+            yield int(amount + 1e-6), np.repeat(sizes, configuration.astype(np.int64)).tolist()
 
 
 def _greedy_basis(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> np.ndarray:
@@ -136,19 +137,37 @@ def _dearest_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int
     return configurations
 
 
-def _substitute(places: list[tuple[int, int]], ends: np.ndarray) -> Iterator[Batch]:
-    """Sequence j takes piece j of each range of places. A new batch begins wherever an actual length changes."""
-    capacity = len(ends) - 1
-    firsts, lasts = np.array(places).T
-    changes = np.unique(np.concatenate([[0], *(np.clip(ends, first, last) - first for first, last in places)]))
-    for begin, end in zip(changes[:-1].tolist(), changes[1:].tolist(), strict=True):
-        lengths = capacity - np.searchsorted(ends, (firsts + begin)[firsts + begin < lasts], "right")
-        yield Batch(end - begin, tuple((length, 1) for length in lengths.tolist()))
-
-
-def _best_fit(batches: list[Batch], histogram: np.ndarray) -> list[Batch]:
+def _substitute(
+    configurations: Iterable[tuple[int, list[int]]], unplaced: Counter, capacity: int, small_length: int
+) -> list[Batch]:
+    """Give each place of a configuration the longest large piece that leaves room for the places after it.
+
+    That is at least a piece of the place's own group. Where rounding left room for a longer one, a shorter piece is
+    spared for a later place, so what rounding wasted adds up to whole places and sequences that stay free.
+    """
+    lengths = sorted(length for length in unplaced if small_length < length < capacity)
+    batches = []
+    for n_sequences, places in configurations:
+        while n_sequences:
+            chosen, room = Counter(), capacity - sum(places)
+            for size in places:
+                room += size
+                fitting = (lengths[index] for index in reversed(range(bisect_right(lengths, room))))
+                if length := next((length for length in fitting if unplaced[length] > chosen[length]), 0):
+                    chosen[length] += 1
+                    room -= length
+            n_alike = min([n_sequences, *(unplaced[length] // count for length, count in chosen.items())])
+            for length, count in chosen.items():
+                unplaced[length] -= n_alike * count
+                if not unplaced[length]:
+                    lengths.remove(length)
+            batches.append(Batch(n_alike, tuple(chosen.items())))
+            n_sequences -= n_alike
+    return batches
+
+
+def _best_fit(batches: list[Batch], unplaced: Counter, capacity: int) -> list[Batch]:
     """Put each piece, longest first, into the fullest sequence that has room for it, or else into a new one."""
-    capacity = len(histogram) - 1
     by_room: dict[int, list[Batch]] = defaultdict(list)
     rooms: list[int] = []
 
@@ -160,9 +179,8 @@ def _best_fit(batches: list[Batch], histogram: np.ndarray) -> list[Batch]:
 
     for batch in batches:
         shelve(batch, capacity - sum(length * per_sequence for length, per_sequence in batch.contents))
-    shelve(Batch(int(histogram.sum()), ()), capacity)
-    for length in np.flatnonzero(histogram)[::-1].tolist():
-        n_left = int(histogram[length])
+    shelve(Batch(unplaced.total(), ()), capacity)
+    for length, n_left in sorted(unplaced.items(), reverse=True):
         while n_left:
             index = bisect_left(rooms, length)
             room = rooms[index]
