@@ -40,8 +40,9 @@ STEM_LENGTH = 5
 # A cue is in toxic documents this many times as often as in others, with at least this chi-squared statistic.
 MIN_LIFT = 5
 MIN_CHI_SQUARED = 10
-BLAME_ROUNDS = 30
-MIN_BLAME = 0.15
+# Further rounds would heap the blame on the fewest cues that explain the labels, and absolve their synonyms.
+BLAME_ROUNDS = 12
+MIN_BLAME = 0.1
 CRF_PENALTY = 0.1
 CRF_STEPS = 30
 SPANS_TYPE = "array<struct<start: bigint, end: bigint>>"
