@@ -71,8 +71,16 @@ def _best_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int)
     """Whole numbers of sequences with the sizes of their places, by the simplex method with generated columns."""
     if not len(sizes):
         return
-    basis = _greedy_basis(sizes, demands, capacity)
-    inverse = np.linalg.inv(basis)
+    # The inverse is built by pivots alone, as OpenBLAS's threaded factorisation can hang in a process that has forked.
+    basis, inverse = np.eye(len(sizes)), np.eye(len(sizes))
+
+    def pivot(leaving: int, entering: np.ndarray, direction: np.ndarray) -> None:
+        pivot_row = inverse[leaving] / direction[leaving]
+        inverse[:] -= direction[:, None] * pivot_row
+        inverse[leaving], basis[:, leaving] = pivot_row, entering
+
+    for used_up, configuration in _greedy_configurations(sizes, demands, capacity):
+        pivot(used_up, configuration, inverse @ configuration)
     # Unequal demands keep the many ties among groups of one cardinality from stalling the method.
     shares = demands / demands.sum() + basis @ np.random.default_rng(0).uniform(1e-9, 2e-9, len(sizes))
     amounts = inverse @ shares
@@ -87,33 +95,29 @@ def _best_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int)
         worthwhile = max(gains.max() / 16, EPSILON)
         while gains.max() > worthwhile:
             entering, gain = candidates[gains.argmax()], gains.max()
-            used = np.flatnonzero(entering)
-            direction = inverse[:, used] @ entering[used]
+            direction = inverse @ entering
             limits = np.divide(amounts, direction, out=np.full(len(sizes), np.inf), where=direction > 1e-7)
             leaving = limits.argmin()
-            pivot_row = inverse[leaving] / direction[leaving]
-            changed = np.flatnonzero(np.abs(direction) > EPSILON**1.5)
-            inverse[changed] -= direction[changed, None] * pivot_row
+            pivot(leaving, entering, direction)
             amounts -= direction * limits[leaving]
-            inverse[leaving], amounts[leaving], basis[:, leaving] = pivot_row, limits[leaving], entering
-            gains -= gain * (candidates @ pivot_row)
-    for amount, configuration in zip(np.linalg.solve(basis, demands), basis.T, strict=True):
+            amounts[leaving] = limits[leaving]
+            gains -= gain * (candidates @ inverse[leaving])
+    for amount, configuration in zip(inverse @ demands, basis.T, strict=True):
         if amount + 1e-6 >= 1:
             yield int(amount + 1e-6), np.repeat(sizes, configuration.astype(np.int64)).tolist()
 
 
-def _greedy_basis(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> np.ndarray:
-    """A first solution with one configuration per column: longest first, repeated until one of its sizes runs out."""
-    basis = np.zeros((len(sizes), len(sizes)))
+def _greedy_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> Iterator[tuple[int, np.ndarray]]:
+    """A first solution: configurations filled longest first, each with the size that repeating it uses up."""
     left, is_open = demands.astype(np.float64), np.ones(len(sizes), bool)
-    for configuration in basis.T:
+    for configuration in np.zeros((len(sizes), len(sizes))):
         room = capacity
         while len(fitting := np.flatnonzero(is_open & (sizes <= room))):
             configuration[fitting[0]], room = divmod(room, sizes[fitting[0]])
         repeats = np.divide(left, configuration, out=np.full(len(sizes), np.inf), where=configuration > 0)
         left -= repeats.min() * configuration
         is_open[repeats.argmin()] = False
-    return basis
+        yield repeats.argmin(), configuration
 
 
 def _dearest_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
