@@ -59,12 +59,12 @@ class Crf:
         return steps, _prefix_products(steps), _prefix_products(backwards)[:, ::-1]
 
 
-def fit_crf(examples: Sequence[tuple[Chain, np.ndarray]], n_features: int, penalty: float, n_steps: int) -> Crf:
-    """Maximise the likelihood of the tags, less ``penalty`` / 2 times the squared weights, by resilient propagation."""
-    weights, previous = np.zeros(4 + n_features), np.zeros(4 + n_features)
+def fit_crf(examples: Sequence[tuple[Chain, np.ndarray]], prior: Crf, penalty: float, n_steps: int) -> Crf:
+    """Maximise the likelihood of the tags under a Gaussian prior of precision ``penalty``, by resilient propagation."""
+    weights, previous = prior.weights, np.zeros(len(prior.weights))
     step_sizes = np.full(len(weights), 0.5)
     for _ in range(n_steps):
-        gradient = sum(Crf(weights).gradient(chain, tags) for chain, tags in examples) - penalty * weights
+        gradient = penalty * (prior.weights - weights) + sum(Crf(weights).gradient(*example) for example in examples)
         agreement = np.sign(gradient) * previous
         step_sizes = np.minimum(step_sizes * np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1), 2)
         previous = np.sign(gradient) * (agreement >= 0)

@@ -27,6 +27,7 @@ from nextread.llm.arrays import (
     folded_words,
     offsets_of,
     struct_lists,
+    window_hashes,
 )
 from nextread.llm.corpus import chunked_udf, store, whole_text, with_fields
 from nextread.llm.crf import Chain, Crf, fit_crf
@@ -41,8 +42,11 @@ STEM_LENGTH = 5
 MIN_LIFT = 5
 MIN_CHI_SQUARED = 10
 # Further rounds would heap the blame on the fewest cues that explain the labels, and absolve their synonyms.
-BLAME_ROUNDS = 12
+BLAME_ROUNDS = 6
 MIN_BLAME = 0.1
+FAMILY_PHRASE_WORDS = 5
+# That a token or text is toxic, before anything is known about it.
+PRIOR_LOG_ODDS = -5.0
 CRF_PENALTY = 0.1
 CRF_STEPS = 30
 SPANS_TYPE = "array<struct<start: bigint, end: bigint>>"
@@ -82,9 +86,10 @@ def fit_toxicity_model(
     # Each sampled text stands for this many of its label.
     row_weights = (n_by_label / np.maximum(np.bincount(is_toxic, minlength=2), 1))[is_toxic.astype(int)]
     parts = [_Part.of(folded_words(texts[rows]), cues, is_toxic[rows], marked[rows]) for rows in chunks(texts)]
-    blame = _share_blame(parts, is_toxic, row_weights, len(cues))
+    blame = _share_blame(parts, is_toxic, row_weights / _family_sizes(texts), len(cues))
     tagged = [(part.chain, part.tags(blame)) for part in parts if part.offsets[-1]]
-    field = fit_crf(tagged, 3 * len(cues) + 2, CRF_PENALTY, CRF_STEPS)
+    prior = Crf(np.append(np.zeros(4 + 1 + 3 * len(cues)), PRIOR_LOG_ODDS))
+    field = fit_crf(tagged, prior, CRF_PENALTY, CRF_STEPS)
     evidence = [_evidence(Ragged(field.marginals(part.chain), part.offsets)) for part in parts]
     return ToxicityModel(cues, field, _fit_curve(np.vstack([np.zeros((0, 3)), *evidence]), is_toxic, row_weights))
 
@@ -197,6 +202,16 @@ def _draw_sample(labelled: DataFrame, max_documents: int, max_characters: int) -
     return labelled.join(F.broadcast(chosen), "draw", "left_semi").toArrow().sort_by("draw")
 
 
+def _family_sizes(texts: pa.Array) -> np.ndarray:
+    """How many texts have the same least phrase hash as each. Near copies are one witness against their words, not many."""
+    least = []
+    for rows in chunks(texts):
+        phrases = window_hashes(folded_words(texts[rows]).hashes(), FAMILY_PHRASE_WORDS, keep_short=True)
+        least += [own.min(initial=2**64 - 1) for own in np.split(phrases.values, phrases.offsets[1:-1])]
+    _, family, sizes = np.unique(least, return_inverse=True, return_counts=True)
+    return sizes[family]
+
+
 def _share_blame(parts: list[_Part], is_toxic: np.ndarray, row_weights: np.ndarray, n_cues: int) -> np.ndarray:
     """The probability that each cue by itself makes a document toxic, by expectation maximisation; 0 for no cue."""
     found = [count_in_rows(Ragged(part.chain.features[:2].T.ravel(), 2 * part.offsets))[0] for part in parts]
@@ -206,10 +221,11 @@ def _share_blame(parts: list[_Part], is_toxic: np.ndarray, row_weights: np.ndarr
     # One imagined clean document per cue keeps a rare word from taking the blame for the few texts that hold it.
     exposure = np.bincount(cue, weights[row], n_cues + 1) + 1
     cue, row = cue[is_toxic[row] & (cue > 0)], row[is_toxic[row] & (cue > 0)]
-    blame = np.full(n_cues + 1, 1e-3)
+    # Cues that many toxic texts share are the first suspects.
+    blame = np.bincount(cue, weights[row], n_cues + 1) / (weights[is_toxic].sum() + 1)
     for _ in range(BLAME_ROUNDS):
         explained = 1 - 0.99 * np.exp(np.bincount(row, np.log1p(-blame[cue]), len(is_toxic)))
-        blame = blame * np.bincount(cue, 1 / explained[row], n_cues + 1) / exposure
+        blame = blame * np.bincount(cue, weights[row] / explained[row], n_cues + 1) / exposure
     return blame
 
 
@@ -220,7 +236,7 @@ def _evidence(marginals: Ragged) -> np.ndarray:
 
 def _fit_curve(evidence: np.ndarray, is_toxic: np.ndarray, row_weights: np.ndarray) -> np.ndarray:
     """Logistic regression by damped Newton steps. Its prior is that toxic tokens raise an otherwise low score."""
-    prior = np.array([0.0, 2.0, 0.0] if is_toxic.any() else [-5.0, 0.0, 0.0])
+    prior = np.array([0.0, 2.0, 0.0] if is_toxic.any() else [PRIOR_LOG_ODDS, 0.0, 0.0])
     curve = prior.copy()
     weights = row_weights / row_weights.max(initial=1)
     for _ in range(100):
