@@ -61,8 +61,11 @@ def plan_slots(histogram: np.ndarray, n_groups: int) -> list[Slot]:
 def _linear_groups(histogram: np.ndarray, n_groups: int, small_length: int) -> tuple[np.ndarray, np.ndarray]:
     """The rounded sizes, descending, and how many pieces have each. Pieces that fill a sequence need no group."""
     lengths = np.arange(len(histogram) - 2, small_length, -1)
+    lengths = lengths[histogram[lengths] > 0]
+    if len(lengths) <= n_groups:
+        return lengths, histogram[lengths]
     n_large = int(histogram[lengths].sum())
-    starts = np.array([n_large * group // n_groups for group in range(n_groups if n_large else 0)], np.int64)
+    starts = np.array([n_large * group // n_groups for group in range(n_groups)])
     longest, firsts = np.unique(np.searchsorted(np.cumsum(histogram[lengths]), starts, "right"), return_index=True)
     return lengths[longest], np.diff(starts[firsts], append=n_large)
 
