@@ -2,7 +2,7 @@
 
 A transform lists, for all suffixes of a collection in sorted order, the symbol before each. Transforms of several
 shards are merged without sorting any suffix again (Holt and McMillan, 2014): an *interleave* says which shard's row
-comes next, and each pass over it orders the suffixes by one more symbol. Where a pass first tells two neighbours apart
+comes next, and each pass over it orders the suffixes by a few more symbols. Where a pass first tells two neighbours apart
 is the length of their common prefix, and rows that are told apart from both neighbours sit out the later passes (Egidi
 and Manzini, 2017).
 """
@@ -12,13 +12,15 @@ from typing import NamedTuple
 
 import numpy as np
 
-from nextread.llm.arrays import Ragged, offsets_of, run_starts, stable_order
+from nextread.llm.arrays import Ragged, eight_bytes_at, offsets_of, run_starts, stable_order
 from nextread.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 # Ends each string. Bytes are raised by one to make room for it, which UTF-8 allows as it never holds 0xFF.
 END = 0
+# So many symbols and a row number fit one 64-bit sort key.
+MAX_STRIDE = 5
 
 
 class MergedIndex(NamedTuple):
@@ -37,60 +39,89 @@ def transform(strings: Ragged) -> np.ndarray:
     return symbols[_sort_suffixes(symbols) - 1]
 
 
-def merge(shards: Sequence[np.ndarray], depth: int) -> MergedIndex:
-    """Merge transforms until suffixes are ordered, and common prefixes known, up to ``depth`` symbols."""
+def merge(shards: Sequence[np.ndarray], depth: int, stride: int = 1) -> MergedIndex:
+    """Merge transforms until suffixes are ordered, and common prefixes known, up to ``depth`` symbols.
+
+    A pass takes ``stride`` symbols at once, which must divide ``depth``. Common prefixes are rounded down to it.
+    """
     bases = offsets_of([len(shard) for shard in shards])
     before = np.concatenate(shards)
-    # For each row: its first symbol, and the row of the suffix that starts one symbol earlier.
-    heads, longer = np.empty_like(before), np.empty(len(before), np.int64)
-    for base, shard in zip(bases[:-1], shards, strict=True):
-        order = np.argsort(shard, kind="stable")
-        heads[base : base + len(shard)] = shard[order]
-        longer[base + order] = np.arange(base, base + len(shard))
-    interleave, common = _refine_interleave(before, heads, longer, depth)
+    if depth % stride or 8 * stride + len(before).bit_length() > 63:
+        raise ValueError(f"cannot merge {len(before)} rows to depth {depth} in strides of {stride}")
+    # For each row: the rows of the suffixes that start one symbol later and one earlier, and its first symbol.
+    shorter = np.concatenate([base + np.argsort(shard, kind="stable") for base, shard in zip(bases, shards)])
+    longer = np.empty_like(shorter)
+    longer[shorter] = np.arange(len(before))
+    heads = before.take(shorter)
+    interleave, common = _refine_interleave(*_stride_steps(heads, shorter, stride), depth, stride)
     strings, remaining, lengths = _locate_rows(before, longer, np.flatnonzero(heads == END))
-    strings = strings[interleave]
-    return MergedIndex(strings, lengths[strings] - remaining[interleave], common, lengths)
+    strings = strings.take(interleave)
+    return MergedIndex(strings, lengths.take(strings) - remaining.take(interleave), common, lengths)
 
 
 def _sort_suffixes(symbols: np.ndarray) -> np.ndarray:
     """The suffix array, by doubling the compared length of those suffixes that are still tied."""
-    order = np.argsort(symbols, kind="stable")
+    keys = (eight_bytes_at(symbols).byteswap() >> np.uint64(64 - 8 * MAX_STRIDE)).view(np.int64)
+    ends = np.flatnonzero(symbols == END)
+    for n_before in range(MAX_STRIDE - 1):
+        keys[ends[ends >= n_before] - n_before] &= -1 << 8 * (MAX_STRIDE - n_before)
+    order = stable_order(keys)
+    keys = keys.take(order)
+    opens = run_starts(keys) | (keys.astype(np.uint8) == END)
     ranks = np.empty(len(symbols), np.int64)
-    slots, suffixes, reach = np.arange(len(symbols)), order, 1
-    opens = run_starts(symbols[order]) | (symbols[order] == END)
+    slots, suffixes, reach = np.arange(len(symbols)), order, MAX_STRIDE
     while len(slots):
         ranks[suffixes] = np.maximum.accumulate(slots * opens)
-        is_tied = ~(opens & np.roll(opens, -1))
-        slots, suffixes = slots[is_tied], suffixes[is_tied]
-        keys = ranks[suffixes] * len(symbols) + ranks[suffixes + reach]
+        tied = np.flatnonzero(_is_tied(opens))
+        slots, suffixes = slots.take(tied), suffixes.take(tied)
+        keys = ranks.take(suffixes) * len(symbols) + ranks.take(suffixes + reach)
         by_key = stable_order(keys)
-        order[slots] = suffixes = suffixes[by_key]
-        opens = run_starts(keys[by_key])
+        order[slots] = suffixes = suffixes.take(by_key)
+        opens = run_starts(keys.take(by_key))
         reach *= 2
     return order
 
 
-def _refine_interleave(
-    before: np.ndarray, heads: np.ndarray, longer: np.ndarray, depth: int
-) -> tuple[np.ndarray, np.ndarray]:
+def _is_tied(opens: np.ndarray) -> np.ndarray:
+    """Which rows share their block with another, given those that open one."""
+    is_alone = opens.copy()
+    is_alone[:-1] &= opens[1:]
+    return ~is_alone
+
+
+def _stride_steps(heads: np.ndarray, shorter: np.ndarray, stride: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each row: its first ``stride`` symbols as one number, padded with ``END``, and the row of the rest."""
+    rest = shorter = np.where(heads == END, np.arange(len(heads)), shorter)
+    prefixes = heads.astype(np.int64)
+    for _ in range(stride - 1):
+        prefixes <<= 8
+        prefixes |= heads.take(rest)
+        rest = shorter.take(rest)
+    return prefixes, rest
+
+
+def _refine_interleave(prefixes: np.ndarray, rest: np.ndarray, depth: int, stride: int) -> tuple[np.ndarray, np.ndarray]:
     """The shards' rows in merged order, and each one's common prefix with the row before it."""
-    interleave = np.argsort(heads, kind="stable")
-    first_symbols = heads[interleave]
-    common = np.where(run_starts(first_symbols) | (first_symbols == END), 0, depth).astype(np.min_scalar_type(depth))
+    interleave = stable_order(prefixes)
+    is_long = prefixes.astype(np.uint8) != END
+    # For each row: the row that is ``stride`` symbols longer, with those symbols in the high bits; 0 if there is none.
+    row_bits, long_rows = len(prefixes).bit_length(), np.flatnonzero(is_long)
+    extensions = np.zeros(len(prefixes), np.int64)
+    extensions[rest.take(long_rows)] = prefixes.take(long_rows) << row_bits | long_rows
+
+    is_long = is_long.take(interleave)
+    common = (is_long & ~run_starts(prefixes.take(interleave))) * np.min_scalar_type(depth).type(depth)
     # The positions that a pass still reads, and those that it writes.
-    sources, targets = np.arange(len(before)), np.flatnonzero(first_symbols != END)
-    for n_ordered in range(1, depth):
-        if not len(targets):
-            break
-        rows = interleave[sources]
-        opens = common[sources] < depth
-        by_symbol = np.argsort(before[rows], kind="stable")[len(sources) - len(targets) :]
-        interleave[targets] = longer[rows[by_symbol]]
-        parted = targets[run_starts(np.cumsum(opens, dtype=np.int32)[by_symbol])]
-        common[parted] = np.minimum(common[parted], n_ordered)
-        is_tied = ~(opens & np.roll(opens, -1))
-        sources, targets = sources[is_tied], targets[is_tied[by_symbol]]
+    sources, targets = np.arange(len(prefixes)), np.flatnonzero(is_long)
+    for n_ordered in range(stride, depth, stride):
+        extended = extensions.take(interleave.take(sources))
+        opens = common.take(sources) < depth
+        by_prefix = stable_order(extended >> row_bits)[len(sources) - len(targets) :]
+        interleave[targets] = extended.take(by_prefix) & ((1 << row_bits) - 1)
+        parted = targets.compress(run_starts(np.cumsum(opens, dtype=np.int32).take(by_prefix)))
+        common[parted] = np.minimum(common.take(parted), n_ordered)
+        is_tied = _is_tied(opens)
+        sources, targets = sources.compress(is_tied), targets.compress(is_tied.take(by_prefix))
     return interleave, common
 
 
@@ -101,6 +132,6 @@ def _locate_rows(before: np.ndarray, longer: np.ndarray, end_rows: np.ndarray) -
     rows, walkers, n_steps = end_rows, np.arange(len(end_rows)), 0
     while len(rows):
         strings[rows], remaining[rows], lengths[walkers] = walkers, n_steps, n_steps
-        goes_on = before[rows] != END
-        rows, walkers, n_steps = longer[rows[goes_on]], walkers[goes_on], n_steps + 1
+        goes_on = before.take(rows) != END
+        rows, walkers, n_steps = longer.take(rows[goes_on]), walkers[goes_on], n_steps + 1
     return strings, remaining, lengths

@@ -33,7 +33,7 @@ from nextread.llm.arrays import (
     run_starts,
     struct_lists,
 )
-from nextread.llm.bwt import merge, transform
+from nextread.llm.bwt import MAX_STRIDE, merge, transform
 from nextread.llm.corpus import (
     chunked_udf,
     later_copies,
@@ -51,8 +51,9 @@ from nextread.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 # A bucket of this many bytes is merged within the processor's cache.
-BUCKET_BYTES = 200_000
-SHARDS_PER_BUCKET = 4
+BUCKET_BYTES = 120_000
+SHARDS_PER_BUCKET = 3
+WINDOWS_AT_ONCE = 1 << 15
 # An anchor with more distinct fragments, as at the edge of a very common passage, is spread over all buckets.
 MAX_ANCHOR_FRAGMENTS = 10_000
 
@@ -176,7 +177,8 @@ def _transform_shard(shard: pa.Table) -> pa.Table:
 
 
 def _merge_bucket(shards: pa.Table, min_bytes: int) -> pa.Table:
-    index = merge([np.frombuffer(symbols.as_buffer(), np.uint8) for symbols in shards["symbols"]], min_bytes)
+    stride = max(stride for stride in range(1, MAX_STRIDE + 1) if min_bytes % stride == 0)
+    index = merge([np.frombuffer(symbols.as_buffer(), np.uint8) for symbols in shards["symbols"]], min_bytes, stride)
     n_windows = index.string_lengths - min_bytes + 1
     is_window = index.starts < n_windows[index.strings]
     strings, opens_interval = index.strings[is_window], index.common[is_window] < min_bytes
@@ -203,23 +205,31 @@ def _anchor_bytes(min_bytes: int) -> int:
     return max(min_bytes // 16, 1) * 8
 
 
-def _cut_fragments(text: Ragged, min_bytes: int) -> tuple[Ragged, np.ndarray, np.ndarray]:
-    """The anchors of each text's fragments, and where in ``text.values`` the fragments start and end."""
+def _window_anchors(data: np.ndarray, min_bytes: int) -> np.ndarray:
+    """The anchor of each whole window of some bytes."""
     anchor_bytes = _anchor_bytes(min_bytes)
-    n_choices = min_bytes - anchor_bytes + 1
-    cells = mix(eight_bytes_at(np.append(text.values, np.zeros(min_bytes, np.uint8))))
-    least = cells[: len(cells) - anchor_bytes].copy()
+    cells = mix(eight_bytes_at(data))
+    least = cells[: len(cells) - anchor_bytes + 1].copy()
     for skip in range(8, anchor_bytes, 8):
         least *= MIX_FIRST
         least += cells[skip : skip + len(least)]
-    reach = 1
+    reach, n_choices = 1, min_bytes - anchor_bytes + 1
     while reach < n_choices:
         step = min(reach, n_choices - reach)
         least, reach = np.minimum(least[:-step], least[step:]), reach + step
+    return least
+
+
+def _cut_fragments(text: Ragged, min_bytes: int) -> tuple[Ragged, np.ndarray, np.ndarray]:
+    """The anchors of each text's fragments, and where in ``text.values`` the fragments start and end."""
+    n_choices = min_bytes - _anchor_bytes(min_bytes) + 1
+    data = np.append(text.values, np.zeros(min_bytes, np.uint8))
+    stretches = (data[at : at + WINDOWS_AT_ONCE + min_bytes - 1] for at in range(0, len(text.values) + 1, WINDOWS_AT_ONCE))
+    least = np.concatenate([_window_anchors(stretch, min_bytes) for stretch in stretches])
 
     # Runs of one anchor end with the last window of a text; those beyond it belong to no fragment.
     window_ends = np.maximum(text.offsets[1:] - min_bytes + 1, text.offsets[:-1])
-    is_bound = np.append(run_starts(least), True)
+    is_bound = run_starts(least)
     is_bound[text.offsets] = is_bound[window_ends] = True
     bounds = np.flatnonzero(is_bound)
     owners = Ragged(bounds[:-1], np.searchsorted(bounds, text.offsets)).owners
