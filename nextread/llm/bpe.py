@@ -1,7 +1,7 @@
 """Token ids of a byte-level BPE tokenizer file, for many texts at once.
 
-The ids are those of the ``tokenizers`` library without added special tokens, at about a tenth of its cost: texts are cut
-into segments that no pre-token crosses, and only the distinct segments of a batch are encoded, by ``tiktoken``.
+The ids are those of the ``tokenizers`` library without added special tokens, at about a tenth of its cost: texts are
+cut into segments that no pre-token crosses, and only the distinct segments of a batch are encoded, by ``tiktoken``.
 """
 
 import json

@@ -2,9 +2,9 @@
 
 A transform lists, for all suffixes of a collection in sorted order, the symbol before each. Transforms of several
 shards are merged without sorting any suffix again (Holt and McMillan, 2014): an *interleave* says which shard's row
-comes next, and each pass over it orders the suffixes by a few more symbols. Where a pass first tells two neighbours apart
-is the length of their common prefix, and rows that are told apart from both neighbours sit out the later passes (Egidi
-and Manzini, 2017).
+comes next, and each pass over it orders the suffixes by a few more symbols. Where a pass first tells two neighbours
+apart is the length of their common prefix, and rows that are told apart from both neighbours sit out the later passes
+(Egidi and Manzini, 2017).
 """
 
 from collections.abc import Sequence
@@ -100,7 +100,9 @@ def _stride_steps(heads: np.ndarray, shorter: np.ndarray, stride: int) -> tuple[
     return prefixes, rest
 
 
-def _refine_interleave(prefixes: np.ndarray, rest: np.ndarray, depth: int, stride: int) -> tuple[np.ndarray, np.ndarray]:
+def _refine_interleave(
+    prefixes: np.ndarray, rest: np.ndarray, depth: int, stride: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The shards' rows in merged order, and each one's common prefix with the row before it."""
     interleave = stable_order(prefixes)
     is_long = prefixes.astype(np.uint8) != END

@@ -63,13 +63,17 @@ def near_duplicate_groups(
         elements, counts = count_in_rows(shingles(column))
         bands = dart_signatures(elements, counts, n_bands * band_width).reshape(-1, n_bands, band_width)
         has_words = elements.lengths > 0
-        return {"buckets": Ragged(mix(bands[has_words].sum(axis=2).ravel()), offsets_of(has_words * n_bands)).to_lists()}
+        return {
+            "buckets": Ragged(mix(bands[has_words].sum(axis=2).ravel()), offsets_of(has_words * n_bands)).to_lists()
+        }
 
     def features(column: pa.Array) -> dict:
         return {"features": tell_repeats_apart(shingles(column)).to_lists()}
 
     def find_candidates() -> DataFrame:
-        banded = texts.select("doc_id", chunked_udf(band_keys, "buckets array<bigint>")("text").buckets.alias("buckets"))
+        banded = texts.select(
+            "doc_id", chunked_udf(band_keys, "buckets array<bigint>")("text").buckets.alias("buckets")
+        )
         originals = store(banded.join(copies, "doc_id", "left_anti"), "bands")
         return shared_buckets(originals.select(F.explode("buckets").alias("bucket"), "doc_id"))
 
@@ -91,7 +95,7 @@ def drop_near_duplicates(docs: DataFrame, **settings: float) -> DataFrame:
 
 
 def dart_signatures(elements: Ragged, weights: np.ndarray, size: int) -> np.ndarray:
-    """A signature of ``size`` dart names for each row of 64-bit elements with positive weights; zeros if it is empty."""
+    """A signature of ``size`` dart names for each row of 64-bit elements with positive weights; zeros if empty."""
     lengths = elements.lengths
     total_weights = Ragged(weights, elements.offsets).sums()
     signatures = np.zeros((len(lengths), size), np.uint64)

@@ -68,7 +68,9 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 35) -> DataFra
 
     def find_ranges() -> DataFrame:
         ends = F.collect_list(F.col("start") + F.col("n_words")).alias("ends")
-        return repeated_passages(docs, window_words).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), ends)
+        return repeated_passages(docs, window_words).groupBy("doc_id").agg(
+            F.collect_list("start").alias("starts"), ends
+        )
 
     ranges = store_result(docs.sparkSession, find_ranges, "repeated-ranges")
     return with_joined_fields(docs, ranges, chunked_udf(_cut_ranges, RESULT_SCHEMA)("text", "starts", "ends"))
@@ -89,11 +91,13 @@ def repeated_passages(docs: DataFrame, window_words: int = 35) -> DataFrame:
     unitigs = store_result(spark, lambda: _compact(distinct, window_words), "unitigs")
     copies = unitigs.groupBy("passage").agg(F.sum("n_walks").alias("n_copies")).where("n_copies > 1")
     verified = lookup(unitigs, copies, "passage", "inner")
-    return walks.join(verified, "digest").selectExpr("doc_id", "start + skip AS start", "n_words", "passage", "n_copies")
+    return walks.join(verified, "digest").selectExpr(
+        "doc_id", "start + skip AS start", "n_words", "passage", "n_copies"
+    )
 
 
 def _repeated_walks(texts: DataFrame, width: int) -> DataFrame:
-    """The maximal runs of edges that may be repeated: ``doc_id``, ``start``, their ``words`` and a ``digest`` of those."""
+    """The maximal runs of edges that may be repeated: ``doc_id``, ``start``, their ``words`` and their ``digest``."""
 
     def edges(column: pa.Array) -> Ragged:
         return window_hashes(spaced_words(column).hashes(), width)
@@ -102,10 +106,14 @@ def _repeated_walks(texts: DataFrame, width: int) -> DataFrame:
         places = list_values(places)
         owners = places.owners
         opens = run_starts(owners, places.values - np.arange(len(owners)))
-        return _spell(spaced_words(column), owners[opens], places.values[opens], places.values[np.roll(opens, -1)] + width)
+        return _spell(
+            spaced_words(column), owners[opens], places.values[opens], places.values[np.roll(opens, -1)] + width
+        )
 
     places = store(repeated_places(texts, edges, total_bytes(texts) // BYTES_PER_WORD), "repeated-edges")
-    traced = texts.join(places, "doc_id").select("doc_id", chunked_udf(trace, PATHS_SCHEMA)("text", "places").alias("found"))
+    traced = texts.join(places, "doc_id").select(
+        "doc_id", chunked_udf(trace, PATHS_SCHEMA)("text", "places").alias("found")
+    )
     walks = traced.select("doc_id", F.inline("found.paths"))
     return walks.select("doc_id", "start", "words", F.unhex(F.sha2("words", 256)).alias("digest"))
 

@@ -58,7 +58,9 @@ def similar_groups(candidates: DataFrame, sets: DataFrame, threshold: float) ->
     blocked = lookup(members, hub_sizes, "hub", "inner").withColumn("block", _block_number("n_blocks"))
     is_first = F.col("block") == 0
     tiles = F.when(is_first, F.sequence(F.lit(0), F.col("n_blocks") - 1)).otherwise(F.array("block"))
-    first_round = blocked.select("hub", F.explode(tiles).alias("tile"), is_first.alias("is_probe"), "doc_id", "features")
+    first_round = blocked.select(
+        "hub", F.explode(tiles).alias("tile"), is_first.alias("is_probe"), "doc_id", "features"
+    )
     groups = connected_groups(_compare_tiles(first_round, threshold))
     if hub_sizes.where("n_blocks > 1").isEmpty():
         return groups
@@ -115,7 +117,9 @@ def _block_number(n_blocks: str) -> Column:
 def _stray_tiles(blocked: DataFrame, groups: DataFrame) -> DataFrame:
     """Tiles that put each block of the documents outside their hub's largest group beside each block of the hub."""
     labelled = blocked.join(groups, "doc_id", "left").withColumn("group_id", F.coalesce("group_id", "doc_id"))
-    crowds = labelled.groupBy("hub", "group_id").count().groupBy("hub").agg(F.max_by("group_id", "count").alias("crowd"))
+    crowds = labelled.groupBy("hub", "group_id").count().groupBy("hub").agg(
+        F.max_by("group_id", "count").alias("crowd")
+    )
     strays = store(lookup(labelled, crowds, "hub", "inner").where("group_id != crowd"), "strays")
     stray_sizes = _count_blocks(strays).withColumnRenamed("n_blocks", "n_stray_blocks")
 

@@ -47,7 +47,9 @@ def mix_sources(docs: DataFrame, settings: MixSettings = MixSettings(), n_tokens
     return docs.join(mixing_schedule(docs, settings, n_tokens).select("doc_id"), "doc_id")
 
 
-def mixing_schedule(docs: DataFrame, settings: MixSettings = MixSettings(), n_tokens: Column | None = None) -> DataFrame:
+def mixing_schedule(
+    docs: DataFrame, settings: MixSettings = MixSettings(), n_tokens: Column | None = None
+) -> DataFrame:
     """One row per draw: ``doc_id``, ``source``, ``epoch``, ``n_tokens``, ``position``, ``weight`` and ``exponent``.
 
     ``position`` runs from 0 to 1 within each source, so that sorting by it keeps the weights in every stretch of the

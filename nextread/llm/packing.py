@@ -24,8 +24,8 @@ SLOT_SCHEMA = ", ".join(f"{name} bigint" for name in Slot._fields)
 def cut_pieces(docs: DataFrame, tokenizer: ByteBpe, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
     """One row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (its document's ids before it), ``length``, ``ids``.
 
-    A document is its token ids and then ``end_id``. One that exceeds ``capacity`` is cut into full pieces, of which only
-    the first may be shorter. ``ids`` holds little-endian unsigned 32-bit integers.
+    A document is its token ids and then ``end_id``. One that exceeds ``capacity`` is cut into full pieces, of which
+    only the first may be shorter. ``ids`` holds little-endian unsigned 32-bit integers.
 
     Every row is a document, so a row that mixing repeated is packed as often, and ``doc_id`` may be null. A null or
     empty text is the one id ``end_id``. Other columns are ignored, and no documents give no rows.
@@ -55,7 +55,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, n_groups: int = 128
     """
     spark = pieces.sparkSession
     row = F.struct("*").alias("row")
-    numbered = pieces.drop("sequence_id", "offset").select("length", row, F.monotonically_increasing_id().alias("row_no"))
+    numbered = pieces.drop("sequence_id", "offset").select(
+        "length", row, F.monotonically_increasing_id().alias("row_no")
+    )
     numbered = store(numbered, "pieces")
     histogram = np.zeros(capacity + 1, np.int64)
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
@@ -78,7 +80,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, n_groups: int = 128
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: ``sequence_id``, its ``ids``, and the ``doc_ids`` and ``lengths`` in it."""
+    """One row per sequence: ``sequence_id``, its ``ids``, and the ``doc_ids`` and ``lengths`` in it."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return placed.groupBy("sequence_id").agg(pieces.alias("pieces")).selectExpr(
         "sequence_id",

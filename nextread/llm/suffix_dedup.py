@@ -45,7 +45,6 @@ from nextread.llm.corpus import (
     with_joined_fields,
 )
 from nextread.llm.repeats import repeated_places
-from nextread.operators.joins import lookup
 from nextread.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -116,13 +115,17 @@ def _shared_fragments(texts: DataFrame, copies: DataFrame, min_bytes: int) -> Da
         content = Ragged(text.values[starts[fragment] + step], offsets_of(lengths)).to_bytes()
         anchor = found.values[chosen].view(np.int64)
         return {
-            "fragments": struct_lists(len(column), owners, start=starts - text.offsets[owners], anchor=anchor, bytes=content)
+            "fragments": struct_lists(
+                len(column), owners, start=starts - text.offsets[owners], anchor=anchor, bytes=content
+            )
         }
 
     n_fragments = 2 * total_bytes(texts) // (min_bytes - _anchor_bytes(min_bytes) + 2)
     originals = texts.join(copies, "doc_id", "left_anti")
     places = store(repeated_places(originals, anchors, n_fragments, across_documents=True), "shared-anchors")
-    extracted = texts.join(places, "doc_id").select("doc_id", chunked_udf(extract, FRAGMENTS_SCHEMA)("text", "places").alias("found"))
+    extracted = texts.join(places, "doc_id").select(
+        "doc_id", chunked_udf(extract, FRAGMENTS_SCHEMA)("text", "places").alias("found")
+    )
     fragments = extracted.select("doc_id", F.inline("found.fragments"))
     return store(fragments.withColumn("variant", F.xxhash64("bytes")), "fragments")
 
@@ -224,7 +227,9 @@ def _cut_fragments(text: Ragged, min_bytes: int) -> tuple[Ragged, np.ndarray, np
     """The anchors of each text's fragments, and where in ``text.values`` the fragments start and end."""
     n_choices = min_bytes - _anchor_bytes(min_bytes) + 1
     data = np.append(text.values, np.zeros(min_bytes, np.uint8))
-    stretches = (data[at : at + WINDOWS_AT_ONCE + min_bytes - 1] for at in range(0, len(text.values) + 1, WINDOWS_AT_ONCE))
+    stretches = (
+        data[at : at + WINDOWS_AT_ONCE + min_bytes - 1] for at in range(0, len(text.values) + 1, WINDOWS_AT_ONCE)
+    )
     least = np.concatenate([_window_anchors(stretch, min_bytes) for stretch in stretches])
 
     # Runs of one anchor end with the last window of a text; those beyond it belong to no fragment.

@@ -50,7 +50,9 @@ PRIOR_LOG_ODDS = -5.0
 CRF_PENALTY = 0.1
 CRF_STEPS = 30
 SPANS_TYPE = "array<struct<start: bigint, end: bigint>>"
-RESULT_SCHEMA = "score double, n_toxic_tokens double, toxic_spans array<struct<start: bigint, end: bigint, score: double>>"
+RESULT_SCHEMA = (
+    "score double, n_toxic_tokens double, toxic_spans array<struct<start: bigint, end: bigint, score: double>>"
+)
 
 
 @dataclass(frozen=True)
@@ -73,7 +75,9 @@ def fit_toxicity_model(
     """
     spans = F.col("spans") if "spans" in examples.columns else F.lit(None)
     labelled = examples.where("toxic IS NOT NULL").select(
-        whole_text().alias("text"), (F.col("toxic").cast("int") != 0).alias("toxic"), spans.cast(SPANS_TYPE).alias("spans")
+        whole_text().alias("text"),
+        (F.col("toxic").cast("int") != 0).alias("toxic"),
+        spans.cast(SPANS_TYPE).alias("spans"),
     )
     labelled = store(labelled.distinct().withColumn("draw", F.xxhash64("text", "toxic", "spans")), "examples")
     sizes = dict(labelled.groupBy("toxic").count().collect())
@@ -108,7 +112,9 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, span_threshold: float =
         marginals = Ragged(model.field.marginals(chain), words.offsets)
         is_toxic = marginals.values >= span_threshold
         joins_previous = is_toxic & np.roll(is_toxic, 1) & ~chain.begins_text
-        first, last = np.flatnonzero(is_toxic & ~joins_previous), np.flatnonzero(is_toxic & ~np.roll(joins_previous, -1))
+        first, last = np.flatnonzero(is_toxic & ~joins_previous), np.flatnonzero(
+            is_toxic & ~np.roll(joins_previous, -1)
+        )
         owners = np.searchsorted(words.offsets, first, "right") - 1
         base, n_tokens = words.text.offsets[owners], last - first + 1
         means = Ragged(marginals.values[is_toxic], offsets_of(n_tokens)).sums() / n_tokens
@@ -124,7 +130,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, span_threshold: float =
 
 @dataclass(frozen=True)
 class _Part:
-    """Some texts of the sample. A token is ``marked`` if in a given span, and ``suspect`` if its toxic text has none."""
+    """Some sampled texts. A token is ``marked`` if in a given span, and ``suspect`` if its toxic text has none."""
 
     chain: Chain
     offsets: np.ndarray
@@ -177,9 +183,13 @@ def _find_cues(labelled: DataFrame, n_by_label: np.ndarray, max_cues: int) -> np
             for rows in chunks(batch["text"]):
                 words = folded_words(batch["text"][rows])
                 keys, _ = count_in_rows(Ragged(_token_keys(words).T.ravel(), 2 * words.offsets))
-                found.append(pa.table({"cue": keys.values, "toxic": batch["toxic"][rows].cast("int8").take(keys.owners)}))
+                found.append(
+                    pa.table({"cue": keys.values, "toxic": batch["toxic"][rows].cast("int8").take(keys.owners)})
+                )
             totals = pa.concat_tables(found).group_by("cue", use_threads=False)
-            totals = totals.aggregate([("toxic", "sum"), ("toxic", "count")]).select(["cue", "toxic_sum", "toxic_count"])
+            totals = totals.aggregate(
+                [("toxic", "sum"), ("toxic", "count")]
+            ).select(["cue", "toxic_sum", "toxic_count"])
             yield from totals.rename_columns(["cue", "n_toxic", "n"]).to_batches()
 
     partial = labelled.select("text", "toxic").mapInArrow(count, "cue bigint, n_toxic bigint, n bigint")
@@ -203,7 +213,7 @@ def _draw_sample(labelled: DataFrame, max_documents: int, max_characters: int) -
 
 
 def _family_sizes(texts: pa.Array) -> np.ndarray:
-    """How many texts have the same least phrase hash as each. Near copies are one witness against their words, not many."""
+    """How many texts have the same least phrase hash as each. Near copies are one witness, not many."""
     least = []
     for rows in chunks(texts):
         phrases = window_hashes(folded_words(texts[rows]).hashes(), FAMILY_PHRASE_WORDS, keep_short=True)
