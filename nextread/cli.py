@@ -5,24 +5,28 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from nextread.functions.urls import UrlLayout
-from nextread.models.boosting import BoostingSettings, SquaredError
-from nextread.models.lambdarank import LambdaRank
-from nextread.operators.articles import parsed_catalogue
+from nextread.models.boosting import BoostedTrees, BoostingSettings, SquaredError
+from nextread.models.lambdarank import GAIN_SCALES, LambdaRank
+from nextread.models.linear import Ridge
+from nextread.models.scorer import Learner
+from nextread.operators.histories import timeline
 from nextread.operators.metrics import NDCG_CUTOFF, hit_rate
 from nextread.operators.recommend import LIST_LENGTH, MIN_SCORE
 from nextread.operators.selection import METHODS
-from nextread.plans.evaluation import read_holdout_csv, run_hit_job, run_ndcg_job
-from nextread.plans.features import FeatureSettings, run_feature_job
-from nextread.plans.full_run import STAGES, run_all
-from nextread.plans.ingest import INPUT_FORMATS, ingest_files, merge_delivery, start_catalogue
+from nextread.plans.evaluation import read_holdout_csv, run_grading_job, run_hit_job, run_ndcg_job
+from nextread.plans.features import FEATURE_INPUTS, FeatureSettings, run_feature_job, run_refresh_job
+from nextread.plans.full_run import RUN_INPUTS, STAGES, run_all, run_all_from_csv
+from nextread.plans.ingest import convert_csv_inputs, ingest_files, merge_delivery, start_table, stored_table
 from nextread.plans.prediction import (
+    Service,
     all_readers,
     describe_serving,
-    load_recommender,
+    recommend_to_reader,
     run_prediction_job,
     run_request_job,
 )
@@ -45,13 +49,16 @@ from nextread.queries import (
     training,
 )
 from nextread.session import build_session
-from nextread.sources.csv_files import parse_real_files, stream_files
+from nextread.sources.batch_table import BatchTable
+from nextread.sources.csv_files import parse_real_files, watch_folder
 from nextread.sources.csv_tables import write_csv
-from nextread.sources.deliveries import HISTORY_FOLDER, is_csv_in
+from nextread.sources.deliveries import ARTICLE_FOLDER, HISTORY_FOLDER, ArrivingFiles, rename_headers
+from nextread.sources.filesystem import join_path
 from nextread.sources.model_store import CHAMPION, STAGING, ModelSource, TreeTable
-from nextread.sources.tables import read_table, stream_table
+from nextread.sources.tables import read_checked_table, read_table, stream_delivery, stream_table
 from nextread.sources.workspace import Workspace
 from nextread.streaming.history_files import start_history_files
+from nextread.streaming.live_catalogue import start_live_views
 from nextread.streaming.requests import start_responses
 from nextread.streaming.runner import StreamSettings
 from nextread.streaming.views import start_category_profiles, start_hourly_activity, start_view_features
@@ -71,13 +78,28 @@ STREAMS = {
     "visit-gaps": start_visit_gaps,
     "category-profiles": start_category_profiles,
     "hourly-activity": start_hourly_activity,
+    "live-views": start_live_views,
     "responses": start_responses,
 }
+INPUT_FORMATS = ("parquet", "csv")
 
 
 def _features(workspace: Workspace, options: Options) -> None:
     """Write the feature tables from the raw histories and articles."""
-    run_feature_job(options.data, workspace, _feature_settings(options), options.input_format)
+    data_root = options.data
+    if options.input_format == "csv":
+        sources = {table: join_path(options.data, table) for table in FEATURE_INPUTS}
+        data_root = convert_csv_inputs(workspace, sources, dict(options.header))
+    run_feature_job(data_root, workspace, _feature_settings(options))
+
+
+def _refresh(workspace: Workspace, options: Options) -> None:
+    """Merge delivered CSV files into the stored histories and catalogue, and write the feature tables from those."""
+    sources = dict(zip(FEATURE_INPUTS, (options.histories, options.articles), strict=True))
+    for table in sources:
+        _started_table(workspace, options, table)
+    deliveries = {table: _delivery(workspace, options, files) for table, files in sources.items() if files}
+    run_refresh_job(workspace, deliveries, _feature_settings(options))
 
 
 def _sets(workspace: Workspace, options: Options) -> None:
@@ -92,10 +114,13 @@ def _select(workspace: Workspace, options: Options) -> DataFrame:
 
 def _train(workspace: Workspace, options: Options) -> None:
     """Fit a ranker on the train set and store it as a new version."""
-    objective = LambdaRank() if options.listwise else SquaredError()
-    settings = _boosting_settings(LISTWISE_SETTINGS if options.listwise else BoostingSettings(), options)
     # Listwise scores have no fixed scale, so such a model needs its own minimum score before it serves.
-    run_training_job(workspace, objective, settings, options.alias or (STAGING if options.listwise else CHAMPION))
+    run_training_job(workspace, _learner(options), options.alias or (STAGING if options.listwise else CHAMPION))
+
+
+def _promote(workspace: Workspace, options: Options) -> None:
+    """Point an alias to a stored version, at once or for the requests from a given time on."""
+    model_store(workspace).set_alias(options.alias, options.version, options.since)
 
 
 def _info(workspace: Workspace, options: Options) -> DataFrame:
@@ -109,6 +134,18 @@ def _recommend(workspace: Workspace, options: Options) -> None:
     run_prediction_job(workspace, users, _models(workspace, options), options.alias, options.length, options.min_score)
 
 
+def _reader(workspace: Workspace, options: Options) -> DataFrame:
+    """Show the recommendations for one reader, known or not."""
+    models = _models(workspace, options)
+    return recommend_to_reader(workspace, options.user_id, models, options.alias, options.length, options.min_score)
+
+
+def _timeline(workspace: Workspace, options: Options) -> DataFrame:
+    """Write one reader's history in time order, and show its beginning."""
+    histories, articles = (_current_table(workspace, options, table) for table in FEATURE_INPUTS)
+    return workspace.write("queries/timeline", timeline(options.user_id, histories, articles)).orderBy("step_no")
+
+
 def _answer(workspace: Workspace, options: Options) -> None:
     """Write one response for every stored request."""
     requests = read_table(workspace.spark, options.data, "rec_requests")
@@ -118,7 +155,7 @@ def _answer(workspace: Workspace, options: Options) -> None:
 def _hit_rate(workspace: Workspace, options: Options) -> DataFrame:
     """Show the share of validation readers who read one of their recommendations."""
     if options.holdout_csv:
-        holdout = read_holdout_csv(workspace.spark, options.holdout_csv)
+        holdout = read_holdout_csv(workspace, options.holdout_csv, dict(options.header))
     else:
         holdout = read_table(workspace.spark, options.data, "holdout_reads")
     models = _models(workspace, options)
@@ -131,21 +168,31 @@ def _ndcg(workspace: Workspace, options: Options) -> DataFrame:
     return run_ndcg_job(workspace, _models(workspace, options), options.alias, options.cutoff)
 
 
+def _grade(workspace: Workspace, options: Options) -> None:
+    """Write the NDCG of submitted CSV lists against relevance labels, per reader and as a mean."""
+    run_grading_job(workspace, dict(options.submissions), options.labels, dict(options.header))
+
+
 def _run(workspace: Workspace, options: Options) -> None:
     """Run features, training, prediction and evaluation in order."""
-    boosting = _boosting_settings(BoostingSettings(), options)
-    run_all(options.data, workspace, options.start_at, _feature_settings(options), boosting)
+    settings = options.start_at, _feature_settings(options), _learner(options)
+    if options.input_format == "csv":
+        folders = (join_path(options.data, table) for table in RUN_INPUTS)
+        run_all_from_csv(*folders, workspace, dict(options.header), *settings)
+    else:
+        run_all(options.data, workspace, *settings)
 
 
 def _ingest(workspace: Workspace, options: Options) -> None:
     """Write the records of CSV files as a table, skipping damaged files."""
-    workspace.write(f"ingest/{options.table}", ingest_files(workspace, options.files, options.table))
+    records = ingest_files(workspace, options.files, options.table, dict(options.header))
+    workspace.write(f"ingest/{options.table}", records)
 
 
 def _merge(workspace: Workspace, options: Options) -> None:
     """Upsert article CSV files into the stored catalogue, which starts as the raw articles."""
-    start_catalogue(workspace, read_table(workspace.spark, options.data, "articles"))
-    merge_delivery(workspace, parse_real_files(workspace.spark, options.files))
+    _started_table(workspace, options, "articles")
+    merge_delivery(workspace, _delivery(workspace, options, options.files))
 
 
 def _stream(workspace: Workspace, options: Options) -> None:
@@ -155,18 +202,23 @@ def _stream(workspace: Workspace, options: Options) -> None:
     def arriving(table: str) -> DataFrame:
         return stream_table(spark, options.data, table, options.files_per_batch)
 
+    def landing(folder: str) -> ArrivingFiles:
+        if options.folder:
+            return watch_folder(spark, options.folder)
+        return stream_delivery(spark, options.data, folder, options.files_per_batch)
+
     match options.name:
-        case "history-files" if options.folder:
-            inputs = [stream_files(spark, options.folder)]
         case "history-files":
-            inputs = [arriving("landing_files").where(is_csv_in(HISTORY_FOLDER))]
+            inputs = [landing(HISTORY_FOLDER)]
         case "responses":
-            inputs = [arriving("rec_requests"), load_recommender(workspace, _models(workspace, options), options.alias)]
+            inputs = [arriving("rec_requests"), Service(workspace, _models(workspace, options), options.alias)]
         case "view-features" | "category-profiles":
-            inputs = [arriving("page_views"), parsed_catalogue(read_table(spark, options.data, "articles"))]
+            inputs = [arriving("page_views"), lambda: _current_table(workspace, options, "articles")]
+        case "live-views":
+            inputs = [arriving("page_views"), landing(ARTICLE_FOLDER), _started_table(workspace, options, "articles")]
         case _:
             inputs = [arriving("page_views")]
-    STREAMS[options.name](*inputs, workspace, StreamSettings(options.interval, options.horizon)).finish()
+    STREAMS[options.name](*inputs, workspace, StreamSettings(options.interval, options.buckets)).finish()
 
 
 def _query(workspace: Workspace, options: Options) -> None:
@@ -182,6 +234,20 @@ def _models(workspace: Workspace, options: Options) -> ModelSource:
     return TreeTable(workspace.spark, options.data) if options.given_models else model_store(workspace)
 
 
+def _delivery(workspace: Workspace, options: Options, files: Sequence[str]) -> DataFrame:
+    return rename_headers(parse_real_files(workspace.spark, files), dict(options.header))
+
+
+def _started_table(workspace: Workspace, options: Options, table: str) -> BatchTable:
+    return start_table(workspace, table, read_checked_table(workspace.spark, options.data, table))
+
+
+def _current_table(workspace: Workspace, options: Options, table: str) -> DataFrame:
+    """The catalogue or the histories with all merged deliveries, or the raw table if there were none."""
+    stored = stored_table(workspace, table)
+    return stored.read() if stored.batches() else read_table(workspace.spark, options.data, table)
+
+
 def _feature_settings(options: Options) -> FeatureSettings:
     return FeatureSettings(
         sample_rate=options.sample_rate,
@@ -191,15 +257,36 @@ def _feature_settings(options: Options) -> FeatureSettings:
     )
 
 
-def _boosting_settings(defaults: BoostingSettings, options: Options) -> BoostingSettings:
-    given = {name: getattr(options, name) for name in ("n_trees", "learning_rate", "max_depth", "max_leaves")}
-    return replace(defaults, **{name: value for name, value in given.items() if value is not None})
+def _learner(options: Options) -> Learner:
+    if options.linear:
+        return Ridge()
+    listwise = getattr(options, "listwise", False)
+    objective, defaults = (
+        LambdaRank(options.gain), LISTWISE_SETTINGS
+    ) if listwise else (SquaredError(), BoostingSettings())
+    given = {
+        name: getattr(options, name) for name in ("n_trees", "learning_rate", "max_depth", "max_leaves", "max_lag")
+    }
+    return BoostedTrees(
+        objective, replace(defaults, **{name: value for name, value in given.items() if value is not None})
+    )
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} has no '='")
+    return name, value
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands. Each sets ``job`` to the function that runs it."""
-    data, feature, boosting, model, lists = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    data, csv, raw, feature, boosting, model, lists = (argparse.ArgumentParser(add_help=False) for _ in range(7))
     data.add_argument("--data", required=True, help="root of the raw tables, local or in an object store")
+    csv.add_argument(
+        "--header", type=_assignment, action="append", default=[], metavar="NAME=COLUMN", help="map a CSV header"
+    )
+    raw.add_argument("--input-format", choices=INPUT_FORMATS, default="parquet", help="CSV lies in <data>/<table>/")
     feature.add_argument("--sample-rate", type=float, default=FeatureSettings.sample_rate)
     feature.add_argument("--cold-start-threshold", type=int, default=FeatureSettings.cold_start_threshold)
     feature.add_argument("--target-range", type=int, default=FeatureSettings.target_range)
@@ -209,6 +296,8 @@ def build_parser() -> argparse.ArgumentParser:
     boosting.add_argument("--learning-rate", type=float)
     boosting.add_argument("--max-depth", type=int)
     boosting.add_argument("--max-leaves", type=int)
+    boosting.add_argument("--max-lag", type=int, help="how many trees old the gradients of a split may be")
+    boosting.add_argument("--linear", action="store_true", help="fit a ridge regression instead of trees")
     model.add_argument("--alias", default=CHAMPION)
     model.add_argument("--given-models", action="store_true", help="use ranker_trees, not the trained models")
     lists.add_argument("--length", type=int, default=LIST_LENGTH)
@@ -223,31 +312,46 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(job=job)
         return subparser
 
-    tables = command("features", _features, data, feature)
-    tables.add_argument("--input-format", choices=INPUT_FORMATS, default="parquet")
+    command("features", _features, data, raw, csv, feature)
+    refresh = command("refresh", _refresh, data, csv, feature)
+    refresh.add_argument("--histories", nargs="+", help="delivered CSV files, globs or folders")
+    refresh.add_argument("--articles", nargs="+", help="delivered CSV files, globs or folders")
     command("sets", _sets)
     command("select", _select).add_argument("method", choices=METHODS)
     train = command("train", _train, boosting)
     train.add_argument("--listwise", action="store_true", help="use LambdaRank instead of squared error")
     train.add_argument("--alias", help=f"by default {CHAMPION}, or {STAGING} for a listwise model")
+    train.add_argument("--gain", choices=GAIN_SCALES, default=GAIN_SCALES[0], help="of a label, for --listwise")
+    promote = command("promote", _promote)
+    promote.add_argument("version", type=int)
+    promote.add_argument("--alias", default=CHAMPION)
+    promote.add_argument("--since", type=datetime.fromisoformat, help="such as 2024-04-16T00:00:00Z")
     command("info", _info, data, model)
     command("recommend", _recommend, data, model, lists)
+    command("reader", _reader, data, model, lists).add_argument("user_id")
+    command("timeline", _timeline, data).add_argument("user_id")
     command("answer", _answer, data, model)
-    hits = command("hit-rate", _hit_rate, data, model, lists)
+    hits = command("hit-rate", _hit_rate, data, csv, model, lists)
     hits.add_argument("--readers", type=int, help="evaluate a random sample of this many readers")
     hits.add_argument("--holdout-csv", help="a validation CSV file to use instead of holdout_reads")
     command("ndcg", _ndcg, data, model).add_argument("--cutoff", type=int, default=NDCG_CUTOFF)
-    command("run", _run, data, feature, boosting).add_argument("--start-at", choices=STAGES, default=STAGES[0])
-    files = command("ingest", _ingest)
+    grade = command("grade", _grade, csv)
+    grade.add_argument("submissions", type=_assignment, nargs="+", metavar="NAME=FILES")
+    grade.add_argument("--labels", required=True, help="CSV files of user_id, page_id and relevance")
+    chain = command("run", _run, data, raw, csv, feature, boosting)
+    chain.add_argument("--start-at", choices=STAGES, default=STAGES[0])
+    files = command("ingest", _ingest, csv)
     files.add_argument("table", choices=("articles", "reader_histories"))
     files.add_argument("files", nargs="+", help="CSV files, globs or folders")
-    command("merge", _merge, data).add_argument("files", nargs="+", help="CSV files, globs or folders")
+    command("merge", _merge, data, csv).add_argument("files", nargs="+", help="CSV files, globs or folders")
     stream = command("stream", _stream, data, model)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help="such as '1 minute'; without it, the job ends when it has caught up")
-    stream.add_argument("--horizon", help="forget ids after this long, such as '7 days'; by default never")
+    stream.add_argument(
+        "--buckets", type=int, default=StreamSettings.n_buckets, help="by reader or page; keep it fixed"
+    )
     stream.add_argument("--files-per-batch", type=int, help="take a table's backlog this many files at a time")
-    stream.add_argument("--folder", help="for history-files: watch this folder instead of landing_files")
+    stream.add_argument("--folder", help="watch this folder for CSV files instead of landing_files")
     query = command("query", _query, data)
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
     query.add_argument("--csv", action="store_true", help="write CSV instead of Parquet")

@@ -1,8 +1,9 @@
 """CSV held in a string column.
 
 Spark's own reader takes one column order for all files and cannot tell that a file was cut inside a
-quote. These expressions let every file be judged and matched by its own header. All repetitions are
-possessive, so matching is linear and needs no stack however long a field is.
+quote. These expressions let every file be judged and matched by its own header. A quote opens a quoted
+field only at the start of a field; anywhere else it is text. All repetitions are possessive, so matching
+is linear and needs no stack however long a field is.
 """
 
 from pyspark.sql import Column
@@ -18,7 +19,8 @@ _FIELD = rf'(?:"[^"]*+"?+)*+{_BARE}'
 def csv_records(text: Column) -> Column:
     """The raw records of a file, header first, without blank lines. An open quote runs to the end."""
     record = rf"\G({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-    return F.array_remove(F.regexp_extract_all(F.ltrim(text, F.lit(BYTE_ORDER_MARK)), F.lit(record), 1), "")
+    unmarked = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    return F.array_remove(F.regexp_extract_all(F.concat(unmarked, F.lit("\n")), F.lit(record), 1), "")
 
 
 def ends_inside_quote(record: Column) -> Column:

@@ -29,7 +29,10 @@ def parse_instant(text: Column) -> Column:
 
 
 def at_time_of_day(date: Column, time: Column) -> Column:
-    """A date and an ``HH:mm:ss`` text as one instant. A missing or unreadable time means midnight."""
+    """A date and an ``HH:mm:ss`` text as one instant. A missing or unreadable time means midnight.
+
+    This is the way back from the ``issued_date`` and ``issued_time`` of response lines.
+    """
     day = date.cast("string")
     return F.coalesce(parse_instant(F.concat(day, F.lit(" "), time)), parse_instant(day))
 

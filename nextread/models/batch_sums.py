@@ -22,19 +22,24 @@ class BatchSums:
 
     def __init__(self, rows: DataFrame):
         self.rows = rows.persist()
-        self._n_tasks = rows.rdd.getNumPartitions()
+        self.n_tasks = rows.rdd.getNumPartitions()
 
     def close(self) -> None:
         self.rows.unpersist()
 
     def total(self, measure: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
         """The sum of ``measure`` over all batches. Each task adds up its own; their sums merge as a tree."""
-        partial = self.rows.mapInArrow(lambda batches: _packed_sum(map(measure, batches)), "sum binary")
-        n_sums = self._n_tasks
-        while n_sums > FAN_IN:
-            n_sums = -(-n_sums // FAN_IN)
-            partial = partial.repartition(n_sums).mapInArrow(_merge, "sum binary")
-        return sum((np.frombuffer(row.sum).reshape(shape) for row in partial.collect()), np.zeros(shape))
+        per_task = self.rows.mapInArrow(lambda batches: _packed_sum(map(measure, batches)), "sum binary")
+        sums = collect_merged(per_task, self.n_tasks, _merge)
+        return sum((np.frombuffer(packed).reshape(shape) for packed in sums), np.zeros(shape))
+
+
+def collect_merged(per_task: DataFrame, n_tasks: int, merge: Callable) -> list[bytes]:
+    """Collect the one binary value of each task, after ``merge`` has reduced them on the executors to a few."""
+    while n_tasks > FAN_IN:
+        n_tasks = -(-n_tasks // FAN_IN)
+        per_task = per_task.repartition(n_tasks).mapInArrow(merge, per_task.schema)
+    return [value for (value,) in per_task.collect()]
 
 
 def _packed_sum(arrays: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:

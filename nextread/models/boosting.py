@@ -3,7 +3,7 @@
 MLlib's booster has no ranking objective, refuses nulls and scans the data once per level of each tree.
 Here several trees grow at once, each a level behind the one before, so that a scan finishes a whole tree.
 The upper splits of a tree therefore come from gradients that are a few trees old, while its last splits
-and its leaf values use the current ones.
+and its leaf values use the current ones. ``BoostingSettings.max_lag`` trades that back for scans.
 
 Rows travel as blocks: packed NumPy records with each input reduced to a bin number. Nulls take the lowest
 bin and so go left at every split, as does the 0 that the encoder gives to unknown categories.
@@ -12,13 +12,13 @@ bin and so go left at every split, as does the 0 that the encoder gives to unkno
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextread.models.batch_sums import BatchSums
@@ -41,7 +41,11 @@ Gradients = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """How many trees of which shape. ``l2_penalty`` shrinks the values of leaves that few rows reach."""
+    """How many trees of which shape. ``l2_penalty`` shrinks the values of leaves that few rows reach.
+
+    A split may be chosen from gradients that are up to ``max_lag`` trees old. With 0 this is plain boosting, at one
+    scan per level of each tree; from ``max_depth`` - 1 on, it takes one scan per tree.
+    """
 
     n_trees: int = 100
     learning_rate: float = 0.1
@@ -50,10 +54,13 @@ class BoostingSettings:
     min_leaf_rows: int = 20
     l2_penalty: float = 1.0
     n_bins: int = 64
+    max_lag: int = 5
 
     def __post_init__(self):
-        if not 3 <= self.n_bins <= 256 or min(self.n_trees, self.max_depth, self.min_leaf_rows) < 1:
-            raise ValueError(f"need 3 to 256 bins and at least one tree, level and row per leaf: {self}")
+        if not 3 <= self.n_bins <= 256 or min(self.n_trees, self.max_depth, self.min_leaf_rows, self.max_lag + 1) < 1:
+            raise ValueError(
+                f"need 3 to 256 bins, no negative lag, and at least one tree, level and row per leaf: {self}"
+            )
 
 
 @dataclass(frozen=True)
@@ -101,6 +108,9 @@ class Objective(Protocol):
     name: str
     extra_fields: tuple[tuple[str, str], ...]
 
+    def gain_of(self, label: Column) -> Column:
+        """What a label is worth."""
+
     def start_score(self, mean_label: float) -> float:
         """Every row's score before the first tree."""
 
@@ -110,7 +120,7 @@ class Objective(Protocol):
     def cut(self, chunks: Iterable[np.ndarray]) -> Iterable[np.ndarray]:
         """Divide the records of one task into blocks."""
 
-    def gradients(self, blocks: DataFrame, codec: BlockCodec) -> Gradients:
+    def gradients(self, blocks: BatchSums, codec: BlockCodec) -> Gradients:
         """The function that gives the gradients under the current scores."""
 
 
@@ -120,6 +130,9 @@ class SquaredError:
     name = "squared_error"
     extra_fields = ()
 
+    def gain_of(self, label: Column) -> Column:
+        return label
+
     def start_score(self, mean_label: float) -> float:
         return mean_label
 
@@ -129,16 +142,32 @@ class SquaredError:
     def cut(self, chunks: Iterable[np.ndarray]) -> Iterable[np.ndarray]:
         return chunks
 
-    def gradients(self, blocks: DataFrame, codec: BlockCodec) -> Gradients:
+    def gradients(self, blocks: BatchSums, codec: BlockCodec) -> Gradients:
         return lambda block: (block, np.vstack([block["label"] - block["score"], np.ones((2, len(block)))]))
 
 
+@dataclass(frozen=True)
+class BoostedTrees:
+    """The learner of tree ensembles."""
+
+    objective: Objective = field(default_factory=SquaredError)
+    settings: BoostingSettings = BoostingSettings()
+
+    def fit(self, rows: DataFrame, inputs: Sequence[str], label: str) -> Ensemble:
+        return fit_boosted_trees(rows, inputs, label, self.objective, self.settings)
+
+    def describe(self) -> dict[str, object]:
+        options = {name: value for name, value in vars(self.objective).items() if not name.startswith("_")}
+        return {"objective": self.objective.name, "settings": asdict(self.settings) | options}
+
+
 @scratch_scope()
 def fit_boosted_trees(
     rows: DataFrame, inputs: Sequence[str], label: str, objective: Objective, settings: BoostingSettings
 ) -> Ensemble:
-    """Fit ``settings.n_trees`` trees to a stored table, in as many scans plus the depth of one tree."""
-    numbers = rows.withColumns({"label": F.col(label), **{name: F.col(name).cast("double") for name in inputs}})
+    """Fit ``settings.n_trees`` trees to a stored table, by default in as many scans plus the depth of one."""
+    numbers = rows.withColumns({name: F.col(name).cast("double") for name in inputs})
+    numbers = numbers.withColumn("label", objective.gain_of(F.col(label)))
     n_rows, mean_label = numbers.agg(F.count("*"), F.avg("label")).first()
     start_score = objective.start_score(mean_label or 0.0)
     codec = BlockCodec(_upper_edges(numbers, inputs, settings.n_bins), objective.extra_fields)
@@ -153,7 +182,7 @@ def fit_boosted_trees(
                 with closing(blocks):
                     blocks = _store_blocks(blocks.rows, n_rows, codec.unpack)
                 codec = replace(codec, pending_trees=())
-            if len(trees) + len(growing) < settings.n_trees:
+            if len(trees) + len(growing) < settings.n_trees and len(growing) <= settings.max_lag:
                 growing.append(_GrowingTree(codec.upper_edges, settings))
             histograms = _leaf_histograms(blocks, codec, objective, growing, settings.n_bins)
             if (n_seen := histograms[0][ROWS, :, 0].sum()) != n_rows:

@@ -1,91 +1,192 @@
-"""K-means clusters of articles with MLlib, and the measures by which their number is chosen."""
+"""K-means clusters of articles, and the measures by which their number is chosen.
+
+MLlib fits one k from one start at a time. Here every scan advances all starts of all wanted k, so each k of a sweep is
+fitted exactly as thoroughly as a final clustering, and to the same result.
+"""
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nextread.models.batch_sums import BatchSums
 from nextread.operators.sampling import DEFAULT_SEED
-from nextread.session import run_together
+from nextread.session import ship_with_tasks
 from nextread.sources.scratch import materialize, small_table
 
+ship_with_tasks(__name__)
+
 N_CLUSTERS = 5
 CLUSTER_COUNTS = range(2, 11)
-# A start can leave a cluster empty; it is then repeated with a more thorough seeding.
-MAX_ATTEMPTS = 20
+MAX_ITERATIONS = 1_000
 SWEEP_SCHEMA = "k int, n_articles bigint, cluster_sizes array<bigint>, inertia double, silhouette double"
+# The columns of a cluster's sums: its points, their squared lengths, and from there on their coordinates.
+COUNT, SQUARES, COORDINATES = range(3)
 
 
 @dataclass(frozen=True)
 class KMeansSettings:
-    """One start often merges two topics and splits a third, so the best of several is kept."""
+    """One start often merges two topics and splits a third, so many are tried.
+
+    ``n_seedings`` k-means++ starts are run on a sample of ``seeding_points`` distinct points. The best ``n_starts`` of
+    them then run on all points, until a step would lower the inertia by less than the share ``tolerance``.
+    """
 
+    n_seedings: int = 20
+    seeding_points: int = 2_000
     n_starts: int = 4
-    max_iterations: int = 100
-    tolerance: float = 1e-4
+    tolerance: float = 1e-5
     seed: int = DEFAULT_SEED
 
 
-# Comparing numbers of clusters does not need the last few points to settle.
-SWEEP_SETTINGS = KMeansSettings(n_starts=2, max_iterations=20, tolerance=5e-3)
+class _Clustering(NamedTuple):
+    """Centres, and the sums of the points that lie nearest to each."""
+
+    centres: np.ndarray
+    sums: np.ndarray
+
+    @property
+    def sizes(self) -> np.ndarray:
+        return self.sums[:, COUNT]
+
+    @property
+    def means(self) -> np.ndarray:
+        return self.sums[:, COORDINATES:] / self.sizes[:, None]
+
+    @property
+    def inertias(self) -> np.ndarray:
+        return np.maximum(self.sums[:, SQUARES] - self.sizes * (self.means**2).sum(axis=1), 0)
+
+    def is_settled(self, tolerance: float) -> bool:
+        gain = self.sizes @ ((self.means - self.centres) ** 2).sum(axis=1)
+        return gain <= tolerance * self.inertias.sum() + 1e-20 * self.sums[:, SQUARES].sum()
 
 
 def assign_clusters(points: DataFrame, k: int = N_CLUSTERS, settings: KMeansSettings = KMeansSettings()) -> DataFrame:
     """Add ``cluster_no`` and ``cluster_size`` by ``components``. Fewer distinct points make fewer clusters."""
-    with _feature_vectors(points, k) as (vectors, k_possible):
-        clustered = _cluster(vectors, k_possible, settings)
-    sizes = clustered.groupBy("cluster_no").agg(F.count("*").alias("cluster_size"))
-    return clustered.join(F.broadcast(sizes), "cluster_no").select(*points.columns, "cluster_no", "cluster_size")
+    stored = materialize(points, "points")
+    with _scans_and_sample(stored, k, settings) as (scans, sample):
+        if not len(sample):
+            return stored.withColumns({"cluster_no": F.lit(0), "cluster_size": F.lit(0).cast("bigint")})
+        (best,) = _best_clusterings(scans, sample, [min(k, len(sample))], settings)
+
+    @F.arrow_udf("int")
+    def nearest(components: pa.Array) -> pa.Array:
+        return pa.array(_nearest(_coordinates(components), best.centres), pa.int32())
+
+    sizes = F.lit(best.sizes.astype(np.int64))
+    return stored.withColumn("cluster_no", nearest("components")).withColumn("cluster_size", F.get(sizes, "cluster_no"))
 
 
 def sweep_cluster_counts(
-    points: DataFrame, counts: Sequence[int] = CLUSTER_COUNTS, settings: KMeansSettings = SWEEP_SETTINGS
+    points: DataFrame, counts: Sequence[int] = CLUSTER_COUNTS, settings: KMeansSettings = KMeansSettings()
 ) -> DataFrame:
     """Sizes, inertia and squared-distance silhouette for each number of clusters that the points allow."""
-    with _feature_vectors(points.select("components"), max(counts)) as (vectors, k_possible):
-        fits = {k: partial(_measure, vectors, k, settings) for k in counts if k <= k_possible}
-        return small_table(points.sparkSession, run_together(points.sparkSession, fits).values(), SWEEP_SCHEMA)
+    with _scans_and_sample(
+        materialize(points.select("components"), "points"), max(counts), settings
+    ) as (scans, sample):
+        clusterings = _best_clusterings(scans, sample, [k for k in counts if k <= len(sample)], settings)
+        widths = scans.total(partial(_silhouette_sums, clusterings), (len(clusterings),)) if clusterings else []
+    rows = []
+    for clustering, width in zip(clusterings, widths, strict=True):
+        sizes = sorted(map(int, clustering.sizes), reverse=True)
+        rows.append((len(sizes), sum(sizes), sizes, float(clustering.inertias.sum()), float(width) / sum(sizes)))
+    return small_table(points.sparkSession, rows, SWEEP_SCHEMA)
 
 
 @contextmanager
-def _feature_vectors(points: DataFrame, k_wanted: int) -> Iterator[tuple[DataFrame, int]]:
-    """The points with cached MLlib vectors, and how many of the wanted clusters their variety allows."""
-    vectors = materialize(points, "points").withColumn("features", array_to_vector("components")).persist()
+def _scans_and_sample(stored: DataFrame, k: int, settings: KMeansSettings) -> Iterator[tuple[BatchSums, np.ndarray]]:
+    """The points for scanning, and the summands of a sample of distinct ones, each weighted by its copies."""
     # Points that differ by rounding alone cannot be told apart by their distances, and count as one.
-    identity = F.expr("xxhash64(transform(components, x -> bigint(rint(x * 1e7))))")
-    try:
-        yield vectors, vectors.select(identity).distinct().limit(k_wanted).count()
-    finally:
-        vectors.unpersist()
-
-
-def _cluster(vectors: DataFrame, k: int, settings: KMeansSettings) -> DataFrame:
-    if k < 2:
-        return vectors.withColumn("cluster_no", F.lit(0))
-    starts = {start: partial(_fit, vectors, k, settings, start) for start in range(settings.n_starts)}
-    models = run_together(vectors.sparkSession, starts).values()
-    return min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
-
-
-def _fit(vectors: DataFrame, k: int, settings: KMeansSettings, start: int) -> KMeansModel:
-    kmeans = KMeans(k=k, maxIter=settings.max_iterations, tol=settings.tolerance, predictionCol="cluster_no")
-    for attempt in range(MAX_ATTEMPTS):
-        model = kmeans.setSeed(settings.seed + start * MAX_ATTEMPTS + attempt).setInitSteps(2 + attempt).fit(vectors)
-        if sum(size > 0 for size in model.summary.clusterSizes) == k:
-            return model
-    raise RuntimeError(f"none of {MAX_ATTEMPTS} attempts filled all {k} clusters")
-
-
-def _measure(vectors: DataFrame, k: int, settings: KMeansSettings) -> tuple:
-    clustered = _cluster(vectors, k, settings)
-    spreads = clustered.groupBy("cluster_no").agg(F.count("*"), Summarizer.variance(F.col("features"))).collect()
-    sizes = sorted((size for _, size, _ in spreads), reverse=True)
-    inertia = sum((size - 1) * float(variances.toArray().sum()) for _, size, variances in spreads)
-    return k, sum(sizes), sizes, inertia, ClusteringEvaluator(predictionCol="cluster_no").evaluate(clustered)
+    identity = F.expr("xxhash64(transform(components, x -> bigint(rint(x * 1e6)))) AS identity")
+    distinct = stored.groupBy(identity).agg(F.min("components").alias("components"), F.count("*").alias("copies"))
+    drawn = distinct.orderBy("identity").limit(max(settings.seeding_points, k)).toArrow()
+    sample = _summands(_coordinates(drawn["components"])) * drawn["copies"].to_numpy()[:, None]
+    with closing(BatchSums(stored.select("components"))) as scans:
+        yield scans, sample
+
+
+def _best_clusterings(
+    scans: BatchSums, sample: np.ndarray, counts: Sequence[int], settings: KMeansSettings
+) -> list[_Clustering]:
+    """For each count, the run that ends with the least inertia."""
+
+    def sum_all_points(moved: list[np.ndarray]) -> np.ndarray:
+        def measure(batch: pa.RecordBatch) -> np.ndarray:
+            return _cluster_sums(_summands(_coordinates(batch["components"])), moved)
+
+        return scans.total(measure, (sum(map(len, moved)), sample.shape[1]))
+
+    starts = []
+    for k in counts:
+        chance = np.random.default_rng([settings.seed, k])
+        seedings = [_seed_centres(sample, k, chance) for _ in range(settings.n_seedings)]
+        tried = _run_lloyd(partial(_cluster_sums, sample), seedings, settings.tolerance)
+        starts += [run.centres for run in tried[: settings.n_starts]]
+    runs = _run_lloyd(sum_all_points, starts, settings.tolerance)
+    return [next(run for run in runs if len(run.centres) == k) for k in counts]
+
+
+def _run_lloyd(sum_clusters, starts: list[np.ndarray], tolerance: float) -> list[_Clustering]:
+    """Advance all runs together until each has settled or would empty a cluster. The best comes first."""
+    runs, moving = {}, dict(enumerate(starts))
+    for _ in range(MAX_ITERATIONS):
+        if not moving:
+            return sorted(runs.values(), key=lambda run: run.inertias.sum())
+        all_sums = np.split(sum_clusters(list(moving.values())), np.cumsum(list(map(len, moving.values())))[:-1])
+        stepped = {number: _Clustering(moving[number], sums) for number, sums in zip(moving, all_sums, strict=True)}
+        stepped = {number: run for number, run in stepped.items() if run.sizes.all()}
+        runs |= stepped
+        moving = {number: run.means for number, run in stepped.items() if not run.is_settled(tolerance)}
+    raise RuntimeError(f"k-means did not settle in {MAX_ITERATIONS} steps")
+
+
+def _seed_centres(sample: np.ndarray, k: int, chance: np.random.Generator) -> np.ndarray:
+    """K-means++: each centre is a point drawn by its squared distance from the nearest earlier one."""
+    copies = sample[:, COUNT]
+    points, centres = sample[:, COORDINATES:] / copies[:, None], []
+    distances, odds = np.inf, copies
+    for _ in range(k):
+        centres.append(points[chance.choice(len(points), p=odds / odds.sum())])
+        distances = np.minimum(distances, ((points - centres[-1]) ** 2).sum(axis=1))
+        odds = copies * distances
+    return np.array(centres)
+
+
+def _coordinates(components: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    values = pc.list_flatten(components).to_numpy()
+    return values.reshape(len(components), len(values) // max(len(components), 1))
+
+
+def _summands(points: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.ones(len(points)), (points**2).sum(axis=1), points])
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return (points @ centres.T - (centres**2).sum(axis=1) / 2).argmax(axis=1)
+
+
+def _cluster_sums(summands: np.ndarray, runs: Sequence[np.ndarray]) -> np.ndarray:
+    points = summands[:, COORDINATES:] / summands[:, [COUNT]]
+    return np.vstack([np.eye(len(centres))[_nearest(points, centres)].T @ summands for centres in runs])
+
+
+def _silhouette_sums(clusterings: Sequence[_Clustering], batch: pa.RecordBatch) -> np.ndarray:
+    """A point's mean squared distance to a cluster is that to its mean plus its variance, so no pair is needed."""
+    points, totals = _coordinates(batch["components"]), []
+    for clustering in clusterings:
+        own = np.arange(len(points)), _nearest(points, clustering.centres)
+        to_means = np.column_stack([((points - mean) ** 2).sum(axis=1) for mean in clustering.means])
+        distances, size = to_means + clustering.inertias / clustering.sizes, clustering.sizes[own[1]]
+        inside = distances[own] * size / np.maximum(size - 1, 1)
+        distances[own] = np.inf
+        outside = distances.min(axis=1)
+        totals.append((size > 1) @ ((outside - inside) / np.maximum(inside, outside)))
+    return np.array(totals)

@@ -23,7 +23,8 @@ from nextread.sources.scratch import materialize
 ship_with_tasks(__name__)
 
 EXTRA_DIRECTIONS = 40
-MAX_SCANS = 12
+# Far more than any table has needed. Directions that have not settled by then are an error.
+MAX_SCANS = 30
 # The search ends when a scan adds less than this share to the variance that the components capture.
 # Gains shrink about tenfold from scan to scan, so far less than that is then still missing.
 MIN_IMPROVEMENT = 0.03
@@ -71,6 +72,8 @@ def _main_directions(
         before, captured = captured, np.array([variances[0], variances.sum()])
         if basis.shape[1] == n_terms or np.all(captured <= before * (1 + MIN_IMPROVEMENT)):
             break
+    else:
+        raise RuntimeError(f"the principal directions did not settle in {MAX_SCANS} scans")
     directions = basis @ rotation
     # A direction's sign is arbitrary; pointing it toward its strongest term keeps maps alike between runs.
     strongest = np.take_along_axis(directions, np.abs(directions).argmax(axis=0)[None], axis=0)

@@ -5,14 +5,16 @@ weighed against the k leaders of its list and nothing else, which is exact and l
 It also lets a very long list lie in many blocks: each of them borrows the list's leaders for a scan.
 """
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nextread.models.batch_sums import BatchSums, collect_merged
 from nextread.models.boosting import BlockCodec, Gradients
 from nextread.session import ship_with_tasks
 
@@ -20,12 +22,17 @@ ship_with_tasks(__name__)
 
 # No more lists than this are ever spread, which bounds the leaders that are collected and broadcast.
 MAX_SPREAD_LISTS = 10_000
+GAIN_SCALES = ("exponential", "linear")
 
 
 @dataclass
 class LambdaRank:
-    """Lists are the rows of one ``list_column`` value, told apart by ``row_column``. Gains are the labels."""
+    """Lists are the rows of one ``list_column`` value, told apart by ``row_column``.
 
+    ``gain`` is what a label is worth: 2^label - 1 if "exponential", itself if "linear", or its entry in a list.
+    """
+
+    gain: str | Sequence[float] = "exponential"
     list_column: str = "user_id"
     row_column: str = "read_no"
     cutoff: int = 10
@@ -35,6 +42,14 @@ class LambdaRank:
     name = "lambdarank"
     extra_fields = (("list_id", "i8"), ("row_id", "i8"), ("spread", "?"))
 
+    def gain_of(self, label: Column) -> Column:
+        if not isinstance(self.gain, str):
+            unlisted = F.raise_error(F.format_string("no gain is given for the label %s", label))
+            return F.coalesce(F.get(F.lit([float(gain) for gain in self.gain]), label.cast("int")), unlisted)
+        if self.gain not in GAIN_SCALES:
+            raise ValueError(f"unknown gain {self.gain!r}; give a list or choose from {', '.join(GAIN_SCALES)}")
+        return F.pow(F.lit(2), label) - 1 if self.gain == "exponential" else label
+
     def start_score(self, mean_label: float) -> float:
         return 0.0
 
@@ -63,7 +78,7 @@ class LambdaRank:
             held_back = [block[end:]]
         yield from held_back
 
-    def gradients(self, blocks: DataFrame, codec: BlockCodec) -> Gradients:
+    def gradients(self, blocks: BatchSums, codec: BlockCodec) -> Gradients:
         heads = _spread_list_heads(blocks, codec, self.cutoff) if self._has_spread_lists else np.zeros(0, codec.dtype)
         return partial(lambda_gradients, heads=heads, cutoff=self.cutoff)
 
@@ -117,8 +132,11 @@ def _heads(blocks: Iterable[np.ndarray], dtype: np.dtype, cutoff: int) -> np.nda
     return heads
 
 
-def _spread_list_heads(blocks: DataFrame, codec: BlockCodec, cutoff: int) -> np.ndarray:
-    per_task = blocks.mapInArrow(
-        lambda batches: codec.pack([_heads(codec.unpack(batches), codec.dtype, cutoff)]), "block binary"
-    )
-    return _heads((np.frombuffer(row.block, codec.dtype) for row in per_task.collect()), codec.dtype, cutoff)
+def _spread_list_heads(blocks: BatchSums, codec: BlockCodec, cutoff: int) -> np.ndarray:
+    def merge(reader: BlockCodec, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return reader.pack([_heads(reader.unpack(batches), reader.dtype, cutoff)])
+
+    per_task = blocks.rows.mapInArrow(partial(merge, codec), "block binary")
+    # The scores of the tasks' heads are up to date already.
+    merged = collect_merged(per_task, blocks.n_tasks, partial(merge, replace(codec, pending_trees=())))
+    return _heads((np.frombuffer(block, codec.dtype) for block in merged), codec.dtype, cutoff)

@@ -5,12 +5,8 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
-from nextread.columns import as_doubles, require_columns
+from nextread.models.scorer import Scorer
 from nextread.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -56,36 +52,29 @@ def summed_leaves(trees: Sequence[Tree], inputs: Mapping[str, np.ndarray]) -> np
 
 
 @dataclass(frozen=True)
-class Ensemble:
-    """A model whose score is the sum of one leaf from each tree. Inputs are matched by name."""
+class Ensemble(Scorer):
+    """A model whose score is the sum of one leaf from each tree.
+
+    Trees are walked over Arrow batches: as SQL, hundreds of them exceed what the JVM will compile.
+    """
 
     trees: Sequence[Tree]
     version: str = "unsaved"
 
+    kind = "trees"
+
     @property
     def input_names(self) -> list[str]:
         return sorted({node.feature for tree in self.trees for node in tree} - {None})
 
     def thresholds(self, feature: str) -> list[float]:
-        """The values, ascending, at which the model tells one value of an input from another."""
         return sorted({node.threshold for tree in self.trees for node in tree if node.feature == feature})
 
-    def score_of(self, rows: DataFrame) -> Column:
-        """The score as a column of ``rows``, which must hold every input of the model.
-
-        Trees are walked over Arrow batches: as SQL, hundreds of them exceed what the JVM will compile.
-        """
-        trees, names = self.trees, self.input_names
-        require_columns(rows, names, f"the input of model {self.version}")
-        if not names:
-            return F.lit(float(summed_leaves(trees, {})))
-
-        @F.arrow_udf(DoubleType())
-        def score(*columns: pa.Array) -> pa.Array:
-            arrays = (column.to_numpy(zero_copy_only=False) for column in columns)
-            return pa.array(summed_leaves(trees, dict(zip(names, arrays, strict=True))))
+    def predict(self, inputs: Mapping[str, np.ndarray]) -> np.ndarray:
+        return summed_leaves(self.trees, inputs)
 
-        return score(*as_doubles(names))
+    def predict_grid(self, readers: Mapping[str, np.ndarray], articles: Mapping[str, np.ndarray]) -> np.ndarray:
+        return summed_leaves(self.trees, {**readers, **articles})
 
 
 # Stands in when no model is stored: every article scores the same.

@@ -1,4 +1,6 @@
-"""The article catalogue: parsed times, categories from urls and delivered updates."""
+"""The article catalogue: parsed times, and categories from urls."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +16,11 @@ def distinct_articles(articles: DataFrame, *columns: str | Column) -> DataFrame:
     return identified.dropDuplicates(["page_id"])
 
 
-def parsed_catalogue(articles: DataFrame, layout: UrlLayout = UrlLayout()) -> DataFrame:
-    """One row per article with its url, title, parsed times, state, region and themes."""
+def parsed_catalogue(articles: DataFrame, layout: UrlLayout = UrlLayout(), keep: Sequence[str] = ()) -> DataFrame:
+    """One row per article with its url, title, parsed times, state, region and themes, and the columns ``keep``."""
     section, location, theme = F.col("section"), F.col("location"), F.col("theme")
     return (
-        distinct_articles(articles, "url", "title", "issued", "modified")
+        distinct_articles(articles, "url", "title", "issued", "modified", *keep)
         .withColumn("section", url_section(F.col("url"), layout))
         .withColumns({"location": section_location(section), "theme": section_theme(section)})
         .select(
@@ -31,6 +33,7 @@ def parsed_catalogue(articles: DataFrame, layout: UrlLayout = UrlLayout()) -> Da
             path_piece(location, 1).alias("local_region"),
             path_piece(theme, 0).alias("theme_main"),
             path_piece(theme, 1).alias("theme_sub"),
+            *keep,
         )
     )
 
@@ -40,6 +43,11 @@ def articles_read(catalogue: DataFrame, reads: DataFrame) -> DataFrame:
     return catalogue.join(reads.select("page_id").distinct(), "page_id", "left_semi")
 
 
+def articles_viewed(articles: DataFrame, views: DataFrame) -> DataFrame:
+    """The raw articles that some views name. Narrowed first, even a large catalogue is scanned but not shuffled."""
+    return articles.join(views.select(F.col("page_id").alias("page")).distinct(), "page", "left_semi")
+
+
 def newest_first() -> list[Column]:
     """Ascending sort keys: latest publication first, unknown times last, ties to the smaller page."""
     return [*nulls_last(-F.unix_seconds("issued_at")), F.col("page_id")]
@@ -48,10 +56,3 @@ def newest_first() -> list[Column]:
 def newest_articles(catalogue: DataFrame, limit: int) -> DataFrame:
     """The most recently published articles, with their ``place``."""
     return top_rows(catalogue, newest_first(), limit)
-
-
-def latest_versions(records: DataFrame) -> DataFrame:
-    """Of delivered article records, the last for each page: by arrival, file and position in the file."""
-    delivered = F.struct("arrived_at", "file_path", "record_no")
-    latest = records.where("page IS NOT NULL").groupBy("page").agg(F.max_by(F.struct("*"), delivered).alias("last"))
-    return latest.select("last.*")

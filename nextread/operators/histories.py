@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 from nextread.columns import MEASURES, require_columns
 from nextread.functions.lists import DECIMAL_NUMBER, IDENTIFIER, WHOLE_NUMBER
 from nextread.functions.times import day_period, instant_text, is_weekend, minutes_between
+from nextread.operators.articles import articles_viewed, distinct_articles
+from nextread.operators.joins import lookup
+from nextread.operators.ordering import with_sequence
+from nextread.sources.scratch import materialize
 
 # The parallel lists: the name that an element takes in a read, and what it must look like.
 LISTS = {
@@ -78,6 +82,24 @@ def typed_reads(histories: DataFrame, cold_start_threshold: int = COLD_START_THR
     )
 
 
+def timeline(user_id: str, histories: DataFrame, articles: DataFrame) -> DataFrame:
+    """One reader's reads in time order, numbered from 0, with their headlines. A rejected history gives no rows."""
+    reads = materialize(typed_reads(histories.where(F.col("user_id") == user_id)), "own-reads")
+    ordered = with_sequence(reads, ["user_id"], [F.col("read_at"), F.col("read_no")], weight=F.lit(1))
+    headlines = distinct_articles(articles_viewed(articles, reads), "title", "url", F.lit(True).alias("in_catalogue"))
+    steps = lookup(
+        ordered.withColumnRenamed("preceding", "step_no"), headlines, "page_id"
+    ).fillna({"in_catalogue": False})
+    read = ("read_no", "page_id", "read_at", "minutes_since_last", *MEASURES)
+    return steps.select("user_id", "step_no", *read, "in_catalogue", "title", "url")
+
+
+def busiest_reader(reads: DataFrame) -> str | None:
+    """The reader with the most reads, ties to the smaller id; None without reads."""
+    busiest = reads.groupBy("user_id").count().orderBy(F.desc("count"), "user_id").first()
+    return busiest and busiest.user_id
+
+
 def lenient_reads(histories: DataFrame, separator: str = ", ") -> DataFrame:
     """Every list position of every history, damaged or not; what is missing or unreadable is null."""
     lists = distinct_histories(histories).select(

@@ -18,9 +18,9 @@ def true_reads(holdout: DataFrame) -> DataFrame:
     return holdout.where("user_id IS NOT NULL").select("user_id", pages).distinct()
 
 
-def ground_truth(holdout: DataFrame) -> DataFrame:
-    """Each reader's sorted set of pages. Repeats are removed by reader and page before it is gathered."""
-    pages = true_reads(holdout).groupBy("user_id").agg(F.sort_array(F.collect_list("page_id")).alias("true_pages"))
+def ground_truth(reads: DataFrame) -> DataFrame:
+    """The ``true_reads`` of each reader as one sorted array, for reports. The measures work without gathering them."""
+    pages = reads.groupBy("user_id").agg(F.sort_array(F.collect_list("page_id")).alias("true_pages"))
     return pages.withColumn("n_pages", F.size("true_pages"))
 
 

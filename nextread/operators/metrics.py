@@ -1,19 +1,21 @@
 """Ranking quality: NDCG of scored rows, and hit rates of recommended lists."""
 
 import math
-from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import accumulate, islice
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from nextread.models.trees import Ensemble
+from nextread.models.scorer import Scorer
 from nextread.operators.holdout import ground_truth, true_reads
 from nextread.operators.joins import lookup
-from nextread.operators.ordering import top_per_group
-from nextread.sources.scratch import materialize, small_table
+from nextread.operators.ordering import nulls_last, top_per_group
+from nextread.operators.recommend import in_place_order
+from nextread.sources.scratch import materialize, scratch_scope, small_table
 
 NDCG_CUTOFF = 10
+MODELS_AT_ONCE = 16
 
 
 def ndcg(scored: DataFrame, by: Sequence[str] = (), cutoff: int = NDCG_CUTOFF) -> DataFrame:
@@ -55,31 +57,65 @@ def ndcg(scored: DataFrame, by: Sequence[str] = (), cutoff: int = NDCG_CUTOFF) -
     )
 
 
-def compare_models(rows: DataFrame, models: Sequence[Ensemble]) -> DataFrame:
-    """Per model: its mean score, its NDCG over all rows and the mean of its NDCG per reader."""
-    versions = [model.version for model in models]
-    scores = rows.select("user_id", "target", *(model.score_of(rows).alias(model.version) for model in models))
-    scored = materialize(scores, "model-scores").unpivot(["user_id", "target"], versions, "model", "score")
-    measures = (
-        scored.groupBy("model").agg(F.avg("score").alias("mean_score")),
-        ndcg(scored, ["model"]).select("model", "ndcg"),
-        ndcg(scored, ["model", "user_id"]).groupBy("model").agg(F.avg("ndcg").alias("mean_reader_ndcg")),
+def compare_models(rows: DataFrame, models: Iterable[Scorer]) -> DataFrame:
+    """Per model: its mean score, its NDCG over all rows and the mean of its NDCG per reader.
+
+    Models are loaded and scored a few at a time, so there may be any number of them.
+    """
+    models = iter(models)
+    groups = iter(lambda: list(islice(models, MODELS_AT_ONCE)), [])
+    reports = [row for group in groups for row in _compare_group(rows, group)]
+    return small_table(
+        rows.sparkSession, reports, "model string, mean_score double, ndcg double, mean_reader_ndcg double"
     )
-    report = small_table(rows.sparkSession, [(version,) for version in versions], "model string")
-    for measure in measures:
-        report = report.join(F.broadcast(measure), "model", "left")
-    return report.fillna({"ndcg": 0.0})
 
 
-def hit_details(holdout: DataFrame, recommendations: DataFrame) -> DataFrame:
-    """Per validation reader: the true pages, the recommended pages in order, and whether they meet."""
+def grade_lists(
+    lists: DataFrame, submissions: Sequence[str], labels: DataFrame, cutoff: int = NDCG_CUTOFF
+) -> DataFrame:
+    """NDCG at the cutoff of each ``submission``'s list for every reader with labels, even one who got no list.
+
+    A page's gain is its highest ``relevance`` for the reader. A page that is listed twice gains only at its first
+    place.
+    """
+    keys = ["user_id", "page_id"]
+    gains = labels.dropna(subset=keys).groupBy(*keys).agg(F.max("relevance").alias("gain"))
+    discounted = F.sum(F.col("gain") / F.log2(F.col("place") + 1))
+    best = top_per_group(gains, ["user_id"], [*nulls_last(-F.col("gain")), F.col("page_id")], cutoff)
+    ideals = best.groupBy("user_id").agg(discounted.alias("ideal_dcg"))
+    listed = (
+        lists.where(F.col("place") <= cutoff)
+        .groupBy("submission", "user_id", "page_id")
+        .agg(F.min("place").alias("place"))
+        .join(gains, keys, "left")
+        .groupBy("submission", "user_id")
+        .agg(
+            F.count("*").cast("int").alias("n_listed"),
+            F.count("gain").cast("int").alias("n_relevant"),
+            discounted.alias("dcg"),
+        )
+    )
+    graded = ideals.withColumn(
+        "submission", F.explode(F.lit(list(submissions)))
+    ).join(listed, ["submission", "user_id"], "left")
+    ratio = F.least(F.coalesce(F.try_divide("dcg", "ideal_dcg"), F.lit(0.0)), F.lit(1.0))
+    return graded.fillna(0).select(*listed.columns, "ideal_dcg", ratio.alias("ndcg"))
+
+
+def hit_flags(reads: DataFrame, recommendations: DataFrame) -> DataFrame:
+    """Per reader of the ``true_reads``, whether one of them was recommended. No pages are gathered for this."""
+    shown = recommendations.select("user_id", "page_id", F.lit(True).alias("hit"))
+    return reads.join(shown, ["user_id", "page_id"], "left").groupBy("user_id").agg((F.count("hit") > 0).alias("hit"))
+
+
+def hit_details(reads: DataFrame, recommendations: DataFrame) -> DataFrame:
+    """Per reader of the ``true_reads``: those pages, the recommended pages in order, and whether they meet."""
     lists = recommendations.groupBy("user_id").agg(
-        F.sort_array(F.collect_list(F.struct("place", "page_id"))).getField("page_id").alias("pages"),
-        F.bool_or("cold_start").alias("cold_start"),
+        in_place_order("page_id").alias("pages"), F.bool_or("cold_start").alias("cold_start")
     )
     recommended = F.coalesce("pages", F.array())
     return (
-        ground_truth(holdout)
+        ground_truth(reads)
         .join(lists, "user_id", "left")
         .select(
             "user_id",
@@ -107,6 +143,22 @@ def list_hit_rates(holdout: DataFrame, lists: Mapping[str, DataFrame]) -> DataFr
     return readers.agg(rates.alias("rates")).select(F.inline("rates"))
 
 
+@scratch_scope()
+def _compare_group(rows: DataFrame, models: Sequence[Scorer]) -> list[Row]:
+    versions = [model.version for model in models]
+    scores = rows.select("user_id", "target", *(model.score_of(rows).alias(model.version) for model in models))
+    scored = materialize(scores, "model-scores").unpivot(["user_id", "target"], versions, "model", "score")
+    measures = (
+        scored.groupBy("model").agg(F.avg("score").alias("mean_score")),
+        ndcg(scored, ["model"]).select("model", "ndcg"),
+        ndcg(scored, ["model", "user_id"]).groupBy("model").agg(F.avg("ndcg").alias("mean_reader_ndcg")),
+    )
+    report = small_table(rows.sparkSession, [(version,) for version in versions], "model string")
+    for measure in measures:
+        report = report.join(F.broadcast(measure), "model", "left")
+    return report.fillna({"ndcg": 0.0}).collect()
+
+
 def _hit_counts(hit: str) -> list[Column]:
     readers, hits = F.count("*"), F.count_if(hit)
     rate = F.coalesce(F.try_divide(hits, readers), F.lit(0.0))

@@ -1,14 +1,15 @@
 """Exact top lists for all readers, without scoring readers against articles.
 
-A tree model sees a reader only through comparisons with its thresholds. Readers who fall between the same
-thresholds form a segment and get the same score for every article. There are few segments, never more
-than the model has threshold combinations, so each article is scored once per segment, each segment's list
-is ranked once, and readers look their list up. The work grows with readers plus articles.
+Readers whom the model cannot tell apart form a segment and get the same score for every article. A tree model sees a
+reader only through comparisons with its thresholds; any other sees three inputs of a few values each. So there are few
+segments. Each article is scored once per segment, each segment's list is ranked only as deep as its own readers need,
+and readers look their list up. The work grows with readers plus articles.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from functools import cached_property, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextread.columns import DISPLAY_COLUMNS, READER_INPUTS, as_doubles, require_columns
-from nextread.models.trees import Ensemble, Tree, summed_leaves
+from nextread.models.scorer import Scorer
 from nextread.operators.articles import newest_articles
 from nextread.operators.joins import lookup
 from nextread.operators.ordering import top_per_group
 from nextread.operators.unread import places_to_try
 from nextread.session import run_together, ship_with_tasks
-from nextread.sources.scratch import materialize
+from nextread.sources.scratch import current_scope, materialize
 
 ship_with_tasks(__name__)
 
@@ -31,9 +32,23 @@ MIN_SCORE = 15.0
 # An unknown id of this length is a new reader; a shorter one is a mistake of the caller.
 READER_ID_LENGTH = 64
 NEW_READER_SEGMENT = -1
+# Segments travel with every scoring task.
+MAX_SEGMENTS = 100_000
 SHORT_LIST = 100
 # Scores computed at once: few enough to stay in the processor's cache.
 SCORES_PER_CHUNK = 32_768
+# A task hands on its running lists when they alone are this long.
+MAX_CONTENDERS_HELD = 1_000_000
+
+
+class Reach(NamedTuple):
+    """How far a segment's list must go: to this depth, or down to this score if that comes first."""
+
+    depth: int
+    min_score: float
+
+    def widened(self, other: "Reach") -> "Reach":
+        return Reach(max(self.depth, other.depth), min(self.min_score, other.min_score))
 
 
 def is_reader_id(user_id: Column) -> Column:
@@ -43,104 +58,131 @@ def is_reader_id(user_id: Column) -> Column:
 class Recommender:
     """Recommends ``candidates`` by a model to the known ``readers``, and the newest ones to new readers."""
 
-    def __init__(self, readers: DataFrame, candidates: DataFrame, model: Ensemble):
+    def __init__(self, readers: DataFrame, candidates: DataFrame, model: Scorer):
         self.model = model
-        self._thresholds = {name: model.thresholds(name) for name in READER_INPUTS}
         self._article_inputs = [name for name in model.input_names if name not in READER_INPUTS]
         require_columns(readers, ("user_id", *READER_INPUTS), "the reader inputs")
         require_columns(candidates, ("page_id", *self._article_inputs, *DISPLAY_COLUMNS), "the article inputs")
-        sides = {"reader-segments": readers.select("user_id", self._segment()), "candidates": candidates}
+        stand_ins = readers.select("user_id", *map(self._stand_in, READER_INPUTS))
+        segment = F.shiftrightunsigned(F.xxhash64(*READER_INPUTS), 1)
+        sides = {"reader-segments": stand_ins.withColumn("segment", segment), "candidates": candidates}
         stored = run_together(readers.sparkSession, {name: partial(materialize, sides[name], name) for name in sides})
-        self._segment_of_reader, self._candidates = stored.values()
+        self._stand_ins, self._candidates = stored.values()
+        self._segment_of_reader = self._stand_ins.select("user_id", "segment")
+        self._scope = current_scope()
         self._lists: DataFrame | None = None
-        self._lists_depth = -1
+        self._reaches: dict[int, Reach] = {}
 
     def recommend(self, users: DataFrame, length: int = LIST_LENGTH, min_score: float = MIN_SCORE) -> DataFrame:
         """One row per place of each ``user_id``'s list."""
         wishes = users.withColumns({"max_results": F.lit(length), "min_score": F.lit(min_score)})
-        lists = self.fulfil(wishes, length)
+        reaches = dict.fromkeys([*self._segments, NEW_READER_SEGMENT], Reach(length, min_score))
+        lists = self._look_up(self._with_segment(wishes), reaches)
         return lists.select("user_id", "place", "page_id", "score", "cold_start", *DISPLAY_COLUMNS)
 
-    def fulfil(self, wishes: DataFrame, longest: int) -> DataFrame:
+    def fulfil(self, wishes: DataFrame) -> DataFrame:
         """One row per place for rows that each state ``user_id``, ``max_results`` and ``min_score``.
 
-        ``longest`` is the highest ``max_results``. The minimum score does not apply to new readers.
+        The minimum score does not apply to new readers. ``wishes`` is scanned twice.
         """
-        depth = self._reachable(longest)
-        segment = F.coalesce("segment", F.when(is_reader_id(F.col("user_id")), NEW_READER_SEGMENT))
-        places = (
-            lookup(wishes, self._segment_of_reader, "user_id")
-            .withColumns({"segment": segment, "length": F.least("max_results", F.lit(depth))})
-            .where(F.col("segment").isNotNull() & (F.col("length") > 0))
-            .withColumn("place", F.explode(F.sequence(F.lit(1), "length")))
-        )
-        return (
-            lookup(places, self._display_lists(depth), ["segment", "place"], "inner")
-            .withColumn("cold_start", F.col("segment") == NEW_READER_SEGMENT)
-            .where(F.col("cold_start") | (F.col("score") >= F.col("min_score")))
-            .drop("segment", "length")
-        )
+        wishes = self._with_segment(wishes)
+        widest = wishes.groupBy("segment").agg(F.max("max_results"), F.min("min_score")).collect()
+        return self._look_up(wishes, {segment: Reach(depth, min_score) for segment, depth, min_score in widest})
 
     def recommend_unread(self, reads: DataFrame, length: int = LIST_LENGTH, min_score: float = MIN_SCORE) -> DataFrame:
         """Each known reader's best articles among those not in ``reads``, however many those are.
 
-        Someone with n reads finds a full list within the first n + ``length`` places of the segment's.
+        Nearly everyone finds them in a short list. Someone with n reads who does not, finds them within n + ``length``
+        places, and only the segments of such readers are ranked deeper.
         """
-        reach = reads.groupBy("user_id").agg((F.count("*") + length).alias("reach"))
-        depth = self._reachable(reach.agg(F.max("reach")).first()[0] or length)
-        lists = materialize(self._ranked_lists(depth, min_score), "segment-lists")
-        readers = self._segment_of_reader.join(reach, "user_id")
-        read_places = lookup(
-            lookup(reads.select("user_id", "page_id"), readers, "user_id", "inner"),
-            lists.select("segment", "page_id", "place"),
-            ["segment", "page_id"],
-            "inner",
-        ).where(F.col("place") <= F.col("reach"))
-        tried = places_to_try(
-            read_places.unionByName(self._segment_of_reader, allowMissingColumns=True), ["user_id", "segment"], length
+        reads = reads.select("user_id", "page_id")
+        shallow = Reach(SHORT_LIST + length, min_score)
+        lists = materialize(self._ranked_lists(dict.fromkeys(self._segments, shallow)), "segment-lists")
+        found = materialize(_first_unread(self._segment_of_reader, reads, lists, length), "unread-lists")
+        cut_segments = [row.segment for row in lists.where(F.col("place") == shallow.depth).collect()]
+        served = found.where(F.col("place") == length)
+        wanting = self._segment_of_reader.where(
+            F.col("segment").isin(cut_segments)
+        ).join(served, "user_id", "left_anti")
+        if length < 1 or wanting.isEmpty():
+            return found
+        wanting = materialize(wanting.join(reads.groupBy("user_id").count(), "user_id"), "avid-readers")
+        most_reads = wanting.groupBy("segment").agg(F.max("count")).collect()
+        deep = self._ranked_lists({segment: Reach(n_reads + length, min_score) for segment, n_reads in most_reads})
+        found_deeper = _first_unread(wanting.drop("count"), reads, materialize(deep, "segment-lists"), length)
+        return found.join(wanting, "user_id", "left_anti").unionByName(found_deeper)
+
+    def contenders(self, reaches: Mapping[int, Reach]) -> DataFrame:
+        """What the scoring tasks hand in: for each of the given segments, the best articles of each task."""
+        segments = np.array(list(reaches), np.int64)
+        stand_ins = np.array([self._segments[segment] for segment in reaches]).reshape(-1, len(READER_INPUTS))
+        depths, min_scores = np.array(list(reaches.values()), np.float64).reshape(-1, 2).T
+        readers = {name: stand_ins[:, [at]] for at, name in enumerate(READER_INPUTS)}
+        inputs = self._candidates.select("page_id", *as_doubles(self._article_inputs))
+        return inputs.mapInArrow(
+            partial(_contenders, self.model, readers, segments, depths.astype(np.int64), min_scores),
+            "segment bigint, page_id string, score double, depth bigint",
+        )
+
+    def _stand_in(self, name: str) -> Column:
+        """A value of a reader input that scores like the reader's own, and is the same for a whole segment."""
+        value, thresholds = F.col(name).cast("double"), self.model.thresholds(name)
+        if thresholds == []:
+            return F.lit(0.0).alias(name)
+        if thresholds:
+            cuts = ", ".join(f"double('{cut!r}')" for cut in (*thresholds, math.inf))
+            value = F.expr(f"array_min(filter(array({cuts}), cut -> cut >= double({name})))")
+        return F.coalesce(value, F.lit(math.nan)).alias(name)
+
+    @cached_property
+    def _segments(self) -> dict[int, list[float]]:
+        """The segments that have readers, with the inputs of their stand-ins."""
+        rows = self._stand_ins.select("segment", *READER_INPUTS).distinct().limit(MAX_SEGMENTS + 1).collect()
+        if len(rows) > MAX_SEGMENTS:
+            raise ValueError(f"model {self.model.version} tells more than {MAX_SEGMENTS} kinds of reader apart")
+        return {segment: inputs for segment, *inputs in rows}
+
+    def _with_segment(self, wishes: DataFrame) -> DataFrame:
+        segment = F.coalesce("segment", F.when(is_reader_id(F.col("user_id")), NEW_READER_SEGMENT))
+        known = lookup(wishes, self._segment_of_reader, "user_id").withColumn("segment", segment)
+        return known.where("segment IS NOT NULL AND max_results > 0")
+
+    def _look_up(self, wishes: DataFrame, reaches: Mapping[int, Reach]) -> DataFrame:
+        """Join wishes to the shelves of their lists, so that a very long list is put together by many tasks."""
+        length = F.least("max_results", F.lit(self._reachable(max([1, *(reach.depth for reach in reaches.values())]))))
+        visits = wishes.withColumn("shelf", F.explode(F.sequence(F.lit(0), _shelf(length))))
+        return (
+            visits.join(self._display_lists(reaches).withColumn("shelf", _shelf(F.col("place"))), ["segment", "shelf"])
+            .withColumn("cold_start", F.col("segment") == NEW_READER_SEGMENT)
+            .where("place <= max_results AND (cold_start OR score >= min_score)")
+            .drop("segment", "shelf")
         )
-        unread = lookup(tried.where(~F.col("is_read")), lists, ["segment", "place"], "inner")
-        best = top_per_group(unread.withColumnRenamed("place", "listed_at"), ["user_id"], [F.col("listed_at")], length)
-        return best.select("user_id", "place", "page_id", "score")
 
     def _reachable(self, depth: int) -> int:
         """No list is longer than the candidates, which is worth finding out only for a long one."""
-        return depth if depth <= SHORT_LIST else min(depth, self._candidates.count())
-
-    def _segment(self) -> Column:
-        """A number whose digits are, for each reader input, how many thresholds lie below it."""
-        segment = F.lit(0).cast("bigint")
-        for name, thresholds in self._thresholds.items():
-            cuts = ", ".join(f"double('{cut!r}')" for cut in thresholds)
-            n_below = F.expr(f"size(filter(array({cuts}), cut -> cut < double({name})))")
-            digit = F.when(F.col(name).isNull(), len(thresholds) + 1).otherwise(n_below)
-            segment = segment * (len(thresholds) + 2) + digit
-        return segment.alias("segment")
+        return depth if depth <= SHORT_LIST else min(depth, max(self._n_candidates, 1))
 
     @cached_property
-    def _segments(self) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-        """The segments that have readers, and for each the inputs of a stand-in who scores like them all."""
-        numbers = self._segment_of_reader.select("segment").distinct().toArrow()["segment"].to_numpy()
-        stand_ins = {name: np.array([*cuts, math.inf, math.nan]) for name, cuts in self._thresholds.items()}
-        digits = np.unravel_index(numbers, [len(values) for values in stand_ins.values()])
-        return numbers, {name: stand_ins[name][digit, None] for name, digit in zip(stand_ins, digits, strict=True)}
-
-    def _ranked_lists(self, depth: int, min_score: float = -math.inf) -> DataFrame:
-        """The best ``depth`` articles of each segment, ties to the smaller page."""
-        inputs = self._candidates.select("page_id", *as_doubles(self._article_inputs))
-        contenders = inputs.mapInArrow(
-            partial(_contenders, self.model.trees, *self._segments, depth, min_score),
-            "segment bigint, page_id string, score double",
-        )
-        return top_per_group(contenders, ["segment"], [-F.col("score"), F.col("page_id")], depth)
+    def _n_candidates(self) -> int:
+        return self._candidates.count()
 
-    def _display_lists(self, depth: int) -> DataFrame:
-        """All lists with their display columns. They are stored, and ranked again only to go deeper."""
-        if self._lists is None or depth > self._lists_depth:
+    def _ranked_lists(self, reaches: Mapping[int, Reach]) -> DataFrame:
+        """The best articles of each of the given segments, ties to the smaller page."""
+        deepest = self._reachable(max([0, *(reach.depth for reach in reaches.values())]))
+        ranked = top_per_group(self.contenders(reaches), ["segment"], [-F.col("score"), F.col("page_id")], deepest)
+        return ranked.where("place <= depth").drop("depth")
+
+    def _display_lists(self, reaches: Mapping[int, Reach]) -> DataFrame:
+        """The lists with their display columns. They last as long as the recommender, or until one must go further."""
+        wider = {segment: reach.widened(self._reaches.get(segment, reach)) for segment, reach in reaches.items()}
+        if self._lists is None or not wider.items() <= self._reaches.items():
+            self._reaches |= wider
+            scored = dict(self._reaches)
+            n_newest = self._reachable(scored.pop(NEW_READER_SEGMENT, Reach(0, 0)).depth)
             display = self._candidates.select("page_id", *DISPLAY_COLUMNS)
-            newest = newest_articles(display, depth).withColumn("segment", F.lit(NEW_READER_SEGMENT))
-            lists = self._ranked_lists(depth).join(display, "page_id").unionByName(newest, allowMissingColumns=True)
-            self._lists, self._lists_depth = materialize(lists, "segment-lists"), depth
+            newest = newest_articles(display, n_newest).withColumn("segment", F.lit(NEW_READER_SEGMENT))
+            lists = self._ranked_lists(scored).join(display, "page_id").unionByName(newest, allowMissingColumns=True)
+            self._lists = self._scope.run(materialize, lists, "segment-lists")
         return self._lists
 
 
@@ -158,21 +200,66 @@ def newest_for_new_readers(
     return lookup(places, newest_articles(catalogue.select("page_id", *DISPLAY_COLUMNS), length), "place", "inner")
 
 
+def in_place_order(column: str) -> Column:
+    """An aggregate: a column of a list's rows as an array, nulls included."""
+    return F.sort_array(F.collect_list(F.struct("place", column))).getField(column)
+
+
+def _shelf(place: Column) -> Column:
+    """The first shelf holds a list of the usual length. A list of n places lies on about √n shelves of up to √n."""
+    return F.sqrt((place - 1) / LIST_LENGTH).cast("int")
+
+
+def _first_unread(readers: DataFrame, reads: DataFrame, lists: DataFrame, length: int) -> DataFrame:
+    """For each of the readers, the first ``length`` articles of the segment's list that are not in ``reads``."""
+    read_places = lookup(
+        lookup(
+            reads, readers, "user_id", "inner"
+        ), lists.select("segment", "page_id", "place"), ["segment", "page_id"], "inner"
+    )
+    tried = places_to_try(read_places.unionByName(readers, allowMissingColumns=True), ["user_id", "segment"], length)
+    unread = lookup(tried.where(~F.col("is_read")), lists, ["segment", "place"], "inner")
+    best = top_per_group(unread.withColumnRenamed("place", "listed_at"), ["user_id"], [F.col("listed_at")], length)
+    return best.select("user_id", "place", "page_id", "score")
+
+
 def _contenders(
-    trees: Sequence[Tree],
+    model: Scorer,
+    readers: Mapping[str, np.ndarray],
     segments: np.ndarray,
-    stand_ins: Mapping[str, np.ndarray],
-    depth: int,
-    min_score: float,
+    depths: np.ndarray,
+    min_scores: np.ndarray,
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Score a task's articles for every segment, passing on those that ``depth`` others do not beat."""
+    """Score a task's articles for every segment, keeping a running list of each segment's best."""
+    bars = np.where(depths > 0, min_scores, np.inf)
+
+    def best_of(held: list[pa.Table]) -> pa.Table:
+        order = [("row", "ascending"), ("score", "descending"), ("page_id", "ascending")]
+        table = pa.concat_tables(held).sort_by(order)
+        rows = table["row"].to_numpy()
+        places = np.arange(1, len(rows) + 1) - rows.searchsorted(rows)
+        is_last = places == depths[rows]
+        bars[rows[is_last]] = table["score"].to_numpy()[is_last]
+        return table.filter(places <= depths[rows])
+
+    def hand_in(best: pa.Table) -> list[pa.RecordBatch]:
+        rows = best["row"].to_numpy()
+        columns = {"segment": segments[rows], "page_id": best["page_id"], "score": best["score"], "depth": depths[rows]}
+        return pa.table(columns).to_batches()
+
     chunk_rows = max(SCORES_PER_CHUNK // max(len(segments), 1), 1)
+    held, n_held, n_best = [], 0, 0
     for chunk in (batch.slice(at, chunk_rows) for batch in batches for at in range(0, len(batch), chunk_rows)):
         articles = {name: chunk[name].to_numpy(zero_copy_only=False) for name in chunk.schema.names[1:]}
-        scores = np.broadcast_to(summed_leaves(trees, {**stand_ins, **articles}), (len(segments), len(chunk)))
-        bar = np.partition(scores, -depth)[:, [-depth]] if 0 < depth < len(chunk) else min_score
-        segment, article = np.nonzero(scores >= np.maximum(bar, min_score))
-        yield pa.record_batch(
-            {"segment": segments[segment], "page_id": chunk["page_id"].take(article), "score": scores[segment, article]}
-        )
+        scores = np.broadcast_to(model.predict_grid(readers, articles), (len(segments), len(chunk)))
+        row, article = np.nonzero(scores >= bars[:, None])
+        held.append(pa.table({"row": row, "page_id": chunk["page_id"].take(article), "score": scores[row, article]}))
+        n_held += len(row)
+        if n_held >= 2 * n_best:
+            held = [best_of(held)]
+            if len(held[0]) > MAX_CONTENDERS_HELD:
+                yield from hand_in(held.pop())
+            n_held = n_best = sum(map(len, held))
+    if held:
+        yield from hand_in(best_of(held))

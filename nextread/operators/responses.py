@@ -1,63 +1,52 @@
-"""Responses to recommendation requests, each of which may state its own list length and minimum score."""
+"""Responses to recommendation requests, each of which may state its own list length and minimum score.
+
+A response is one header row and a line for each article, so that no row grows with the length of a list.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextread.functions.times import DATE_FORMAT, TIME_FORMAT
-from nextread.operators.recommend import LIST_LENGTH, Recommender
+from nextread.operators.recommend import LIST_LENGTH, Recommender, in_place_order
 
 # What applies when a request does not say.
 REQUEST_DEFAULTS = {"max_results": LIST_LENGTH, "min_score": 0.3}
 SCORE_DECIMALS = 2
-RESPONSE_SCHEMA = """
-    request_id bigint, user_id string, model_version string, cold_start boolean,
-    recommendations array<struct<
-        place int, page_id string, score double, title string, url string, issued_date string, issued_time string
-    >>
+HEADER_SCHEMA = "request_id bigint, user_id string, model_version string, cold_start boolean, best_score double"
+LINE_SCHEMA = """
+    request_id bigint, place int, user_id string, page_id string, score double, cold_start boolean,
+    title string, url string, issued_date string, issued_time string
 """
 
 
-def respond(requests: DataFrame, recommender: Recommender) -> DataFrame:
-    """Exactly one response per ``request_id``, with its ``recommendations`` in order; they may be none."""
+def response_lines(requests: DataFrame, recommender: Recommender) -> DataFrame:
+    """One row per request and recommended article. No ``request_id`` may be repeated."""
     wishes = requests.select("request_id", "user_id", *REQUEST_DEFAULTS).fillna(REQUEST_DEFAULTS)
-    longest = wishes.agg(F.max("max_results")).first()[0] or 0
-    wishes = wishes.distinct()
-    item = F.struct(
+    return recommender.fulfil(wishes).select(
+        "request_id",
         "place",
+        "user_id",
         "page_id",
         F.bround("score", SCORE_DECIMALS).alias("score"),
+        "cold_start",
         "title",
         "url",
         F.date_format("issued_at", DATE_FORMAT).alias("issued_date"),
         F.date_format("issued_at", TIME_FORMAT).alias("issued_time"),
     )
-    lists = (
-        recommender.fulfil(wishes, longest)
-        .groupBy("request_id")
-        .agg(F.bool_or("cold_start").alias("cold_start"), F.sort_array(F.collect_list(item)).alias("items"))
-    )
-    return wishes.join(lists, "request_id", "left").select(
-        "request_id",
-        "user_id",
-        F.lit(recommender.model.version).alias("model_version"),
-        F.coalesce("cold_start", F.lit(False)).alias("cold_start"),
-        F.coalesce("items", F.array()).alias("recommendations"),
-    )
 
 
-def response_lines(responses: DataFrame) -> DataFrame:
-    """One row per request and recommended article."""
-    return responses.select("request_id", "user_id", "cold_start", F.inline("recommendations")).select(
-        "request_id", "place", "user_id", "page_id", "score", "cold_start", "title", "url", "issued_date", "issued_time"
-    )
+def response_headers(requests: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row for each request, with or without lines. ``requests`` names the ``model_version`` that answered."""
+    first_lines = lines.where("place = 1").selectExpr("request_id", "cold_start", "score AS best_score")
+    headers = requests.select("request_id", "user_id", "model_version").join(first_lines, "request_id", "left")
+    return headers.fillna({"cold_start": False})
 
 
-def response_summaries(responses: DataFrame) -> DataFrame:
-    """One row per request: its pages in order and the score of the first."""
-    return responses.select(
-        "request_id",
-        "user_id",
-        F.col("recommendations.page_id").alias("page_ids"),
-        "cold_start",
-        F.get("recommendations.score", 0).alias("best_score"),
+def response_summaries(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """The headers with the ``page_ids`` of their lines in order."""
+    pages = lines.groupBy("request_id").agg(in_place_order("page_id").alias("page_ids"))
+    page_ids = F.coalesce("page_ids", F.array()).alias("page_ids")
+    return headers.join(pages, "request_id", "left").select(
+        "request_id", "user_id", "model_version", page_ids, "cold_start", "best_score"
     )

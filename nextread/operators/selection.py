@@ -1,18 +1,25 @@
 """Choosing model inputs: by their correlation with each other, or by how well they separate the target."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextread.columns import MODEL_INPUTS, as_doubles
 from nextread.operators.statistics import column_values, for_each_column
+from nextread.session import ship_with_tasks
 from nextread.sources.scratch import small_table
 
+ship_with_tasks(__name__)
+
 METHODS = ("correlation", "univariate")
 MAX_CORRELATION = 0.9
 BEST_INPUTS = 10
+PAIR_SUMS = ("n", "xy", "x", "xx", "min_x", "max_x", "y", "yy", "min_y", "max_y")
 
 
 def pairwise_correlations(
@@ -23,16 +30,23 @@ def pairwise_correlations(
     ``second_dropped`` says whether the later input exceeds the threshold with any earlier one.
     """
     pairs = list(enumerate(combinations(inputs, 2)))
-    cells = ", ".join(f"struct({number} AS pair_no, `{x}` AS x, `{y}` AS y)" for number, (x, y) in pairs)
     numbers = rows.select(*as_doubles(inputs))
+    # Products of centred values lose no digits to a large mean.
+    centres = np.array(numbers.agg(*map(F.avg, inputs)).fillna(0.0).first())
+    n, x, y = F.sum("n"), F.sum("x"), F.sum("y")
+    spreads = (n * F.sum("xx") - x * x) * (n * F.sum("yy") - y * y)
+    correlation = F.try_divide(n * F.sum("xy") - x * y, F.sqrt(spreads))
     # Rounding can leave a constant column a tiny variance, so its extremes decide.
-    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    correlation = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    varies = (F.min("min_x") < F.max("max_x")) & (F.min("min_y") < F.max("max_y"))
     measured = (
-        numbers.selectExpr(f"inline(array({cells}))")
-        .dropna()
+        numbers.mapInArrow(
+            partial(_pair_sums, centres), f"pair_no int, {', '.join(f'{name} double' for name in PAIR_SUMS)}"
+        )
         .groupBy("pair_no")
-        .agg(F.count("*").alias("n_rows"), F.when(varies, F.abs(correlation)).alias("abs_correlation"))
+        .agg(
+            n.cast("bigint").alias("n_rows"),
+            F.when(varies, F.least(F.abs(correlation), F.lit(1.0))).alias("abs_correlation"),
+        )
     )
     names = small_table(
         rows.sparkSession,
@@ -99,3 +113,20 @@ def select_inputs(
         raise ValueError(f"unknown selection method {method!r}; choose from {', '.join(METHODS)}")
     kept = [name for name in inputs if name not in dropped]
     return small_table(rows.sparkSession, findings, report.schema), rows.select(*kept, label)
+
+
+def _pair_sums(centres: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row of ``PAIR_SUMS`` per batch and pair of columns, from matrix products that mask the nulls."""
+    first, second = np.triu_indices(len(centres), 1)
+    for batch in batches:
+        values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        present = ~np.isnan(values)
+        mask, centred = present.astype(np.float64), np.nan_to_num(values - centres[:, None])
+        lows, highs = (
+            np.array([extreme.reduce(values[:, other], axis=1, initial=start) for other in present]).T
+            for extreme, start in ((np.fmin, np.inf), (np.fmax, -np.inf))
+        )
+        one_sided = [centred @ mask.T, centred**2 @ mask.T, lows, highs]
+        matrices = [mask @ mask.T, centred @ centred.T, *one_sided, *(matrix.T for matrix in one_sided)]
+        sums = {name: matrix[first, second] for name, matrix in zip(PAIR_SUMS, matrices, strict=True)}
+        yield pa.record_batch({"pair_no": np.arange(len(first), dtype=np.int32), **sums})

@@ -1,31 +1,44 @@
-"""The evaluation jobs: hit rate on the validation file, NDCG on the test set, and the files for baselines."""
+"""The evaluation jobs: hit rate on the validation file, NDCG on the test set, and submissions with their labels."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Mapping
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextread.operators.holdout import holdout_readers, relevance_labels
-from nextread.operators.metrics import NDCG_CUTOFF, hit_details, ndcg
+from nextread.operators.holdout import holdout_readers, relevance_labels, true_reads
+from nextread.operators.metrics import NDCG_CUTOFF, grade_lists, hit_flags, ndcg
+from nextread.operators.ordering import with_places
 from nextread.operators.popularity import MOST_READ, own_favourites
 from nextread.operators.recommend import LIST_LENGTH, MIN_SCORE
 from nextread.operators.sampling import sample_by_count
+from nextread.plans.ingest import CsvSource, Headers, convert_csv_inputs
 from nextread.plans.prediction import load_recommender
 from nextread.plans.training import scored_test_set
-from nextread.sources.csv_tables import read_csv, write_csv
+from nextread.session import run_together
+from nextread.sources.csv_files import read_sound_files
+from nextread.sources.csv_tables import write_csv
 from nextread.sources.model_store import CHAMPION, ModelSource, load_model
-from nextread.sources.schemas import HOLDOUT_READS
 from nextread.sources.scratch import materialize, scratch_scope
+from nextread.sources.tables import read_table
 from nextread.sources.workspace import Workspace
 
-HIT_DETAILS_TABLE = "evaluation/hit_details"
+logger = logging.getLogger(__name__)
 
+HITS_TABLE = "evaluation/hits"
+TRUE_PAGES_TABLE = "evaluation/true_pages"
+RECOMMENDED_PAGES_TABLE = "evaluation/recommended_pages"
+GRADES_TABLE = "evaluation/grades"
+MEAN_GRADES_TABLE = "evaluation/mean_grades"
+SUBMISSION_SCHEMA = "user_id string, page_id string"
+LABEL_SCHEMA = f"{SUBMISSION_SCHEMA}, relevance int"
 
-def read_holdout_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A validation CSV file of ``user_id`` and ``history``, whose printed lists span several lines.
 
-    Such a file is read from start to end by one task, so ``line_no`` rises in the order of its records.
-    """
-    lines = read_csv(spark, path, HOLDOUT_READS[1:])
-    return materialize(lines.select(F.monotonically_increasing_id().alias("line_no"), "*"), "holdout")
+def read_holdout_csv(workspace: Workspace, source: CsvSource, headers: Headers = None) -> DataFrame:
+    """Validation CSV files of ``user_id`` and ``history``, with ``line_no`` rising by path and position."""
+    data_root = convert_csv_inputs(workspace, {"holdout_reads": source}, headers)
+    return read_table(workspace.spark, data_root, "holdout_reads")
 
 
 @scratch_scope()
@@ -38,11 +51,18 @@ def run_hit_job(
     min_score: float = MIN_SCORE,
     n_readers: int | None = None,
 ) -> DataFrame:
-    """Recommend to the validation readers, or a sample of them, and write who read what was recommended."""
+    """Recommend to the validation readers, or a sample of them, and return whether each had a ``hit``.
+
+    The true and the recommended pages are written too, as one row per reader and page.
+    """
     if n_readers is not None:
         holdout = sample_by_count(holdout, n_readers)
     lists = load_recommender(workspace, models, alias).recommend(holdout_readers(holdout), length, min_score)
-    return workspace.write(HIT_DETAILS_TABLE, hit_details(holdout, lists))
+    sides = {
+        TRUE_PAGES_TABLE: true_reads(holdout),
+        RECOMMENDED_PAGES_TABLE: lists.select("user_id", "place", "page_id", "cold_start"),
+    }
+    return workspace.write(HITS_TABLE, hit_flags(*workspace.write_all(sides).values()))
 
 
 def run_ndcg_job(
@@ -66,8 +86,44 @@ def export_relevance(holdout: DataFrame, folder: str) -> DataFrame:
     return labels
 
 
+def export_submission(lists: DataFrame, folder: str) -> None:
+    """Write short lists as CSV of reader and page. Each list lies in one file, in the order of its places."""
+    write_csv(
+        lists.repartition("user_id").sortWithinPartitions("user_id", "place").select("user_id", "page_id"), folder
+    )
+
+
 def export_baseline(histories: DataFrame, holdout: DataFrame, folder: str, length: int = MOST_READ) -> DataFrame:
-    """Write each validation reader's own most read pages as CSV, in order, and return them with counts."""
+    """Write each validation reader's own most read pages as a submission, and return them with counts."""
     favourites = materialize(own_favourites(histories, holdout_readers(holdout), length), "own-favourites")
-    write_csv(favourites.sortWithinPartitions("user_id", "place").select("user_id", "page_id"), folder)
+    export_submission(favourites, folder)
     return favourites
+
+
+@scratch_scope()
+def run_grading_job(
+    workspace: Workspace,
+    submissions: Mapping[str, CsvSource],
+    labels: CsvSource,
+    headers: Headers = None,
+    cutoff: int = NDCG_CUTOFF,
+) -> DataFrame:
+    """Write the NDCG of each named CSV submission for every labelled reader, which is returned, and its mean.
+
+    A submission lists ``user_id`` and ``page_id``, each reader's best page first.
+    """
+
+    def read(source: CsvSource, schema: str) -> DataFrame:
+        # Every row of these files has a reader, so an empty field is the empty id.
+        return read_sound_files(workspace.spark, source, schema, headers).fillna({"user_id": ""})
+
+    reads = {name: partial(read, source, SUBMISSION_SCHEMA) for name, source in submissions.items()}
+    judged, *lists = run_together(workspace.spark, {None: partial(read, labels, LABEL_SCHEMA), **reads}).values()
+    named = (rows.withColumn("submission", F.lit(name)) for name, rows in zip(submissions, lists, strict=True))
+    listed = materialize(reduce(DataFrame.unionByName, named), "submissions")
+    placed = with_places(listed, ["submission", "user_id"], [F.col("file_path"), F.col("record_no")])
+    grades = workspace.write(GRADES_TABLE, grade_lists(placed, list(submissions), judged, cutoff))
+    means = workspace.write(MEAN_GRADES_TABLE, grades.groupBy("submission").agg(F.avg("ndcg").alias("mean_ndcg")))
+    for name, mean in means.collect():
+        logger.info("submission %s has a mean NDCG of %.4f", name, mean)
+    return grades

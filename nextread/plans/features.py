@@ -5,7 +5,7 @@ aggregate of it, so features and labels never have to be joined back together.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -18,17 +18,20 @@ from nextread.functions.urls import UrlLayout
 from nextread.operators.articles import articles_read, parsed_catalogue
 from nextread.operators.histories import COLD_START_THRESHOLD, rejected_histories, typed_reads
 from nextread.operators.interests import interest_profiles, publication_gaps, with_article, with_category_shares
+from nextread.operators.joins import lookup
 from nextread.operators.ordering import fair_share
 from nextread.operators.reports import stage_summary
 from nextread.operators.sampling import DEFAULT_SEED, sample_by_rate
 from nextread.operators.targets import TARGET_RANGE, EngagementWeights, engagement_score, with_scaled_target
-from nextread.plans.ingest import read_input
+from nextread.plans.ingest import merge_delivery, stored_table
 from nextread.session import run_together
 from nextread.sources.scratch import materialize, scratch_scope
-from nextread.sources.workspace import Workspace
+from nextread.sources.tables import read_checked_table
+from nextread.sources.workspace import MissingTableError, Workspace
 
 logger = logging.getLogger(__name__)
 
+FEATURE_INPUTS = ("reader_histories", "articles")
 READER_CONTEXT = ("user_type", "history_size", "cold_start", "is_weekend", "day_period")
 
 
@@ -136,13 +139,38 @@ def write_profiles(workspace: Workspace, article_reads: DataFrame, categories: S
     return profiles
 
 
+def run_feature_job(data_root: str, workspace: Workspace, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
+    """``write_feature_tables`` for the Parquet tables of a data root. ``convert_csv_inputs`` makes one from CSV."""
+    histories, articles = (read_checked_table(workspace.spark, data_root, name) for name in FEATURE_INPUTS)
+    return write_feature_tables(histories, articles, workspace, settings)
+
+
+def run_refresh_job(
+    workspace: Workspace, deliveries: Mapping[str, DataFrame], settings: FeatureSettings = FeatureSettings()
+) -> DataFrame:
+    """Merge parsed deliveries, by table name, into the stored histories and catalogue, and rebuild the features.
+
+    Targets are scaled over all reads, and a new article changes the shares of everyone who read it, so every table is
+    written anew. Returns the final one, with the files that each row's history and article came in, if any. Merging a
+    delivery again changes nothing, so a stopped refresh is completed by running it again.
+    """
+    merges = {table: partial(merge_delivery, workspace, parsed, table) for table, parsed in deliveries.items()}
+    run_together(workspace.spark, merges)
+    stored = [stored_table(workspace, table) for table in FEATURE_INPUTS]
+    if missing := [table.folder for table in stored if not table.batches()]:
+        raise MissingTableError(f"nothing is stored in {', '.join(missing)}")
+    histories, articles = (table.read() for table in stored)
+    final = write_feature_tables(histories, articles, workspace, settings)
+    history_files = histories.where("file_path IS NOT NULL").selectExpr("user_id", "file_path AS history_file")
+    article_files = articles.where("file_path IS NOT NULL").selectExpr("page AS page_id", "file_path AS article_file")
+    return lookup(lookup(final, history_files, "user_id"), article_files, "page_id")
+
+
 @scratch_scope()
-def run_feature_job(
-    data_root: str, workspace: Workspace, settings: FeatureSettings = FeatureSettings(), input_format: str = "parquet"
+def write_feature_tables(
+    histories: DataFrame, articles: DataFrame, workspace: Workspace, settings: FeatureSettings = FeatureSettings()
 ) -> DataFrame:
     """Write every feature table, the quarantine and the run report, and return the final table."""
-    histories = read_input(workspace, data_root, "reader_histories", input_format)
-    articles = read_input(workspace, data_root, "articles", input_format)
     sample = sample_by_rate(histories, settings.sample_rate, settings.seed)
     reads = write_reads(workspace, sample, settings.cold_start_threshold)
     plan = FeaturePlan(reads, parsed_catalogue(articles, settings.url_layout), settings)

@@ -3,10 +3,15 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from nextread.models.boosting import BoostingSettings
-from nextread.operators.metrics import hit_details, hit_rate
-from nextread.plans.features import FeatureSettings, run_feature_job
+from nextread.models.boosting import BoostedTrees
+from nextread.models.scorer import Learner
+from nextread.operators.holdout import true_reads
+from nextread.operators.metrics import hit_details, hit_flags, hit_rate
+from nextread.operators.recommend import in_place_order
+from nextread.plans.features import FEATURE_INPUTS, FeatureSettings, feature_table, run_feature_job
+from nextread.plans.ingest import CONVERTED_ROOT, CsvSource, Headers, convert_csv_inputs
 from nextread.plans.prediction import RECOMMENDATIONS_TABLE, all_readers, run_prediction_job
 from nextread.plans.training import model_store, run_training_job, run_training_set_job
 from nextread.sources.model_store import CHAMPION, ModelUnreadableError
@@ -16,6 +21,7 @@ from nextread.sources.workspace import Workspace
 logger = logging.getLogger(__name__)
 
 STAGES = ("features", "sets", "training", "prediction", "evaluation")
+RUN_INPUTS = (*FEATURE_INPUTS, "holdout_reads")
 
 
 def run_all(
@@ -23,7 +29,7 @@ def run_all(
     workspace: Workspace,
     start_at: str = STAGES[0],
     features: FeatureSettings = FeatureSettings(),
-    boosting: BoostingSettings = BoostingSettings(),
+    learner: Learner = BoostedTrees(),
 ) -> DataFrame:
     """Run the stages in order and return the written recommendations.
 
@@ -35,7 +41,7 @@ def run_all(
     jobs = {
         "features": lambda: run_feature_job(data_root, workspace, features),
         "sets": lambda: run_training_set_job(workspace),
-        "training": lambda: run_training_job(workspace, settings=boosting),
+        "training": lambda: run_training_job(workspace, learner),
         "prediction": lambda: _recommend_to_everyone(data_root, workspace),
         "evaluation": lambda: _record_hit_rate(data_root, workspace),
     }
@@ -45,6 +51,46 @@ def run_all(
     return workspace.read(RECOMMENDATIONS_TABLE)
 
 
+def run_all_from_csv(
+    histories: CsvSource,
+    articles: CsvSource,
+    validation: CsvSource,
+    workspace: Workspace,
+    headers: Headers = None,
+    start_at: str = STAGES[0],
+    features: FeatureSettings = FeatureSettings(),
+    learner: Learner = BoostedTrees(),
+) -> DataFrame:
+    """Like ``run_all``, for CSV files or folders whose ``headers`` map to the columns. They are parsed only once."""
+    if start_at == STAGES[0]:
+        convert_csv_inputs(workspace, dict(zip(RUN_INPUTS, (histories, articles, validation), strict=True)), headers)
+    return run_all(workspace.path(CONVERTED_ROOT), workspace, start_at, features, learner)
+
+
+def reader_outcomes(data_root: str, workspace: Workspace) -> DataFrame:
+    """What a finished run made of each reader: reads, labels, the list and, for a validation reader, whether it hit."""
+    lists = workspace.read(RECOMMENDATIONS_TABLE)
+    labelled = F.count("*").alias("n_labelled"), F.sum("target").alias("target_sum")
+    listed = (
+        in_place_order("page_id").alias("recommended_pages"),
+        F.array_compact(in_place_order("score")).alias("scores"),
+    )
+    truth = true_reads(read_table(workspace.spark, data_root, "holdout_reads"))
+    outcomes = all_readers(workspace.spark, data_root)
+    for per_reader in (
+        workspace.read(feature_table("reads")).groupBy("user_id").agg(F.count("*").alias("n_reads")),
+        workspace.read(feature_table("final")).groupBy("user_id").agg(*labelled),
+        lists.groupBy("user_id").agg(*listed, F.bool_or("cold_start").alias("cold_start")),
+        hit_details(truth, lists).select("user_id", "true_pages", "hit"),
+    ):
+        outcomes = outcomes.join(per_reader, "user_id", "left")
+    counts = ["n_reads", "n_labelled", "target_sum"]
+    arrays = (F.coalesce(name, F.array()).alias(name) for name in ("true_pages", "recommended_pages", "scores"))
+    return outcomes.fillna(dict.fromkeys(counts, 0) | {"cold_start": False}).select(
+        "user_id", *counts, *arrays, "cold_start", "hit"
+    )
+
+
 def _champion_version(workspace: Workspace) -> int:
     version = model_store(workspace).version_of(CHAMPION)
     if version is None:
@@ -59,6 +105,6 @@ def _recommend_to_everyone(data_root: str, workspace: Workspace) -> None:
 
 def _record_hit_rate(data_root: str, workspace: Workspace) -> None:
     holdout = read_table(workspace.spark, data_root, "holdout_reads")
-    measured = hit_rate(hit_details(holdout, workspace.read(RECOMMENDATIONS_TABLE))).first().asDict()
+    measured = hit_rate(hit_flags(true_reads(holdout), workspace.read(RECOMMENDATIONS_TABLE))).first().asDict()
     model_store(workspace).record(_champion_version(workspace), "holdout_metrics", measured)
     logger.info("on the validation file: %s", measured)

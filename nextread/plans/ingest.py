@@ -1,70 +1,135 @@
-"""The ingest jobs: delivered CSV files into typed records, and article updates into the stored catalogue."""
+"""The ingest jobs: delivered CSV files into typed records, input tables, and the stored tables they update."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from nextread.operators.articles import latest_versions
+from nextread.operators.ordering import with_places
+from nextread.session import run_together
 from nextread.sources.batch_table import BatchTable
 from nextread.sources.csv_files import parse_real_files
-from nextread.sources.deliveries import file_records, skipped_files, warn_of_skipped
-from nextread.sources.filesystem import join_path
-from nextread.sources.schemas import ARTICLES, TABLE_SCHEMAS
+from nextread.sources.deliveries import (
+    file_records,
+    latest_versions,
+    rename_headers,
+    replaced_versions,
+    require_headers,
+    skipped_files,
+    warn_of_skipped,
+)
+from nextread.sources.schemas import TABLE_SCHEMAS
 from nextread.sources.scratch import materialize, scratch_scope
-from nextread.sources.tables import read_checked_table
+from nextread.sources.tables import required_columns
 from nextread.sources.workspace import Workspace
 
-INPUT_FORMATS = ("parquet", "csv")
-CATALOGUE_SCHEMA = StructType(
-    [*ARTICLES, StructField("file_path", StringType()), StructField("arrived_at", TimestampType())]
-)
+logger = logging.getLogger(__name__)
+
+# The tables in which a delivered record replaces the row with its id.
+ID_COLUMNS = {"articles": "page", "reader_histories": "user_id"}
+STORED_FOLDERS = {"articles": "catalogue", "reader_histories": "histories"}
+CONVERTED_ROOT = "raw"
+
+CsvSource = str | Sequence[str]
+Headers = Mapping[str, str] | None
 
 
 def ingest_delivery(workspace: Workspace, parsed_files: DataFrame, table: str) -> DataFrame:
     """The records of a delivery's readable files, typed as ``table``. Each skipped file is reported."""
-    parsed = materialize(parsed_files, "parsed-files")
-    warn_of_skipped(workspace.write(f"ingest/{table}_skipped", skipped_files(parsed)))
-    return file_records(parsed, TABLE_SCHEMAS[table])
+    return _reported_records(workspace, materialize(parsed_files, "parsed-files"), table)
+
+
+def ingest_files(workspace: Workspace, source: CsvSource, table: str, headers: Headers = None) -> DataFrame:
+    """Like ``ingest_delivery``, for a real folder, a glob or a list. ``headers`` maps header names to columns."""
+    return ingest_delivery(workspace, rename_headers(parse_real_files(workspace.spark, source), headers), table)
+
+
+@scratch_scope()
+def convert_csv_inputs(workspace: Workspace, sources: Mapping[str, CsvSource], headers: Headers = None) -> str:
+    """Turn the CSV files of input tables into Parquet in the workspace, and return its data root.
+
+    A required column that no file of its table has is an error, raised before anything is written. Of several records
+    with one id, the last by arrival, path and position counts. The validation file is numbered by path and position.
+    """
+    spark = workspace.spark
+
+    def parse(table: str) -> DataFrame:
+        parsed = materialize(rename_headers(parse_real_files(spark, sources[table]), headers), "parsed-files")
+        require_headers(parsed, [name for name in required_columns(table) if name != "line_no"], table)
+        return parsed
 
+    def convert(table: str) -> None:
+        records = _reported_records(workspace, parsed[table], table)
+        rows = _reported_versions(workspace, records, table) if table in ID_COLUMNS else number_lines(records)
+        workspace.write(f"{CONVERTED_ROOT}/{table}.parquet", rows.select(*TABLE_SCHEMAS[table].names))
 
-def ingest_files(workspace: Workspace, source: str | Sequence[str], table: str) -> DataFrame:
-    """Like ``ingest_delivery``, for the CSV files of a real folder, a glob or a list."""
-    return ingest_delivery(workspace, parse_real_files(workspace.spark, source), table)
+    parsed = run_together(spark, {table: partial(parse, table) for table in sources})
+    run_together(spark, {table: partial(convert, table) for table in sources})
+    return workspace.path(CONVERTED_ROOT)
 
 
-def read_input(workspace: Workspace, data_root: str, table: str, input_format: str) -> DataFrame:
-    """A raw table from its Parquet files, or from the CSV folder ``<data_root>/<table>``."""
-    if input_format == "parquet":
-        return read_checked_table(workspace.spark, data_root, table)
-    if input_format == "csv":
-        return ingest_files(workspace, join_path(data_root, table), table).select(*TABLE_SCHEMAS[table].names)
-    raise ValueError(f"unknown input format {input_format!r}; choose from {', '.join(INPUT_FORMATS)}")
+def number_lines(records: DataFrame) -> DataFrame:
+    """Set ``line_no`` to each record's place, by path and position."""
+    placed = with_places(materialize(records, "records"), [], [F.col("file_path"), F.col("record_no")])
+    return placed.withColumn("line_no", F.col("place")).drop("place")
 
 
-def stored_catalogue(workspace: Workspace) -> BatchTable:
-    """The catalogue with, for each updated page, the file that it came from and when that arrived."""
-    return BatchTable(workspace.spark, workspace.path("catalogue"), CATALOGUE_SCHEMA, keys=["page"])
+def stored_table(workspace: Workspace, table: str) -> BatchTable:
+    """The catalogue or the histories with, for each updated row, the file that it came from and when that arrived."""
+    origin = [StructField("file_path", StringType()), StructField("arrived_at", TimestampType())]
+    schema = StructType([*TABLE_SCHEMAS[table], *origin])
+    return BatchTable(workspace.spark, workspace.path(STORED_FOLDERS[table]), schema, keys=[ID_COLUMNS[table]])
 
 
-def start_catalogue(workspace: Workspace, articles: DataFrame) -> None:
-    """Store the articles as the catalogue's first batch, unless it has one."""
-    rows = articles.selectExpr("*", "string(NULL) AS file_path", "timestamp(NULL) AS arrived_at")
-    stored_catalogue(workspace).commit(rows.dropDuplicates(["page"]), 0)
+def start_table(workspace: Workspace, table: str, rows: DataFrame) -> BatchTable:
+    """Store the rows as the first batch of the catalogue or the histories, unless that table has any."""
+    stored, key = stored_table(workspace, table), ID_COLUMNS[table]
+    if not stored.batches():
+        first = rows.selectExpr("*", "string(NULL) AS file_path", "timestamp(NULL) AS arrived_at")
+        stored.commit(first.where(F.col(key).isNotNull()).dropDuplicates([key]), 0)
+    return stored
 
 
 @scratch_scope()
-def merge_delivery(workspace: Workspace, parsed_files: DataFrame) -> DataFrame:
-    """Upsert delivered articles into the stored catalogue and return it.
+def merge_delivery(workspace: Workspace, parsed_files: DataFrame, table: str = "articles") -> DataFrame:
+    """Upsert a delivery into the stored catalogue or histories and return that table.
+
+    Skipped files, records without an id and records that a later one replaces are reported.
+    """
+    stored = stored_table(workspace, table)
+    upsert_newer(stored, _reported_versions(workspace, ingest_delivery(workspace, parsed_files, table), table))
+    return stored.read()
+
+
+def upsert_newer(stored: BatchTable, versions: DataFrame) -> None:
+    """Write those of the delivered versions, one per id, that arrived after the stored one.
 
-    Only versions delivered after the stored one are written, so repeating a delivery, or applying an older
-    one late, changes nothing. Until the new batch is whole, readers see the catalogue as it was.
+    So repeating a delivery, or applying an older one late, changes nothing. Until the new batch is whole, readers see
+    the table as it was.
     """
-    catalogue = stored_catalogue(workspace)
     delivered = F.struct("arrived_at", "file_path")
-    stored = catalogue.read().where("file_path IS NOT NULL").select("page", delivered.alias("stored"))
-    updates = latest_versions(ingest_delivery(workspace, parsed_files, "articles")).join(stored, "page", "left")
-    newer = updates.where(F.col("stored").isNull() | (delivered > F.col("stored")))
-    catalogue.commit(newer, 1 + max(catalogue.batches(), default=0))
-    return catalogue.read()
+    origins = stored.read().where("file_path IS NOT NULL").select(*stored.keys, delivered.alias("stored"))
+    newer = versions.join(origins, list(stored.keys), "left").where(
+        F.col("stored").isNull() | (delivered > F.col("stored"))
+    )
+    stored.commit(newer, 1 + max(stored.batches(), default=0))
+
+
+def _reported_records(workspace: Workspace, parsed: DataFrame, table: str) -> DataFrame:
+    warn_of_skipped(workspace.write(f"ingest/{table}_skipped", skipped_files(parsed)))
+    return file_records(parsed, TABLE_SCHEMAS[table])
+
+
+def _reported_versions(workspace: Workspace, records: DataFrame, table: str) -> DataFrame:
+    """The last record of each id. Those left out, other than its exact copies, are written with their ``reason``."""
+    key = ID_COLUMNS[table]
+    latest = materialize(latest_versions(records, key), "latest-versions")
+    replaced = replaced_versions(records, latest, key).withColumn("reason", F.lit("replaced"))
+    unnamed = records.where(F.col(key).isNull()).withColumn("reason", F.lit("missing_id"))
+    left_out = workspace.write(f"ingest/{table}_left_out", replaced.unionByName(unnamed))
+    for reason, n_records in left_out.groupBy("reason").count().collect():
+        logger.warning("left out %d record(s) of %s as %s", n_records, table, reason)
+    return latest

@@ -1,20 +1,22 @@
-"""The prediction jobs: lists for all readers at once, and responses to a batch of requests."""
+"""The prediction jobs: lists for all readers at once or for one, and responses to requests."""
 
 import logging
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextread.operators.recommend import LIST_LENGTH, MIN_SCORE, Recommender
-from nextread.operators.responses import respond
+from nextread.models.scorer import Scorer
+from nextread.operators.recommend import LIST_LENGTH, MIN_SCORE, READER_ID_LENGTH, Recommender, in_place_order
+from nextread.operators.responses import response_headers, response_lines
 from nextread.operators.serving import article_inputs, reader_inputs
 from nextread.operators.training_sets import TRAIN
 from nextread.plans.features import feature_table
 from nextread.plans.training import training_table
 from nextread.sources.model_store import CHAMPION, ModelSource, load_model
-from nextread.sources.scratch import scratch_scope
+from nextread.sources.scratch import current_scope, materialize, scratch_scope, small_table
 from nextread.sources.tables import read_table
 from nextread.sources.workspace import MissingTableError, Workspace
 
@@ -22,6 +24,48 @@ logger = logging.getLogger(__name__)
 
 RECOMMENDATIONS_TABLE = "prediction/recommendations"
 RESPONSES_TABLE = "prediction/responses"
+RESPONSE_LINES_TABLE = "prediction/response_lines"
+
+
+class Service:
+    """Answers each request with the model that was in force for an alias at its ``requested_at``."""
+
+    def __init__(self, workspace: Workspace, models: ModelSource, alias: str = CHAMPION):
+        self.workspace = workspace
+        self.models = models
+        self.alias = alias
+        self._reigning: dict[str, Scorer] = {}
+        self._recommenders: dict[str, Recommender] = {}
+        self._scope = current_scope()
+
+    def assign_models(self, requests: DataFrame) -> DataFrame:
+        """Add the ``model_version`` that is to answer, by the promotions on record now."""
+        reigns = self.models.reigns(self.alias)
+        self._reigning = {reign.model.version: reign.model for reign in reigns}
+        version = F.lit(reigns[0].model.version)
+        for since, model in reigns[1:]:
+            version = F.when(F.col("requested_at") >= F.lit(since), model.version).otherwise(version)
+        return requests.withColumn("model_version", version)
+
+    def response_lines(self, assigned: DataFrame) -> DataFrame:
+        """The recommended articles for requests that have just been assigned their models."""
+        versions = list(self._reigning)
+        if len(versions) > 1:
+            versions = [row[0] for row in assigned.select("model_version").distinct().collect()] or versions[-1:]
+        lines = (
+            response_lines(assigned.where(F.col("model_version") == name), self._recommender(name)) for name in versions
+        )
+        return reduce(DataFrame.unionByName, lines)
+
+    def _recommender(self, version: str) -> Recommender:
+        if version not in self._recommenders:
+            self._recommenders[version] = self._scope.run(_recommender_for, self.workspace, self._reigning[version])
+        return self._recommenders[version]
+
+
+def highest_version(model_version: Column) -> Column:
+    """The number of a model's version, the highest if its trees are of several; null for the constant scorer."""
+    return F.substring_index(model_version, "+", -1).try_cast("bigint")
 
 
 def load_candidates(workspace: Workspace) -> DataFrame:
@@ -36,8 +80,7 @@ def load_candidates(workspace: Workspace) -> DataFrame:
 
 def load_recommender(workspace: Workspace, models: ModelSource, alias: str = CHAMPION) -> Recommender:
     """A recommender over the written train set and articles, with the model that bears the alias."""
-    model = load_model(models, alias)
-    return Recommender(reader_inputs(workspace.read(training_table(TRAIN))), load_candidates(workspace), model)
+    return _recommender_for(workspace, load_model(models, alias))
 
 
 def describe_serving(workspace: Workspace, models: ModelSource, alias: str = CHAMPION) -> DataFrame:
@@ -45,7 +88,7 @@ def describe_serving(workspace: Workspace, models: ModelSource, alias: str = CHA
     model = load_model(models, alias)
     return workspace.read(training_table(TRAIN)).agg(
         F.lit(model.version).alias("model_version"),
-        F.lit(len(model.trees)).alias("n_trees"),
+        F.lit(len(getattr(model, "trees", ()))).alias("n_trees"),
         F.count_distinct("user_id").alias("n_readers"),
         F.count_distinct("page_id").alias("n_articles"),
     )
@@ -71,7 +114,40 @@ def run_prediction_job(
     return workspace.write(RECOMMENDATIONS_TABLE, lists)
 
 
+def recommend_to_reader(
+    workspace: Workspace,
+    user_id: str,
+    models: ModelSource,
+    alias: str = CHAMPION,
+    length: int = LIST_LENGTH,
+    min_score: float = MIN_SCORE,
+) -> DataFrame:
+    """One row with a reader's ``status``, the model's version and the list as parallel arrays, which may be empty.
+
+    The status is ``known``, ``cold_start`` for any other well-formed id, or ``unknown``. Articles are scored for this
+    reader alone.
+    """
+    model = load_model(models, alias)
+    own_rows = workspace.read(training_table(TRAIN)).where(F.col("user_id") == user_id)
+    recommender = Recommender(reader_inputs(own_rows), load_candidates(workspace), model)
+    status = "known" if not own_rows.isEmpty() else "cold_start" if len(user_id) >= READER_ID_LENGTH else "unknown"
+    return recommender.recommend(small_table(workspace.spark, [(user_id,)], "user_id string"), length, min_score).agg(
+        F.lit(user_id).alias("user_id"),
+        F.lit(status).alias("status"),
+        highest_version(F.lit(model.version)).alias("model_version"),
+        *(in_place_order(column).alias(f"{column}s") for column in ("page_id", "score", "title", "url")),
+    )
+
+
 @scratch_scope()
 def run_request_job(workspace: Workspace, requests: DataFrame, models: ModelSource, alias: str = CHAMPION) -> DataFrame:
-    """Write one response per request, empty lists included, each naming the model version that gave it."""
-    return workspace.write(RESPONSES_TABLE, respond(requests, load_recommender(workspace, models, alias)))
+    """Write each request's lines, which are returned, and a header that names the model version, even without lines."""
+    service = Service(workspace, models, alias)
+    assigned = service.assign_models(materialize(requests.distinct(), "requests"))
+    lines = workspace.write(RESPONSE_LINES_TABLE, service.response_lines(assigned))
+    workspace.write(RESPONSES_TABLE, response_headers(assigned, lines))
+    return lines
+
+
+def _recommender_for(workspace: Workspace, model: Scorer) -> Recommender:
+    return Recommender(reader_inputs(workspace.read(training_table(TRAIN))), load_candidates(workspace), model)

@@ -1,17 +1,16 @@
 """The training jobs: from the final feature table to train and test sets, and from those to a stored model."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import asdict
-from functools import partial
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextread.columns import MODEL_INPUTS, READ_KEYS, require_columns
-from nextread.models.boosting import BoostingSettings, Objective, SquaredError, fit_boosted_trees
+from nextread.models.boosting import BoostedTrees, BoostingSettings
 from nextread.models.encoder import FrequencyEncoder, FrequencyEncoderModel
-from nextread.models.trees import Ensemble
+from nextread.models.scorer import Learner, Scorer
 from nextread.operators.metrics import ndcg
 from nextread.operators.reports import cold_start_shares
 from nextread.operators.sampling import DEFAULT_SEED
@@ -95,51 +94,87 @@ def run_selection_job(workspace: Workspace, method: str) -> DataFrame:
     return report
 
 
-def scored_test_set(workspace: Workspace, model: Ensemble) -> DataFrame:
+def scored_test_set(workspace: Workspace, model: Scorer) -> DataFrame:
     """The written test set's keys and targets with the model's ``score``."""
     test = workspace.read(training_table(TEST))
     return test.select(*READ_KEYS, "target", model.score_of(test).alias("score"))
 
 
-def run_training_job(
-    workspace: Workspace,
-    objective: Objective | None = None,
-    settings: BoostingSettings = BoostingSettings(),
-    alias: str = CHAMPION,
-) -> DataFrame:
-    """Fit a ranker on the written train set, store it as a new version and return its test scores.
+def run_training_job(workspace: Workspace, learner: Learner = BoostedTrees(), alias: str = CHAMPION) -> DataFrame:
+    """Fit a model on the written train set, store it as a new version and return its test scores.
 
     The alias moves last, once the saved model has been loaded again and has scored the test set.
     """
-    objective = objective or SquaredError()
-    train = workspace.read(training_table(TRAIN))
-    require_columns(train, (*READ_KEYS, *MODEL_INPUTS, "target"), "the train set")
-    n_rows = check_group_sizes(workspace.read(training_table(f"{TRAIN}_groups")), train)
-    model = fit_boosted_trees(train, MODEL_INPUTS, "target", objective, settings)
-
+    n_rows = _check_train_set(workspace)
+    version = _save_model(workspace, _fit(workspace, learner), learner, n_rows)
     store = model_store(workspace)
-    encoder = FrequencyEncoderModel.read_json(workspace.spark, workspace.path(training_table("encoder")))
-    card = {
-        "objective": objective.name,
-        "inputs": MODEL_INPUTS,
-        "settings": asdict(settings),
-        "training_rows": n_rows,
-        "n_inputs": len(MODEL_INPUTS),
-    }
-    version = store.save(model, encoder, card)
     scored = workspace.write(training_table("test_scores"), scored_test_set(workspace, store.load(version)))
-    metrics = _test_metrics(scored)
+    metrics = _measure(
+        {
+            "rmse": scored.agg(F.sqrt(F.avg((F.col("score") - F.col("target")) ** 2))),
+            "ndcg": ndcg(scored).select("ndcg"),
+            "mean_reader_ndcg": _mean_reader_ndcg(scored),
+        }
+    )
     store.record(version, "test_metrics", metrics)
     store.set_alias(alias, version)
     logger.info("version %d is now %s: %s", version, alias, metrics)
     return scored
 
 
-def _test_metrics(scored: DataFrame) -> dict[str, float | None]:
-    measures = {
-        "rmse": scored.agg(F.sqrt(F.avg((F.col("score") - F.col("target")) ** 2))),
-        "ndcg": ndcg(scored).select("ndcg"),
-        "mean_reader_ndcg": ndcg(scored, ["user_id"]).agg(F.avg("ndcg")),
-    }
-    rows = run_together(scored.sparkSession, {name: measure.first for name, measure in measures.items()})
+def run_experiment(workspace: Workspace, runs: Mapping[str, BoostedTrees]) -> DataFrame:
+    """Fit each named run, store it as a version of its own with its metrics, and return all test scores by ``run``.
+
+    ``run_ndcg`` is the mean NDCG per test reader under the run's own gains, and ``constant_ndcg`` that of a constant
+    score. A saved model that does not score as the fitted one did is an error. No alias moves.
+    """
+    n_rows, store = _check_train_set(workspace), model_store(workspace)
+    models = run_together(workspace.spark, {name: partial(_fit, workspace, runs[name]) for name in runs})
+    versions = {name: _save_model(workspace, models[name], runs[name], n_rows) for name in runs}
+
+    def evaluate(name: str) -> DataFrame:
+        test = workspace.read(training_table(TEST))
+        fitted, saved = (model.score_of(test) for model in (models[name], store.load(versions[name])))
+        score = F.when(fitted == saved, saved).otherwise(
+            F.raise_error(f"the saved model of run {name} scores differently")
+        )
+        scored = workspace.write(
+            training_table(f"runs/{name}"), test.select(*READ_KEYS, "target", score.alias("score"))
+        )
+        gains = scored.withColumn("target", runs[name].objective.gain_of(F.col("target")))
+        lists = {"run_ndcg": gains, "constant_ndcg": gains.withColumn("score", F.lit(0.0))}
+        metrics = _measure({metric: _mean_reader_ndcg(rows) for metric, rows in lists.items()})
+        store.record(versions[name], "test_metrics", {"run": name, **metrics})
+        logger.info("run %s is version %d: %s", name, versions[name], metrics)
+        constants = (F.lit(value).cast("double").alias(metric) for metric, value in metrics.items())
+        return scored.select(F.lit(name).alias("run"), "*", *constants)
+
+    return reduce(
+        DataFrame.unionByName, run_together(workspace.spark, {name: partial(evaluate, name) for name in runs}).values()
+    )
+
+
+def _check_train_set(workspace: Workspace) -> int:
+    train = workspace.read(training_table(TRAIN))
+    require_columns(train, (*READ_KEYS, *MODEL_INPUTS, "target"), "the train set")
+    return check_group_sizes(workspace.read(training_table(f"{TRAIN}_groups")), train)
+
+
+def _fit(workspace: Workspace, learner: Learner) -> Scorer:
+    return learner.fit(workspace.read(training_table(TRAIN)), MODEL_INPUTS, "target")
+
+
+def _save_model(workspace: Workspace, model: Scorer, learner: Learner, n_rows: int) -> int:
+    encoder = FrequencyEncoderModel.read_json(workspace.spark, workspace.path(training_table("encoder")))
+    card = {**learner.describe(), "inputs": MODEL_INPUTS, "training_rows": n_rows, "n_inputs": len(MODEL_INPUTS)}
+    return model_store(workspace).save(model, encoder, card)
+
+
+def _mean_reader_ndcg(scored: DataFrame) -> DataFrame:
+    return ndcg(scored, ["user_id"]).agg(F.avg("ndcg"))
+
+
+def _measure(measures: Mapping[str, DataFrame]) -> dict[str, float | None]:
+    spark = next(iter(measures.values())).sparkSession
+    rows = run_together(spark, {name: measure.first for name, measure in measures.items()})
     return {name: row[0] for name, row in rows.items()}

@@ -1,16 +1,28 @@
 """How good the stored models are, and the baselines and labels that they are judged against."""
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 
 from nextread.models.trees import CONSTANT_MODEL
 from nextread.operators.articles import newest_articles, parsed_catalogue
-from nextread.operators.holdout import ground_truth, holdout_readers
-from nextread.operators.metrics import compare_models, hit_rate, list_hit_rates
+from nextread.operators.holdout import ground_truth, holdout_readers, true_reads
+from nextread.operators.metrics import NDCG_CUTOFF, compare_models, hit_details, hit_rate, list_hit_rates
 from nextread.operators.popularity import MOST_READ, most_viewed, own_favourites
 from nextread.operators.recommend import LIST_LENGTH
 from nextread.operators.sampling import sample_by_count
 from nextread.operators.training_sets import TEST
-from nextread.plans.evaluation import export_baseline, export_relevance, run_hit_job, run_ndcg_job
+from nextread.plans.evaluation import (
+    RECOMMENDED_PAGES_TABLE,
+    TRUE_PAGES_TABLE,
+    export_baseline,
+    export_relevance,
+    export_submission,
+    run_grading_job,
+    run_hit_job,
+    run_ndcg_job,
+)
+from nextread.plans.prediction import load_recommender
 from nextread.plans.training import scored_test_set, training_table
 from nextread.queries.upstream import feature_plan, with_serving_tables, with_set
 from nextread.sources.model_store import TreeTable, load_model
@@ -38,18 +50,32 @@ def ndcg_per_reader(spark: SparkSession, data_root: str) -> DataFrame:
 def compare_model_versions(spark: SparkSession, data_root: str) -> DataFrame:
     """Ranking quality on the test set of every stored version and of the constant fallback."""
     test = with_set(spark, data_root, TEST).read(training_table(TEST))
-    return compare_models(test, [*TreeTable(spark, data_root).versions(), CONSTANT_MODEL])
+    return compare_models(test, chain(TreeTable(spark, data_root).versions(), [CONSTANT_MODEL]))
 
 
 def hit_details_per_reader(spark: SparkSession, data_root: str) -> DataFrame:
     """What each validation reader was recommended and really read, and whether the two meet."""
     workspace = with_serving_tables(feature_plan(spark, data_root))
-    return run_hit_job(workspace, read_table(spark, data_root, "holdout_reads"), TreeTable(spark, data_root))
+    run_hit_job(workspace, read_table(spark, data_root, "holdout_reads"), TreeTable(spark, data_root))
+    return hit_details(workspace.read(TRUE_PAGES_TABLE), workspace.read(RECOMMENDED_PAGES_TABLE))
 
 
 def evaluate_hit_rate(spark: SparkSession, data_root: str) -> DataFrame:
     """The share of validation readers who went on to read one of their five recommendations."""
-    return hit_rate(hit_details_per_reader(spark, data_root))
+    workspace = with_serving_tables(feature_plan(spark, data_root))
+    return hit_rate(run_hit_job(workspace, read_table(spark, data_root, "holdout_reads"), TreeTable(spark, data_root)))
+
+
+def grade_submissions(spark: SparkSession, data_root: str) -> DataFrame:
+    """NDCG at 10 per validation reader of the champion's and the own-history lists, graded from their CSV files."""
+    workspace = with_serving_tables(feature_plan(spark, data_root))
+    holdout = read_table(spark, data_root, "holdout_reads")
+    submissions = {name: workspace.path(f"submissions/{name}") for name in ("champion", "own_history")}
+    lists = load_recommender(workspace, TreeTable(spark, data_root)).recommend(holdout_readers(holdout), NDCG_CUTOFF)
+    export_submission(lists, submissions["champion"])
+    export_baseline(read_table(spark, data_root, "reader_histories"), holdout, submissions["own_history"])
+    export_relevance(holdout, workspace.path("labels"))
+    return run_grading_job(workspace, submissions, workspace.path("labels"))
 
 
 def baseline_hit_rates(spark: SparkSession, data_root: str) -> DataFrame:
@@ -71,13 +97,13 @@ def baseline_top_pages(spark: SparkSession, data_root: str) -> DataFrame:
 
 def holdout_ground_truth(spark: SparkSession, data_root: str) -> DataFrame:
     """The set of pages that each validation reader went on to read."""
-    return ground_truth(read_table(spark, data_root, "holdout_reads"))
+    return ground_truth(true_reads(read_table(spark, data_root, "holdout_reads")))
 
 
 def sample_holdout_readers(spark: SparkSession, data_root: str, n_readers: int = QUICK_CHECK_READERS) -> DataFrame:
     """A few validation readers, drawn at random, with the pages that they went on to read."""
     sample = sample_by_count(read_table(spark, data_root, "holdout_reads"), n_readers)
-    return ground_truth(sample).select("user_id", "true_pages")
+    return ground_truth(true_reads(sample)).select("user_id", "true_pages")
 
 
 def export_relevance_labels(spark: SparkSession, data_root: str) -> DataFrame:

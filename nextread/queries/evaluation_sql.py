@@ -5,6 +5,7 @@ from nextread.queries.prediction_sql import (
     RECOMMEND_ALL_READERS_SQL,
     champion_scores_sql,
     leaves_sql,
+    lists_sql,
 )
 from nextread.queries.profiling_sql import MOST_READ_ARTICLES_SQL
 from nextread.queries.training_sql import TEST_ROWS_SQL
@@ -107,3 +108,23 @@ FROM (
     FROM (SELECT *, {_LISTED_PAGES} AS pages FROM holdout_reads WHERE user_id IS NOT NULL)
 )
 """
+
+_TEN_EACH = "SELECT DISTINCT user_id AS wish, user_id, 10 AS max_results, 15 AS min_score FROM holdout_reads"
+
+GRADE_SUBMISSIONS_SQL = f"""
+WITH gains AS (
+    SELECT user_id, page_id, max(relevance) AS gain,
+        row_number() OVER (PARTITION BY user_id ORDER BY max(relevance) DESC) AS ideal_place
+    FROM ({EXPORT_RELEVANCE_LABELS_SQL}) GROUP BY user_id, page_id
+), listed AS (
+    SELECT 'champion' AS submission, user_id, place, page_id FROM ({lists_sql(_TEN_EACH)})
+    UNION ALL SELECT 'own_history', user_id, place, page_id FROM ({BASELINE_TOP_PAGES_SQL})
+)
+SELECT submission, user_id, count(place)::INT AS n_listed, count(gain)::INT AS n_relevant,
+    coalesce(sum(gain / log2(place + 1)), 0) AS dcg, ideal_dcg, dcg / ideal_dcg AS ndcg
+FROM (
+    SELECT unnest(['champion', 'own_history']) AS submission, user_id, sum(gain / log2(ideal_place + 1)) AS ideal_dcg
+    FROM gains WHERE ideal_place <= 10 GROUP BY user_id
+) LEFT JOIN listed USING (submission, user_id) LEFT JOIN gains USING (user_id, page_id)
+GROUP BY submission, user_id, ideal_dcg
+"""

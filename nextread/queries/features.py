@@ -4,14 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextread.operators.articles import articles_read
-from nextread.operators.histories import lenient_reads
+from nextread.operators.histories import busiest_reader, lenient_reads, timeline, typed_reads
 from nextread.operators.interests import publication_gaps
 from nextread.operators.reports import cold_start_shares, stage_summary
 from nextread.operators.sampling import sample_by_rate
 from nextread.operators.statistics import histogram
 from nextread.operators.targets import TARGET_BINS, TARGET_RANGE
-from nextread.plans.features import feature_table, run_feature_job, write_profiles, write_quarantine, write_reads
-from nextread.queries.upstream import feature_plan
+from nextread.plans.features import (
+    feature_table,
+    run_feature_job,
+    run_refresh_job,
+    write_profiles,
+    write_quarantine,
+    write_reads,
+)
+from nextread.plans.ingest import start_table
+from nextread.queries.upstream import feature_plan, parsed_delivery
+from nextread.sources.deliveries import ARTICLE_FOLDER, HISTORY_FOLDER
 from nextread.sources.tables import read_checked_table, read_table
 from nextread.sources.workspace import Workspace
 
@@ -23,6 +32,21 @@ def build_feature_tables(spark: SparkSession, data_root: str) -> DataFrame:
     return run_feature_job(data_root, Workspace.temporary(spark))
 
 
+def refresh_feature_tables(spark: SparkSession, data_root: str) -> DataFrame:
+    """The final table after the delivered history and article files, with the file that each row's versions came in."""
+    workspace, folders = Workspace.temporary(spark), {"reader_histories": HISTORY_FOLDER, "articles": ARTICLE_FOLDER}
+    for table in folders:
+        start_table(workspace, table, read_checked_table(spark, data_root, table))
+    return run_refresh_job(workspace, {table: parsed_delivery(spark, data_root, folders[table]) for table in folders})
+
+
+def reader_timeline(spark: SparkSession, data_root: str, user_id: str | None = None) -> DataFrame:
+    """One reader's whole history in time order, with headlines; unless one is named, the reader with the most reads."""
+    histories = read_checked_table(spark, data_root, "reader_histories")
+    reader = busiest_reader(typed_reads(histories)) if user_id is None else user_id
+    return timeline(reader, histories, read_table(spark, data_root, "articles"))
+
+
 def validate_histories(spark: SparkSession, data_root: str) -> DataFrame:
     """Quarantine the readers whose lists cannot become reads, and say why and in which column."""
     histories = read_checked_table(spark, data_root, "reader_histories")
@@ -42,7 +66,7 @@ def sample_readers(spark: SparkSession, data_root: str) -> DataFrame:
 
 def prepare_reads(spark: SparkSession, data_root: str) -> DataFrame:
     """One typed row per read, with the pause before it, time features and the cold-start flag."""
-    return write_reads(Workspace.temporary(spark), read_table(spark, data_root, "reader_histories"))
+    return write_reads(Workspace.temporary(spark), read_checked_table(spark, data_root, "reader_histories"))
 
 
 def prepare_articles(spark: SparkSession, data_root: str) -> DataFrame:

@@ -123,6 +123,16 @@ FROM sections
 
 PREPARE_ARTICLES_SQL = f"SELECT * FROM ({CATALOGUE_SQL}) SEMI JOIN ({PREPARE_READS_SQL}) USING (page_id)"
 
+BUSIEST_READER_SQL = f"SELECT user_id FROM ({PREPARE_READS_SQL}) GROUP BY ALL ORDER BY count(*) DESC, user_id LIMIT 1"
+
+READER_TIMELINE_SQL = f"""
+SELECT user_id, row_number() OVER (ORDER BY read_at, read_no) - 1 AS step_no, read_no, page_id, read_at,
+    minutes_since_last, number_of_clicks, time_on_page, scroll_percentage, page_visits_count,
+    page IS NOT NULL AS in_catalogue, title, url
+FROM ({PREPARE_READS_SQL}) JOIN ({BUSIEST_READER_SQL}) USING (user_id)
+LEFT JOIN (SELECT DISTINCT page, title, url FROM articles) ON page = page_id
+"""
+
 _CATEGORY_COUNTS = ", ".join(
     f"if({name} IS NULL, NULL, count(*) OVER (PARTITION BY user_id, {name})) AS count_{name}"
     for name in _CATEGORIES

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nextread.plans.ingest import ingest_delivery, merge_delivery, start_catalogue
+from nextread.plans.ingest import ingest_delivery, merge_delivery, start_table
+from nextread.queries.upstream import parsed_delivery
 from nextread.sources.csv_tables import read_written_csv, write_csv
-from nextread.sources.deliveries import ARTICLE_FOLDER, HISTORY_FOLDER, audit_delivery, is_csv_in, parse_files
+from nextread.sources.deliveries import ARTICLE_FOLDER, HISTORY_FOLDER, audit_delivery
 from nextread.sources.schemas import ARTICLES, READER_HISTORIES
 from nextread.sources.scratch import scratch_path
 from nextread.sources.tables import read_table
@@ -18,13 +19,13 @@ def landing_file_report(spark: SparkSession, data_root: str) -> DataFrame:
 
 def ingest_article_files(spark: SparkSession, data_root: str) -> DataFrame:
     """The records of all readable article files as one table."""
-    delivery = _parsed_folder(spark, data_root, ARTICLE_FOLDER)
+    delivery = parsed_delivery(spark, data_root, ARTICLE_FOLDER)
     return ingest_delivery(Workspace.temporary(spark), delivery, "articles").select("file_path", *ARTICLES.names)
 
 
 def ingest_history_files(spark: SparkSession, data_root: str) -> DataFrame:
     """The records of all readable history files as one typed table."""
-    delivery = _parsed_folder(spark, data_root, HISTORY_FOLDER)
+    delivery = parsed_delivery(spark, data_root, HISTORY_FOLDER)
     records = ingest_delivery(Workspace.temporary(spark), delivery, "reader_histories")
     return records.select("file_path", *READER_HISTORIES.names)
 
@@ -32,8 +33,8 @@ def ingest_history_files(spark: SparkSession, data_root: str) -> DataFrame:
 def merge_article_updates(spark: SparkSession, data_root: str) -> DataFrame:
     """The catalogue after the delivered article files, in which the last version of each page wins."""
     workspace = Workspace.temporary(spark)
-    start_catalogue(workspace, read_table(spark, data_root, "articles"))
-    delivery = _parsed_folder(spark, data_root, ARTICLE_FOLDER)
+    start_table(workspace, "articles", read_table(spark, data_root, "articles"))
+    delivery = parsed_delivery(spark, data_root, ARTICLE_FOLDER)
     return merge_delivery(workspace, delivery).select(*ARTICLES.names, "file_path")
 
 
@@ -42,7 +43,3 @@ def articles_csv_round_trip(spark: SparkSession, data_root: str) -> DataFrame:
     folder = scratch_path(spark, "articles-csv")
     write_csv(read_table(spark, data_root, "articles"), folder)
     return read_written_csv(spark, folder, ARTICLES)
-
-
-def _parsed_folder(spark: SparkSession, data_root: str, folder: str) -> DataFrame:
-    return parse_files(read_table(spark, data_root, "landing_files").where(is_csv_in(folder)))

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nextread.models.linear import Ridge
+from nextread.models.scorer import Learner
 from nextread.operators.articles import distinct_articles, parsed_catalogue
+from nextread.operators.histories import busiest_reader
 from nextread.operators.popularity import most_viewed
 from nextread.operators.recommend import newest_for_new_readers
-from nextread.operators.responses import response_lines
 from nextread.operators.serving import reader_inputs
 from nextread.operators.training_sets import TRAIN
 from nextread.operators.unread import unread_by, unread_summary
@@ -15,11 +17,12 @@ from nextread.plans.prediction import (
     describe_serving,
     load_candidates,
     load_recommender,
+    recommend_to_reader,
     run_prediction_job,
     run_request_job,
 )
-from nextread.plans.training import training_table
-from nextread.queries.upstream import feature_plan, with_serving_tables, with_set
+from nextread.plans.training import model_store, run_training_job, training_table
+from nextread.queries.upstream import feature_plan, ready_to_train, with_serving_tables, with_set
 from nextread.sources.model_store import TreeTable
 from nextread.sources.scratch import small_table
 from nextread.sources.tables import read_table
@@ -47,11 +50,27 @@ def recommend_all_readers(spark: SparkSession, data_root: str) -> DataFrame:
     return run_prediction_job(workspace, all_readers(spark, data_root), TreeTable(spark, data_root))
 
 
+def recommend_for_reader(spark: SparkSession, data_root: str, user_id: str | None = None) -> DataFrame:
+    """One reader's list with the kind of answer and the model version; unless one is named, the busiest reader's."""
+    plan = feature_plan(spark, data_root)
+    reader = busiest_reader(plan.scored_reads) if user_id is None else user_id
+    answer = recommend_to_reader(with_serving_tables(plan), reader or "", TreeTable(spark, data_root))
+    return answer.limit(0) if reader is None else answer
+
+
+def recommend_with_plugged_model(spark: SparkSession, data_root: str, learner: Learner = Ridge()) -> DataFrame:
+    """Fit a model of any kind, by default a linear one, store it and recommend to all readers with it."""
+    workspace = ready_to_train(spark, data_root, with_articles=True)
+    run_training_job(workspace, learner)
+    recommendations = run_prediction_job(workspace, all_readers(spark, data_root), model_store(workspace))
+    return recommendations.select("user_id", "place", "page_id", "score", "cold_start")
+
+
 def answer_requests(spark: SparkSession, data_root: str) -> DataFrame:
     """The articles recommended for each request, by its own list length and minimum score."""
     requests = read_table(spark, data_root, "rec_requests")
     workspace = with_serving_tables(feature_plan(spark, data_root))
-    return response_lines(run_request_job(workspace, requests, TreeTable(spark, data_root)))
+    return run_request_job(workspace, requests, TreeTable(spark, data_root))
 
 
 def recommend_unread(spark: SparkSession, data_root: str) -> DataFrame:

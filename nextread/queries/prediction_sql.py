@@ -1,7 +1,7 @@
 """The results of the prediction queries, stated in DuckDB SQL by brute force over the raw tables."""
 
 from nextread.columns import MODEL_INPUTS
-from nextread.queries.features_sql import CATALOGUE_SQL, PREPARE_READS_SQL
+from nextread.queries.features_sql import BUSIEST_READER_SQL, CATALOGUE_SQL, PREPARE_READS_SQL
 from nextread.queries.training_sql import TRAIN_ROWS_SQL
 
 _INPUT_LIST = f"[{', '.join(f'{name}::DOUBLE' for name in MODEL_INPUTS)}]"
@@ -70,7 +70,7 @@ readers AS MATERIALIZED (
 ), scores AS MATERIALIZED (SELECT kind, page_id, score FROM ({_SCORED_CANDIDATES}))"""
 
 
-def _lists_sql(wishes: str) -> str:
+def lists_sql(wishes: str) -> str:
     """The list for each row (``wish``, ``user_id``, ``max_results``, ``min_score``) of a query."""
     return f"""
     WITH {_SCORES}, wishes AS ({wishes})
@@ -102,14 +102,29 @@ FROM rec_requests
 
 RECOMMEND_ALL_READERS_SQL = f"""
 SELECT user_id, place::INT AS place, page_id, score, cold_start, title, url, issued_at
-FROM ({_lists_sql(_EVERYONE)})
+FROM ({lists_sql(_EVERYONE)})
+"""
+
+RECOMMEND_FOR_READER_SQL = f"""
+SELECT user_id, CASE
+        WHEN user_id IN (SELECT user_id FROM ({TRAIN_ROWS_SQL})) THEN 'known'
+        WHEN length(user_id) >= 64 THEN 'cold_start' ELSE 'unknown'
+    END AS status,
+    (SELECT max(model_version) FROM ranker_trees WHERE model_alias = 'champion') AS model_version,
+    coalesce(pages, []) AS page_ids, coalesce(points, []) AS scores, coalesce(heads, []) AS titles,
+    coalesce(links, []) AS urls
+FROM ({BUSIEST_READER_SQL}) LEFT JOIN (
+    SELECT user_id, list(page_id ORDER BY place) AS pages, list(score ORDER BY place) AS points,
+        list(title ORDER BY place) AS heads, list(url ORDER BY place) AS links
+    FROM ({RECOMMEND_ALL_READERS_SQL}) GROUP BY user_id
+) USING (user_id)
 """
 
 ANSWER_REQUESTS_SQL = f"""
 SELECT wish AS request_id, place::INT AS place, user_id, page_id, round_even(score * 100, 0) / 100 AS score,
     cold_start, title, url,
     strftime(issued_at, '%Y-%m-%d') AS issued_date, strftime(issued_at, '%H:%M:%S') AS issued_time
-FROM ({_lists_sql(_REQUESTS)})
+FROM ({lists_sql(_REQUESTS)})
 """
 
 RECOMMEND_UNREAD_SQL = f"""

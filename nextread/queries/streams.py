@@ -1,32 +1,40 @@
 """The streaming jobs, each run over all that has arrived so far. The result is the table that it keeps."""
 
+from datetime import UTC, datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from nextread.operators.articles import parsed_catalogue
 from nextread.operators.responses import response_summaries
-from nextread.plans.prediction import load_recommender
+from nextread.plans.ingest import start_table
+from nextread.plans.prediction import Service, highest_version
+from nextread.plans.training import model_store
 from nextread.queries.upstream import feature_plan, with_serving_tables
-from nextread.sources.deliveries import HISTORY_FOLDER, is_csv_in
-from nextread.sources.model_store import TreeTable
-from nextread.sources.tables import read_table, stream_table
+from nextread.sources.deliveries import ARTICLE_FOLDER, HISTORY_FOLDER
+from nextread.sources.model_store import CHAMPION, STAGING, ModelSource, TreeTable
+from nextread.sources.tables import read_table, stream_delivery, stream_table
 from nextread.sources.workspace import Workspace
 from nextread.streaming.history_files import start_history_files
-from nextread.streaming.requests import start_responses
+from nextread.streaming.live_catalogue import start_live_views
+from nextread.streaming.requests import start_responses, stored_lines
 from nextread.streaming.views import start_category_profiles, start_hourly_activity, start_view_features
 from nextread.streaming.visit_gaps import start_visit_gaps
 
+PROMOTION_TIME = datetime(2024, 4, 16, tzinfo=UTC)
+
 
 def stream_history_files(spark: SparkSession, data_root: str) -> DataFrame:
     """The typed reads of history files as they land, each file exactly once."""
-    delivery = stream_table(spark, data_root, "landing_files").where(is_csv_in(HISTORY_FOLDER))
+    delivery = stream_delivery(spark, data_root, HISTORY_FOLDER)
     return start_history_files(delivery, Workspace.temporary(spark)).finish()
 
 
 def stream_view_features(spark: SparkSession, data_root: str) -> DataFrame:
     """Arriving views with their time features, the article's categories and its age."""
     views = stream_table(spark, data_root, "page_views")
-    catalogue = parsed_catalogue(read_table(spark, data_root, "articles"))
-    return start_view_features(views, catalogue, Workspace.temporary(spark)).finish()
+    articles = partial(read_table, spark, data_root, "articles")
+    return start_view_features(views, articles, Workspace.temporary(spark)).finish()
 
 
 def stream_visit_gaps(spark: SparkSession, data_root: str) -> DataFrame:
@@ -38,8 +46,8 @@ def stream_visit_gaps(spark: SparkSession, data_root: str) -> DataFrame:
 def stream_category_profiles(spark: SparkSession, data_root: str) -> DataFrame:
     """Readers' interest profiles by state, region and theme, kept up from the live views."""
     views = stream_table(spark, data_root, "page_views")
-    catalogue = parsed_catalogue(read_table(spark, data_root, "articles"))
-    return start_category_profiles(views, catalogue, Workspace.temporary(spark)).finish().where("category IS NOT NULL")
+    articles = partial(read_table, spark, data_root, "articles")
+    return start_category_profiles(views, articles, Workspace.temporary(spark)).finish().where("category IS NOT NULL")
 
 
 def stream_hourly_activity(spark: SparkSession, data_root: str) -> DataFrame:
@@ -47,9 +55,32 @@ def stream_hourly_activity(spark: SparkSession, data_root: str) -> DataFrame:
     return start_hourly_activity(stream_table(spark, data_root, "page_views"), Workspace.temporary(spark)).finish()
 
 
+def stream_live_catalogue(spark: SparkSession, data_root: str) -> DataFrame:
+    """Every view with the last version of its article, while both views and article files arrive."""
+    workspace = Workspace.temporary(spark)
+    catalogue = start_table(workspace, "articles", read_table(spark, data_root, "articles"))
+    views, delivery = stream_table(spark, data_root, "page_views"), stream_delivery(spark, data_root, ARTICLE_FOLDER)
+    return start_live_views(views, delivery, catalogue, workspace).finish().drop("viewed_at")
+
+
 def stream_answer_requests(spark: SparkSession, data_root: str) -> DataFrame:
     """Exactly one response to each arriving request, despite retries."""
     workspace = with_serving_tables(feature_plan(spark, data_root))
-    recommender = load_recommender(workspace, TreeTable(spark, data_root))
-    requests = stream_table(spark, data_root, "rec_requests")
-    return response_summaries(start_responses(requests, recommender, workspace).finish())
+    return _answer_stream(workspace, data_root, TreeTable(spark, data_root)).drop("model_version")
+
+
+def stream_champion_handover(spark: SparkSession, data_root: str, promoted_at: datetime = PROMOTION_TIME) -> DataFrame:
+    """One response to each arriving request: by the champion before a promotion, and by the staging model from then."""
+    workspace = with_serving_tables(feature_plan(spark, data_root))
+    store = model_store(workspace)
+    for alias, since in ((CHAMPION, None), (STAGING, promoted_at)):
+        model = TreeTable(spark, data_root).find(alias)
+        store.set_alias(CHAMPION, model and store.adopt(model), since)
+    responses = _answer_stream(workspace, data_root, store)
+    return responses.withColumn("model_version", highest_version(F.col("model_version")))
+
+
+def _answer_stream(workspace: Workspace, data_root: str, models: ModelSource) -> DataFrame:
+    requests = stream_table(workspace.spark, data_root, "rec_requests")
+    headers = start_responses(requests, Service(workspace, models), workspace).finish()
+    return response_summaries(headers, stored_lines(workspace).read())

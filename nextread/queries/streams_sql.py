@@ -35,3 +35,19 @@ FROM (SELECT DISTINCT request_id, user_id FROM rec_requests) LEFT JOIN (
     FROM ({ANSWER_REQUESTS_SQL}) GROUP BY request_id
 ) USING (request_id)
 """
+
+
+def _answers_sql(alias: str, when: str) -> str:
+    """The responses of the model with an alias to the requests that meet a condition."""
+    return f"""
+    SELECT request_id, user_id,
+        (SELECT max(model_version) FROM ranker_trees WHERE model_alias = '{alias}') AS model_version,
+        page_ids, cold_start, best_score
+    FROM ({STREAM_ANSWER_REQUESTS_SQL.replace("'champion'", repr(alias))})
+    SEMI JOIN (FROM rec_requests WHERE {when}) USING (request_id)"""
+
+
+STREAM_CHAMPION_HANDOVER_SQL = f"""
+{_answers_sql("champion", "requested_at < '2024-04-16'")}
+UNION ALL {_answers_sql("staging", "requested_at >= '2024-04-16'")}
+"""

@@ -6,21 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextread.columns import MODEL_INPUTS
-from nextread.models.lambdarank import LambdaRank
+from nextread.models.boosting import BoostedTrees
+from nextread.models.lambdarank import GAIN_SCALES, LambdaRank
 from nextread.operators.statistics import describe
 from nextread.operators.training_sets import SUBSETS, TEST, TRAIN, split_reads
 from nextread.plans.training import (
     LISTWISE_SETTINGS,
+    run_experiment,
     run_selection_job,
     run_training_job,
     run_training_set_job,
-    split_features,
     training_table,
     write_encoder,
     write_groups,
-    write_sets,
 )
-from nextread.queries.upstream import feature_plan, with_final_table, with_set
+from nextread.queries.upstream import feature_plan, ready_to_train, with_final_table, with_set
 from nextread.session import run_together
 from nextread.sources.model_store import STAGING
 from nextread.sources.scratch import materialize
@@ -63,21 +63,21 @@ def select_features_by_anova(spark: SparkSession, data_root: str) -> DataFrame:
 
 def train_ranker(spark: SparkSession, data_root: str) -> DataFrame:
     """Fit boosted trees that predict engagement, store them as the champion and score the test set."""
-    return run_training_job(_ready_to_train(spark, data_root))
+    return run_training_job(ready_to_train(spark, data_root))
 
 
 def train_listwise_ranker(spark: SparkSession, data_root: str) -> DataFrame:
     """Fit boosted trees that order each reader's articles by engagement, and score the test set."""
-    return run_training_job(_ready_to_train(spark, data_root), LambdaRank(), LISTWISE_SETTINGS, STAGING)
+    learner = BoostedTrees(LambdaRank("linear"), LISTWISE_SETTINGS)
+    return run_training_job(ready_to_train(spark, data_root), learner, STAGING)
+
+
+def run_ranking_experiment(spark: SparkSession, data_root: str) -> DataFrame:
+    """The test scores of the listwise ranker under exponential and linear gains, each run stored with its NDCG."""
+    runs = {gain: BoostedTrees(LambdaRank(gain), LISTWISE_SETTINGS) for gain in GAIN_SCALES}
+    return run_experiment(ready_to_train(spark, data_root), runs).withColumnRenamed("run", "gain_scale").drop("page_id")
 
 
 def _split_article_reads(spark: SparkSession, data_root: str) -> DataFrame:
     """The rows of both sets, for counting them: that needs neither shares nor targets."""
     return split_reads(feature_plan(spark, data_root).article_reads().where("in_catalogue"))
-
-
-def _ready_to_train(spark: SparkSession, data_root: str) -> Workspace:
-    workspace = with_final_table(spark, data_root)
-    train, _ = write_sets(workspace, split_features(workspace))
-    write_groups(workspace, TRAIN, train)
-    return workspace

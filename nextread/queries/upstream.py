@@ -2,30 +2,45 @@
 
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from nextread.operators.articles import parsed_catalogue
 from nextread.operators.histories import typed_reads
 from nextread.operators.training_sets import TRAIN, split_reads
 from nextread.plans.features import FeaturePlan, feature_table
-from nextread.plans.training import write_sets
+from nextread.plans.training import split_features, write_groups, write_sets
 from nextread.session import run_together
+from nextread.sources.deliveries import is_csv_in, parse_files
 from nextread.sources.scratch import scratch_scope
-from nextread.sources.tables import read_table
+from nextread.sources.tables import read_checked_table, read_table
 from nextread.sources.workspace import Workspace
 
 
 def feature_plan(spark: SparkSession, data_root: str) -> FeaturePlan:
     """The feature stages of all readers, with the default settings."""
-    reads = typed_reads(read_table(spark, data_root, "reader_histories"))
-    return FeaturePlan(reads, parsed_catalogue(read_table(spark, data_root, "articles")))
+    reads = typed_reads(read_checked_table(spark, data_root, "reader_histories"))
+    return FeaturePlan(reads, parsed_catalogue(read_checked_table(spark, data_root, "articles")))
+
+
+def parsed_delivery(spark: SparkSession, data_root: str, folder: str) -> DataFrame:
+    """The parsed CSV files of one folder of ``landing_files``."""
+    return parse_files(read_table(spark, data_root, "landing_files").where(is_csv_in(folder)))
 
 
 @scratch_scope()
-def with_final_table(spark: SparkSession, data_root: str) -> Workspace:
-    """A new workspace that holds the final feature table."""
-    workspace = Workspace.temporary(spark)
-    workspace.write(feature_table("final"), feature_plan(spark, data_root).final())
+def with_final_table(spark: SparkSession, data_root: str, *, with_articles: bool = False) -> Workspace:
+    """A new workspace that holds the final feature table and, if asked, the article table."""
+    workspace, plan = Workspace.temporary(spark), feature_plan(spark, data_root)
+    articles = {feature_table("articles"): plan.articles()} if with_articles else {}
+    workspace.write_all({feature_table("final"): plan.final(), **articles})
+    return workspace
+
+
+def ready_to_train(spark: SparkSession, data_root: str, *, with_articles: bool = False) -> Workspace:
+    """A new workspace that holds the encoder, both sets and the groups of the train set."""
+    workspace = with_final_table(spark, data_root, with_articles=with_articles)
+    train, _ = write_sets(workspace, split_features(workspace))
+    write_groups(workspace, TRAIN, train)
     return workspace
 
 

@@ -1,70 +1,164 @@
 """Parquet tables that grow batch by batch and stay readable whenever a writer stops."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from nextread.sources.filesystem import complete_numbers, is_complete, join_path
+from nextread.sources.filesystem import complete_numbers, hadoop_path, is_complete, join_path, list_files
 from nextread.sources.scratch import small_table
 
 BATCH_PREFIX = "batch-"
 SNAPSHOT_PREFIX = "snapshot-"
+PART_COLUMN = "part"
+# The one part of a table that is not partitioned.
+WHOLE = ""
+
+
+class Layer(NamedTuple):
+    """The rows of one part in one batch or snapshot. Layers sort from the oldest to the newest."""
+
+    number: int
+    prefix: str
+    part: str = WHOLE
 
 
 @dataclass(frozen=True)
 class BatchTable:
     """One subfolder per numbered batch, from a single writer. Only batches written to their end count.
 
-    Without ``keys`` the table is all rows of all batches. With them, each batch holds a key at most once
-    and replaces that key's earlier row, so an upsert costs as much as its batch, not as the table. After
-    ``batches_per_snapshot`` upserts the merged rows are written once, and reading starts from there.
+    Without ``keys`` the table is all rows of all batches. With them, each batch holds a key at most once and replaces
+    that key's earlier row, so an upsert costs as much as its batch, not as the table.
+
+    ``part_of`` gives a column that names each row's part, in letters, digits and hyphens; a key must never change its
+    part. Parts are read and compacted one by one: when a part lies in more than ``batches_per_snapshot`` batches, its
+    rows are merged into a snapshot. What that replaces is deleted one commit later, so that running reads can finish,
+    and only if this very writer wrote it. ``superseded`` lists what earlier runs left.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType
     keys: Sequence[str] = ()
-    batches_per_snapshot: int = 50
+    part_of: Callable[[], Column] | None = None
+    batches_per_snapshot: int = 20
+    _own_layers: set[Layer] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def batches(self) -> list[int]:
-        """The numbers of the batches that were written to their end."""
+        """The numbers of the batches that were written to their end and still exist. The latest always does."""
         return complete_numbers(self.spark, self.folder, BATCH_PREFIX)
 
+    def parts(self) -> list[str]:
+        return sorted(self._live_layers())
+
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        """The parts that some rows belong to."""
+        return [row[0] for row in rows.select(self.part_of()).distinct().collect()]
+
     def commit(self, rows: DataFrame, batch_no: int) -> None:
-        """Store a batch. Repeating a finished batch changes nothing; an unfinished one is written anew."""
-        self._write(rows, BATCH_PREFIX, batch_no)
-        if self.keys and len(self._live_paths()) > self.batches_per_snapshot:
-            self._write(self.read(before=batch_no + 1), SNAPSHOT_PREFIX, batch_no)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was before the given batch."""
-        paths = self._live_paths(before)
-        if not paths:
+        """Store a batch. Repeating the latest batch changes nothing; an unfinished one is written anew."""
+        touched = self._write(rows, Layer(batch_no, BATCH_PREFIX))
+        if batch_no < self.batches_per_snapshot:
+            return
+        self._delete_own_superseded()
+        # The new batch stays outside the snapshot, as a repeat of it reads the table as it was before.
+        earlier = self._live_layers(batch_no, touched)
+        crowded = [
+            part
+            for part, layers in earlier.items()
+            if sum(layer.prefix == BATCH_PREFIX for layer in layers) >= self.batches_per_snapshot
+        ]
+        if crowded:
+            merged = [
+                [layer for layer in earlier[part] if self.keys or layer.prefix == BATCH_PREFIX] for part in crowded
+            ]
+            self._write(self._read_layers(merged), Layer(batch_no - 1, SNAPSHOT_PREFIX))
+
+    def read(self, before: int | None = None, parts: Collection[str] | None = None) -> DataFrame:
+        """The table, or some parts of it, as it is or as it was before the given batch."""
+        return self._read_layers(list(self._live_layers(before, parts).values()))
+
+    def read_batch(self, batch_no: int) -> DataFrame:
+        """The rows that the latest batch brought."""
+        return self.spark.read.schema(self.schema).parquet(self._path(Layer(batch_no, BATCH_PREFIX))).drop(PART_COLUMN)
+
+    def superseded(self) -> list[str]:
+        """The folders that snapshots have replaced, and that nothing reads any more."""
+        return sorted(map(self._path, self._superseded_layers()))
+
+    def _path(self, layer: Layer) -> str:
+        folder = join_path(self.folder, f"{layer.prefix}{layer.number}")
+        return join_path(folder, f"{PART_COLUMN}={layer.part}") if layer.part else folder
+
+    def _write(self, rows: DataFrame, target: Layer) -> list[str]:
+        """Write a batch or snapshot unless it is whole already, and return the parts that were written."""
+        if is_complete(self.spark, self._path(target)):
+            return []
+        numbered = rows.select(*self.schema.names, F.lit(target.number).cast("bigint").alias("batch_no"))
+        if self.part_of:
+            parted = numbered.withColumn(PART_COLUMN, self.part_of()).hint("rebalance", PART_COLUMN)
+            parted.write.mode("overwrite").partitionBy(PART_COLUMN).parquet(self._path(target))
+            parts = [path.rpartition("=")[2] for path in list_files(self.spark, self._path(target), f"{PART_COLUMN}=*")]
+        else:
+            numbered.write.mode("overwrite").parquet(self._path(target))
+            parts = [WHOLE]
+        self._own_layers.update(target._replace(part=part) for part in parts)
+        return parts
+
+    def _read_layers(self, stacks: list[list[Layer]]) -> DataFrame:
+        """Read the layers of some parts. The first layer of a part is not shuffled unless many of its keys changed."""
+        bases = [self._path(layers[0]) for layers in stacks]
+        later = [self._path(layer) for layers in stacks for layer in layers[1:]]
+        if not bases:
             return small_table(self.spark, [], self.schema)
-        if not self.keys or len(paths) == 1:
-            return self.spark.read.schema(self.schema).parquet(*paths)
-        base = self.spark.read.schema(self.schema).parquet(paths[0])
-        numbered = StructType([*self.schema, StructField("batch_no", LongType())])
-        changes = self.spark.read.schema(numbered).parquet(*paths[1:])
+        if not self.keys or not later:
+            return self._scan(bases + later, self.schema)
+        base = self._scan(bases, self.schema)
+        changes = self._scan(later, StructType([*self.schema, StructField("batch_no", LongType())]))
         latest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*self.schema.names), "batch_no").alias("row"))
         unchanged = base.join(changes, [base[key].eqNullSafe(changes[key]) for key in self.keys], "left_anti")
         return unchanged.unionByName(latest.select("row.*"))
 
-    def _path(self, prefix: str, number: int) -> str:
-        return join_path(self.folder, f"{prefix}{number}")
-
-    def _write(self, rows: DataFrame, prefix: str, number: int) -> None:
-        if not is_complete(self.spark, self._path(prefix, number)):
-            numbered = rows.select(*self.schema.names, F.lit(number).cast("bigint").alias("batch_no"))
-            numbered.write.mode("overwrite").parquet(self._path(prefix, number))
-
-    def _live_paths(self, before: int | None = None) -> list[str]:
-        """The latest snapshot, if there is one, and the batches after it."""
-        end = float("inf") if before is None else before
-        snapshots = [n for n in complete_numbers(self.spark, self.folder, SNAPSHOT_PREFIX) if n < end]
-        start = snapshots[-1] if snapshots else -1
-        batches = [self._path(BATCH_PREFIX, n) for n in self.batches() if start < n < end]
-        return [self._path(SNAPSHOT_PREFIX, start), *batches] if snapshots else batches
+    def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+
+    def _layers(self) -> list[Layer]:
+        """All layers of whole batches and snapshots, oldest first."""
+        folders = {
+            f"{prefix}{number}": Layer(number, prefix)
+            for prefix in (BATCH_PREFIX, SNAPSHOT_PREFIX)
+            for number in complete_numbers(self.spark, self.folder, prefix)
+        }
+        if not self.part_of:
+            return sorted(folders.values())
+        names = (path.split("/")[-2:] for path in list_files(self.spark, self.folder, f"*/{PART_COLUMN}=*"))
+        return sorted(folders[name]._replace(part=part.partition("=")[2]) for name, part in names if name in folders)
+
+    def _live_layers(self, before: int | None = None, parts: Collection[str] | None = None) -> dict[str, list[Layer]]:
+        """What makes up each part. A snapshot replaces the batches before it and, with keys, the snapshots too."""
+        wanted = None if parts is None else set(parts)
+        live = defaultdict(list)
+        for layer in self._layers():
+            if (before is None or layer.number < before) and (wanted is None or layer.part in wanted):
+                if layer.prefix == SNAPSHOT_PREFIX:
+                    live[layer.part] = [
+                        old for old in live[layer.part] if old.prefix == SNAPSHOT_PREFIX and not self.keys
+                    ]
+                live[layer.part].append(layer)
+        return live
+
+    def _superseded_layers(self) -> set[Layer]:
+        return set(self._layers()).difference(*self._live_layers().values())
+
+    def _delete_own_superseded(self) -> None:
+        replaced = self._own_layers & self._superseded_layers()
+        self._own_layers.difference_update(replaced)
+        in_use = {layer._replace(part=WHOLE) for layer in self._own_layers}
+        emptied = {layer._replace(part=WHOLE) for layer in replaced} - in_use
+        for layer in replaced | emptied:
+            store, written_here = hadoop_path(self.spark, self._path(layer))
+            store.delete(written_here, True)

@@ -1,108 +1,196 @@
 """Deliveries that lie as real CSV files in a folder, local or in an object store.
 
-A small file is parsed whole, as one row. A large one is read in splits by many tasks, line by line: a line
-opens a record if the file has an even number of quotes before it. Such a file must use quotes only to
-quote fields; one with a quote inside a bare field may be reported as cut and skipped.
+A small file is parsed whole, as one row. A large one is read in splits by many tasks, by the same grammar and with the
+same result. A task cannot know whether its split begins inside a quoted field, so it follows its lines under both
+assumptions. Chaining what each split does to the two then tells which one holds.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from nextread.functions.csv_text import csv_fields, ends_inside_quote, field_value
 from nextread.operators.joins import lookup
-from nextread.operators.ordering import with_sequence
-from nextread.sources.deliveries import file_fault, parse_files
+from nextread.sources.deliveries import (
+    ArrivingFiles,
+    file_fault,
+    file_records,
+    parse_files,
+    rename_headers,
+    require_headers,
+    skipped_files,
+)
+from nextread.sources.filesystem import escape_glob, uniform_patterns
 from nextread.sources.scratch import materialize, small_table
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 CSV_FILES = "*.csv"
 MAX_WHOLE_FILE_BYTES = 32 * 2**20
-# A record longer than this is taken for a quote that was never closed.
+# One task must hold a record, and a few copies of it.
 MAX_RECORD_BYTES = 256 * 2**20
+# Bounds the paths that are collected for a batch of a watched folder.
+FILES_PER_BATCH = 1_000
+
+
+class RecordTooLargeError(ValueError):
+    """A sound CSV file has a record that no task could hold."""
 
 
 def parse_real_files(
     spark: SparkSession, source: str | Sequence[str], max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
 ) -> DataFrame:
     """Parse the ``.csv`` files that lie directly in a folder, match a glob or are named in a list."""
-    paths = [source] if isinstance(source, str) else list(source)
-    files = spark.read.load(paths, format="binaryFile", pathGlobFilter=CSV_FILES)
-    is_large = F.col("_metadata.file_size") > max_whole_bytes
-    # The scan passes over files of length 0, which the listing still has.
-    listed = small_table(spark, [(_scan_path(uri),) for uri in files.inputFiles()], "path string")
-    empty = listed.join(files.select("path"), "path", "left_anti")
-    parsed = parse_files(_as_delivery(files.where(~is_large).unionByName(empty, allowMissingColumns=True)))
-    if files.where(is_large).select("path").isEmpty():
-        return parsed
-    lines = spark.read.text(paths, lineSep="\n", pathGlobFilter=CSV_FILES).where(is_large)
-    return parsed.unionByName(_parse_records(_records(_numbered_lines(lines))))
+    paths = uniform_patterns([source] if isinstance(source, str) else source)
+    return _parse_filled_files(spark, paths, max_whole_bytes).unionByName(_parse_empty_files(spark, paths))
 
 
-def stream_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A delivery that grows as ``.csv`` files land in a folder. Each of them is taken whole."""
-    return _as_delivery(spark.readStream.load(folder, "binaryFile", FILE_SCHEMA, pathGlobFilter=CSV_FILES))
+def read_sound_files(
+    spark: SparkSession, source: str | Sequence[str], schema: str, headers: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The records of CSV files that are of no use in part: a damaged file or a missing column is an error."""
+    columns = StructType.fromDDL(schema)
+    parsed = materialize(rename_headers(parse_real_files(spark, source), headers), "parsed-files")
+    if damaged := skipped_files(parsed).where("fault != 'empty'").first():
+        raise ValueError(f"cannot read {damaged.file_path}: {damaged.fault}")
+    require_headers(parsed, columns.names, str(source))
+    return file_records(parsed, columns)
 
 
-def _as_delivery(files: DataFrame) -> DataFrame:
-    return files.selectExpr("path AS file_path", "modificationTime AS arrived_at", "string(content) AS file_text")
+def watch_folder(spark: SparkSession, folder: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES) -> ArrivingFiles:
+    """The ``.csv`` files that land in a folder. Only their paths are streamed, so they may be of any size."""
 
+    def parse(batch: DataFrame) -> DataFrame:
+        # A file of length 0 starts a batch, but is not among its rows.
+        empty = _parse_empty_files(spark, [folder])
+        paths = uniform_patterns(escape_glob(row.file_path) for row in batch.select("file_path").collect())
+        return _parse_filled_files(spark, paths, max_whole_bytes).unionByName(empty) if paths else empty
 
-def _scan_path(uri: str) -> str:
-    """A listed file's URI as the scan spells its path."""
-    return unquote(uri).replace(":///", ":/", 1)
+    options = {"pathGlobFilter": CSV_FILES, "maxFilesPerTrigger": FILES_PER_BATCH}
+    files = spark.readStream.load(folder, "binaryFile", FILE_SCHEMA, **options)
+    return ArrivingFiles(files.selectExpr("path AS file_path"), parse)
 
 
-def _numbered_lines(text: DataFrame) -> DataFrame:
-    """The lines of text files, each with its ``position`` and the number of the record that it belongs to."""
-    lines = text.selectExpr(
-        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path",
-        "_metadata.file_modification_time AS arrived_at",
-        "struct(_metadata.file_block_start, monotonically_increasing_id() AS id) AS position",
-        "value",
+def _parse_filled_files(spark: SparkSession, paths: list[str], max_whole_bytes: int) -> DataFrame:
+    files = spark.read.load(paths, format="binaryFile", pathGlobFilter=CSV_FILES)
+    is_large = F.col("_metadata.file_size") > max_whole_bytes
+    parsed = _parse_whole(files.where(~is_large))
+    if files.where(is_large).select("path").isEmpty():
+        return parsed
+    return parsed.unionByName(
+        _parse_lines(spark.read.text(paths, lineSep="\n", pathGlobFilter=CSV_FILES).where(is_large))
     )
 
-    def summed(rows: DataFrame, weight: Column, name: str) -> DataFrame:
-        stored = materialize(rows, "lines")
-        totals = with_sequence(stored, ["file_path"], [F.col("position")], weight=weight)
-        return totals.withColumnRenamed("preceding", name)
 
-    quotes = F.expr("""octet_length(value) - octet_length(replace(value, '"'))""")
-    ends_record = 1 - (F.col("quotes_before") + quotes) % 2
-    return summed(summed(lines, quotes, "quotes_before"), ends_record, "record_no")
+def _parse_empty_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """A scan passes over files of length 0, which the listing still has."""
+    files = spark.read.load(paths, format="binaryFile", pathGlobFilter=CSV_FILES)
+    listed = small_table(spark, [(unquote(uri).replace(":///", ":/", 1),) for uri in files.inputFiles()], "path string")
+    empty = listed.join(files.select("path"), "path", "left_anti")
+    return _parse_whole(files.limit(0).unionByName(empty, allowMissingColumns=True))
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    """One row per record. A quote that stays open for too long is not followed, and stands as just itself."""
-    keys = ["file_path", "arrived_at", "record_no"]
-    sizes = lines.groupBy(*keys).agg(F.sum(F.octet_length("value")).alias("n_bytes"))
-    is_bounded = F.col("n_bytes").isNull()
-    in_order = F.sort_array(F.collect_list(F.when(is_bounded, F.struct("position", "value")))).getField("value")
-    record = F.when(F.bool_and(is_bounded), F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "")).otherwise('"')
-    return (
-        lookup(lines, sizes.where(F.col("n_bytes") > MAX_RECORD_BYTES), keys)
-        .groupBy(*keys)
-        .agg(record.alias("record"), F.bool_and(F.is_valid_utf8("value")).alias("utf8"))
-        .where("record != ''")
+def _parse_whole(files: DataFrame) -> DataFrame:
+    return parse_files(
+        files.selectExpr("path AS file_path", "modificationTime AS arrived_at", "string(content) AS file_text")
     )
 
 
-def _parse_records(records: DataFrame) -> DataFrame:
+def _parse_lines(text: DataFrame) -> DataFrame:
     """One parsed row per record of a sound file, and one for each faulty file."""
-    record = F.col("record")
-    examined = records.withColumns({"fields": csv_fields(record), "cut": ends_inside_quote(record)}).drop("record")
-    stored = materialize(examined, "records")
+    lines = materialize(_follow_splits(text), "lines")
+    splits = materialize(_chain_splits(lines), "splits")
+    fault = file_fault(~F.bool_or("has_text"), F.bool_and("is_utf8"), F.max_by("ends_inside", "split"), F.lit(False))
+    files = splits.groupBy("file_path", "arrived_at").agg(fault.alias("fault"))
+    # A quote that is never closed shows in the chain of splits, so the rest of its file is not gathered.
+    readable = lookup(splits, files.where("fault IS NULL").select("file_path"), "file_path", "inner")
+    numbered = lookup(
+        lines, readable.select("file_path", "split", "start", "n_before"), ["file_path", "split"], "inner"
+    )
+    records = materialize(_records(numbered.withColumn("record_no", F.expr("n_before + n_ended[start]"))), "records")
+
     header = F.min_by("fields", "record_no")
-    fault = file_fault(F.lit(False), F.bool_and("utf8"), F.bool_or("cut"), F.max(F.size("fields")) > F.size(header))
-    files = stored.groupBy("file_path", "arrived_at").agg(
-        fault.alias("fault"), F.transform(header, field_value).alias("header"), F.min("record_no").alias("header_no")
+    is_ragged = F.max(F.size("fields")) > F.size(header)
+    shapes = records.groupBy("file_path").agg(
+        F.transform(header, field_value).alias("header"),
+        file_fault(F.lit(False), F.lit(True), F.lit(False), is_ragged).alias("late_fault"),
+    )
+    files = files.join(shapes, "file_path", "left").withColumn("fault", F.coalesce("fault", "late_fault"))
+    sound = lookup(records.where("record_no > 0"), files.where("fault IS NULL"), "file_path", "inner").selectExpr(
+        "file_path", "arrived_at", "header", "array(fields) AS records", "record_no AS first_record_no"
+    )
+    whole_files = files.selectExpr("file_path", "arrived_at", "fault", "if(fault IS NULL, header, NULL) AS header")
+    return sound.unionByName(whole_files, allowMissingColumns=True)
+
+
+def _follow_splits(text: DataFrame) -> DataFrame:
+    """Each line with arrays that hold one value for a split that starts outside a quoted field, and one for inside.
+
+    They say whether the line ends ``inside`` one, whether it ``ends_record``, and how many did before it (``n_ended``).
+    """
+    value = F.col("value")
+    lines = text.select(
+        F.expr("url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"),
+        value,
+        (~value.isin("", "\r")).alias("has_text"),
+        F.array(ends_inside_quote(value), ends_inside_quote(F.concat(F.lit('"'), value))).alias("step"),
+    )
+    in_split = Window.partitionBy("file_path", "split").orderBy("line")
+    earlier = in_split.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        _with_states(lines, in_split)
+        .withColumn("ends_record", F.expr("transform(inside, is_inside -> int(has_text AND NOT is_inside))"))
+        .withColumn("n_ended", F.array(*(F.count_if(F.col("ends_record")[at] == 1).over(earlier) for at in (0, 1))))
     )
-    sound = (
-        lookup(stored, files, ["file_path", "arrived_at"], "inner")
-        .where("fault IS NULL AND record_no > header_no")
-        .selectExpr("file_path", "arrived_at", "header", "array(fields) AS records", "record_no AS first_record_no")
+
+
+def _chain_splits(lines: DataFrame) -> DataFrame:
+    """Per split: how it does ``start``, 0 or 1, whether it ``ends_inside`` a quote, and the records before it."""
+    splits = lines.groupBy("file_path", "arrived_at", "split").agg(
+        F.max_by("inside", "line").alias("step"),
+        F.array(*(F.sum(F.col("ends_record")[at]) for at in (0, 1))).alias("n_records"),
+        F.bool_or("has_text").alias("has_text"),
+        F.bool_and(F.is_valid_utf8("value")).alias("is_utf8"),
+    )
+    in_file = Window.partitionBy("file_path").orderBy("split")
+    n_records = F.expr("n_records[start]")
+    return (
+        _with_states(splits, in_file)
+        .withColumn("ends_inside", F.col("inside")[0])
+        .withColumn("start", F.lag("ends_inside", default=False).over(in_file).cast("int"))
+        .withColumn("n_before", F.sum(n_records).over(in_file) - n_records)
     )
-    faulty = files.where("fault IS NOT NULL").select("file_path", "arrived_at", "fault")
-    return sound.unionByName(faulty, allowMissingColumns=True)
+
+
+def _with_states(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Compose each row's ``step``, from outside and from inside a quote, into the state ``inside`` after all so far.
+
+    A step keeps the state, flips it or sets it, so a state is the last one that was set, flipped by all steps since.
+    """
+    from_outside, from_inside = F.col("step")[0], F.col("step")[1]
+    flipped, pinned = F.col("flipped"), F.col("pinned")
+    return (
+        rows.withColumn("flipped", F.count_if(from_outside & ~from_inside).over(in_order) % 2 == 1)
+        .withColumn("pinned", F.last(F.when(from_outside == from_inside, from_outside != flipped), True).over(in_order))
+        .withColumn("inside", F.array(*(F.coalesce(pinned, F.lit(start)) != flipped for start in (False, True))))
+        .drop("step", "flipped", "pinned")
+    )
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """The raw ``fields`` of each record. Blank lines before a record bear its number, and are cut off."""
+    records = lines.groupBy("file_path", "record_no")
+    sizes = records.agg(F.sum(F.octet_length("value") + 1).alias("n_bytes"))
+    if too_large := sizes.where(F.col("n_bytes") > MAX_RECORD_BYTES).first():
+        raise RecordTooLargeError(
+            f"record {too_large.record_no} of {too_large.file_path} has {too_large.n_bytes} bytes; "
+            f"no more than {MAX_RECORD_BYTES} can be read"
+        )
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("split", "line", "value"))).getField("value"), "\n")
+    fields = csv_fields(F.regexp_replace(joined, r"\A(?:\r?\n)++|\r\z", ""))
+    return records.agg(fields.alias("fields"), F.bool_or("has_text").alias("has_text")).where("has_text")

@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from nextread.columns import require_columns
-
 # Quotes are doubled, not escaped by a backslash, and spaces around a value belong to it.
 DIALECT = {
     "header": True,
@@ -30,10 +28,3 @@ def read_written_csv(spark: SparkSession, folder: str, schema: StructType) -> Da
     """
     reader = spark.read.options(**DIALECT, lineSep=LINE_END, multiLine=True, mode="FAILFAST")
     return reader.schema(schema).csv(folder)
-
-
-def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
-    """The declared columns, matched by name, of CSV files that may have line breaks inside fields."""
-    texts = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False).csv(path)
-    require_columns(texts, schema.names, str(path))
-    return texts.select(*(texts[field.name].cast(field.dataType) for field in schema))

@@ -7,18 +7,23 @@ parsed where they lie, without a shuffle. A parsed row holds a file's ``header``
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from nextread.columns import MissingColumnsError
 from nextread.functions.csv_text import csv_fields, csv_records, ends_inside_quote, field_value
+from nextread.operators.joins import lookup
 
 logger = logging.getLogger(__name__)
 
 ARTICLE_FOLDER = "articles"
 HISTORY_FOLDER = "histories"
+# The order in which records were delivered.
+DELIVERY_ORDER = ("arrived_at", "file_path", "record_no")
 
 
 def is_csv_in(*folders: str) -> Column:
@@ -61,6 +66,28 @@ def parse_files(delivery: DataFrame) -> DataFrame:
     )
 
 
+class ArrivingFiles(NamedTuple):
+    """A stream with one row per file, and what turns a batch of it into parsed rows."""
+
+    files: DataFrame
+    parse: Callable[[DataFrame], DataFrame] = parse_files
+
+
+def rename_headers(parsed: DataFrame, columns_by_header: Mapping[str, str] | None) -> DataFrame:
+    """Replace the header names that the mapping has by their columns. Other names stay."""
+    if not columns_by_header:
+        return parsed
+    columns = F.map_from_arrays(F.lit(list(columns_by_header)), F.lit(list(columns_by_header.values())))
+    return parsed.withColumn("header", F.transform("header", lambda name: F.coalesce(columns[name], name)))
+
+
+def require_headers(parsed: DataFrame, needed: Sequence[str], table: str) -> None:
+    """Fail, naming every needed column that no readable file has in its header."""
+    found = parsed.agg(*(F.bool_or(F.array_contains("header", name)) for name in needed)).first()
+    if missing := [name for name, is_found in zip(needed, found, strict=True) if not is_found]:
+        raise MissingColumnsError(f"no readable file of {table} has the columns: {', '.join(missing)}")
+
+
 def file_records(parsed: DataFrame, schema: StructType) -> DataFrame:
     """One row per record, with ``file_path``, ``arrived_at``, ``record_no`` and the schema's columns.
 
@@ -79,6 +106,19 @@ def file_records(parsed: DataFrame, schema: StructType) -> DataFrame:
     return records.select("file_path", "arrived_at", F.expr("first_record_no + pos AS record_no"), *values)
 
 
+def latest_versions(records: DataFrame, key: str) -> DataFrame:
+    """The last record of each non-null id: by arrival, file and position in the file."""
+    last = F.max_by(F.struct("*"), F.struct(*DELIVERY_ORDER)).alias("last")
+    return records.where(F.col(key).isNotNull()).groupBy(key).agg(last).select("last.*")
+
+
+def replaced_versions(records: DataFrame, latest: DataFrame, key: str) -> DataFrame:
+    """The records whose values differ from those of the latest version of their id."""
+    digest = F.xxhash64(F.to_json(F.struct(*(name for name in records.columns if name not in DELIVERY_ORDER))))
+    compared = lookup(records, latest.select(key, digest.alias("latest")), key, "inner")
+    return compared.where(digest != F.col("latest")).drop("latest")
+
+
 def skipped_files(parsed: DataFrame) -> DataFrame:
     """The files that give no records, each with its fault."""
     return parsed.where("fault IS NOT NULL").select("file_path", "fault")

@@ -1,6 +1,8 @@
 """The few file operations that DataFrames lack. A path's scheme picks the store, as it does for Spark."""
 
 import re
+from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +17,14 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def uniform_patterns(paths: Iterable[str]) -> list[str]:
+    """The distinct paths, all as patterns if any is one. Spark reads a plain path beside a pattern twice."""
+    distinct = list(dict.fromkeys(paths))
+    if all(escape_glob(path) == path for path in distinct):
+        return distinct
+    return [path.rstrip("/") + "{}" for path in distinct]
+
+
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -41,3 +51,16 @@ def complete_numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]
     """The numbers N, ascending, for which the subfolder ``<prefix>N`` was written to its end."""
     markers = list_files(spark, folder, f"{prefix}[0-9]*/{SUCCESS_MARKER}")
     return sorted(int(marker.split("/")[-2].removeprefix(prefix)) for marker in markers)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, and the folders above it, without starting a Spark job."""
+    store, location = hadoop_path(spark, path)
+    with closing(store.create(location, True)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    store, location = hadoop_path(spark, path)
+    with closing(store.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()

@@ -2,18 +2,30 @@
 
 import json
 import logging
-from collections import defaultdict
-from collections.abc import Mapping
-from typing import Protocol
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import asdict, replace
+from datetime import datetime
+from typing import NamedTuple, Protocol
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextread.models.encoder import FrequencyEncoderModel
+from nextread.models.linear import LinearModel
+from nextread.models.scorer import Scorer
 from nextread.models.trees import CONSTANT_MODEL, Ensemble, Node
-from nextread.sources.filesystem import complete_numbers, is_complete, join_path, list_files
+from nextread.sources.filesystem import (
+    SUCCESS_MARKER,
+    complete_numbers,
+    is_complete,
+    join_path,
+    list_files,
+    read_text,
+    write_text,
+)
 from nextread.sources.schemas import RANKER_TREES
 from nextread.sources.scratch import small_table
 from nextread.sources.tables import table_path
@@ -22,32 +34,40 @@ logger = logging.getLogger(__name__)
 
 CHAMPION = "champion"
 STAGING = "staging"
-# Models travel with every scoring task, so their size is checked when they are loaded.
+# A model travels with every scoring task, so its size is checked when it is loaded.
 MAX_TREES = 50_000
 VERSION_PREFIX = "version-"
 MARK_PREFIX = "mark-"
+BUILT_IN_KINDS = {model.kind: model for model in (Ensemble, LinearModel)}
 
 
 class ModelUnreadableError(RuntimeError):
     """The stored models cannot be read."""
 
 
+class Reign(NamedTuple):
+    """A model, and the time from which it answers requests until the next one does. The first has no such time."""
+
+    since: datetime | None
+    model: Scorer
+
+
 class ModelSource(Protocol):
     """Where the prediction and evaluation jobs get their model from."""
 
-    def find(self, alias: str) -> Ensemble | None:
+    def find(self, alias: str) -> Scorer | None:
         """The model that bears the alias, if any does."""
 
-    def versions(self) -> list[Ensemble]:
-        """Every stored model, oldest first."""
+    def versions(self) -> Iterator[Scorer]:
+        """Every stored model, oldest first, loaded one by one."""
+
+    def reigns(self, alias: str) -> list[Reign]:
+        """The models that answer for the alias, in order of time."""
 
 
-def load_model(models: ModelSource, alias: str = CHAMPION) -> Ensemble:
+def load_model(models: ModelSource, alias: str = CHAMPION) -> Scorer:
     """The model that bears the alias or, with a warning, the constant scorer."""
-    model = models.find(alias)
-    if model is None:
-        logger.warning("no model has the alias %r; every article gets the same score", alias)
-    return model or CONSTANT_MODEL
+    return _or_constant(models.find(alias), alias)
 
 
 class TreeTable:
@@ -58,38 +78,60 @@ class TreeTable:
         self.path = table_path(data_root, "ranker_trees")
 
     def find(self, alias: str) -> Ensemble | None:
-        parts = _read_models(self.spark, [self.path], F.col("model_alias") == alias)
-        trees = [tree for part in parts for tree in part.trees]
-        return Ensemble(trees, "+".join(part.version for part in parts)) if trees else None
+        with _trees_at(self.spark, self.path) as trees:
+            return _as_model(trees.where(F.col("model_alias") == alias), self.path)
+
+    def versions(self) -> Iterator[Ensemble]:
+        with _trees_at(self.spark, self.path) as trees:
+            for (version,) in trees.select("model_version").distinct().orderBy("model_version").collect():
+                yield _as_model(trees.where(F.col("model_version").eqNullSafe(version)), self.path)
 
-    def versions(self) -> list[Ensemble]:
-        return _read_models(self.spark, [self.path], F.lit(True))
+    def reigns(self, alias: str) -> list[Reign]:
+        return [Reign(None, load_model(self, alias))]
 
 
 class ModelStore:
     """Numbered model versions under one folder, and aliases that point to them. One writer at a time.
 
-    A version holds its trees, its encoder and a card that describes it. The card is written last, and a
+    A version holds its trees or parameters, its encoder and a card that describes it. The card is written last, and a
     version without one does not count. An alias moves by adding a mark, so it always names a whole model.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._reigning: dict[int, Scorer] = {}
 
-    def save(self, model: Ensemble, encoder: FrequencyEncoderModel, card: Mapping[str, object]) -> int:
+    def save(self, model: Scorer, encoder: FrequencyEncoderModel | None, card: Mapping[str, object]) -> int:
         """Store the model as a new version and return its number."""
         taken = list_files(self.spark, self.folder, f"{VERSION_PREFIX}[0-9]*")
         version = 1 + max((int(path.rpartition(VERSION_PREFIX)[2]) for path in taken), default=0)
-        rows = [(number, version, None, list(tree)) for number, tree in enumerate(model.trees, start=1)]
-        small_table(self.spark, rows, RANKER_TREES).coalesce(1).write.parquet(self._path(version, "trees"))
-        encoder.write_json(self._path(version, "encoder"))
-        self.record(version, "card", card)
+        if isinstance(model, Ensemble):
+            rows = [(number, version, None, list(tree)) for number, tree in enumerate(model.trees, start=1)]
+            small_table(self.spark, rows, RANKER_TREES).coalesce(1).write.parquet(self._path(version, "trees"))
+        else:
+            self.record(version, "parameters", asdict(model))
+        if encoder:
+            encoder.write_json(self._path(version, "encoder"))
+        self.record(version, "card", {"kind": model.kind, **card})
         return version
 
-    def load(self, version: int) -> Ensemble:
+    def adopt(self, model: Scorer) -> int:
+        """Store a model that was trained elsewhere. It goes on answering under the version that it had there."""
+        return self.save(model, None, {"known_as": model.version, "inputs": model.input_names})
+
+    def load(self, version: int) -> Scorer:
         self._require_whole(version)
-        return _read_models(self.spark, [self._path(version, "trees")], F.lit(True))[0]
+        card = self.recorded(version, "card")
+        kind = (Scorer.kinds() | BUILT_IN_KINDS).get(card.get("kind", Ensemble.kind))
+        if kind is None:
+            raise ModelUnreadableError(f"version {version} is a {card['kind']!r} model, whose code is not imported")
+        if kind is Ensemble:
+            with _trees_at(self.spark, self._path(version, "trees")) as trees:
+                model = _as_model(trees, self.folder)
+        else:
+            model = kind(**self.recorded(version, "parameters"))
+        return replace(model, version=card.get("known_as", str(version)))
 
     def encoder(self, version: int) -> FrequencyEncoderModel:
         return FrequencyEncoderModel.read_json(self.spark, self._path(version, "encoder"))
@@ -102,26 +144,50 @@ class ModelStore:
         """A document that was kept with a version, such as its card."""
         return self._read_document(self._path(version, name))
 
-    def set_alias(self, alias: str, version: int) -> None:
-        """Point an alias to a whole version. Pointing it to an older one rolls back."""
-        self._require_whole(version)
+    def set_alias(self, alias: str, version: int | None, since: datetime | None = None) -> None:
+        """Point an alias to a whole version, or to none. Pointing it to an older one rolls back.
+
+        With ``since``, a time with a zone, requests made before it are still answered by the earlier model.
+        """
+        if version is not None:
+            self._require_whole(version)
+        if since and since.utcoffset() is None:
+            raise ValueError("the time of a promotion needs a time zone")
         folder = join_path(self.folder, "aliases", alias)
         mark = 1 + max(complete_numbers(self.spark, folder, MARK_PREFIX), default=0)
-        self._write_document(join_path(folder, f"{MARK_PREFIX}{mark}"), {"version": version})
+        self._write_document(
+            join_path(folder, f"{MARK_PREFIX}{mark}"), {"version": version, "since": since and since.isoformat()}
+        )
 
     def version_of(self, alias: str) -> int | None:
-        folder = join_path(self.folder, "aliases", alias)
-        marks = complete_numbers(self.spark, folder, MARK_PREFIX)
-        return self._read_document(join_path(folder, f"{MARK_PREFIX}{marks[-1]}"))["version"] if marks else None
+        return next((mark["version"] for mark in self._marks(alias)), None)
 
-    def find(self, alias: str) -> Ensemble | None:
+    def find(self, alias: str) -> Scorer | None:
         version = self.version_of(alias)
         return None if version is None else self.load(version)
 
-    def versions(self) -> list[Ensemble]:
-        cards = list_files(self.spark, self.folder, f"{VERSION_PREFIX}[0-9]*/card")
-        paths = [f"{card.removesuffix('card')}trees" for card in cards if is_complete(self.spark, card)]
-        return _read_models(self.spark, paths, F.lit(True)) if paths else []
+    def versions(self) -> Iterator[Scorer]:
+        markers = list_files(self.spark, self.folder, f"{VERSION_PREFIX}[0-9]*/card/{SUCCESS_MARKER}")
+        return map(self.load, sorted(int(marker.split("/")[-3].removeprefix(VERSION_PREFIX)) for marker in markers))
+
+    def reigns(self, alias: str) -> list[Reign]:
+        reigns: list[Reign] = []
+        for mark in self._marks(alias):
+            since, version = mark.get("since") and datetime.fromisoformat(mark["since"]), mark["version"]
+            if since and reigns and since >= reigns[0].since:
+                continue
+            if version is not None and version not in self._reigning:
+                self._reigning[version] = self.load(version)
+            reigns.insert(0, Reign(since, _or_constant(self._reigning.get(version), alias)))
+            if not since:
+                return reigns
+        return [Reign(None, _or_constant(None, alias)), *reigns]
+
+    def _marks(self, alias: str) -> Iterator[dict]:
+        """The moves of an alias, the latest first."""
+        folder = join_path(self.folder, "aliases", alias)
+        for mark in reversed(complete_numbers(self.spark, folder, MARK_PREFIX)):
+            yield self._read_document(join_path(folder, f"{MARK_PREFIX}{mark}"))
 
     def _path(self, version: int, part: str) -> str:
         return join_path(self.folder, f"{VERSION_PREFIX}{version}", part)
@@ -131,22 +197,36 @@ class ModelStore:
             raise ModelUnreadableError(f"version {version} in {self.folder} is missing or was not saved whole")
 
     def _write_document(self, folder: str, facts: Mapping[str, object]) -> None:
-        small_table(self.spark, [(json.dumps(facts),)], "value string").write.mode("overwrite").text(folder)
+        write_text(self.spark, join_path(folder, "part-document.json"), json.dumps(facts))
+        write_text(self.spark, join_path(folder, SUCCESS_MARKER), "")
 
     def _read_document(self, folder: str) -> dict:
-        return json.loads(self.spark.read.text(folder).first().value)
+        if not is_complete(self.spark, folder):
+            raise ModelUnreadableError(f"{folder} is missing or was not written whole")
+        return json.loads(read_text(self.spark, list_files(self.spark, folder, "part-*")[-1]))
 
 
-def _read_models(spark: SparkSession, paths: list[str], wanted: Column) -> list[Ensemble]:
+def _or_constant(model: Scorer | None, alias: str) -> Scorer:
+    if model is None:
+        logger.warning("no model has the alias %r; every article gets the same score", alias)
+    return model or CONSTANT_MODEL
+
+
+@contextmanager
+def _trees_at(spark: SparkSession, path: str) -> Iterator[DataFrame]:
     try:
-        rows = spark.read.schema(RANKER_TREES).parquet(*paths).where(wanted).limit(MAX_TREES + 1).collect()
+        yield spark.read.schema(RANKER_TREES).parquet(path)
     except (PySparkException, Py4JJavaError) as error:
-        raise ModelUnreadableError(f"cannot read the stored models at {', '.join(paths)}") from error
+        raise ModelUnreadableError(f"cannot read the stored models at {path}") from error
+
+
+def _as_model(trees: DataFrame, path: str) -> Ensemble | None:
+    """The trees as one model, if there are any. Its version is theirs, several being joined by plus signs."""
+    rows = trees.limit(MAX_TREES + 1).collect()
     if len(rows) > MAX_TREES:
-        raise ModelUnreadableError(f"the models at {', '.join(paths)} have more than {MAX_TREES} trees")
+        raise ModelUnreadableError(f"a model at {path} has more than {MAX_TREES} trees")
     if any(row.tree_id is None or row.model_version is None or not row.nodes for row in rows):
-        raise ModelUnreadableError(f"a tree at {', '.join(paths)} lacks its id, version or nodes")
-    trees = defaultdict(list)
-    for row in sorted(rows, key=lambda row: (row.model_version, row.tree_id)):
-        trees[row.model_version].append([Node(*node) for node in row.nodes])
-    return [Ensemble(trees[version], str(version)) for version in trees]
+        raise ModelUnreadableError(f"a tree at {path} lacks its id, version or nodes")
+    rows.sort(key=lambda row: (row.model_version, row.tree_id))
+    version = "+".join(dict.fromkeys(str(row.model_version) for row in rows))
+    return Ensemble([[Node(*node) for node in row.nodes] for row in rows], version) if rows else None

@@ -1,11 +1,13 @@
 """Intermediate results, kept where they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import Context, ContextVar, copy_context
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
@@ -31,7 +33,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="nextread-"))
+    own_folder = tempfile.mkdtemp(prefix="nextread-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
@@ -56,6 +60,11 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def current_scope() -> Context:
+    """The scope that is open now. What its ``run`` materializes lasts as long as it, whichever are opened meanwhile."""
+    return copy_context()
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once into scratch Parquet.
 

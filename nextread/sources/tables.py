@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nextread.columns import require_columns
 from nextread.session import configure
+from nextread.sources.deliveries import ArrivingFiles, is_csv_in
 from nextread.sources.filesystem import escape_glob, join_path
 from nextread.sources.schemas import TABLE_SCHEMAS
 
@@ -20,10 +21,13 @@ def read_table(spark: SparkSession, data_root: str, name: str) -> DataFrame:
     return configure(spark).read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_root, name))
 
 
+def required_columns(name: str) -> list[str]:
+    return [column for column in TABLE_SCHEMAS[name].names if column not in OPTIONAL_COLUMNS]
+
+
 def read_checked_table(spark: SparkSession, data_root: str, name: str) -> DataFrame:
     """Like ``read_table``, but failing if the files lack a declared column, instead of reading it as null."""
-    needed = [column for column in TABLE_SCHEMAS[name].names if column not in OPTIONAL_COLUMNS]
-    require_columns(spark.read.parquet(table_path(data_root, name)), needed, name)
+    require_columns(spark.read.parquet(table_path(data_root, name)), required_columns(name), name)
     return read_table(spark, data_root, name)
 
 
@@ -34,3 +38,10 @@ def stream_table(spark: SparkSession, data_root: str, name: str, files_per_batch
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream takes a single file only if the path is a pattern.
     return reader.parquet(join_path(escape_glob(str(data_root)), f"{{{name}}}.parquet"))
+
+
+def stream_delivery(
+    spark: SparkSession, data_root: str, folder: str, files_per_batch: int | None = None
+) -> ArrivingFiles:
+    """The CSV files of one folder of ``landing_files``, present and future."""
+    return ArrivingFiles(stream_table(spark, data_root, "landing_files", files_per_batch).where(is_csv_in(folder)))

@@ -6,24 +6,37 @@ from pyspark.sql import DataFrame
 
 from nextread.operators.histories import rejected_histories, unpack_histories
 from nextread.session import run_together
-from nextread.sources.deliveries import file_records, parse_files, skipped_files, warn_of_skipped
-from nextread.sources.schemas import READER_HISTORIES
+from nextread.sources.batch_table import BatchTable
+from nextread.sources.deliveries import ArrivingFiles, file_records, parse_files, skipped_files, warn_of_skipped
+from nextread.sources.schemas import LANDING_FILES, READER_HISTORIES
+from nextread.sources.scratch import materialize, small_table
 from nextread.sources.workspace import Workspace
 from nextread.streaming.runner import RunningStream, StreamSettings, start_stream, stream_output
 
+SKIPPED_SCHEMA = "file_path string, fault string"
+
 
 def start_history_files(
-    delivery: DataFrame, workspace: Workspace, settings: StreamSettings = StreamSettings()
+    delivery: ArrivingFiles, workspace: Workspace, settings: StreamSettings = StreamSettings()
 ) -> RunningStream:
     """Append the reads of each file once; rejected records and skipped files go to tables of their own."""
-    parsed = parse_files(delivery)
-    tables = {name: stream_output(workspace, name, rows.schema) for name, rows in _outputs(parsed).items()}
+    no_files = parse_files(small_table(workspace.spark, [], LANDING_FILES))
+    tables = {name: stream_output(workspace, name, rows.schema, settings) for name, rows in _outputs(no_files).items()}
+    skipped = stream_output(workspace, "history_skipped", SKIPPED_SCHEMA, settings)
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        writes = {name: partial(tables[name].commit, rows, batch_no) for name, rows in _outputs(batch).items()}
-        run_together(batch.sparkSession, {**writes, "warning": partial(warn_of_skipped, skipped_files(batch))})
+        parsed = materialize(delivery.parse(batch), "parsed-files")
+        writes = {name: partial(tables[name].commit, rows, batch_no) for name, rows in _outputs(parsed).items()}
+        run_together(workspace.spark, {**writes, "skipped": partial(report_skipped, skipped, parsed, batch_no)})
+
+    query = start_stream(delivery.files, workspace, "history_files", store, settings)
+    return RunningStream(query, tables["history_reads"])
+
 
-    return RunningStream(start_stream(parsed, workspace, "history_files", store, settings), tables["history_reads"])
+def report_skipped(report: BatchTable, parsed: DataFrame, batch_no: int) -> None:
+    """Add the batch's skipped files to a table, unless it has them already, and warn of them."""
+    report.commit(skipped_files(parsed).join(report.read(before=batch_no), "file_path", "left_anti"), batch_no)
+    warn_of_skipped(report.read_batch(batch_no))
 
 
 def _outputs(parsed: DataFrame) -> dict[str, DataFrame]:
@@ -31,5 +44,4 @@ def _outputs(parsed: DataFrame) -> dict[str, DataFrame]:
     return {
         "history_reads": unpack_histories(records, "file_path", "user_id").drop("minutes_since_last"),
         "history_quarantine": rejected_histories(records),
-        "history_skipped": skipped_files(parsed),
     }

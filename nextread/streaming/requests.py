@@ -2,23 +2,32 @@
 
 from pyspark.sql import DataFrame
 
-from nextread.operators.recommend import Recommender
-from nextread.operators.responses import RESPONSE_SCHEMA, respond
+from nextread.operators.responses import HEADER_SCHEMA, LINE_SCHEMA, response_headers
+from nextread.plans.prediction import Service
+from nextread.sources.batch_table import BatchTable
 from nextread.sources.workspace import Workspace
 from nextread.streaming.runner import RunningStream, StreamSettings, first_deliveries, start_stream, stream_output
 
 
+def stored_lines(workspace: Workspace, settings: StreamSettings = StreamSettings()) -> BatchTable:
+    """The table with one row per streamed request and recommended article."""
+    return stream_output(workspace, "response_lines", LINE_SCHEMA, settings)
+
+
 def start_responses(
-    requests: DataFrame, recommender: Recommender, workspace: Workspace, settings: StreamSettings = StreamSettings()
+    requests: DataFrame, service: Service, workspace: Workspace, settings: StreamSettings = StreamSettings()
 ) -> RunningStream:
-    """Append exactly one response per ``request_id``, however often it is retried.
+    """Append exactly one response per ``request_id``, however often it is retried: first its lines, then its header.
 
-    The recommender keeps its ranked lists between batches, so a batch costs two lookups and no scoring.
+    Each request is answered by the model in force at its time, which is looked up anew for every batch. The service
+    keeps its ranked lists between batches, so a batch costs a few lookups and no scoring.
     """
-    table = stream_output(workspace, "responses", RESPONSE_SCHEMA)
+    headers, lines = stream_output(workspace, "responses", HEADER_SCHEMA, settings), stored_lines(workspace, settings)
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        table.commit(respond(batch, recommender), batch_no)
+        assigned = service.assign_models(batch)
+        lines.commit(service.response_lines(assigned), batch_no)
+        headers.commit(response_headers(assigned, lines.read_batch(batch_no)), batch_no)
 
-    first_calls = first_deliveries(requests, "request_id", "requested_at", settings)
-    return RunningStream(start_stream(first_calls, workspace, "responses", store, settings), table)
+    first_calls = first_deliveries(requests, "request_id")
+    return RunningStream(start_stream(first_calls, workspace, "responses", store, settings), headers)

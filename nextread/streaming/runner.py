@@ -5,13 +5,14 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from nextread.session import prefer
 from nextread.sources.batch_table import BatchTable
-from nextread.sources.scratch import temporary_copy
+from nextread.sources.scratch import scratch_scope, temporary_copy
 from nextread.sources.workspace import Workspace
 
 # The ids that a stream has seen belong on disk, not on the heap.
@@ -27,16 +28,15 @@ STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """How often a stream runs, and for how long it remembers what it has seen.
+    """How often a stream runs, and how its tables are laid out.
 
-    Without an ``interval``, such as "5 minutes", it takes all that is there and ends. Without a ``horizon``
-    it remembers every id, which is exact for any order of arrival. A horizon, such as "7 days", bounds that
-    state: it is how far the arrival time stamped on a row may lag behind the newest, beyond which the row
-    is taken for a redelivery. It does not limit how late an event may be stamped.
+    Without an ``interval``, such as "5 minutes", it takes all that is there and ends. Tables that batches look rows up
+    in are cut into ``n_buckets`` by reader or page, which cannot change once a table has rows.
     """
 
     interval: str | None = None
-    horizon: str | None = None
+    n_buckets: int = 4
+    batches_per_snapshot: int = BatchTable.batches_per_snapshot
 
 
 @dataclass(frozen=True)
@@ -66,18 +66,37 @@ def merge_nearby_copies(rows: DataFrame, id_column: str) -> DataFrame:
     return rows.mapInArrow(merge, rows.schema)
 
 
-def first_deliveries(rows: DataFrame, id_column: str, arrival_column: str, settings: StreamSettings) -> DataFrame:
-    """Each row the first time its id arrives. The state holds the ids alone and is spread by them."""
-    if settings.horizon is None:
-        return merge_nearby_copies(rows.drop(arrival_column), id_column).dropDuplicates([id_column])
-    recent = merge_nearby_copies(rows, id_column).withWatermark(arrival_column, settings.horizon)
-    return recent.dropDuplicatesWithinWatermark([id_column]).drop(arrival_column)
+def first_deliveries(rows: DataFrame, id_column: str) -> DataFrame:
+    """Each row the first time its id arrives, however late. The state holds the ids alone and is spread by them."""
+    return merge_nearby_copies(rows, id_column).dropDuplicates([id_column])
 
 
-def stream_output(workspace: Workspace, name: str, schema: StructType | str, keys: Sequence[str] = ()) -> BatchTable:
-    """The table ``streams/<name>`` of the workspace; with ``keys``, its batches are upserts."""
+def stream_output(
+    workspace: Workspace,
+    name: str,
+    schema: StructType | str,
+    settings: StreamSettings,
+    keys: Sequence[str] = (),
+    *,
+    bucket_by: str | None = None,
+    day_of: str | None = None,
+) -> BatchTable:
+    """The table ``streams/<name>`` of the workspace; with ``keys``, its batches are upserts.
+
+    With ``bucket_by`` it is partitioned by a hash of that column and, with ``day_of``, by the date of that one too.
+    """
+    suffix = f"of{settings.n_buckets}"
+
+    def part_of() -> Column:
+        bucket = F.concat(F.pmod(F.xxhash64(bucket_by), settings.n_buckets), F.lit(suffix))
+        return F.concat_ws("-", F.date_format(day_of, "yyyyMMdd"), bucket) if day_of else bucket
+
     columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return BatchTable(workspace.spark, workspace.path(f"streams/{name}"), columns, keys)
+    folder = workspace.path(f"streams/{name}")
+    table = BatchTable(workspace.spark, folder, columns, keys, bucket_by and part_of, settings.batches_per_snapshot)
+    if bucket_by and not all(part.endswith(suffix) for part in table.parts()):
+        raise ValueError(f"{folder} was not written with {settings.n_buckets} buckets")
+    return table
 
 
 def start_stream(
@@ -88,11 +107,11 @@ def start_stream(
     After a stop Spark repeats the unfinished batch under the same number, which a batch table takes once.
     Each batch is first written to scratch space. That way the stream's state is updated once, however often
     ``store`` scans the batch, and ``store`` runs in the workspace's session: the stream's own has no
-    adaptive execution, so its joins could not split hot keys.
+    adaptive execution, so its joins could not split hot keys. What it materializes is freed after the batch.
     """
 
     def process(batch: DataFrame, batch_no: int) -> None:
-        with temporary_copy(workspace.spark, batch, name) as copy:
+        with temporary_copy(workspace.spark, batch, name) as copy, scratch_scope():
             store(copy, batch_no)
 
     prefer(rows.sparkSession, STATE_SETTINGS)

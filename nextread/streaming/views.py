@@ -1,55 +1,58 @@
 """Jobs on the live view log. Redelivered rows count once and no row is dropped for being late."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextread.columns import CATEGORIES
 from nextread.functions.times import day_period, is_weekend
-from nextread.operators.articles import articles_read
+from nextread.operators.articles import articles_viewed, parsed_catalogue
 from nextread.operators.interests import category_counts, with_article, with_profile_shares
 from nextread.operators.views import total
-from nextread.sources.scratch import materialize, small_table
+from nextread.sources.scratch import small_table
 from nextread.sources.workspace import Workspace
 from nextread.streaming.runner import RunningStream, StreamSettings, first_deliveries, start_stream, stream_output
 
 PROFILE_KEYS = ("user_id", "dimension", "category")
 PROFILE_SCHEMA = "user_id string, dimension string, category string, n_views bigint, view_share double"
 
+# Gives the raw articles as they are now, such as a stored catalogue's ``read``. It is called for every batch. A view
+# that comes before its article is left out; ``live_catalogue`` keeps and corrects those.
+Articles = Callable[[], DataFrame]
+
 
-def new_views(views: DataFrame, settings: StreamSettings, *columns: str) -> DataFrame:
+def new_views(views: DataFrame, *columns: str) -> DataFrame:
     """``view_id`` and the given columns of each view, the first time that it arrives."""
-    return first_deliveries(views.select("view_id", "received_at", *columns), "view_id", "received_at", settings)
+    return first_deliveries(views.select("view_id", *columns), "view_id")
 
 
 def start_view_features(
-    views: DataFrame, catalogue: DataFrame, workspace: Workspace, settings: StreamSettings = StreamSettings()
+    views: DataFrame, articles: Articles, workspace: Workspace, settings: StreamSettings = StreamSettings()
 ) -> RunningStream:
     """Append every view of a known article with its time features, categories and the article's age."""
-    articles = _stored_articles(catalogue)
-    arrivals = new_views(views.where("page_id IS NOT NULL"), settings, "user_id", "page_id", "viewed_at")
+    arrivals = new_views(views.where("page_id IS NOT NULL"), "user_id", "page_id", "viewed_at")
     no_views = small_table(workspace.spark, [], arrivals.schema)
-    table = stream_output(workspace, "view_features", view_features(no_views, articles).schema)
+    table = stream_output(workspace, "view_features", view_features(no_views, articles()).schema, settings)
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        table.commit(view_features(batch, articles), batch_no)
+        table.commit(view_features(batch, articles()), batch_no)
 
     return RunningStream(start_stream(arrivals, workspace, "view_features", store, settings), table)
 
 
 def start_category_profiles(
-    views: DataFrame, catalogue: DataFrame, workspace: Workspace, settings: StreamSettings = StreamSettings()
+    views: DataFrame, articles: Articles, workspace: Workspace, settings: StreamSettings = StreamSettings()
 ) -> RunningStream:
-    """Keep each reader's views and their share per dimension and category.
+    """Keep each reader's views and their share per dimension and category. A batch reads only its readers' buckets.
 
     The rows with a null category stay in the table, as they count toward the reader's total.
     """
-    articles = _stored_articles(catalogue)
-    identified = views.where("user_id IS NOT NULL AND page_id IS NOT NULL")
-    arrivals = new_views(identified, settings, "user_id", "page_id", "viewed_at")
-    table = stream_output(workspace, "category_profiles", PROFILE_SCHEMA, PROFILE_KEYS)
+    arrivals = new_views(views.where("user_id IS NOT NULL AND page_id IS NOT NULL"), "user_id", "page_id", "viewed_at")
+    table = stream_output(workspace, "category_profiles", PROFILE_SCHEMA, settings, PROFILE_KEYS, bucket_by="user_id")
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        table.commit(changed_profiles(batch, articles, table.read(before=batch_no)), batch_no)
+        table.commit(changed_profiles(batch, articles(), table.read(batch_no, table.parts_of(batch))), batch_no)
 
     return RunningStream(start_stream(arrivals, workspace, "category_profiles", store, settings), table)
 
@@ -59,19 +62,18 @@ def start_hourly_activity(
 ) -> RunningStream:
     """Keep the views and reading time per clock hour of event time; late rows correct their hour."""
     hours = (
-        new_views(views.where("viewed_at IS NOT NULL"), settings, "viewed_at", "time_on_page")
+        new_views(views.where("viewed_at IS NOT NULL"), "viewed_at", "time_on_page")
         .groupBy(F.date_trunc("hour", "viewed_at").alias("hour_start"))
         .agg(F.count("*").alias("n_views"), total("time_on_page").alias("total_time"))
     )
-    table = stream_output(workspace, "hourly_activity", hours.schema, ["hour_start"])
+    table = stream_output(workspace, "hourly_activity", hours.schema, settings, ["hour_start"])
     return RunningStream(start_stream(hours, workspace, "hourly_activity", table.commit, settings), table)
 
 
 def view_features(batch: DataFrame, articles: DataFrame) -> DataFrame:
     """The views of known articles with their time features, categories and the article's age."""
     viewed_at = F.col("viewed_at")
-    # Narrowed to the pages of the batch, even a large catalogue is scanned but not shuffled.
-    known = with_article(batch, articles_read(articles, batch), "viewed_at").where("in_catalogue")
+    known = with_article(batch, parsed_catalogue(articles_viewed(articles, batch)), "viewed_at").where("in_catalogue")
     return known.select(
         "view_id",
         "user_id",
@@ -90,8 +92,3 @@ def changed_profiles(batch: DataFrame, articles: DataFrame, stored: DataFrame) -
     earlier = stored.join(batch.select("user_id").distinct(), "user_id", "left_semi").select(*added.columns)
     counts = added.union(earlier).groupBy(*PROFILE_KEYS).agg(F.sum("n_views").alias("n_views"))
     return with_profile_shares(counts, "n_views", "view_share")
-
-
-def _stored_articles(catalogue: DataFrame) -> DataFrame:
-    """The catalogue is parsed once, not again for every batch."""
-    return materialize(catalogue.select("page_id", "issued_at", *CATEGORIES), "catalogue")

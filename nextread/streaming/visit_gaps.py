@@ -1,65 +1,86 @@
 """The minutes since each reader's previous view, kept up to date as views arrive late and out of order.
 
-As stream state per reader, a crawler's views would fill one task, so earlier views are looked up in stored
-tables instead. A batch needs only the stored views from its own earliest one onward, which file statistics
-find, and for each reader the time of the view before those. Every stored view remembers its predecessor's
-time, and a second table holds each reader's latest, so older views are never read.
+As stream state per reader, a crawler's views would fill one task, so earlier views are looked up in a stored table that
+is partitioned by day and by a bucket of readers. A second table holds each reader's latest view and active days. A view
+that follows its reader's latest needs no stored view at all. A late one needs its own day and the reader's next active
+day, as every stored view remembers the time of the one before it.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextread.operators.joins import lookup
 from nextread.operators.views import with_pauses
 from nextread.session import run_together
-from nextread.sources.scratch import materialize, scratch_scope
+from nextread.sources.scratch import materialize
 from nextread.sources.workspace import Workspace
 from nextread.streaming.runner import RunningStream, StreamSettings, start_stream, stream_output
 from nextread.streaming.views import new_views
 
 GAP_SCHEMA = "view_id bigint, user_id string, viewed_at timestamp, minutes_since_last bigint, previous_at timestamp"
-LATEST_SCHEMA = "user_id string, viewed_at timestamp"
+READER_SCHEMA = "user_id string, latest_at timestamp, days array<date>"
+READER_DAY = ["user_id", "day"]
 
 
 def start_visit_gaps(
     views: DataFrame, workspace: Workspace, settings: StreamSettings = StreamSettings()
 ) -> RunningStream:
     """Upsert every timed view of a known reader with its pause; a late view also corrects the one after it."""
-    arrivals = new_views(views.where("user_id IS NOT NULL AND viewed_at IS NOT NULL"), settings, "user_id", "viewed_at")
-    # A view's time never changes. As part of the key, a filter on it reaches the scan of every batch.
-    gaps = stream_output(workspace, "visit_gaps", GAP_SCHEMA, ["view_id", "viewed_at"])
-    latest = stream_output(workspace, "latest_views", LATEST_SCHEMA, ["user_id"])
+    arrivals = new_views(views.where("user_id IS NOT NULL AND viewed_at IS NOT NULL"), "user_id", "viewed_at")
+    gaps = stream_output(
+        workspace, "visit_gaps", GAP_SCHEMA, settings, ["view_id"], bucket_by="user_id", day_of="viewed_at"
+    )
+    readers = stream_output(workspace, "active_days", READER_SCHEMA, settings, ["user_id"], bucket_by="user_id")
 
-    @scratch_scope()
     def store(batch: DataFrame, batch_no: int) -> None:
-        stored_gaps, stored_latest = gaps.read(before=batch_no), latest.read(before=batch_no)
+        visits = materialize(visited_days(batch, readers.read(batch_no, readers.parts_of(batch))), "visited-days")
+        needed = needed_days(visits)
+        stored = gaps.read(batch_no, gaps.parts_of(needed.withColumnRenamed("day", "viewed_at")))
         commits = {
-            "gaps": lambda: gaps.commit(changed_gaps(batch, stored_gaps, stored_latest), batch_no),
-            "latest": partial(latest.commit, changed_latest(batch, stored_latest), batch_no),
+            "gaps": lambda: gaps.commit(changed_gaps(batch, stored, visits), batch_no),
+            "readers": partial(readers.commit, changed_readers(visits), batch_no),
         }
         run_together(workspace.spark, commits)
 
     return RunningStream(start_stream(arrivals, workspace, "visit_gaps", store, settings), gaps)
 
 
-def changed_gaps(batch: DataFrame, stored: DataFrame, latest: DataFrame) -> DataFrame:
+def visited_days(batch: DataFrame, readers: DataFrame) -> DataFrame:
+    """Per reader and day of the batch, its first and last view, beside what is stored about the reader."""
+    days = batch.groupBy("user_id", _day()).agg(
+        F.min("viewed_at").alias("first_at"), F.max("viewed_at").alias("last_at")
+    )
+    return days.join(readers.join(days, "user_id", "left_semi"), "user_id", "left")
+
+
+def needed_days(visits: DataFrame) -> DataFrame:
+    """The readers' days that hold the stored neighbours of the batch's late views."""
+    own_and_next = "concat(array_intersect(days, array(day)), slice(filter(days, later -> later > day), 1, 1))"
+    return visits.where("first_at <= latest_at").selectExpr("user_id", f"explode({own_and_next}) AS day").distinct()
+
+
+def changed_gaps(batch: DataFrame, stored: DataFrame, visits: DataFrame) -> DataFrame:
     """The batch's views with their pause, and the stored views that they give a new predecessor."""
-    since = batch.groupBy("user_id").agg(F.min("viewed_at").alias("since"))
-    earliest = F.timestamp_micros(F.lit(batch.agg(F.min(F.unix_micros("viewed_at"))).first()[0]).cast("bigint"))
-    recent = lookup(stored.where(F.col("viewed_at") >= earliest), since, "user_id", "inner")
-    later = recent.where("viewed_at >= since")
-    # Of these times, at most one per reader lies before the batch: that of the last view before it.
-    known_times = later.selectExpr("user_id", "previous_at AS viewed_at", "since").union(latest.join(since, "user_id"))
-    anchors = known_times.where("viewed_at < since").drop("since")
-    followers = later.selectExpr(*batch.columns, "struct(previous_at) AS stored")
-    neighbours = materialize(followers.unionByName(anchors, allowMissingColumns=True), "neighbouring-views")
-    stretch = neighbours.unionByName(batch, allowMissingColumns=True)
+    needed = needed_days(visits).withColumn("is_needed", F.lit(True))
+    nearby = lookup(stored.select("*", _day()), needed, READER_DAY, "inner")
+    # A view on a day that is not read takes part with just its time.
+    known_times = nearby.selectExpr("user_id", "previous_at AS viewed_at").union(visits.select("user_id", "latest_at"))
+    anchors = lookup(known_times.dropna().select("*", _day()), needed, READER_DAY).where("is_needed IS NULL")
+    followers = nearby.selectExpr(*batch.columns, "struct(previous_at) AS stored")
+    neighbours = followers.unionByName(anchors.select("user_id", "viewed_at"), allowMissingColumns=True)
+    stretch = materialize(neighbours, "neighbouring-views").unionByName(batch, allowMissingColumns=True)
     return with_pauses(stretch, "stored").where("view_id IS NOT NULL AND NOT stored <=> struct(previous_at)")
 
 
-def changed_latest(batch: DataFrame, latest: DataFrame) -> DataFrame:
-    """The time of the latest view of each reader in the batch."""
-    known = latest.join(batch.select("user_id").distinct(), "user_id", "left_semi")
-    return known.union(batch.select(*latest.columns)).groupBy("user_id").agg(F.max("viewed_at").alias("viewed_at"))
+def changed_readers(visits: DataFrame) -> DataFrame:
+    """The latest view and the active days of each reader in the batch."""
+    days = F.sort_array(F.array_union(F.collect_list("day"), F.coalesce(F.first("days"), F.array())))
+    return visits.groupBy("user_id").agg(
+        F.max(F.greatest("last_at", "latest_at")).alias("latest_at"), days.alias("days")
+    )
+
+
+def _day() -> Column:
+    return F.to_date("viewed_at").alias("day")

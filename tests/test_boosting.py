@@ -71,15 +71,32 @@ def test_squared_error_learns_an_interaction_that_holds_on_unseen_rows(examples)
     assert error < 0.03 * spread
 
 
+def test_lagging_gradients_cost_little_accuracy(examples):
+    def fit(max_lag: int) -> tuple[list, float]:
+        settings = BoostingSettings(n_trees=8, learning_rate=0.2, max_depth=3, max_lag=max_lag)
+        model = fit_boosted_trees(examples, INPUTS, "target", SquaredError(), settings)
+        return model.trees, examples.agg(F.sqrt(F.avg((model.score_of(examples) - F.col("target")) ** 2))).first()[0]
+
+    (plain_trees, plain_error), (lagging_trees, lagging_error) = fit(0), fit(2)
+    assert plain_trees[0] == lagging_trees[0] and lagging_error < 1.05 * plain_error
+
+
+def test_gains_are_exponential_unless_chosen_otherwise(spark):
+    objectives = LambdaRank(), LambdaRank("linear"), LambdaRank([0, 5, 6, 10])
+    gains = spark.range(3, 4).select(*(objective.gain_of(F.col("id")) for objective in objectives))
+    assert gains.first() == (7, 3, 10)
+
+
 def test_lambdarank_orders_unseen_lists(examples):
     train, test = examples.where("user_id < 100"), examples.where("user_id >= 100")
-    model = fit_boosted_trees(train, INPUTS, "target", LambdaRank(), BoostingSettings(n_trees=15))
+    model = fit_boosted_trees(train, INPUTS, "target", LambdaRank("linear"), BoostingSettings(n_trees=15))
     per_reader = ndcg(test.withColumn("score", model.score_of(test)), ["user_id"])
     assert per_reader.agg(F.avg("ndcg")).first()[0] > 0.97
 
 
 def test_spreading_long_lists_over_blocks_does_not_change_the_model(examples, with_settings, monkeypatch):
     monkeypatch.setattr("nextread.models.boosting.MIN_ROWS_PER_TASK", 100)
+    monkeypatch.setattr("nextread.models.batch_sums.FAN_IN", 4)
     with_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "170"})
     with_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     settings = BoostingSettings(n_trees=4, max_depth=2)

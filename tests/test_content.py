@@ -161,13 +161,35 @@ def test_pair_vectors_the_map_and_its_lower_region(spark, request, root):
     assert tuples_of(region_words) == expected
 
 
-def test_articles_lie_nearest_to_their_own_cluster(spark, medium_root):
-    rows = rows_of(content.cluster_articles(spark, medium_root))
+def best_of_twenty_inertia(points: np.ndarray, k: int) -> float:
+    inertias = []
+    for seed in range(20):
+        means = np.random.default_rng(seed).choice(np.unique(points, axis=0), k, replace=False)
+        for _ in range(40):
+            labels = (points @ means.T - (means**2).sum(axis=1) / 2).argmax(axis=1)
+            means = np.array([points[labels == cluster].mean(axis=0) for cluster in np.unique(labels)])
+        inertias.append(squared_distances(points, means).min(axis=1).sum())
+    return min(inertias)
+
+
+def test_clusters_and_their_sweep_match_the_best_of_twenty_runs(spark, medium_root):
+    rows, sweep = map(rows_of, run_queries(spark, medium_root, content.cluster_articles, content.cluster_count_sweep))
     points, labels = np.array([row["components"] for row in rows]), np.array([row["cluster_no"] for row in rows])
     assert [row["cluster_size"] for row in rows] == np.bincount(labels, minlength=5)[labels].tolist()
     means = np.array([points[labels == cluster].mean(axis=0) for cluster in range(5)])
     assert np.mean(squared_distances(points, means).argmin(axis=1) == labels) >= 0.99
 
+    inertias = {row["k"]: row["inertia"] for row in sweep}
+    assert inertias[5] == pytest.approx(((points - means[labels]) ** 2).sum(), rel=0.001)
+    assert all(inertias[k] < 1.01 * best_of_twenty_inertia(points, k) for k in range(2, 11))
+    assert max(sweep, key=lambda row: row["silhouette"])["k"] == 5
+
+
+def test_components_that_have_not_settled_are_an_error(spark, medium_root, monkeypatch):
+    monkeypatch.setattr("nextread.models.components.MAX_SCANS", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        content.article_components(spark, medium_root)
+
 
 def test_map_points_lie_nearest_to_their_own_cluster(spark, awkward_root):
     rows = tuples_of(content.map_clusters(spark, awkward_root))

@@ -9,8 +9,9 @@ from nextread.columns import CATEGORIES, MissingColumnsError
 from nextread.operators.histories import lenient_reads, rejected_histories, typed_reads
 from nextread.operators.interests import interest_profiles, with_category_shares
 from nextread.operators.targets import EngagementWeights, engagement_score, with_robust_target, with_scaled_target
-from nextread.plans.features import FeatureSettings, feature_table, run_feature_job
-from nextread.queries.features import validate_histories
+from nextread.plans.features import FEATURE_INPUTS, FeatureSettings, feature_table, run_feature_job
+from nextread.plans.ingest import convert_csv_inputs
+from nextread.queries.features import mix_features, prepare_reads, validate_histories
 from nextread.queries.features_sql import BUILD_FEATURE_TABLES_SQL, FEATURE_STAGE_SUMMARY_SQL
 from nextread.sources.schemas import READER_HISTORIES, TABLE_SCHEMAS
 from nextread.sources.scratch import small_table
@@ -145,5 +146,15 @@ def test_csv_folders_give_the_same_tables_as_parquet(spark, small_root, tmp_path
         (tmp_path / name).mkdir()
         (tmp_path / name / "a.csv").write_bytes(csv_text(header, rows[:20]).encode())
         (tmp_path / name / "b.csv").write_bytes(csv_text(header[::-1], [row[::-1] for row in rows[20:]]).encode())
-    final = run_feature_job(str(tmp_path), Workspace(spark, tmp_path / "out"), input_format="csv")
-    assert_same_rows(final, sql_rows(small_root, BUILD_FEATURE_TABLES_SQL))
+    workspace = Workspace(spark, tmp_path / "out")
+    data_root = convert_csv_inputs(workspace, {name: str(tmp_path / name) for name in FEATURE_INPUTS})
+    assert_same_rows(run_feature_job(data_root, workspace), sql_rows(small_root, BUILD_FEATURE_TABLES_SQL))
+
+
+@pytest.mark.parametrize("query", [prepare_reads, mix_features])
+def test_a_table_without_a_needed_column_is_no_empty_success(spark, small_root, tmp_path, query):
+    read_table(spark, small_root, "reader_histories").drop("history").write.parquet(
+        f"{tmp_path}/reader_histories.parquet"
+    )
+    with pytest.raises(MissingColumnsError, match="reader_histories lacks the columns: history"):
+        query(spark, str(tmp_path))

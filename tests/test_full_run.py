@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 
 from nextread.cli import main
 from nextread.columns import MODEL_INPUTS
-from nextread.plans.evaluation import HIT_DETAILS_TABLE
-from nextread.plans.ingest import stored_catalogue
+from nextread.plans.evaluation import HITS_TABLE
+from nextread.plans.full_run import RUN_INPUTS, reader_outcomes
+from nextread.plans.ingest import CONVERTED_ROOT, stored_table
 from nextread.plans.prediction import RECOMMENDATIONS_TABLE, RESPONSES_TABLE
 from nextread.plans.training import model_store, training_table
-from nextread.queries.evaluation_sql import EVALUATE_HIT_RATE_SQL
+from nextread.queries.evaluation_sql import EVALUATE_HIT_RATE_SQL, HOLDOUT_GROUND_TRUTH_SQL
+from nextread.queries.features_sql import BUILD_FEATURE_TABLES_SQL, PREPARE_READS_SQL
 from nextread.queries.prediction_sql import RECOMMEND_ALL_READERS_SQL
 from nextread.queries.profiling_sql import VIEWS_PER_DAY_SQL
 from nextread.sources.model_store import ModelUnreadableError
 from nextread.sources.workspace import MissingTableError, Workspace
-from tests.awkward_tables import stored_rows
-from tests.support import assert_same_rows, sql_rows, tuples_of
+from tests.awkward_tables import csv_text, stored_rows
+from tests.support import assert_same_rows, rows_of, sql_rows, tuples_of
 
 
 def run(command: str, workspace: Workspace, data_root: str | None = None) -> None:
@@ -81,12 +83,13 @@ def test_single_jobs(workspace, small_root, capsys):
     run("train --listwise --n-trees 2 --max-depth 2 --alias staging", workspace)
     assert (model_store(workspace).version_of("champion"), model_store(workspace).version_of("staging")) == (1, 2)
 
+    run("promote 1 --alias staging --since 2100-01-01T00:00:00Z", workspace)
     run("answer --alias staging", workspace, small_root)
     assert tuples_of(workspace.read(RESPONSES_TABLE).select("model_version").distinct()) == [("2",)]
     run("recommend --given-models --length 2 --min-score 0", workspace, small_root)
     assert tuples_of(workspace.read(RECOMMENDATIONS_TABLE).select("place").distinct()) == [(1,), (2,)]
     run("hit-rate --readers 7", workspace, small_root)
-    assert workspace.read(HIT_DETAILS_TABLE).count() == 7
+    assert workspace.read(HITS_TABLE).count() == 7
     run("ndcg", workspace, small_root)
     assert {"hit_rate", "ideal_dcg"} <= set(capsys.readouterr().out.replace("|", " ").split())
 
@@ -99,7 +102,9 @@ def test_single_jobs(workspace, small_root, capsys):
 def test_reports_on_the_written_tables(workspace, small_root, capsys):
     run("info", workspace, small_root)
     run("select univariate", workspace)
-    assert {"n_trees", "f_value"} <= set(capsys.readouterr().out.replace("|", " ").split())
+    run("reader nobody", workspace, small_root)
+    run("timeline nobody", workspace, small_root)
+    assert {"n_trees", "f_value", "unknown", "step_no"} <= set(capsys.readouterr().out.replace("|", " ").split())
     assert len(workspace.read(training_table("selected_by_univariate")).columns) == 11
 
 
@@ -111,4 +116,34 @@ def test_real_files_are_ingested_and_merged(spark, small_root, tmp_path):
 
     run(f"merge {tmp_path}/update.csv", workspace, small_root)
     known = {article["page"]: article["title"] for article in stored_rows(small_root, "articles")}
-    assert dict(tuples_of(stored_catalogue(workspace).read(), "page", "title")) == known | {"new page": "fresh"}
+    assert dict(tuples_of(stored_table(workspace, "articles").read(), "page", "title")) == known | {"new page": "fresh"}
+
+
+def test_the_whole_chain_from_csv_files_with_their_own_headers(spark, small_root, tmp_path):
+    for table in RUN_INPUTS:
+        rows = stored_rows(small_root, table)
+        header = [{"user_id": "userId", "time_on_page_history": "dwell"}.get(name, name) for name in rows[0]]
+        (tmp_path / table).mkdir()
+        (tmp_path / table / "export.csv").write_bytes(csv_text(header, [row.values() for row in rows]).encode())
+    workspace = Workspace(spark, tmp_path / "out")
+    run(
+        "run --linear --input-format csv --header userId=user_id --header dwell=time_on_page_history",
+        workspace,
+        str(tmp_path),
+    )
+
+    outcomes = rows_of(reader_outcomes(workspace.path(CONVERTED_ROOT), workspace))
+    reads, labelled = (sql_rows(small_root, sql) for sql in (PREPARE_READS_SQL, BUILD_FEATURE_TABLES_SQL))
+    truth = {row["user_id"]: row["true_pages"] for row in sql_rows(small_root, HOLDOUT_GROUND_TRUTH_SQL)}
+    lists = tuples_of(workspace.read(RECOMMENDATIONS_TABLE), "user_id", "place", "page_id", "score")
+    readers = {row["user_id"] for row in stored_rows(small_root, "reader_histories")} | set(truth)
+    assert sorted(row["user_id"] for row in outcomes) == sorted(readers)
+    for reader, *found in (row.values() for row in outcomes):
+        targets = [row["target"] for row in labelled if row["user_id"] == reader]
+        pages, scores = ([row[at] for row in lists if row[0] == reader and row[at] is not None] for at in (2, 3))
+        hit = bool(set(pages) & set(truth[reader])) if reader in truth else None
+        n_reads = sum(row["user_id"] == reader for row in reads)
+        assert found == [
+            n_reads, len(targets), sum(targets), truth.get(reader, []), pages, scores, len(pages) > len(scores), hit
+        ]
+    assert model_store(workspace).recorded(1, "holdout_metrics")["hits"] == sum(bool(row["hit"]) for row in outcomes)

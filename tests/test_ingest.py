@@ -2,6 +2,7 @@
 
 import csv
 import io
+import math
 import random
 import re
 from datetime import datetime
@@ -11,20 +12,24 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from nextread.columns import MissingColumnsError
 from nextread.functions.csv_text import BYTE_ORDER_MARK
-from nextread.plans.evaluation import export_baseline, export_relevance, read_holdout_csv
-from nextread.plans.ingest import ingest_files, merge_delivery, start_catalogue, stored_catalogue
+from nextread.plans.evaluation import export_baseline, export_relevance, read_holdout_csv, run_grading_job
+from nextread.plans.features import feature_table, run_refresh_job
+from nextread.plans.ingest import convert_csv_inputs, ingest_files, merge_delivery, start_table, stored_table
 from nextread.queries import ingest
 from nextread.queries.evaluation_sql import EXPORT_RELEVANCE_LABELS_SQL
+from nextread.queries.features import refresh_feature_tables
+from nextread.queries.features_sql import BUILD_FEATURE_TABLES_SQL
 from nextread.queries.streams import stream_history_files
-from nextread.sources.csv_files import parse_real_files
+from nextread.sources.csv_files import RecordTooLargeError, parse_real_files
 from nextread.sources.csv_tables import read_written_csv, write_csv
 from nextread.sources.deliveries import file_records, parse_files, skipped_files
-from nextread.sources.schemas import ARTICLES, LANDING_FILES, READER_HISTORIES
+from nextread.sources.schemas import ARTICLES, LANDING_FILES, READER_HISTORIES, TABLE_SCHEMAS
 from nextread.sources.scratch import small_table
 from nextread.sources.tables import read_table
 from nextread.sources.workspace import Workspace
-from tests.awkward_tables import csv_text, stored_rows
+from tests.awkward_tables import csv_text, stored_rows, write_table
 from tests.support import assert_same_rows, sql_rows, tuples_of
 
 NASTY_PIECES = ["a", "é", "📰", " ", ",", '"', '""', "\\", '\\"', "\n", "\r\n", "\r", "\t", "#", "\0", "null"]
@@ -63,6 +68,18 @@ def python_records(data_root: str, folder: str, columns: list[str]) -> list[dict
     return records
 
 
+def write_merged_table(data_root: str, folder: str, table: str, target: Path) -> dict[str, str]:
+    """Write a table as its deliveries leave it, and return the file that each delivered id last came in."""
+    columns = TABLE_SCHEMAS[table].names
+    rows = {row[columns[0]]: row for row in stored_rows(data_root, table) + python_records(data_root, folder, columns)}
+    rows.pop(None, None)
+    for row in rows.values():
+        if isinstance(size := row.get("history_size"), str):
+            row["history_size"] = int(size) if size.isdigit() else None
+    write_table(target / f"{table}.parquet", table, [itemgetter(*columns)(row) for row in rows.values()])
+    return {key: row["file_path"] for key, row in rows.items() if "file_path" in row}
+
+
 def test_file_report(spark, data_root):
     def expected(path: str, text: str | None) -> tuple:
         if not re.fullmatch(r"(articles|histories)/[^/]*\.csv", path):
@@ -109,6 +126,41 @@ def test_merged_catalogue(spark, data_root):
     assert_same_rows(ingest.merge_article_updates(spark, data_root), list(catalogue.values()))
 
 
+def test_refreshed_features_are_those_of_the_merged_tables(spark, data_root, tmp_path):
+    history_files = write_merged_table(data_root, "histories", "reader_histories", tmp_path)
+    article_files = write_merged_table(data_root, "articles", "articles", tmp_path)
+    expected = [
+        row | {"history_file": history_files.get(row["user_id"]), "article_file": article_files.get(row["page_id"])}
+        for row in sql_rows(tmp_path, BUILD_FEATURE_TABLES_SQL)
+    ]
+    assert_same_rows(refresh_feature_tables(spark, data_root), expected)
+
+
+def test_the_last_version_of_a_history_is_chosen_before_it_is_validated(spark, tmp_path):
+    sound, uneven = (("member", 9, "a", times, "0", "0", "0", "1", "") for times in ("1", "1,2"))
+    records = [("mended", *uneven), ("spoilt", *sound), ("", *sound), ("spoilt", *uneven), *[("mended", *sound)] * 2]
+    delivery = small_table(
+        spark, [("a.csv", datetime(2024, 4, 1), csv_text(READER_HISTORIES.names, records))], LANDING_FILES
+    )
+    workspace = Workspace(spark, tmp_path)
+    start_table(workspace, "reader_histories", small_table(spark, [("spoilt", *sound)], READER_HISTORIES))
+    start_table(workspace, "articles", small_table(spark, [("a", *[None] * 6)], ARTICLES))
+
+    final = run_refresh_job(workspace, {"reader_histories": parse_files(delivery)})
+    assert tuples_of(final, "user_id", "history_file", "article_file") == [("mended", "a.csv", None)]
+    assert tuples_of(workspace.read(feature_table("quarantine")), "user_id") == [("spoilt",)]
+    left_out = tuples_of(workspace.read("ingest/reader_histories_left_out"), "record_no", "reason")
+    assert left_out == [(1, "replaced"), (2, "replaced"), (3, "missing_id")]
+
+
+def test_a_column_that_no_file_has_stops_the_job_before_it_writes(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("userId,history\nu,['a']")
+    workspace, sources = Workspace(spark, tmp_path / "out"), {"holdout_reads": str(tmp_path / "a.csv")}
+    with pytest.raises(MissingColumnsError, match="holdout_reads has the columns: user_id$"):
+        convert_csv_inputs(workspace, sources)
+    assert not (tmp_path / "out").exists()
+
+
 def test_a_stopped_merge_leaves_the_old_catalogue_and_repeating_one_changes_nothing(spark, tmp_path):
     def delivery(day: int, title: str):
         file = (f"{day}.csv", datetime(2024, 4, day), f"page,title\na,{title}")
@@ -118,10 +170,10 @@ def test_a_stopped_merge_leaves_the_old_catalogue_and_repeating_one_changes_noth
         return tuples_of(catalogue, "page", "title", "url")
 
     workspace = Workspace(spark, tmp_path)
-    start_catalogue(workspace, small_table(spark, [(page, *["old"] * 6) for page in "aab"], ARTICLES))
+    start_table(workspace, "articles", small_table(spark, [(page, *["old"] * 6) for page in "aab"], ARTICLES))
     merge_delivery(workspace, delivery(2, "new"))
     (tmp_path / "catalogue" / "batch-1" / "_SUCCESS").unlink()
-    assert titles(stored_catalogue(workspace).read()) == [("a", "old", "old"), ("b", "old", "old")]
+    assert titles(stored_table(workspace, "articles").read()) == [("a", "old", "old"), ("b", "old", "old")]
     for files in (delivery(2, "new"), delivery(2, "new"), delivery(1, "late")):
         assert titles(merge_delivery(workspace, files)) == [("a", "new", None), ("b", "old", "old")]
 
@@ -166,24 +218,56 @@ def test_large_files_read_in_splits_give_what_they_give_whole(spark, awkward_roo
     with_settings({"spark.sql.files.maxPartitionBytes": "50k", "spark.sql.files.openCostInBytes": "1k"})
     (tmp_path / "many + 100% nasty.csv").write_bytes(csv_text(ARTICLES.names, nasty_rows(12_000)).encode())
     (tmp_path / "latin.csv").write_bytes(b"page\n\xe9")
+    chance = random.Random(8)
+    for number in range(40):
+        scraps = chance.choices(['"', '"', ",", "a", "\n", "\n", "\r\n", "\r", BYTE_ORDER_MARK], k=chance.randrange(30))
+        (tmp_path / f"scraps {number}.csv").write_bytes(
+            "".join([",".join(ARTICLES.names) * (number > 5), *scraps]).encode()
+        )
+    (tmp_path / "bare quotes.csv").write_text("page,title\n" + 'a,a 5" screen\n' * 9_001)
+    (tmp_path / "long field.csv").write_text('page,body\nb,"' + 'a ""line"",\n\n' * 20_000 + '"\n\nc')
     for file in stored_rows(awkward_root, "landing_files"):
         if file["file_path"].startswith("articles"):
             (tmp_path / Path(file["file_path"]).name).write_bytes((file["file_text"] or "").encode())
 
     def read(max_whole_bytes: int) -> tuple[list, list]:
         parsed = parse_real_files(spark, str(tmp_path), max_whole_bytes)
-        in_order = tuples_of(file_records(parsed, ARTICLES))
-        return [(*row[:2], *row[3:]) for row in in_order], tuples_of(skipped_files(parsed))
+        return tuples_of(file_records(parsed, ARTICLES)), tuples_of(skipped_files(parsed))
 
     whole = read(10**9)
+    assert sum('a 5" screen' in row for row in whole[0]) == 9_001
     with_settings({"spark.sql.sources.binaryFile.maxLength": "1"})
     assert read(0) == whole
 
 
-def test_a_runaway_quote_in_a_large_file_is_not_gathered(spark, tmp_path, monkeypatch):
+def test_a_record_too_large_to_hold_is_an_error_but_a_runaway_quote_is_a_fault(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("nextread.sources.csv_files.MAX_RECORD_BYTES", 100)
-    (tmp_path / "a.csv").write_text('page\n"open\n' + "line\n" * 100 + 'closed"\nlast')
+    (tmp_path / "open.csv").write_text('page\n"open\n' + "line\n" * 100)
     assert tuples_of(parse_real_files(spark, str(tmp_path), 0), "fault", "records") == [("ends_inside_quote", None)]
+    (tmp_path / "closed.csv").write_text('page\n"open\n' + "line\n" * 100 + 'closed"\nlast')
+    with pytest.raises(RecordTooLargeError, match="record 1 of .*closed.csv has 514 bytes"):
+        parse_real_files(spark, str(tmp_path), 0)
+
+
+def test_validation_files_are_numbered_by_path_whatever_their_size(spark, tmp_path):
+    (tmp_path / "part1.csv").write_text("userId,history\nfirst,[]")
+    (tmp_path / "part2.csv").write_text("history,userId\n" + "".join(f"[],{number}\n" for number in range(500)))
+    holdout = read_holdout_csv(Workspace(spark, tmp_path / "out"), f"{tmp_path}/*.csv", {"userId": "user_id"})
+    assert tuples_of(holdout, "line_no", "user_id") == list(enumerate(["first", *map(str, range(500))], 1))
+
+
+def test_a_submission_is_graded_in_the_order_of_its_rows(spark, tmp_path):
+    (tmp_path / "labels.csv").write_text("user_id,page_id,relevance\nu,a,3\nu,b,2\nu,a,1\nunserved,a,1")
+    (tmp_path / "mine.csv").write_text("pageId,user_id\nx,u\na,stranger\na,u\na,u\nb,u")
+    workspace = Workspace(spark, tmp_path / "out")
+    grades = run_grading_job(
+        workspace, {"mine": f"{tmp_path}/mine.csv"}, f"{tmp_path}/labels.csv", {"pageId": "page_id"}, 3
+    )
+    ndcg = 3 / math.log2(3) / (3 + 2 / math.log2(3))
+    assert tuples_of(grades, "user_id", "n_listed", "n_relevant", "ndcg") == [
+        ("u", 2, 1, pytest.approx(ndcg)), ("unserved", 0, 0, 0)
+    ]
+    assert tuples_of(workspace.read("evaluation/mean_grades")) == [("mine", pytest.approx(ndcg / 2))]
 
 
 def test_validation_csv_in_and_label_csv_out(spark, small_root, tmp_path):
@@ -194,7 +278,7 @@ def test_validation_csv_in_and_label_csv_out(spark, small_root, tmp_path):
     lines = sorted(tuple(row.values()) for row in stored_rows(small_root, "holdout_reads"))
     text = csv_text(["history", "extra", "user_id"], [(history, "x", user_id) for _, user_id, history in lines])
     (tmp_path / "validation.csv").write_bytes(text.encode())
-    holdout = read_holdout_csv(spark, str(tmp_path / "validation.csv"))
+    holdout = read_holdout_csv(Workspace(spark, tmp_path / "out"), str(tmp_path / "validation.csv"))
 
     export_relevance(holdout, str(tmp_path / "labels"))
     labels = [row | {"relevance": int(row["relevance"])} for row in exported("labels")]

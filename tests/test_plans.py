@@ -4,8 +4,12 @@ import re
 
 import pytest
 
+from nextread.columns import MEASURES
 from nextread.operators.histories import typed_reads
+from nextread.operators.holdout import true_reads
 from nextread.operators.interests import publication_gaps
+from nextread.operators.metrics import hit_flags, hit_rate
+from nextread.operators.selection import pairwise_correlations
 from nextread.queries import content, engagement, ingest, prediction, profiling
 from nextread.queries.upstream import feature_plan
 from nextread.sources.tables import read_table
@@ -48,3 +52,15 @@ def test_filters_and_projections_reach_the_scan(spark, small_root):
     assert "PushedFilters: [IsNotNull(viewed_at)], ReadSchema: struct<view_id:bigint,viewed_at:timestamp>" in days
     unread = final_plan(prediction.unread_articles_for_reader(spark, small_root, "someone"))
     assert "ReadSchema: struct<page:string>" in unread and "body" not in unread
+
+
+def test_the_hit_rate_gathers_no_reader_s_pages(spark, small_root):
+    reads, shown = true_reads(
+        read_table(spark, small_root, "holdout_reads")
+    ), read_table(spark, small_root, "page_views")
+    assert "collect_" not in final_plan(hit_rate(hit_flags(reads, shown)))
+
+
+def test_correlations_multiply_no_rows(spark, small_root):
+    plan = final_plan(pairwise_correlations(read_table(spark, small_root, "page_views"), MEASURES))
+    assert "Generate" not in plan and "Expand" not in plan

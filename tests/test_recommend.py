@@ -1,6 +1,7 @@
 """Recommendations by segment equal those from scoring every reader against every article."""
 
 import random
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -8,8 +9,8 @@ import pytest
 from nextread.columns import ARTICLE_INPUTS, READER_INPUTS, MissingColumnsError
 from nextread.models.trees import CONSTANT_MODEL, Ensemble, Node
 from nextread.operators.articles import distinct_articles
-from nextread.operators.recommend import Recommender
-from nextread.operators.responses import respond
+from nextread.operators.recommend import SHORT_LIST, Recommender
+from nextread.operators.responses import response_headers, response_lines, response_summaries
 from nextread.operators.serving import reader_inputs
 from nextread.operators.training_sets import TRAIN
 from nextread.operators.unread import unread_pairs
@@ -81,12 +82,43 @@ def test_read_articles_are_skipped_however_many_they_are(spark, recommender, mos
     assert tuples_of(recommender.recommend_unread(reads, 5, 10.0)) == best_lists(5, 10.0, read)
 
 
+@pytest.fixture
+def emitted(monkeypatch) -> Counter:
+    """How many rows the scoring tasks hand in for each segment."""
+    counts, contenders = Counter(), Recommender.contenders
+
+    def counted(self, reaches):
+        counts.update(dict(contenders(self, reaches).groupBy("segment").count().collect()))
+        return contenders(self, reaches)
+
+    monkeypatch.setattr(Recommender, "contenders", counted)
+    return counts
+
+
+def test_one_huge_request_deepens_only_its_own_segment(spark, sides, emitted):
+    wishes = [(reader, 2**31 - 1 if reader == "reader-3" else 5, -100.0) for reader in READERS]
+    recommender = Recommender(sides[0], sides[1].coalesce(1), MODEL)
+    lists = recommender.fulfil(small_table(spark, wishes, "user_id string, max_results int, min_score double"))
+    expected = [row for row in best_lists(len(PAGES), -100.0) if row[0] == "reader-3" or row[1] <= 5]
+    assert tuples_of(lists, "user_id", "place", "page_id", "score") == expected
+    assert sorted(emitted.values()) == [5] * (len(emitted) - 1) + [len(PAGES)] and len(emitted) > 10
+
+
+def test_one_reader_who_read_nearly_everything_deepens_only_that_segment(spark, sides, emitted):
+    read = {("reader-3", page) for page in list(PAGES)[7:]}
+    reads = small_table(spark, read, "user_id string, page_id string")
+    lists = Recommender(sides[0], sides[1].coalesce(1), MODEL).recommend_unread(reads, 5, -100.0)
+    assert tuples_of(lists) == best_lists(5, -100.0, read)
+    assert sorted(emitted.values())[:-1] == [SHORT_LIST + 5] * (len(emitted) - 1)
+
+
 def test_every_request_gets_one_response(spark, sides):
     wishes = [("reader-1", None, None), ("reader-1", 2, 0.6), ("n" * 64, 2, 99.0), ("n" * 63, 2, 0.0), (None, 2, 0.0)]
     calls = [(number, datetime(2024, 4, 15), *wish) for number, wish in enumerate(wishes)]
-    requests = small_table(spark, calls * 2, REC_REQUESTS)
-    responses = respond(requests, Recommender(*sides, CONSTANT_MODEL))
-    assert tuples_of(responses, "request_id", "model_version", "cold_start", "recommendations.page_id") == [
+    requests = small_table(spark, calls, REC_REQUESTS).selectExpr("*", "'constant' AS model_version")
+    lines = response_lines(requests, Recommender(*sides, CONSTANT_MODEL))
+    responses = response_summaries(response_headers(requests, lines), lines)
+    assert tuples_of(responses, "request_id", "model_version", "cold_start", "page_ids") == [
         (0, "constant", False, sorted(PAGES)[:5]),
         (1, "constant", False, []),
         (2, "constant", True, ["page-1000", "page-1001"]),

@@ -1,6 +1,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nextread.session import run_together
@@ -59,5 +60,21 @@ def test_upserts_keep_the_last_row_per_key_across_snapshots(spark, schema, tmp_p
         states.append(state := state | changes)
     assert dict(tuples_of(table.read())) == state
     assert table.read().count() == len(state)
-    assert dict(tuples_of(table.read(before=6))) == states[5]
+    assert dict(tuples_of(table.read(before=10))) == states[9]
     assert len({path.split("/")[-2] for path in table.read().inputFiles()}) <= 3
+
+
+@pytest.mark.parametrize("keys", [(), ["key"]], ids=["appended", "upserted"])
+def test_only_crowded_parts_are_compacted_and_only_own_folders_deleted(spark, schema, tmp_path, keys):
+    def new_run() -> BatchTable:
+        return BatchTable(spark, str(tmp_path), schema, keys, lambda: F.col("key"), batches_per_snapshot=2)
+
+    new_run().commit(small_table(spark, [("quiet", 0), ("busy", 0)], schema), 0)
+    table = new_run()
+    for number in range(1, 6):
+        table.commit(small_table(spark, [("busy", number)], schema), number)
+    assert tuples_of(table.read()) == [*(("busy", number) for number in range(5 if keys else 0, 6)), ("quiet", 0)]
+    assert [path.split("/")[-3:-1] for path in table.read(parts=["quiet"]).inputFiles()] == [["batch-0", "part=quiet"]]
+    snapshots = {"snapshot-3"} if keys else {"snapshot-1", "snapshot-3"}
+    assert {path.name for path in tmp_path.iterdir()} == {"batch-0", "batch-4", "batch-5", *snapshots}
+    assert table.superseded() == [f"{tmp_path}/batch-0/part=busy"]

@@ -1,28 +1,52 @@
 """Streams end with the batch result however rows fall into batches, and across stops at any point."""
 
 import random
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from nextread.operators.articles import parsed_catalogue
+from nextread.columns import CATEGORIES
+from nextread.models.trees import Ensemble, Node
 from nextread.operators.responses import response_summaries
-from nextread.plans.prediction import load_recommender
+from nextread.plans.ingest import merge_delivery, start_table
+from nextread.plans.prediction import Service
+from nextread.plans.training import model_store
 from nextread.queries import streams_sql
+from nextread.queries.engagement_sql import AGED_VIEWS_SQL
+from nextread.queries.streams import stream_live_catalogue
 from nextread.queries.upstream import feature_plan, with_serving_tables
-from nextread.sources.csv_files import stream_files
+from nextread.sources.csv_files import watch_folder
+from nextread.sources.deliveries import parse_files
 from nextread.sources.model_store import TreeTable
-from nextread.sources.schemas import READER_HISTORIES
-from nextread.sources.tables import read_table, stream_table
+from nextread.sources.schemas import ARTICLES, LANDING_FILES, READER_HISTORIES
+from nextread.sources.scratch import small_table
+from nextread.sources.tables import read_table, stream_delivery, stream_table
 from nextread.sources.workspace import Workspace
+from nextread.streaming import visit_gaps
 from nextread.streaming.history_files import start_history_files
-from nextread.streaming.requests import start_responses
+from nextread.streaming.live_catalogue import start_live_views
+from nextread.streaming.requests import start_responses, stored_lines
 from nextread.streaming.runner import StreamSettings
 from nextread.streaming.views import start_category_profiles, start_hourly_activity, start_view_features
-from nextread.streaming.visit_gaps import start_visit_gaps
+from nextread.streaming.visit_gaps import changed_gaps, start_visit_gaps
 from tests.awkward_tables import csv_text, stored_rows, write_table
 from tests.support import assert_same_rows, sql_rows, tuples_of
+from tests.test_ingest import write_merged_table
+
+CONTINUOUS = StreamSettings(interval="0 seconds")
+
+
+@pytest.fixture(autouse=True)
+def few_partitions(with_settings):
+    with_settings({"spark.sql.shuffle.partitions": "2"})
+
+
+def view(
+    view_id: int, user_id: str | None = None, page_id: str | None = None, viewed_at: datetime | None = None
+) -> tuple:
+    return view_id, user_id, None, None, page_id, viewed_at, *[None] * 5
 
 
 def forget_batch(root: Path, batch_no: int, half_written: bool) -> None:
@@ -36,18 +60,21 @@ def forget_batch(root: Path, batch_no: int, half_written: bool) -> None:
 
 
 @pytest.fixture
-def run_in_pieces(spark, awkward_root, tmp_path, with_settings):
-    """Feed a table to a stream shuffled and in four files, with two crashes on the way."""
-    with_settings({"spark.sql.shuffle.partitions": "2"})
+def run_in_pieces(spark, awkward_root, tmp_path):
+    """Feed tables to a stream shuffled and in four files, with two crashes on the way."""
 
-    def run(table: str, start):
-        rows = [tuple(row.values()) for row in stored_rows(awkward_root, table)]
-        random.Random(1).shuffle(rows)
+    def run(table: str, start, *other_tables: str):
+        tables = {
+            name: [tuple(row.values()) for row in stored_rows(awkward_root, name)] for name in (table, *other_tables)
+        }
+        for rows in tables.values():
+            random.Random(1).shuffle(rows)
         for pieces in ([0], [1, 2], [3]):
             if pieces[0]:
                 forget_batch(tmp_path / "out", pieces[0] - 1, half_written=pieces[0] == 3)
             for piece in pieces:
-                write_table(tmp_path / f"{table}.parquet" / f"{piece}.parquet", table, rows[piece::4])
+                for name, rows in tables.items():
+                    write_table(tmp_path / f"{name}.parquet" / f"{piece}.parquet", name, rows[piece::4])
             arriving = stream_table(spark, str(tmp_path), table, files_per_batch=1)
             running = start(arriving, Workspace(spark, tmp_path / "out"))
             result = running.finish()
@@ -59,7 +86,12 @@ def run_in_pieces(spark, awkward_root, tmp_path, with_settings):
 
 @pytest.fixture
 def catalogue(spark, awkward_root):
-    return parsed_catalogue(read_table(spark, awkward_root, "articles"))
+    return partial(read_table, spark, awkward_root, "articles")
+
+
+@pytest.fixture(scope="module")
+def serving(spark, awkward_root) -> Workspace:
+    return with_serving_tables(feature_plan(spark, awkward_root))
 
 
 def test_view_features(run_in_pieces, awkward_root, catalogue):
@@ -72,16 +104,92 @@ def test_visit_gaps(run_in_pieces, awkward_root):
     assert_same_rows(result, sql_rows(awkward_root, streams_sql.STREAM_VISIT_GAPS_SQL))
 
 
-def test_visit_gaps_write_only_what_a_batch_changes(spark, tmp_path, with_settings):
-    with_settings({"spark.sql.shuffle.partitions": "2"})
+def test_visit_gaps_write_only_what_a_batch_changes(spark, tmp_path):
     minutes_of_batch = [[0, 10], [40], [], [4]]
     written = [[(0, 0), (10, 10)], [(40, 30)], [], [(4, 4), (10, 6)]]
     for number, minutes in enumerate(minutes_of_batch):
         rows = [(minute, "u", *[None] * 3, datetime(2024, 3, 1, 0, minute), *[None] * 5) for minute in minutes]
         write_table(tmp_path / "page_views.parquet" / f"{number}.parquet", "page_views", rows)
-        start_visit_gaps(stream_table(spark, str(tmp_path), "page_views"), Workspace(spark, tmp_path)).finish()
-        batch = spark.read.parquet(f"{tmp_path}/streams/visit_gaps/batch-{number}")
-        assert tuples_of(batch, "view_id", "minutes_since_last") == written[number]
+        running = start_visit_gaps(stream_table(spark, str(tmp_path), "page_views"), Workspace(spark, tmp_path))
+        running.finish()
+        assert tuples_of(running.table.read_batch(number), "view_id", "minutes_since_last") == written[number]
+
+
+def test_a_late_view_reads_only_its_own_bucket_and_days_also_after_a_snapshot(spark, tmp_path, monkeypatch):
+    folders_read = []
+
+    def watched(batch, stored, visits):
+        folders_read.append(sorted(tuple(path.split("/")[-3:-1]) for path in stored.inputFiles()))
+        return changed_gaps(batch, stored, visits)
+
+    monkeypatch.setattr(visit_gaps, "changed_gaps", watched)
+    backfill = [
+        view(-100 * day - reader, str(reader), None, datetime(2024, 3, day))
+        for day in (1, 2, 5, 9)
+        for reader in range(12)
+    ]
+    late = [[view(minute, "0", None, datetime(2024, 3, 2, 0, minute))] for minute in (30, 20, 10)]
+    for number, rows in enumerate([backfill, *late, [view(99, "0", None, datetime(2024, 3, 9, 1))]]):
+        write_table(tmp_path / "page_views.parquet" / f"{number}.parquet", "page_views", rows)
+    views = stream_table(spark, str(tmp_path), "page_views", files_per_batch=1)
+    gaps = start_visit_gaps(views, Workspace(spark, tmp_path), StreamSettings(batches_per_snapshot=2)).finish()
+
+    pauses = dict(tuples_of(gaps, "view_id", "minutes_since_last"))
+    assert [pauses[view_id] for view_id in (10, 20, 30, -500, 99)] == [10, 10, 10, 3 * 1440 - 30, 60]
+    bucket = folders_read[1][0][1].removeprefix("part=20240302-")
+    own_day, next_day = f"part=20240302-{bucket}", f"part=20240305-{bucket}"
+    assert folders_read[3:] == [
+        [("batch-0", next_day), ("batch-1", next_day), ("batch-2", own_day), ("snapshot-1", own_day)], []
+    ]
+    with pytest.raises(ValueError, match="was not written with 8 buckets"):
+        start_visit_gaps(views, Workspace(spark, tmp_path), StreamSettings(n_buckets=8))
+
+
+def test_a_running_stream_takes_up_merged_articles(spark, tmp_path):
+    workspace = Workspace(spark, tmp_path)
+    catalogue = start_table(workspace, "articles", small_table(spark, [("old", *[None] * 6)], ARTICLES))
+    write_table(tmp_path / "page_views.parquet" / "0.parquet", "page_views", [view(1, page_id="old")])
+    running = start_view_features(
+        stream_table(spark, str(tmp_path), "page_views"), catalogue.read, workspace, CONTINUOUS
+    )
+    try:
+        running.query.processAllAvailable()
+        merge_delivery(workspace, parse_files(small_table(spark, [("a.csv", None, "page\nnew")], LANDING_FILES)))
+        land_whole(tmp_path, "page_views", [view(2, page_id="new")])
+        running.query.processAllAvailable()
+    finally:
+        running.query.stop()
+    assert tuples_of(running.table.read(), "page_id") == [("new",), ("old",)]
+
+
+def land_whole(root: Path, table: str, rows: list[tuple]) -> None:
+    """Add a file to a table that is being watched, which must never see half of it."""
+    write_table(root / "incoming.parquet", table, rows)
+    (root / "incoming.parquet").rename(root / f"{table}.parquet" / "incoming.parquet")
+
+
+def views_with_final_articles(data_root: str, folder: Path) -> list[dict]:
+    files = write_merged_table(data_root, "articles", "articles", folder)
+    (folder / "page_views.parquet").symlink_to(Path(data_root, "page_views.parquet"))
+    columns = f"view_id, user_id, page_id, in_catalogue IS TRUE AS in_catalogue, {', '.join(CATEGORIES)}, gap_days"
+    rows = sql_rows(folder, f"SELECT {columns} FROM ({AGED_VIEWS_SQL}) WHERE page_id IS NOT NULL")
+    return [row | {"article_file": files.get(row["page_id"])} for row in rows]
+
+
+@pytest.mark.parametrize("root", ["small_root", "empty_root"])
+def test_live_catalogue(spark, request, root, tmp_path):
+    data_root = request.getfixturevalue(root)
+    assert_same_rows(stream_live_catalogue(spark, data_root), views_with_final_articles(data_root, tmp_path))
+
+
+def test_views_are_corrected_when_their_article_arrives_later(spark, run_in_pieces, awkward_root, catalogue, tmp_path):
+    def start(views, workspace):
+        delivery = stream_delivery(spark, str(tmp_path), "articles", files_per_batch=1)
+        return start_live_views(views, delivery, start_table(workspace, "articles", catalogue()), workspace)
+
+    result = run_in_pieces("page_views", start, "landing_files").drop("viewed_at")
+    assert_same_rows(result, views_with_final_articles(awkward_root, tmp_path / "merged"))
+    assert spark.read.parquet(f"{tmp_path}/out/streams/articles_skipped/*").count() == 4
 
 
 def test_category_profiles(run_in_pieces, awkward_root, catalogue):
@@ -95,31 +203,61 @@ def test_hourly_activity(run_in_pieces, awkward_root):
     assert_same_rows(result, sql_rows(awkward_root, streams_sql.STREAM_HOURLY_ACTIVITY_SQL))
 
 
-def test_a_horizon_forgets_old_ids_but_still_counts_late_views(spark, tmp_path, with_settings):
-    with_settings({"spark.sql.shuffle.partitions": "2"})
+def test_a_view_counts_once_however_long_after_the_others_it_is_delivered(spark, tmp_path):
     viewed_at = datetime(2024, 3, 1)
-    for piece, deliveries in enumerate([[(1, 1), (1, 1)], [(2, 20), (1, 1)], [(2, 20), (1, 1), (3, 19)]]):
+    for piece, deliveries in enumerate([[(1, 1), (1, 1)], [(2, 20), (1, 1)], [(2, 20), (1, 1), (3, 1)]]):
         rows = [(view_id, *[None] * 4, viewed_at, *[None] * 4, datetime(2024, 3, day)) for view_id, day in deliveries]
         write_table(tmp_path / "page_views.parquet" / f"{piece}.parquet", "page_views", rows)
         views = stream_table(spark, str(tmp_path), "page_views")
-        hours = start_hourly_activity(views, Workspace(spark, tmp_path), StreamSettings(horizon="2 days")).finish()
+        hours = start_hourly_activity(views, Workspace(spark, tmp_path)).finish()
     assert tuples_of(hours) == [(viewed_at, 3, 0)]
 
 
-def test_responses(spark, run_in_pieces, awkward_root):
-    serving = with_serving_tables(feature_plan(spark, awkward_root))
-    recommender = load_recommender(serving, TreeTable(spark, awkward_root))
-    responses = run_in_pieces("rec_requests", lambda calls, workspace: start_responses(calls, recommender, workspace))
-    assert_same_rows(response_summaries(responses), sql_rows(awkward_root, streams_sql.STREAM_ANSWER_REQUESTS_SQL))
+def test_responses(spark, run_in_pieces, awkward_root, serving, tmp_path):
+    service = Service(serving, TreeTable(spark, awkward_root))
+    headers = run_in_pieces("rec_requests", lambda calls, workspace: start_responses(calls, service, workspace))
+    responses = response_summaries(
+        headers, stored_lines(Workspace(spark, tmp_path / "out")).read()
+    ).drop("model_version")
+    assert_same_rows(responses, sql_rows(awkward_root, streams_sql.STREAM_ANSWER_REQUESTS_SQL))
+
+
+def test_a_running_stream_takes_up_a_promotion_but_not_for_earlier_requests(spark, serving, tmp_path):
+    workspace, noon = Workspace(spark, tmp_path), datetime(2024, 4, 16, 12)
+    reader = serving.read("training/train").first().user_id
+
+    def promote(score: float, since: datetime | None) -> None:
+        store = model_store(workspace)
+        store.set_alias("champion", store.save(Ensemble([[Node(leaf_value=score)]]), None, {}), since)
+
+    promote(1.0, None)
+    write_table(
+        tmp_path / "rec_requests.parquet" / "0.parquet", "rec_requests", [(0, noon - timedelta(1), reader, 1, 0.0)]
+    )
+    requests = stream_table(spark, str(tmp_path), "rec_requests")
+    running = start_responses(requests, Service(serving, model_store(workspace)), workspace, CONTINUOUS)
+    try:
+        running.query.processAllAvailable()
+        promote(2.0, noon.replace(tzinfo=UTC))
+        ages = {0: timedelta(1), 1: timedelta(400), 2: timedelta(microseconds=1), 3: timedelta(0)}
+        land_whole(tmp_path, "rec_requests", [(number, noon - age, reader, 1, 0.0) for number, age in ages.items()])
+        running.query.processAllAvailable()
+    finally:
+        running.query.stop()
+    answers = tuples_of(running.table.read(), "request_id", "model_version", "best_score")
+    assert answers == [(0, "1", 1.0), (1, "1", 1.0), (2, "1", 1.0), (3, "2", 2.0)]
 
 
-def test_files_landing_in_a_folder_are_read_once(spark, tmp_path):
+@pytest.mark.parametrize("max_whole_bytes", [10**6, 0], ids=["whole", "in splits"])
+def test_files_landing_in_a_folder_are_read_once(spark, tmp_path, max_whole_bytes):
     def land(name: str, *readers: tuple) -> None:
         rows = [(reader, "member", 2, "a,b", times, "0,0", "0,0", "0,0", "1,1", "") for reader, times in readers]
         (tmp_path / "in" / name).write_text(csv_text(READER_HISTORIES.names, rows))
 
     def run() -> list[tuple]:
-        running = start_history_files(stream_files(spark, str(tmp_path / "in")), Workspace(spark, tmp_path))
+        running = start_history_files(
+            watch_folder(spark, f"{tmp_path}/in", max_whole_bytes), Workspace(spark, tmp_path)
+        )
         return tuples_of(running.finish(), "user_id", "read_no")
 
     (tmp_path / "in").mkdir()
@@ -127,12 +265,15 @@ def test_files_landing_in_a_folder_are_read_once(spark, tmp_path):
     assert run() == [("u", 1), ("u", 2)]
 
     forget_batch(tmp_path, 0, half_written=True)
-    land("2.csv", ("u", "3,4"))
+    land("2 [100%].csv", ("u", "3,4"))
     land("3.txt", ("ignored", "3,4"))
     # This file is cut on purpose.
     (tmp_path / "in" / "4.csv").write_text('user_id\n"cut')
+    (tmp_path / "in" / "5.csv").touch()
     assert run() == [("u", 1), ("u", 1), ("u", 2), ("u", 2)]
+    (tmp_path / "in" / "6.csv").touch()
+    assert len(run()) == 4
     quarantine = spark.read.parquet(f"{tmp_path}/streams/history_quarantine/*")
     skipped = spark.read.parquet(f"{tmp_path}/streams/history_skipped/*")
     assert tuples_of(quarantine, "user_id", "reason") == [(None, "missing_reader"), ("uneven", "uneven_lists")]
-    assert tuples_of(skipped, "fault") == [("ends_inside_quote",)]
+    assert tuples_of(skipped, "fault") == [("empty",), ("empty",), ("ends_inside_quote",)]

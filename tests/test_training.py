@@ -1,21 +1,51 @@
 import math
+from dataclasses import dataclass
 
+import numpy as np
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from nextread.columns import MODEL_INPUTS, READ_KEYS
 from nextread.models.encoder import FrequencyEncoder
+from nextread.models.scorer import Scorer
 from nextread.models.trees import CONSTANT_MODEL, Ensemble, Node
-from nextread.operators.metrics import ndcg
+from nextread.operators.metrics import compare_models, ndcg
 from nextread.operators.selection import select_inputs
 from nextread.operators.training_sets import GroupSizeError, check_group_sizes, group_sizes
-from nextread.queries.training import train_listwise_ranker, train_ranker
+from nextread.queries import prediction_sql
+from nextread.queries.prediction import recommend_with_plugged_model, retrain_and_recommend
+from nextread.queries.training import run_ranking_experiment, train_listwise_ranker, train_ranker
 from nextread.queries.training_sql import TEST_ROWS_SQL, TRAIN_ROWS_SQL
+from nextread.session import ship_with_tasks
 from nextread.sources.model_store import ModelStore, ModelUnreadableError, TreeTable, load_model
 from nextread.sources.scratch import small_table
 from tests.support import rows_of, run_queries, sql_rows, tuples_of
 
+ship_with_tasks(__name__)
+
+
+@dataclass(frozen=True)
+class Waves(Scorer):
+    """A plug-in that is neither linear nor made of trees, and is its own learner."""
+
+    height: float = 0.0
+    version: str = "unsaved"
+
+    kind = "waves"
+    input_names = ("day_period_freq", "theme_main_freq")
+
+    def predict(self, inputs):
+        return np.round(
+            self.height + 30 * np.sin(90 * np.nan_to_num(inputs["day_period_freq"] * inputs["theme_main_freq"])), 6
+        )
+
+    def fit(self, rows, inputs, label):
+        return Waves(rows.agg(F.max(label) / 4).first()[0])
+
+    def describe(self):
+        return {"objective": "none", "settings": {}}
+
 
 @pytest.fixture
 def kinds(spark):
@@ -82,6 +112,53 @@ def test_an_alias_names_only_versions_that_were_saved_whole(spark, kinds, tmp_pa
     assert store.save(Ensemble(trees), encoder, {}) == 4
 
 
+def test_the_tree_limit_holds_per_model_however_many_are_compared(spark, awkward_root, monkeypatch):
+    monkeypatch.setattr("nextread.operators.metrics.MODELS_AT_ONCE", 3)
+    monkeypatch.setattr("nextread.sources.model_store.MAX_TREES", 6)
+    rows = spark.range(4).selectExpr("'u' AS user_id", "id AS target", *(f"id / 4 AS {name}" for name in MODEL_INPUTS))
+    assert tuples_of(compare_models(rows, TreeTable(spark, awkward_root).versions()), "model") == list(zip("1234"))
+    monkeypatch.setattr("nextread.sources.model_store.MAX_TREES", 5)
+    with pytest.raises(ModelUnreadableError, match="more than 5 trees"):
+        TreeTable(spark, awkward_root).find("champion")
+
+
+def best_five(data_root: str, score) -> list[tuple]:
+    """Everyone's list by a function of the inputs, from all pairs of readers and articles."""
+    articles, lists = sql_rows(data_root, prediction_sql.SERVING_ARTICLE_FEATURES_SQL), []
+    for reader in sql_rows(data_root, prediction_sql.SERVING_READER_FEATURES_SQL):
+        ranked = sorted(
+            (-score({name: (reader | row)[name] or 0 for name in MODEL_INPUTS}), row["page_id"]) for row in articles
+        )
+        lists += [
+            (reader["user_id"], at, page, -cost, False) for at, (cost, page) in enumerate(ranked[:5], 1) if -cost >= 15
+        ]
+    return sorted(lists + cold_start_lists(data_root))
+
+
+def cold_start_lists(data_root: str) -> list[tuple]:
+    return sorted(
+        tuple(row.values())[:5]
+        for row in sql_rows(data_root, prediction_sql.RECOMMEND_ALL_READERS_SQL)
+        if row["cold_start"]
+    )
+
+
+def test_the_linear_model_is_the_ridge_solution(spark, data_root):
+    train = np.array(
+        [[1, *(row[name] or 0 for name in (*MODEL_INPUTS, "target"))] for row in sql_rows(data_root, TRAIN_ROWS_SQL)]
+    )
+    # Each penalised weight is one more equation that asks for 0.
+    equations = np.vstack([train.reshape(-1, 13), np.eye(13)[1:-1]])
+    weights = np.linalg.lstsq(equations[:, :-1], equations[:, -1])[0]
+    expected = best_five(data_root, lambda inputs: round(float(weights @ [1, *inputs.values()]), 6))
+    assert tuples_of(recommend_with_plugged_model(spark, data_root)) == expected
+
+
+def test_any_kind_of_model_is_saved_loaded_and_served(spark, small_root):
+    fitted = Waves(max(row["target"] for row in sql_rows(small_root, TRAIN_ROWS_SQL)) / 4)
+    assert tuples_of(recommend_with_plugged_model(spark, small_root, Waves())) == best_five(small_root, fitted.predict)
+
+
 def test_unreadable_models_are_a_clear_error(spark, tmp_path):
     with pytest.raises(ModelUnreadableError, match="cannot read"):
         TreeTable(spark, str(tmp_path)).find("champion")
@@ -103,8 +180,8 @@ def assert_scores_the_test_set(scored: list[dict], data_root: str) -> None:
 
 @pytest.fixture(scope="module")
 def held_out_scores(spark, medium_root) -> dict:
-    pointwise, listwise = run_queries(spark, medium_root, train_ranker, train_listwise_ranker)
-    return {"pointwise": pointwise, "listwise": listwise}
+    queries = {"pointwise": train_ranker, "listwise": train_listwise_ranker, "lists": retrain_and_recommend}
+    return dict(zip(queries, run_queries(spark, medium_root, *queries.values()), strict=True))
 
 
 def test_the_ranker_beats_the_mean_on_held_out_reads(held_out_scores, medium_root):
@@ -121,3 +198,29 @@ def test_the_listwise_ranker_beats_a_constant_score_on_held_out_reads(spark, hel
     unranked = scored.withColumn("score", F.lit(0.5))
     learned, constant = (ndcg(rows, ["user_id"]).agg(F.avg("ndcg")).first()[0] for rows in (scored, unranked))
     assert learned > constant
+
+
+def test_retraining_gives_ordered_lists_and_the_usual_cold_start(held_out_scores, medium_root):
+    rows = tuples_of(held_out_scores["lists"])
+    assert [row for row in rows if row[4]] == cold_start_lists(medium_root)
+    list_of_inputs = {}
+    for reader, *inputs, _ in (
+        row.values() for row in sql_rows(medium_root, prediction_sql.SERVING_READER_FEATURES_SQL)
+    ):
+        own = [(-score, page) for user_id, _, page, score, _ in rows if user_id == reader]
+        assert own == sorted(set(own)) == list_of_inputs.setdefault(tuple(inputs), own)
+        assert len(own) == 5 and -own[-1][0] >= 15
+
+
+def test_both_gains_beat_a_constant_score_on_a_large_train_set(spark, large_root):
+    runs = run_ranking_experiment(spark, large_root)
+    assert sql_rows(large_root, f"SELECT count(*) AS n FROM ({TRAIN_ROWS_SQL})")[0]["n"] > 20_000
+    orders = []
+    for scale, gain in (("exponential", 2.0 ** F.col("target") - 1), ("linear", F.col("target"))):
+        run = runs.where(F.col("gain_scale") == scale)
+        ((learned, constant),) = tuples_of(run.select("run_ndcg", "constant_ndcg").distinct())
+        assert constant < learned == pytest.approx(
+            ndcg(run.withColumn("target", gain), ["user_id"]).agg(F.avg("ndcg")).first()[0]
+        )
+        orders.append([row[1:] for row in tuples_of(run, "score", "user_id", "read_no")])
+    assert orders[0] != orders[1] and sorted(orders[0]) == sorted(orders[1])
