@@ -110,10 +110,10 @@ class ModelStore:
             rows = [(number, version, None, list(tree)) for number, tree in enumerate(model.trees, start=1)]
             small_table(self.spark, rows, RANKER_TREES).coalesce(1).write.parquet(self._path(version, "trees"))
         else:
-            self.record(version, "parameters", asdict(model))
+            self.record(version, "parameters", {"kind": model.kind, "fields": asdict(model)})
         if encoder:
             encoder.write_json(self._path(version, "encoder"))
-        self.record(version, "card", {"kind": model.kind, **card})
+        self.record(version, "card", card)
         return version
 
     def adopt(self, model: Scorer) -> int:
@@ -122,16 +122,15 @@ class ModelStore:
 
     def load(self, version: int) -> Scorer:
         self._require_whole(version)
-        card = self.recorded(version, "card")
-        kind = (Scorer.kinds() | BUILT_IN_KINDS).get(card.get("kind", Ensemble.kind))
-        if kind is None:
-            raise ModelUnreadableError(f"version {version} is a {card['kind']!r} model, whose code is not imported")
-        if kind is Ensemble:
+        if is_complete(self.spark, self._path(version, "parameters")):
+            saved, kinds = self.recorded(version, "parameters"), Scorer.kinds() | BUILT_IN_KINDS
+            if saved["kind"] not in kinds:
+                raise ModelUnreadableError(f"version {version} is of the kind {saved['kind']!r}, which is not imported")
+            model = kinds[saved["kind"]](**saved["fields"])
+        else:
             with _trees_at(self.spark, self._path(version, "trees")) as trees:
                 model = _as_model(trees, self.folder)
-        else:
-            model = kind(**self.recorded(version, "parameters"))
-        return replace(model, version=card.get("known_as", str(version)))
+        return replace(model, version=self.recorded(version, "card").get("known_as", str(version)))
 
     def encoder(self, version: int) -> FrequencyEncoderModel:
         return FrequencyEncoderModel.read_json(self.spark, self._path(version, "encoder"))
