@@ -1,13 +1,17 @@
 import math
+import subprocess
+import sys
 from dataclasses import dataclass
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from nextread.columns import MODEL_INPUTS, READ_KEYS
 from nextread.models.encoder import FrequencyEncoder
+from nextread.models.linear import LinearModel
 from nextread.models.scorer import Scorer
 from nextread.models.trees import CONSTANT_MODEL, Ensemble, Node
 from nextread.operators.metrics import compare_models, ndcg
@@ -159,6 +163,13 @@ def test_any_kind_of_model_is_saved_loaded_and_served(spark, small_root):
     assert tuples_of(recommend_with_plugged_model(spark, small_root, Waves())) == best_five(small_root, fitted.predict)
 
 
+def test_models_score_where_the_package_is_not_installed():
+    program = "import pickle, sys; sys.modules['nextread'] = None; print(*pickle.load(sys.stdin.buffer)())"
+    models = CONSTANT_MODEL, LinearModel(2.0, {})
+    task = cloudpickle.dumps(lambda: [model.predict({}) for model in models])
+    assert subprocess.check_output([sys.executable, "-c", program], input=task).split() == [b"0.5", b"2.0"]
+
+
 def test_unreadable_models_are_a_clear_error(spark, tmp_path):
     with pytest.raises(ModelUnreadableError, match="cannot read"):
         TreeTable(spark, str(tmp_path)).find("champion")
