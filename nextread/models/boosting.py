@@ -35,7 +35,8 @@ MIN_ROWS_PER_TASK = 15_000
 # What a histogram sums per leaf, input and bin.
 PULL, CURVATURE, ROWS = range(3)
 
-# Maps a block to rows and, for each, its pull (the negative gradient), curvature and row count.
+# Maps a block to rows and, for each, its pull (the negative gradient), curvature and row count. The last two may be
+# left out if both are 1 for every row.
 Gradients = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
@@ -65,7 +66,10 @@ class BoostingSettings:
 
 @dataclass(frozen=True)
 class BlockCodec:
-    """Packs rows into blocks, and unpacks them with their scores brought up to date."""
+    """Packs rows into blocks, and unpacks them with their scores brought up to date.
+
+    While trees are fitted, their thresholds are bin numbers.
+    """
 
     upper_edges: dict[str, np.ndarray]
     extra_fields: tuple[tuple[str, str], ...]
@@ -88,8 +92,15 @@ class BlockCodec:
         return block
 
     def inputs(self, block: np.ndarray) -> dict[str, np.ndarray]:
-        """Each bin's upper edge stands for all its values: no split tells them apart."""
-        return {name: edges[block["bins"][:, at]] for at, (name, edges) in enumerate(self.upper_edges.items())}
+        return dict(zip(self.upper_edges, np.ascontiguousarray(block["bins"].T), strict=True))
+
+    def on_values(self, tree: Tree) -> Tree:
+        """The tree with the upper edge of each threshold's bin in its place."""
+        edges = self.upper_edges
+        return [
+            node._replace(threshold=float(edges[node.feature][node.threshold])) if node.feature else node
+            for node in tree
+        ]
 
     def unpack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for packed in (value for batch in batches for value in batch["block"]):
@@ -143,7 +154,7 @@ class SquaredError:
         return chunks
 
     def gradients(self, blocks: BatchSums, codec: BlockCodec) -> Gradients:
-        return lambda block: (block, np.vstack([block["label"] - block["score"], np.ones((2, len(block)))]))
+        return lambda block: (block, (block["label"] - block["score"])[None])
 
 
 @dataclass(frozen=True)
@@ -183,7 +194,7 @@ def fit_boosted_trees(
                     blocks = _store_blocks(blocks.rows, n_rows, codec.unpack)
                 codec = replace(codec, pending_trees=())
             if len(trees) + len(growing) < settings.n_trees and len(growing) <= settings.max_lag:
-                growing.append(_GrowingTree(codec.upper_edges, settings))
+                growing.append(_GrowingTree(inputs, settings))
             histograms = _leaf_histograms(blocks, codec, objective, growing, settings.n_bins)
             if (n_seen := histograms[0][ROWS, :, 0].sum()) != n_rows:
                 raise RuntimeError(f"a scan covered {n_seen:.0f} rows, but the table has {n_rows}")
@@ -195,14 +206,14 @@ def fit_boosted_trees(
     finally:
         blocks.close()
     first = [node if node.feature else Node(leaf_value=node.leaf_value + start_score) for node in trees[0]]
-    return Ensemble([first, *trees[1:]])
+    return Ensemble([codec.on_values(tree) for tree in (first, *trees[1:])])
 
 
 class _GrowingTree:
     """A tree that gains a level per scan. Until it is finished, a leaf's value is its number."""
 
-    def __init__(self, upper_edges: dict[str, np.ndarray], settings: BoostingSettings):
-        self.upper_edges = list(upper_edges.items())
+    def __init__(self, inputs: Sequence[str], settings: BoostingSettings):
+        self.inputs = inputs
         self.settings = settings
         self.nodes = [Node(leaf_value=0)]
         self.leaves = [0]
@@ -222,9 +233,8 @@ class _GrowingTree:
             if best_gains[leaf] <= 0:
                 break
             feature, last_bin = np.unravel_index(gains[leaf].argmax(), gains[leaf].shape)
-            name, edges = self.upper_edges[feature]
             child = len(self.nodes)
-            self.nodes[self.leaves[leaf]] = Node(name, float(edges[last_bin]), True, child, child + 1)
+            self.nodes[self.leaves[leaf]] = Node(self.inputs[feature], int(last_bin), True, child, child + 1)
             self.nodes += [Node(), Node()]
             self.sums[child], self.sums[child + 1] = (side[:, leaf, feature, last_bin] for side in (left, right))
         self.leaves = [at for at, node in enumerate(self.nodes) if node.feature is None]
@@ -272,7 +282,7 @@ def _leaf_histograms(
     blocks: BatchSums, codec: BlockCodec, objective: Objective, growing: Sequence[_GrowingTree], n_bins: int
 ) -> list[np.ndarray]:
     """One scan: for each growing tree, the gradient sums by statistic, leaf, input and bin."""
-    gradients = objective.gradients(blocks.rows, codec)
+    gradients = objective.gradients(blocks, codec)
     shapes = [(tree.nodes, len(tree.leaves)) for tree in growing]
     n_inputs = len(codec.upper_edges)
     ends = np.cumsum([n_leaves for _, n_leaves in shapes])
@@ -285,8 +295,11 @@ def _leaf_histograms(
             weights = statistics.repeat(n_inputs, axis=1)
             for (nodes, n_leaves), end in zip(shapes, ends, strict=True):
                 slots = (np.reshape(leaf_values(nodes, inputs), (-1, 1)) * n_inputs * n_bins + cells).ravel()
-                for total, weight in zip(sums[:, end - n_leaves : end], weights, strict=True):
+                totals = sums[:, end - n_leaves : end]
+                for total, weight in zip(totals, weights, strict=False):
                     total += np.bincount(slots, weight, total.size).reshape(total.shape)
+                if len(weights) == 1:
+                    totals[CURVATURE:] += np.bincount(slots, minlength=totals[PULL].size).reshape(n_leaves, -1)
         return sums
 
     return np.split(blocks.total(measure, (3, ends[-1], n_inputs, n_bins)), ends[:-1], axis=1)
