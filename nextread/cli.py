@@ -260,16 +260,11 @@ def _feature_settings(options: Options) -> FeatureSettings:
 def _learner(options: Options) -> Learner:
     if options.linear:
         return Ridge()
-    listwise = getattr(options, "listwise", False)
-    objective, defaults = (
-        LambdaRank(options.gain), LISTWISE_SETTINGS
-    ) if listwise else (SquaredError(), BoostingSettings())
-    given = {
-        name: getattr(options, name) for name in ("n_trees", "learning_rate", "max_depth", "max_leaves", "max_lag")
-    }
-    return BoostedTrees(
-        objective, replace(defaults, **{name: value for name, value in given.items() if value is not None})
-    )
+    names = ("n_trees", "learning_rate", "max_depth", "max_leaves", "max_lag")
+    given = {name: value for name in names if (value := getattr(options, name)) is not None}
+    if getattr(options, "listwise", False):
+        return BoostedTrees(LambdaRank(options.gain), replace(LISTWISE_SETTINGS, **given))
+    return BoostedTrees(SquaredError(), BoostingSettings(**given))
 
 
 def _assignment(text: str) -> tuple[str, str]:

@@ -95,9 +95,8 @@ def grade_lists(
             discounted.alias("dcg"),
         )
     )
-    graded = ideals.withColumn(
-        "submission", F.explode(F.lit(list(submissions)))
-    ).join(listed, ["submission", "user_id"], "left")
+    due = ideals.withColumn("submission", F.explode(F.lit(list(submissions))))
+    graded = due.join(listed, ["submission", "user_id"], "left")
     ratio = F.least(F.coalesce(F.try_divide("dcg", "ideal_dcg"), F.lit(0.0)), F.lit(1.0))
     return graded.fillna(0).select(*listed.columns, "ideal_dcg", ratio.alias("ndcg"))
 

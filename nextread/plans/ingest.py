@@ -112,9 +112,8 @@ def upsert_newer(stored: BatchTable, versions: DataFrame) -> None:
     """
     delivered = F.struct("arrived_at", "file_path")
     origins = stored.read().where("file_path IS NOT NULL").select(*stored.keys, delivered.alias("stored"))
-    newer = versions.join(origins, list(stored.keys), "left").where(
-        F.col("stored").isNull() | (delivered > F.col("stored"))
-    )
+    compared = versions.join(origins, list(stored.keys), "left")
+    newer = compared.where(F.col("stored").isNull() | (delivered > F.col("stored")))
     stored.commit(newer, 1 + max(stored.batches(), default=0))
 
 

@@ -149,9 +149,8 @@ def run_experiment(workspace: Workspace, runs: Mapping[str, BoostedTrees]) -> Da
         constants = (F.lit(value).cast("double").alias(metric) for metric, value in metrics.items())
         return scored.select(F.lit(name).alias("run"), "*", *constants)
 
-    return reduce(
-        DataFrame.unionByName, run_together(workspace.spark, {name: partial(evaluate, name) for name in runs}).values()
-    )
+    results = run_together(workspace.spark, {name: partial(evaluate, name) for name in runs})
+    return reduce(DataFrame.unionByName, results.values())
 
 
 def _check_train_set(workspace: Workspace) -> int:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nextread.operators.articles import parsed_catalogue
 from nextread.operators.histories import typed_reads
 from nextread.operators.training_sets import TRAIN, split_reads
-from nextread.plans.features import FeaturePlan, feature_table
+from nextread.plans.features import FEATURE_INPUTS, FeaturePlan, feature_table
 from nextread.plans.training import split_features, write_groups, write_sets
 from nextread.session import run_together
 from nextread.sources.deliveries import is_csv_in, parse_files
@@ -18,8 +18,9 @@ from nextread.sources.workspace import Workspace
 
 def feature_plan(spark: SparkSession, data_root: str) -> FeaturePlan:
     """The feature stages of all readers, with the default settings."""
-    reads = typed_reads(read_checked_table(spark, data_root, "reader_histories"))
-    return FeaturePlan(reads, parsed_catalogue(read_checked_table(spark, data_root, "articles")))
+    checks = {name: partial(read_checked_table, spark, data_root, name) for name in FEATURE_INPUTS}
+    histories, articles = run_together(spark, checks).values()
+    return FeaturePlan(typed_reads(histories), parsed_catalogue(articles))
 
 
 def parsed_delivery(spark: SparkSession, data_root: str, folder: str) -> DataFrame:
