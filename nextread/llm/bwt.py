@@ -39,6 +39,10 @@ def transform(strings: Ragged) -> np.ndarray:
     return symbols[_sort_suffixes(symbols) - 1]
 
 
+def possible_strides(n_rows: int, depth: int) -> list[int]:
+    return [stride for stride in range(1, MAX_STRIDE + 1) if depth % stride == 0 and n_rows < 1 << (63 - 8 * stride)]
+
+
 def merge(shards: Sequence[np.ndarray], depth: int, stride: int = 1) -> MergedIndex:
     """Merge transforms until suffixes are ordered, and common prefixes known, up to ``depth`` symbols.
 
@@ -46,10 +50,12 @@ def merge(shards: Sequence[np.ndarray], depth: int, stride: int = 1) -> MergedIn
     """
     bases = offsets_of([len(shard) for shard in shards])
     before = np.concatenate(shards)
-    if depth % stride or 8 * stride + len(before).bit_length() > 63:
+    if stride not in possible_strides(len(before), depth):
         raise ValueError(f"cannot merge {len(before)} rows to depth {depth} in strides of {stride}")
     # For each row: the rows of the suffixes that start one symbol later and one earlier, and its first symbol.
-    shorter = np.concatenate([base + np.argsort(shard, kind="stable") for base, shard in zip(bases, shards)])
+    shorter = np.concatenate(
+        [base + np.argsort(shard, kind="stable") for base, shard in zip(bases[:-1], shards, strict=True)]
+    )
     longer = np.empty_like(shorter)
     longer[shorter] = np.arange(len(before))
     heads = before.take(shorter)

@@ -33,7 +33,7 @@ from nextread.llm.arrays import (
     run_starts,
     struct_lists,
 )
-from nextread.llm.bwt import MAX_STRIDE, merge, transform
+from nextread.llm.bwt import merge, possible_strides, transform
 from nextread.llm.corpus import (
     chunked_udf,
     later_copies,
@@ -113,12 +113,8 @@ def _shared_fragments(texts: DataFrame, copies: DataFrame, min_bytes: int) -> Da
         starts, lengths = starts[chosen], ends[chosen] - starts[chosen]
         fragment, step = expand(lengths)
         content = Ragged(text.values[starts[fragment] + step], offsets_of(lengths)).to_bytes()
-        anchor = found.values[chosen].view(np.int64)
-        return {
-            "fragments": struct_lists(
-                len(column), owners, start=starts - text.offsets[owners], anchor=anchor, bytes=content
-            )
-        }
+        fields = {"start": starts - text.offsets[owners], "anchor": found.values[chosen].view(np.int64)}
+        return {"fragments": struct_lists(len(column), owners, **fields, bytes=content)}
 
     n_fragments = 2 * total_bytes(texts) // (min_bytes - _anchor_bytes(min_bytes) + 2)
     originals = texts.join(copies, "doc_id", "left_anti")
@@ -180,8 +176,8 @@ def _transform_shard(shard: pa.Table) -> pa.Table:
 
 
 def _merge_bucket(shards: pa.Table, min_bytes: int) -> pa.Table:
-    stride = max(stride for stride in range(1, MAX_STRIDE + 1) if min_bytes % stride == 0)
-    index = merge([np.frombuffer(symbols.as_buffer(), np.uint8) for symbols in shards["symbols"]], min_bytes, stride)
+    transforms = [np.frombuffer(symbols.as_buffer(), np.uint8) for symbols in shards["symbols"]]
+    index = merge(transforms, min_bytes, max(possible_strides(sum(map(len, transforms)), min_bytes)))
     n_windows = index.string_lengths - min_bytes + 1
     is_window = index.starts < n_windows[index.strings]
     strings, opens_interval = index.strings[is_window], index.common[is_window] < min_bytes

@@ -65,15 +65,20 @@ class ToxicityModel:
 
 @scratch_scope()
 def fit_toxicity_model(
-    examples: DataFrame, max_documents: int = 3_000, max_characters: int = 4_000_000, max_cues: int = 20_000
+    examples: DataFrame,
+    spans_column: str | None = None,
+    max_documents: int = 3_000,
+    max_characters: int = 4_000_000,
+    max_cues: int = 20_000,
 ) -> ToxicityModel:
-    """Learn from ``text`` and ``toxic`` (0 or 1), and from ``spans`` of code points where that column has any.
+    """Learn from ``text`` and ``toxic`` (0 or 1), and from the spans of code points in ``spans_column``, if any.
 
     Cues are counted over all examples. The rest is fitted on a sample, drawn by a hash of the text, of at most
     ``max_documents`` whole texts and ``max_characters`` for each label. Rows without a label are ignored, and equal
-    texts with equal labels count once. A null text is empty. Without toxic examples every text gets a low score.
+    texts with equal labels count once. A null text is empty, and other columns are ignored. Without toxic examples
+    every text gets a low score.
     """
-    spans = F.col("spans") if "spans" in examples.columns else F.lit(None)
+    spans = F.col(spans_column) if spans_column else F.lit(None)
     labelled = examples.where("toxic IS NOT NULL").select(
         whole_text().alias("text"),
         (F.col("toxic").cast("int") != 0).alias("toxic"),

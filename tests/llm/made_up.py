@@ -17,7 +17,7 @@ SYLLABLES = {
 COMMON_WORDS = ("the", "of", "and", "a")
 # Names that the operators use for their results or on the way.
 CLASHING_COLUMNS = (
-    "row", "added", "kept", "score", "n_tokens", "n_words", "bucket", "group_id", "starts", "count", "a.b"
+    "row", "added", "kept", "score", "n_tokens", "n_words", "bucket", "group_id", "starts", "spans", "count", "a.b"
 )
 
 

@@ -70,7 +70,7 @@ def test_marked_spans_teach_the_field_a_phrase_in_context(spark):
     for seed in range(40, 80):
         before = prose(seed, 20)
         examples.append((f"{before} rotten apple {prose(-seed, 20)}", 1, [(len(before) + 1, len(before) + 13)]))
-    model = fit_toxicity_model(small_table(spark, examples, f"text string, toxic int, spans {SPANS_TYPE}"))
+    model = fit_toxicity_model(small_table(spark, examples, f"text string, toxic int, spans {SPANS_TYPE}"), "spans")
     texts = ["such a rotten apple here", "an apple here", "rotten wood"]
     assert list(map(offending, rows_of(with_toxicity(documents(spark, texts), model)))) == [["rotten apple"], [], []]
 
