@@ -5,8 +5,6 @@ written as Parquet in the shared scratch folder and read back for the next, so a
 All stages but the last return the columns of ``documents``, and drop any others. No documents give no rows.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,11 +66,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table under ``sf_dir``."""
-    docs = read_corpus_table(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = store_result(spark, partial(stage, spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages to the ``documents`` table under ``sf_dir``. A stage's table goes once the next is stored."""
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return read_corpus_table(spark, sf_dir)
+        *earlier, (name, stage) = stages
+        return store_result(spark, lambda: stage(spark, after(earlier), sf_dir), name)
+
+    return after(STAGES)
 
 
 def _documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
