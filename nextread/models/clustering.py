@@ -4,7 +4,7 @@ MLlib fits one k from one start at a time. Here every scan advances all starts o
 fitted exactly as thoroughly as a final clustering, and to the same result.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -89,9 +89,8 @@ def sweep_cluster_counts(
     points: DataFrame, counts: Sequence[int] = CLUSTER_COUNTS, settings: KMeansSettings = KMeansSettings()
 ) -> DataFrame:
     """Sizes, inertia and squared-distance silhouette for each number of clusters that the points allow."""
-    with _scans_and_sample(
-        materialize(points.select("components"), "points"), max(counts), settings
-    ) as (scans, sample):
+    stored = materialize(points.select("components"), "points")
+    with _scans_and_sample(stored, max(counts), settings) as (scans, sample):
         clusterings = _best_clusterings(scans, sample, [k for k in counts if k <= len(sample)], settings)
         widths = scans.total(partial(_silhouette_sums, clusterings), (len(clusterings),)) if clusterings else []
     rows = []
@@ -134,7 +133,7 @@ def _best_clusterings(
     return [next(run for run in runs if len(run.centres) == k) for k in counts]
 
 
-def _run_lloyd(sum_clusters, starts: list[np.ndarray], tolerance: float) -> list[_Clustering]:
+def _run_lloyd(sum_clusters: Callable, starts: list[np.ndarray], tolerance: float) -> list[_Clustering]:
     """Advance all runs together until each has settled or would empty a cluster. The best comes first."""
     runs, moving = {}, dict(enumerate(starts))
     for _ in range(MAX_ITERATIONS):

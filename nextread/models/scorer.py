@@ -43,9 +43,8 @@ class Scorer(ABC):
         """The scores for inputs that are a column per reader and a row per article, in a shape that broadcasts."""
         inputs = {**readers, **articles}
         grids = np.broadcast_arrays(*inputs.values())
-        return self.predict(
-            {name: grid.ravel() for name, grid in zip(inputs, grids, strict=True)}
-        ).reshape(grids[0].shape)
+        pairs = {name: grid.ravel() for name, grid in zip(inputs, grids, strict=True)}
+        return self.predict(pairs).reshape(grids[0].shape)
 
     def score_of(self, rows: DataFrame) -> Column:
         """The score as a column of ``rows``, which must hold every input of the model."""

@@ -87,11 +87,9 @@ def timeline(user_id: str, histories: DataFrame, articles: DataFrame) -> DataFra
     reads = materialize(typed_reads(histories.where(F.col("user_id") == user_id)), "own-reads")
     ordered = with_sequence(reads, ["user_id"], [F.col("read_at"), F.col("read_no")], weight=F.lit(1))
     headlines = distinct_articles(articles_viewed(articles, reads), "title", "url", F.lit(True).alias("in_catalogue"))
-    steps = lookup(
-        ordered.withColumnRenamed("preceding", "step_no"), headlines, "page_id"
-    ).fillna({"in_catalogue": False})
+    steps = lookup(ordered, headlines, "page_id").withColumnRenamed("preceding", "step_no")
     read = ("read_no", "page_id", "read_at", "minutes_since_last", *MEASURES)
-    return steps.select("user_id", "step_no", *read, "in_catalogue", "title", "url")
+    return steps.fillna({"in_catalogue": False}).select("user_id", "step_no", *read, "in_catalogue", "title", "url")
 
 
 def busiest_reader(reads: DataFrame) -> str | None:

@@ -101,9 +101,8 @@ class Recommender:
         found = materialize(_first_unread(self._segment_of_reader, reads, lists, length), "unread-lists")
         cut_segments = [row.segment for row in lists.where(F.col("place") == shallow.depth).collect()]
         served = found.where(F.col("place") == length)
-        wanting = self._segment_of_reader.where(
-            F.col("segment").isin(cut_segments)
-        ).join(served, "user_id", "left_anti")
+        with_cut_lists = self._segment_of_reader.where(F.col("segment").isin(cut_segments))
+        wanting = with_cut_lists.join(served, "user_id", "left_anti")
         if length < 1 or wanting.isEmpty():
             return found
         wanting = materialize(wanting.join(reads.groupBy("user_id").count(), "user_id"), "avid-readers")

@@ -34,33 +34,34 @@ class Service:
         self.workspace = workspace
         self.models = models
         self.alias = alias
-        self._reigning: dict[str, Scorer] = {}
-        self._recommenders: dict[str, Recommender] = {}
+        self._known_models: list[Scorer] = []
+        self._recommenders: dict[int, Recommender] = {}
         self._scope = current_scope()
 
     def assign_models(self, requests: DataFrame) -> DataFrame:
-        """Add the ``model_version`` that is to answer, by the promotions on record now."""
-        reigns = self.models.reigns(self.alias)
-        self._reigning = {reign.model.version: reign.model for reign in reigns}
-        version = F.lit(reigns[0].model.version)
-        for since, model in reigns[1:]:
-            version = F.when(F.col("requested_at") >= F.lit(since), model.version).otherwise(version)
-        return requests.withColumn("model_version", version)
+        """Add the ``model_no`` and ``model_version`` of the model that is to answer, by the promotions on record."""
+        choice = None
+        for since, model in self.models.reigns(self.alias):
+            if model not in self._known_models:
+                self._known_models.append(model)
+            model_no = F.lit(self._known_models.index(model))
+            choice = F.when(F.col("requested_at") >= F.lit(since), model_no).otherwise(choice) if since else model_no
+        versions = F.lit([model.version for model in self._known_models])
+        return requests.withColumns({"model_no": choice, "model_version": F.get(versions, choice)})
 
     def response_lines(self, assigned: DataFrame) -> DataFrame:
-        """The recommended articles for requests that have just been assigned their models."""
-        versions = list(self._reigning)
-        if len(versions) > 1:
-            versions = [row[0] for row in assigned.select("model_version").distinct().collect()] or versions[-1:]
-        lines = (
-            response_lines(assigned.where(F.col("model_version") == name), self._recommender(name)) for name in versions
-        )
+        """The recommended articles for requests that have been assigned their models."""
+        in_use = [0]
+        if len(self._known_models) > 1:
+            in_use = [row.model_no for row in assigned.select("model_no").distinct().collect()] or in_use
+        lines = (response_lines(assigned.where(F.col("model_no") == no), self._recommender(no)) for no in in_use)
         return reduce(DataFrame.unionByName, lines)
 
-    def _recommender(self, version: str) -> Recommender:
-        if version not in self._recommenders:
-            self._recommenders[version] = self._scope.run(_recommender_for, self.workspace, self._reigning[version])
-        return self._recommenders[version]
+    def _recommender(self, model_no: int) -> Recommender:
+        if model_no not in self._recommenders:
+            model = self._known_models[model_no]
+            self._recommenders[model_no] = self._scope.run(_recommender_for, self.workspace, model)
+        return self._recommenders[model_no]
 
 
 def highest_version(model_version: Column) -> Column:

@@ -216,9 +216,8 @@ def test_a_view_counts_once_however_long_after_the_others_it_is_delivered(spark,
 def test_responses(spark, run_in_pieces, awkward_root, serving, tmp_path):
     service = Service(serving, TreeTable(spark, awkward_root))
     headers = run_in_pieces("rec_requests", lambda calls, workspace: start_responses(calls, service, workspace))
-    responses = response_summaries(
-        headers, stored_lines(Workspace(spark, tmp_path / "out")).read()
-    ).drop("model_version")
+    lines = stored_lines(Workspace(spark, tmp_path / "out")).read()
+    responses = response_summaries(headers, lines).drop("model_version")
     assert_same_rows(responses, sql_rows(awkward_root, streams_sql.STREAM_ANSWER_REQUESTS_SQL))
 
 
