@@ -191,11 +191,10 @@ def _find_cues(labelled: DataFrame, n_by_label: np.ndarray, max_cues: int) -> np
                 found.append(
                     pa.table({"cue": keys.values, "toxic": batch["toxic"][rows].cast("int8").take(keys.owners)})
                 )
-            totals = pa.concat_tables(found).group_by("cue", use_threads=False)
-            totals = totals.aggregate(
-                [("toxic", "sum"), ("toxic", "count")]
-            ).select(["cue", "toxic_sum", "toxic_count"])
-            yield from totals.rename_columns(["cue", "n_toxic", "n"]).to_batches()
+            by_cue = pa.concat_tables(found).group_by("cue", use_threads=False)
+            sums = by_cue.aggregate([("toxic", "sum"), ("toxic", "count")])
+            totals = pa.table({"cue": sums["cue"], "n_toxic": sums["toxic_sum"], "n": sums["toxic_count"]})
+            yield from totals.to_batches()
 
     partial = labelled.select("text", "toxic").mapInArrow(count, "cue bigint, n_toxic bigint, n bigint")
     counts = partial.where("cue != 0").groupBy("cue").agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n").alias("n"))

@@ -60,9 +60,8 @@ def test_each_source_fills_its_quota_epoch_by_epoch(skewed):
         if source is None:
             order = [row["doc_id"] for row in own]
             assert len(own) > 2 * n_documents and order[:n_documents] != order[n_documents : 2 * n_documents]
-    assert tuples_of(
-        mixing_schedule(skewed.repartition(5), settings), "doc_id", "epoch"
-    ) == tuples_of(schedule, "doc_id", "epoch")
+    repeated = mixing_schedule(skewed.repartition(5), settings)
+    assert tuples_of(repeated, "doc_id", "epoch") == tuples_of(schedule, "doc_id", "epoch")
 
 
 def test_the_query_counts_words_and_runs_no_python(spark, small_root, small_texts):

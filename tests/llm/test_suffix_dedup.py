@@ -30,9 +30,8 @@ def cuts(result) -> dict:
 
 
 def test_the_transform_of_a_known_word():
-    assert bytes(
-        symbol - 1 if symbol else ord("$") for symbol in transform(byte_values(pa.array(["banana"])))
-    ) == b"annb$aa"
+    symbols = transform(byte_values(pa.array(["banana"])))
+    assert bytes(symbol - 1 if symbol else ord("$") for symbol in symbols) == b"annb$aa"
 
 
 @settings(deadline=None, database=None, derandomize=True)
