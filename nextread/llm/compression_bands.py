@@ -31,10 +31,9 @@ MEASURES_SCHEMA = (
 
 @dataclass(frozen=True)
 class QualityRules:
-    """Prose of n bytes compresses to about ``long_ratio + overhead / sqrt(n)``; its band is ``low`` to ``high`` times
-    that.
+    """Prose of n bytes compresses to about ``long_ratio + overhead / sqrt(n)``.
 
-    The band is wide enough for Latin, Cyrillic and CJK scripts at Zstandard level 3.
+    Its band is ``low`` to ``high`` times that. The defaults suit alphabetic scripts at Zstandard level 3.
     """
 
     min_words: int = 50
