@@ -12,41 +12,45 @@ Three bounds keep a corpus from being compared pair by pair, and none of them lo
 """
 
 import math
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextread.llm.arrays import Ragged, chunks, folded_words, mix, offsets_of, tell_repeats_apart
-from nextread.llm.corpus import (
-    chunked_udf,
-    later_copies,
-    store,
-    store_result,
-    texts_by_id,
-    total_bytes,
-    whole_text,
+from nextread.llm.arrays import (
+    Ragged,
+    byte_values,
+    chunks,
+    expand,
+    mix,
+    number_values,
+    offsets_of,
+    spaced_words,
+    tell_repeats_apart,
 )
-from nextread.llm.linking import TOLERANCE, label_all, shared_buckets, similar_groups
-from nextread.llm.repeats import repeated_places
+from nextread.llm.corpus import chunked_udf, later_copies, store, store_result, texts_by_id, whole_text
+from nextread.llm.linking import TOLERANCE, drop_loners, label_all, shared_buckets, similar_groups
 from nextread.operators.joins import lookup
 from nextread.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 # A task hands on its word counts when it holds this many.
-MAX_WORDS_HELD = 400_000
-# Only sizes the buckets in which signatures are counted.
-BYTES_PER_SIGNATURE = 24
+MAX_WORDS_HELD = 1_000_000
+COUNTED_AT_ONCE = 1 << 21
+HASHED_AT_ONCE = 1 << 17
+# Maps each ASCII byte that is no letter or digit to a space.
+BLANKED = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else 0x20 for byte in range(256))
 
 
 @dataclass(frozen=True)
 class SpotSigs:
-    """A chain is ``chain_length`` content words, taking every ``distance``-th one; the end of the text may cut it short.
+    """A chain is ``chain_length`` content words, every ``distance``-th one, or fewer at the end of a text.
 
     The first word of a text is always an anchor. So are all words of a text that is not prose, in which fewer than
     ``min_anchors`` or ``min_anchor_share`` of the words are common, so that it has a fingerprint all the same.
@@ -58,11 +62,15 @@ class SpotSigs:
     min_anchors: int = 4
     min_anchor_share: float = 0.05
 
+    @cached_property
+    def _anchor_hashes(self) -> pa.Array:
+        return pa.array(spaced_words(_plain(pa.array(self.anchors, pa.string()))).hashes().values)
+
     def signatures(self, texts: pa.Array) -> Ragged:
         """The sorted signature hashes of each text. A signature that it holds twice gives two different hashes."""
-        words = folded_words(texts).hashes()
+        words = spaced_words(_plain(texts)).hashes()
         owners, n_words = words.owners, words.lengths
-        is_common = np.isin(words.values, folded_words(pa.array(self.anchors, pa.string())).hashes().values)
+        is_common = pc.is_in(words.values, self._anchor_hashes).to_numpy(zero_copy_only=False)
         n_common = Ragged(is_common, words.offsets).sums()
         is_prose = (n_common >= np.maximum(self.min_anchors, self.min_anchor_share * n_words)) & (n_common < n_words)
         is_anchor, is_content = is_common | ~is_prose[owners], ~is_common | ~is_prose[owners]
@@ -81,19 +89,23 @@ class SpotSigs:
 def common_words(docs: DataFrame, n_words: int = 40) -> tuple[str, ...]:
     """The most frequent words of all texts, in lower case, as anchors. Ties go to the word that sorts first."""
 
+    def merged(held: list[pa.Table]) -> list[pa.RecordBatch]:
+        totals = pa.concat_tables(held).group_by("values", use_threads=False).aggregate([("counts", "sum")])
+        return pa.table({"word": totals["values"], "n": totals["counts_sum"]}).to_batches()
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = Counter()
-        for batch in batches:
-            for rows in chunks(batch["text"]):
-                counts.update(folded_words(batch["text"][rows]).text.values.tobytes().decode("utf-32-le").split())
-                if len(counts) > MAX_WORDS_HELD:
-                    yield pa.record_batch({"word": list(counts), "n": list(counts.values())})
-                    counts.clear()
-        if counts:
-            yield pa.record_batch({"word": list(counts), "n": list(counts.values())})
+        held = []
+        for texts in (batch["text"][rows] for batch in batches for rows in chunks(batch["text"], COUNTED_AT_ONCE)):
+            held.append(pa.Table.from_struct_array(pc.ascii_split_whitespace(_plain(texts)).flatten().value_counts()))
+            if sum(map(len, held)) > MAX_WORDS_HELD:
+                yield from merged(held)
+                held = []
+        if held:
+            yield from merged(held)
 
     partial = docs.select(whole_text().alias("text")).mapInArrow(count, "word string, n bigint")
-    top = partial.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(n_words)
+    totals = partial.where("word != ''").groupBy("word").agg(F.sum("n").alias("n"))
+    top = totals.orderBy(F.desc("n"), "word").limit(n_words)
     return tuple(sorted(row.word for row in store(top, "common-words").collect()))
 
 
@@ -102,8 +114,19 @@ def fingerprint(spots: SpotSigs, column: str = "text") -> Column:
 
     Case and punctuation play no part. It is empty, never null, for a null text or one without letters and digits.
     """
-    hashed = chunked_udf(lambda texts: {"hashes": spots.signatures(texts).to_lists()}, "hashes array<bigint>")
-    return hashed(whole_text(column)).hashes
+    return fingerprints(spots, column)[column]
+
+
+def fingerprints(spots: SpotSigs, *columns: str) -> Column:
+    """A struct with the ``fingerprint`` of each of several text columns. A text that nearby rows share is read once."""
+
+    def measure(*texts: pa.Array) -> dict:
+        index, distinct = number_values(pa.concat_arrays(texts))
+        found = spots.signatures(distinct).to_lists()
+        return dict(zip(columns, map(found.take, np.split(index, len(columns))), strict=True))
+
+    schema = ", ".join(f"`{name}` array<bigint>" for name in columns)
+    return chunked_udf(measure, schema, HASHED_AT_ONCE)(*map(whole_text, columns))
 
 
 def likeness(first: Column, second: Column, threshold: float = 0.0) -> Column:
@@ -135,14 +158,11 @@ def matching_groups(docs: DataFrame, spots: SpotSigs, threshold: float = 0.8) ->
     copies = later_copies(texts)
 
     def find_contenders() -> DataFrame:
-        shared = repeated_places(texts, spots.signatures, total_bytes(texts) // BYTES_PER_SIGNATURE)
-        shared = store(shared.select("doc_id", F.size("places").alias("n_shared")), "shared-signatures")
-        sets = texts.select("doc_id", fingerprint(spots).alias("features"))
-        can_match = F.col("n_shared") >= (threshold - TOLERANCE) * F.size("features")
-        return sets.join(shared.join(copies, "doc_id", "left_anti"), "doc_id").where(can_match).drop("n_shared")
+        sets = texts.select("doc_id", fingerprint(spots).alias("features")).join(copies, "doc_id", "left_anti")
+        return drop_loners(store(sets, "fingerprints"), threshold)
 
     def find_groups() -> DataFrame:
-        sets = store_result(spark, find_contenders, "fingerprints")
+        sets = store_result(spark, find_contenders, "contenders")
         index = store(_pruned_index(sets, threshold), "signature-index")
         return similar_groups(store(shared_buckets(index), "candidates"), sets, threshold)
 
@@ -164,3 +184,17 @@ def _pruned_index(sets: DataFrame, threshold: float) -> DataFrame:
         .selectExpr("doc_id", "signature", "explode(array(partition, partition + 1)) AS partition")
         .select(F.xxhash64("signature", "partition").alias("bucket"), "doc_id")
     )
+
+
+def _plain(texts: pa.Array) -> pa.Array:
+    """The texts in lower case, with spaces in place of everything but letters and digits."""
+    lowered, offsets = byte_values(pc.utf8_lower(texts))
+    data = np.frombuffer(bytearray(lowered).translate(BLANKED), np.uint8)
+    starts = np.flatnonzero(data >= 0xC0)
+    sizes = 2 + (data[starts] >= 0xE0) + (data[starts] >= 0xF0)
+    character, step = expand(sizes)
+    wide_bytes = starts[character] + step
+    index, distinct = number_values(Ragged(data[wide_bytes], offsets_of(sizes)).to_bytes(pa.string()))
+    is_blank = np.array([not wide.isalnum() for wide in distinct.to_pylist()], bool)
+    data[wide_bytes[is_blank[index[character]]]] = BLANKED[0]
+    return Ragged(data, offsets).to_bytes(pa.string())
