@@ -63,7 +63,8 @@ def suffix_dedup(spark: SparkSession, data_root: str) -> DataFrame:
 def toxicity(spark: SparkSession, data_root: str) -> DataFrame:
     """Every document's toxicity and offending spans, by a model of the labels of those that are not ``held_out``."""
     docs = read_corpus_table(spark, data_root).withColumn("held_out", _in_fold(1, 3))
-    examples = docs.where("NOT held_out").join(read_corpus_table(spark, data_root, "labels"), "doc_id")
+    # Labels grow with the corpus, so they are joined in the same way at every size, and never broadcast.
+    examples = docs.where("NOT held_out").join(read_corpus_table(spark, data_root, "labels").hint("merge"), "doc_id")
     scored = with_toxicity(docs, fit_toxicity_model(examples))
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
     return scored.select("doc_id", "held_out", "score", predicted, "n_toxic_tokens", "toxic_spans")
