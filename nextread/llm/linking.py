@@ -44,7 +44,8 @@ def drop_loners(sets: DataFrame, threshold: float) -> DataFrame:
     n_features = sets.agg(F.sum(F.size("features"))).first()[0] or 0
     shared = repeated_places(sets, list_values, n_features).select("doc_id", F.size("places").alias("n_shared"))
     can_link = F.col("n_shared") >= (threshold - TOLERANCE) * F.size("features")
-    return sets.join(shared, "doc_id").where(can_link).drop("n_shared")
+    # Storing the counts frees their shuffle files. They grow with the corpus, so they are never broadcast.
+    return sets.join(store(shared, "shared-features").hint("merge"), "doc_id").where(can_link).drop("n_shared")
 
 
 def similar_groups(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
