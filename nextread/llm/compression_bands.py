@@ -1,10 +1,12 @@
 """Judge text quality by how well it compresses.
 
-Prose shrinks to a ratio that depends on little but its length. Text far below that band repeats itself, and text far
-above it is noise, such as encoded data. The whole text is measured, and so is each chunk of it, so that a long stretch
-of either kind cannot hide behind good text.
+Prose shrinks to a ratio that depends on little but its length and language, so a band for each is fitted on the corpus.
+Text below its band repeats itself, and text above it is noise, such as encoded data. The whole text is measured, and so
+is each chunk of it, so that a long stretch of either kind cannot hide behind good text.
 """
 
+import json
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,16 +26,29 @@ SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 3
 LINE_BREAK = 0x0A
 MEASURES_SCHEMA = (
-    "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
-    "n_bytes bigint, ratio double, chunk_ratios array<double>"
+    "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, dup_line_bytes bigint, "
+    "n_repeat_words bigint, n_bytes bigint, ratio double, chunk_ratios array<double>"
 )
+# Band i is for texts of 2**i bytes up to twice that. No text is as long as the last, which is for chunks.
+CHUNK_BAND = 31
+RATIO_DIGITS = 3
+# A text's chunks share this weight, so that one huge text cannot set their band.
+TEXT_WEIGHT = 1 << 20
+# Quartiles count as at least this share apart, and as 1 / sqrt(bytes), which is what chance alone does to a ratio.
+MIN_SPREAD = 0.02
+
+# The limits of each band, as multiples of the usual ratio, by language. Those of None are for any other language.
+Bands = dict[str | None, list[tuple[float, float]]]
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """Prose of n bytes compresses to about ``long_ratio + overhead / sqrt(n)``.
+    """Ratios are compared as multiples of the usual one for n bytes, ``long_ratio + overhead / sqrt(n)``.
 
-    Its band is ``low`` to ``high`` times that. The defaults suit alphabetic scripts at Zstandard level 3.
+    A band reaches ``low_fence`` interquartile ranges below its lower quartile and ``high_fence`` above its upper one,
+    where links and numbers in good text need more room. That of chunks reaches ``chunk_fence`` either way. Fitting a
+    band takes ``min_band_texts``. A corpus too small to fit any gets ``low`` to ``high``, which suits alphabetic
+    scripts at Zstandard level 3 and stops only gross junk.
     """
 
     min_words: int = 50
@@ -45,24 +60,37 @@ class QualityRules:
     chunk_bytes: int = 1024
     max_odd_chunk_share: float = 0.3
     level: int = 3
+    low_fence: float = 1.5
+    high_fence: float = 3.0
+    chunk_fence: float = 3.0
+    min_band_texts: int = 20
 
-    def band(self, n_bytes: Column) -> tuple[Column, Column]:
-        usual = self.long_ratio + F.try_divide(F.lit(self.overhead), F.sqrt(n_bytes))
-        return usual * self.low, usual * self.high
+    def usual_ratio(self, n_bytes: Column) -> Column:
+        return self.long_ratio + F.try_divide(F.lit(self.overhead), F.sqrt(n_bytes))
 
 
 def with_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Add each document's measures, the first rule it breaks as ``reason``, and ``kept`` if it breaks none.
+    """Add the columns of ``with_measures`` and ``with_verdict``, by bands fitted on these documents.
+
+    This measures the texts twice. To do so once, or to judge a batch by the bands of a corpus, take the steps singly.
+    """
+    measured = with_measures(docs, rules)
+    return with_verdict(measured, fit_bands(measured, rules), rules)
+
+
+def with_measures(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """Add each document's measures, which are all that the later steps need of its text.
 
     - ``n_words``, split at ASCII white space; ``word_chars``, the code points in them; ``n_symbols`` of ``#*$%&|<>``.
-    - ``n_dup_lines``: lines with a word that equal an earlier line.
+    - ``n_dup_lines``: lines with a word that equal an earlier line; ``dup_line_bytes``, their size with line breaks.
     - ``n_repeat_words``: words under any three-word window that the text holds twice.
     - ``base_failed``: too few words, or too many of them repeated.
     - ``n_bytes``; ``ratio``, the compressed size over that; ``chunk_ratios``, the same for each chunk. The last chunk
       reaches back so as to be full, and a text shorter than one has none.
+    - ``text_hash``, which exact copies share.
 
-    Every row is judged on its own, repeated or not, and these columns replace any of the same names. A null text is
-    empty: it has no ratio and fails as ``too_short``. A ratio on a limit is within its band.
+    Every row is measured, repeated or not, and these columns replace any of the same names. A null text is empty and
+    has no ratio.
     """
     level, chunk_bytes = rules.level, rules.chunk_bytes
 
@@ -70,20 +98,103 @@ def with_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataF
         return _count_words_and_lines(column) | _compress(byte_values(column), level, chunk_bytes)
 
     measured = with_fields(docs, chunked_udf(measure, MEASURES_SCHEMA)(whole_text()))
-    low, high = rules.band(F.col("n_bytes"))
-    chunk_low, chunk_high = rules.band(F.lit(chunk_bytes))
-    allowed = rules.max_odd_chunk_share * F.size("chunk_ratios")
     is_short = F.col("n_words") < rules.min_words
     repeats_words = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    return measured.withColumns({"base_failed": is_short | repeats_words, "text_hash": F.xxhash64(whole_text())})
+
+
+def fit_bands(measured: DataFrame, rules: QualityRules = QualityRules()) -> Bands:
+    """Set the limits of each ``lang`` and length from the ratios of all texts that are not ``base_failed``.
+
+    Exact copies count once, and junk must be under a quarter of a band to stand out. A length with too few texts takes
+    the nearest fitted band, widened by the distance. Texts without ``lang``, or of a language too rare to fit any
+    band, are held to the bands of all texts together.
+    """
+    quartiles = _find_quartiles(measured, rules)
+    general = _set_limits(quartiles.pop(None, {}), [(rules.low, rules.high)] * (CHUNK_BAND + 1), rules)
+    return {None: general} | {language: _set_limits(own, general, rules) for language, own in quartiles.items()}
+
+
+def with_verdict(measured: DataFrame, bands: Bands, rules: QualityRules = QualityRules()) -> DataFrame:
+    """Add the first rule that each document breaks as ``reason``, and ``kept`` if it breaks none.
+
+    Both replace any columns of the same names. A null text is ``too_short``. A ratio on a limit is within its band.
+    """
+    low, high = _limits(bands, _language(measured), _length_band(), rules.usual_ratio(F.col("n_bytes")))
+    chunk_low, chunk_high = _limits(bands, _language(measured), CHUNK_BAND, rules.usual_ratio(F.lit(rules.chunk_bytes)))
+    # A repeated line compresses to almost nothing. That is no fault as far as the rule on words saw and allowed it.
+    excused = F.least(F.try_divide("dup_line_bytes", "n_bytes"), F.try_divide("n_repeat_words", "n_words"))
+    allowed = rules.max_odd_chunk_share * F.size("chunk_ratios")
     reason = (
-        F.when(is_short, "too_short")
-        .when(repeats_words, "repeated_words")
-        .when(F.col("ratio") < low, "repetitive")
+        F.when(F.col("n_words") < rules.min_words, "too_short")
+        .when(F.col("base_failed"), "repeated_words")
+        .when(F.col("ratio") < low * (1 - excused), "repetitive")
         .when(F.col("ratio") > high, "incompressible")
         .when(F.size(F.filter("chunk_ratios", lambda ratio: ratio < chunk_low)) > allowed, "repetitive_chunks")
         .when(F.size(F.filter("chunk_ratios", lambda ratio: ratio > chunk_high)) > allowed, "incompressible_chunks")
     )
-    return measured.withColumns({"base_failed": is_short | repeats_words, "reason": reason, "kept": reason.isNull()})
+    return measured.withColumn("reason", reason).withColumn("kept", F.col("reason").isNull())
+
+
+def _language(measured: DataFrame) -> Column:
+    return (F.col("lang") if "lang" in measured.columns else F.lit(None)).cast("string")
+
+
+def _length_band() -> Column:
+    return F.length(F.bin("n_bytes")) - 1
+
+
+def _find_quartiles(measured: DataFrame, rules: QualityRules) -> dict[str | None, dict[int, list[float]]]:
+    """The lower and upper quartile of each band that has enough texts, by language and under None for all together."""
+    texts = measured.where("NOT base_failed").withColumn("lang", _language(measured))
+    texts = texts.select("lang", "text_hash", "n_bytes", "ratio", "chunk_ratios").distinct()
+
+    def entry(band: Column, ratio: Column, n_bytes: Column, weight: Column) -> Column:
+        multiple = F.round(ratio / rules.usual_ratio(n_bytes), RATIO_DIGITS)
+        return F.struct(band.alias("band"), multiple.alias("multiple"), weight.cast("bigint").alias("weight"))
+
+    whole = entry(_length_band(), F.col("ratio"), F.col("n_bytes"), F.lit(TEXT_WEIGHT))
+    share = F.ceil(TEXT_WEIGHT / F.greatest(F.size("chunk_ratios"), F.lit(1)))
+    parts = F.transform("chunk_ratios", lambda ratio: entry(F.lit(CHUNK_BAND), ratio, F.lit(rules.chunk_bytes), share))
+    fitted = (
+        texts.select("lang", F.inline(F.array_append(parts, whole)))
+        .groupBy("lang", "band", "multiple")
+        .agg(F.sum("weight").alias("weight"))
+        .withColumn("lang", F.explode(F.array_distinct(F.array("lang", F.lit(None)))))
+        .groupBy("lang", "band")
+        .agg(F.percentile("multiple", [0.25, 0.75], F.col("weight")).alias("quartiles"), F.sum("weight").alias("total"))
+        .where(F.col("total") >= rules.min_band_texts * TEXT_WEIGHT)
+    )
+    quartiles = {}
+    for row in fitted.collect():
+        quartiles.setdefault(row.lang, {})[row.band] = row.quartiles
+    return quartiles
+
+
+def _set_limits(
+    quartiles: dict[int, list[float]], fallback: list[tuple[float, float]], rules: QualityRules
+) -> list[tuple[float, float]]:
+    def fences(band: int, n_bytes: int, below: float, above: float) -> tuple[float, float]:
+        lower, upper = quartiles[band]
+        spread = max(upper - lower, lower * MIN_SPREAD, lower / math.sqrt(n_bytes))
+        return lower - below * spread, upper + above * spread
+
+    limits = list(fallback)
+    if fitted := sorted(quartiles.keys() - {CHUNK_BAND}):
+        for band in range(CHUNK_BAND):
+            distance, nearest = min((abs(other - band), other) for other in fitted)
+            widening = math.sqrt(1 + distance)
+            limits[band] = fences(nearest, 2**band, rules.low_fence * widening, rules.high_fence * widening)
+    if CHUNK_BAND in quartiles:
+        limits[CHUNK_BAND] = fences(CHUNK_BAND, rules.chunk_bytes, rules.chunk_fence, rules.chunk_fence)
+    return limits
+
+
+def _limits(bands: Bands, language: Column, band: Column | int, usual_ratio: Column) -> tuple[Column, Column]:
+    named = {name: limits for name, limits in bands.items() if name is not None}
+    own = F.try_element_at(F.from_json(F.lit(json.dumps(named)), "map<string, array<array<double>>>"), language)
+    limits = F.coalesce(own, F.from_json(F.lit(json.dumps(bands[None])), "array<array<double>>"))[band]
+    return usual_ratio * limits[0], usual_ratio * limits[1]
 
 
 def _compress(text: Ragged, level: int, chunk_bytes: int) -> dict:
@@ -115,7 +226,9 @@ def _count_words_and_lines(column: pa.Array) -> dict:
     worded = np.flatnonzero(np.diff(np.searchsorted(words.starts, line_bounds)))
     line_owners = np.searchsorted(text.offsets, line_bounds[worded], "right") - 1
     lines, _ = number_values(Ragged(text.values, line_bounds).to_bytes().take(worded))
-    distinct_owners = np.unique(lines * n_texts + line_owners) % n_texts
+    _, first_lines = np.unique(lines * n_texts + line_owners, return_index=True)
+    n_dup_lines = np.bincount(np.delete(line_owners, first_lines), minlength=n_texts)
+    dup_line_sizes = Ragged(np.delete(np.diff(line_bounds)[worded], first_lines), offsets_of(n_dup_lines))
 
     # Windows are numbered exactly, by extending the numbers of their texts one word at a time.
     word_bounds = np.append(0, np.column_stack([words.starts, words.ends]).ravel())
@@ -134,6 +247,7 @@ def _count_words_and_lines(column: pa.Array) -> dict:
         "n_words": np.diff(words.offsets),
         "word_chars": pc.utf8_length(column).to_numpy() - n_spaces,
         "n_symbols": np.diff(np.searchsorted(symbols, text.offsets)),
-        "n_dup_lines": np.bincount(line_owners, minlength=n_texts) - np.bincount(distinct_owners, minlength=n_texts),
+        "n_dup_lines": n_dup_lines,
+        "dup_line_bytes": dup_line_sizes.sums(),
         "n_repeat_words": Ragged(in_repeat, words.offsets).sums(),
     }

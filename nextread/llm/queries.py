@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextread.llm.bpe import load_tokenizer
-from nextread.llm.compression_bands import with_quality
-from nextread.llm.corpus import read_corpus_table
+from nextread.llm.compression_bands import fit_bands, with_measures, with_verdict
+from nextread.llm.corpus import read_corpus_table, store
 from nextread.llm.dart_minhash import near_duplicate_groups
 from nextread.llm.de_bruijn import remove_repeated_passages
 from nextread.llm.language_id import fit_language_models, with_language
@@ -49,7 +49,8 @@ def substring_dedup(spark: SparkSession, data_root: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_root: str) -> DataFrame:
     """Every document's word measures and compression ratio, whether it is kept, and why not."""
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    judged = with_quality(read_corpus_table(spark, data_root))
+    measured = store(with_measures(read_corpus_table(spark, data_root)).drop("text"), "measures")
+    judged = with_verdict(measured, fit_bands(measured))
     return judged.select("doc_id", *measures, "base_failed", "kept", "ratio", "reason")
 
 

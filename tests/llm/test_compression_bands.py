@@ -6,6 +6,7 @@ import zstandard
 
 from nextread.llm.compression_bands import with_quality
 from nextread.llm.queries import quality_rules
+from nextread.sources.scratch import small_table
 from tests.awkward_tables import stored_rows
 from tests.llm.brute_force import word_measures
 from tests.llm.made_up import ODD_ROW_TEXTS, documents, odd_documents, prose
@@ -35,6 +36,27 @@ def test_measures_equal_brute_force_and_good_documents_stay(spark, medium_root):
     assert all(row["kept"] != row["base_failed"] for row in good)
 
 
+def test_labelled_junk_that_passes_the_base_rule_is_rejected(spark, large_root):
+    kept = dict(quality_rules(spark, large_root).where("NOT base_failed").select("doc_id", "kept").collect())
+    labels = [label for label in stored_rows(large_root, "labels") if label["doc_id"] in kept]
+    junk, good = ([kept[label["doc_id"]] for label in labels if label["quality"] == quality] for quality in (0, 1))
+    assert sum(junk) < 0.25 * len(junk) and sum(good) > 0.995 * len(good)
+
+
+def test_each_language_has_its_own_bands_which_copies_do_not_move(spark):
+    # The menu and the hexadecimal noise are made up for this test.
+    chance = random.Random(0)
+    menu = " | ".join(prose(100, 300).split())
+    digits = [" ".join(chance.randbytes(16).hex() for _ in range(n_words)) for n_words in (70, 3_000)]
+    rows = [(prose(seed, 400), "north", None) for seed in range(100)]
+    rows += [(prose(seed, 200, "east"), "east", None) for seed in range(25)]
+    rows += [(f"{prose(101, 60)}\n{prose(102, 280)}\n{prose(101, 60)}", "north", None), (prose(103, 400), None, None)]
+    rows += [(menu, "north", "repetitive")] * 200
+    rows += [(text, language, "incompressible") for text in digits for language in ("north", "rare", None)]
+    judged = with_quality(small_table(spark, rows, "text string, lang string, expected string"))
+    assert tuples_of(judged.where("NOT reason <=> expected"), "lang", "n_bytes", "reason", "expected") == []
+
+
 def test_each_rule_names_its_reason(spark):
     reasons = {
         prose(1, 50): None,
