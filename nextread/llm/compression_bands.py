@@ -2,7 +2,8 @@
 
 Prose shrinks to a ratio that depends on little but its length and language, so a band for each is fitted on the corpus.
 Text below its band repeats itself, and text above it is noise, such as encoded data. The whole text is measured, and so
-is each chunk of it, so that a long stretch of either kind cannot hide behind good text.
+is each chunk of it, so that a long stretch of either kind cannot hide behind good text. Shorter stretches, of up to two
+chunks by default, are tolerated as long as both kinds together make up no more than 30% of the chunks.
 """
 
 import json
@@ -49,6 +50,10 @@ class QualityRules:
     where links and numbers in good text need more room. That of chunks reaches ``chunk_fence`` either way. Fitting a
     band takes ``min_band_texts``. A corpus too small to fit any gets ``low`` to ``high``, which suits alphabetic
     scripts at Zstandard level 3 and stops only gross junk.
+
+    A chunk outside its band, on either side, is odd. A text may have ``max_odd_chunk_run`` of them in a row, and the
+    share ``max_odd_chunk_share`` in all. As one key or address can touch most chunks of a short text, the share does
+    not apply while they are no more than ``max_odd_chunk_run`` and all lie within ``low`` to ``high``.
     """
 
     min_words: int = 50
@@ -64,6 +69,7 @@ class QualityRules:
     high_fence: float = 3.0
     chunk_fence: float = 3.0
     min_band_texts: int = 20
+    max_odd_chunk_run: int = 2
 
     def usual_ratio(self, n_bytes: Column) -> Column:
         return self.long_ratio + F.try_divide(F.lit(self.overhead), F.sqrt(n_bytes))
@@ -121,21 +127,33 @@ def with_verdict(measured: DataFrame, bands: Bands, rules: QualityRules = Qualit
     Both replace any columns of the same names. A null text is ``too_short``. A ratio on a limit is within its band.
     """
     low, high = _limits(bands, _language(measured), _length_band(), rules.usual_ratio(F.col("n_bytes")))
-    chunk_low, chunk_high = _limits(bands, _language(measured), CHUNK_BAND, rules.usual_ratio(F.lit(rules.chunk_bytes)))
     # A repeated line compresses to almost nothing. That is no fault as far as the rule on words saw and allowed it.
     excused = F.least(F.try_divide("dup_line_bytes", "n_bytes"), F.try_divide("n_repeat_words", "n_words"))
-    allowed = rules.max_odd_chunk_share * F.size("chunk_ratios")
     reason = (
         F.when(F.col("n_words") < rules.min_words, "too_short")
         .when(F.col("base_failed"), "repeated_words")
         .when(F.col("ratio") < low * (1 - excused), "repetitive")
         .when(F.col("ratio") > high, "incompressible")
-        .when(F.size(F.filter("chunk_ratios", lambda ratio: ratio < chunk_low)) > allowed, "repetitive_chunks")
-        .when(F.size(F.filter("chunk_ratios", lambda ratio: ratio > chunk_high)) > allowed, "incompressible_chunks")
+        .otherwise(_chunk_reason(bands, _language(measured), rules))
     )
     return measured.withColumn("reason", reason).withColumn("kept", F.col("reason").isNull())
 
 
+def _chunk_reason(bands: Bands, language: Column, rules: QualityRules) -> Column:
+    """Null unless a text has too many odd chunks, in a row or in all. The commoner kind names the reason."""
+    usual = rules.usual_ratio(F.lit(rules.chunk_bytes))
+    low, high = _limits(bands, language, CHUNK_BAND, usual)
+    marks = F.transform("chunk_ratios", lambda ratio: F.when(ratio.between(low, high), ".").otherwise("x"))
+    has_long_run = F.array_join(marks, "").contains("x" * (rules.max_odd_chunk_run + 1))
+    odd = F.filter("chunk_ratios", lambda ratio: ~ratio.between(low, high))
+    is_mild = F.forall(odd, lambda ratio: ratio.between(usual * rules.low, usual * rules.high))
+    is_blemish = is_mild & (F.size(odd) <= rules.max_odd_chunk_run)
+    exceeds_share = F.size(odd) > rules.max_odd_chunk_share * F.size("chunk_ratios")
+    is_mostly_low = 2 * F.size(F.filter(odd, lambda ratio: ratio < low)) >= F.size(odd)
+    kind = F.when(is_mostly_low, "repetitive_chunks").otherwise("incompressible_chunks")
+    return F.when(has_long_run | (exceeds_share & ~is_blemish), kind)
+
+
 def _language(measured: DataFrame) -> Column:
     return (F.col("lang") if "lang" in measured.columns else F.lit(None)).cast("string")
 

@@ -73,6 +73,26 @@ def test_each_rule_names_its_reason(spark):
     assert [row[1:] for row in judged] == [(reason, reason is None) for reason in reasons.values()]
 
 
+def test_odd_chunks_cannot_hide_behind_good_text(spark):
+    # The encoded data and the filler are made up for this test.
+    chance = random.Random(0)
+
+    def chunk(seed: int, kind: str) -> str:
+        good = prose(seed, 200).replace("ä", "a")[:1024]
+        return {".": good, "n": base64.b64encode(chance.randbytes(768)).decode(), "r": "x" * 1024}[kind]
+
+    reasons = {
+        "." * 27 + "n" * 7: "incompressible_chunks",
+        "." * 27 + "r" * 10: "repetitive_chunks",
+        "." * 20 + "nrn" + "." * 20: "incompressible_chunks",
+        "..r.n" * 6 + "r": "repetitive_chunks",
+        "..r": "repetitive_chunks",
+        "." * 20 + "nn" + "." * 20 + "rr": None,
+    }
+    texts = ["".join(chunk(*place) for place in enumerate(layout)) for layout in reasons]
+    assert tuples_of(with_quality(documents(spark, texts)), "doc_id", "reason") == list(enumerate(reasons.values()))
+
+
 def test_ratios_cover_the_whole_text(spark):
     data = prose(2, 350).encode()
     (row,) = rows_of(with_quality(documents(spark, [data.decode()])))
