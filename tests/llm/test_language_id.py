@@ -53,6 +53,21 @@ def test_probabilities_follow_the_definition_and_add_up_to_one():
         assert model.probabilities(context + np.arange(2**16, dtype=np.uint64)).sum() == pytest.approx(1, rel=1e-5)
 
 
+@pytest.mark.parametrize("n_kept", [200, 1_000_000])
+def test_pruning_changes_no_estimate_and_leaves_the_dropped_mass_to_backoff(spark, n_kept):
+    texts = {"north": prose(1, 300), "south": prose(2, 300, "south") + " 語言 語言學"}
+    docs = small_table(spark, texts.items(), "lang string, text string")
+    for text, model in zip(texts.values(), fit_language_models(docs, max_grams=2 * n_kept).models, strict=True):
+        grams, counts = np.unique(packed(windows(f"   {text} ", 4)), return_counts=True)
+        whole = KneserNey.estimate(grams, counts, 4)
+        kept = grams[model.shares[-1].get(grams, 0.0) > 0]
+        assert len(kept) == min(n_kept, len(grams))
+        assert model.shares[-1].get(kept, 0.0) == pytest.approx(whole.shares[-1].get(kept, 0.0))
+        np.testing.assert_equal((model.shares[:-1], model.backoffs[:-1]), (whole.shares[:-1], whole.backoffs[:-1]))
+        for context in grams[::-40] >> np.uint64(16) << np.uint64(16):
+            assert model.probabilities(context + np.arange(2**16, dtype=np.uint64)).sum() == pytest.approx(1, rel=1e-5)
+
+
 @pytest.mark.parametrize("max_grams", [2_000_000, 1_200])
 def test_known_languages_are_named_and_others_rejected(spark, labelled, max_grams):
     models = fit_language_models(labelled, max_grams=max_grams)
