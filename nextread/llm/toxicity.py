@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextread.llm.arrays import (
@@ -32,7 +32,7 @@ from nextread.llm.arrays import (
 from nextread.llm.corpus import chunked_udf, store, whole_text, with_fields
 from nextread.llm.crf import Chain, Crf, fit_crf
 from nextread.session import ship_with_tasks
-from nextread.sources.scratch import scratch_scope
+from nextread.sources.scratch import scratch_scope, small_table
 
 ship_with_tasks(__name__)
 
@@ -45,6 +45,8 @@ MIN_CHI_SQUARED = 10
 BLAME_ROUNDS = 6
 MIN_BLAME = 0.1
 FAMILY_PHRASE_WORDS = 5
+# A text that needs more than this share of the sample's characters gets only the room that shorter ones leave.
+LONG_TEXT_SHARE = 0.05
 # That a token or text is toxic, before anything is known about it.
 PRIOR_LOG_ODDS = -5.0
 CRF_PENALTY = 0.1
@@ -74,9 +76,10 @@ def fit_toxicity_model(
     """Learn from ``text`` and ``toxic`` (0 or 1), and from the spans of code points in ``spans_column``, if any.
 
     Cues are counted over all examples. The rest is fitted on a sample, drawn by a hash of the text, of at most
-    ``max_documents`` whole texts and ``max_characters`` for each label. Rows without a label are ignored, and equal
-    texts with equal labels count once. A null text is empty, and other columns are ignored. Without toxic examples
-    every text gets a low score.
+    ``max_documents`` whole texts and ``max_characters`` for each label. A text that does not fit the remaining room is
+    skipped, and those over ``LONG_TEXT_SHARE`` of ``max_characters`` are drawn last, so that none shuts out the others.
+    Rows without a label are ignored, and equal texts with equal labels count once. A null text is empty, and other
+    columns are ignored. Without toxic examples every text gets a low score.
     """
     spans = F.col(spans_column) if spans_column else F.lit(None)
     labelled = examples.where("toxic IS NOT NULL").select(
@@ -206,13 +209,17 @@ def _find_cues(labelled: DataFrame, n_by_label: np.ndarray, max_cues: int) -> np
 
 
 def _draw_sample(labelled: DataFrame, max_documents: int, max_characters: int) -> pa.Table:
-    def draws(has_label: Column) -> DataFrame:
-        sizes = labelled.where(has_label).select("draw", "toxic", F.length("text").alias("size"))
-        return sizes.where(F.col("size") <= max_characters).orderBy("draw").limit(max_documents)
-
-    drawn = draws(F.col("toxic")).unionByName(draws(~F.col("toxic")))
-    running = drawn.withColumn("size", F.sum("size").over(Window.partitionBy("toxic").orderBy("draw")))
-    chosen = running.where(F.col("size") <= max_characters).select("draw")
+    def draws(has_label: Column) -> Iterator[tuple[int]]:
+        sizes = labelled.where(has_label).select("draw", F.length("text").alias("size"))
+        is_long = F.col("size") > LONG_TEXT_SHARE * max_characters
+        candidates = sizes.where(F.col("size") <= max_characters).orderBy(is_long, "draw").limit(max_documents)
+        room = max_characters
+        for draw, size in candidates.collect():
+            if size <= room:
+                room -= size
+                yield (draw,)
+
+    chosen = small_table(labelled.sparkSession, [*draws(F.col("toxic")), *draws(~F.col("toxic"))], "draw bigint")
     return labelled.join(F.broadcast(chosen), "draw", "left_semi").toArrow().sort_by("draw")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from nextread.llm.crf import Chain, Crf
 from nextread.llm.queries import toxicity
-from nextread.llm.toxicity import SPANS_TYPE, fit_toxicity_model, with_toxicity
+from nextread.llm.toxicity import SPANS_TYPE, _draw_sample, fit_toxicity_model, with_toxicity
 from nextread.sources.scratch import small_table
 from tests.awkward_tables import stored_rows
 from tests.llm.made_up import ODD_ROW_TEXTS, documents, odd_documents, prose
@@ -75,6 +75,18 @@ def test_marked_spans_teach_the_field_a_phrase_in_context(spark):
     assert list(map(offending, rows_of(with_toxicity(documents(spark, texts), model)))) == [["rotten apple"], [], []]
 
 
+@pytest.mark.parametrize(
+    ("sizes", "expected"),
+    [([990, *[40] * 10], [40] * 10), ([*[45] * 23, 6, 5, 4], [*[45] * 22, 6, 4]), ([600, 500, 300, 9], [600, 300, 9])],
+    ids=["a huge text shuts out no others", "a text that does not fit is skipped", "long texts use the spare room"],
+)
+def test_the_sample_of_each_label_goes_on_after_a_text_that_is_too_long(spark, sizes, expected):
+    rows = [(2 * at + toxic, toxic, "x" * size) for at, size in enumerate(sizes) for toxic in (False, True)]
+    sample = _draw_sample(small_table(spark, rows, "draw bigint, toxic boolean, text string"), 100, 1_000).to_pylist()
+    for toxic in (False, True):
+        assert [len(row["text"]) for row in sample if row["toxic"] == toxic] == expected
+
+
 def test_held_out_documents_are_scored_without_their_labels(spark, medium_root, tmp_path):
     def is_held_out(doc_id: int) -> bool:
         return zlib.crc32(str(doc_id).encode()) % 3 == 1
