@@ -13,14 +13,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextread.llm.arrays import SPACE, Ragged, chunks, folded_characters, mix, number_values, offsets_of, padded
 from nextread.llm.corpus import chunked_udf, store, whole_text, with_fields
-from nextread.operators.ordering import top_per_group
+from nextread.operators.joins import lookup
+from nextread.operators.ordering import with_sequence
 from nextread.session import ship_with_tasks
-from nextread.sources.scratch import scratch_scope
+from nextread.sources.scratch import current_scope, scratch_scope
 
 ship_with_tasks(__name__)
 
@@ -31,6 +32,8 @@ CALIBRATION_FOLDS = 5
 MIN_TEXTS_TO_SPARE = 10
 STEPS_PER_BIT = 16
 MAX_BITS = 64
+# Sums of this type do not depend on the order of their terms, so tied languages stay tied.
+EXACT_BITS = "decimal(18, 14)"
 # Each distinct n-gram of so much text is looked up once.
 CHUNK_BYTES = 1 << 21
 RESULT_SCHEMA = "lang_pred string, score double, cross_entropy double, rejected boolean"
@@ -49,19 +52,22 @@ class HashTable(NamedTuple):
         return HashTable(hashes[order], values[order].astype(np.float32))
 
     def get(self, keys: np.ndarray, default: float) -> np.ndarray:
+        if not len(self.hashes):
+            return np.full(len(keys), default, np.float32)
         hashes = mix(keys)
         found = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         return np.where(self.hashes[found] == hashes, self.values[found], default)
 
 
 class Margins(NamedTuple):
-    """Sums over all n-grams of one length, including those that a model does not keep."""
+    """Sums over all n-grams of one length, including those that a model does not hold in memory."""
 
     n_once: int
     n_twice: int
-    # The contexts in ascending order, and the count of each.
+    # The contexts in ascending order, the count of each, and how many different characters follow it.
     contexts: np.ndarray
     totals: np.ndarray
+    followers: np.ndarray
     # A shorter n-gram counts the different characters that precede it, not its occurrences.
     endings: np.ndarray
     continuations: np.ndarray
@@ -69,8 +75,18 @@ class Margins(NamedTuple):
     @staticmethod
     def of(grams: np.ndarray, counts: np.ndarray, length: int, order: int) -> "Margins":
         contexts, context = np.unique(grams >> np.uint64(64 // order), return_inverse=True)
+        per_context = np.bincount(context, counts), np.bincount(context)
         shorter = np.unique(_last_characters(grams, length - 1, order), return_counts=True)
-        return Margins((counts == 1).sum(), (counts == 2).sum(), contexts, np.bincount(context, counts), *shorter)
+        return Margins((counts == 1).sum(), (counts == 2).sum(), contexts, *per_context, *shorter)
+
+    @property
+    def discount(self) -> float:
+        return np.clip((self.n_once + 1) / (self.n_once + 2 * self.n_twice + 2), 0.1, 0.9)
+
+    def shares(self, grams: np.ndarray, counts: np.ndarray, order: int) -> np.ndarray:
+        """The discounted share that each of some n-grams has in its context."""
+        totals = self.totals[np.searchsorted(self.contexts, grams >> np.uint64(64 // order))]
+        return ((counts - self.discount) / totals).astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -87,18 +103,14 @@ class KneserNey:
     def estimate(grams: np.ndarray, counts: np.ndarray, order: int, margins: Margins | None = None) -> "KneserNey":
         """A model from the counts of the distinct n-grams of the highest order.
 
-        If those are pruned, ``margins`` are the sums from before. The mass of what was dropped then goes to backoff.
+        If only some are given, ``margins`` are the sums over all. The model then lacks just the others' own shares.
         """
         shares, backoffs = [], []
         for length in range(order, 0, -1):
             if margins is None or length < order:
                 margins = Margins.of(grams, counts, length, order)
-            discount = np.clip((margins.n_once + 1) / (margins.n_once + 2 * margins.n_twice + 2), 0.1, 0.9)
-            contexts, context = np.unique(grams >> np.uint64(64 // order), return_inverse=True)
-            totals = margins.totals[np.searchsorted(margins.contexts, contexts)]
-            dropped = totals - np.bincount(context, counts)
-            shares.append(HashTable.of(grams, (counts - discount) / totals[context]))
-            backoffs.append(HashTable.of(contexts, (discount * np.bincount(context) + dropped) / totals))
+            shares.append(HashTable.of(grams, margins.shares(grams, counts, order)))
+            backoffs.append(HashTable.of(margins.contexts, margins.discount * margins.followers / margins.totals))
             grams, counts = margins.endings, margins.continuations
         return KneserNey(tuple(reversed(shares)), tuple(reversed(backoffs)))
 
@@ -121,14 +133,28 @@ class LanguageModels:
     models: tuple[KneserNey, ...]
     # The bits per character beyond which a text is not taken to be in each language.
     limits: tuple[float, ...]
+    # The n-grams for which memory has no room, if any: ``gram``, the ``language``'s index, and the ``saved_bits`` by
+    # which the n-gram costs less in that language than its model in memory says.
+    rare_grams: DataFrame | None = None
+
+    def in_memory(self) -> "LanguageModels":
+        """The part that travels with tasks."""
+        return replace(self, rare_grams=None)
 
-    def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The bits per character of each text (row) in each language (column), and the characters of each text."""
+    def cross_entropies(self, texts: pa.Array, saved_bits: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The bits per character of each text (row) in each language (column), and the characters of each text.
+
+        ``saved_bits`` lists, for each text, the languages in which its rare n-grams save bits, and how many.
+        """
         grams = character_grams(texts, self.order)
         index, distinct = number_values(grams.values)
         bits = np.zeros((len(texts), len(self.models)))
         for column, model in enumerate(self.models):
             bits[:, column] = Ragged(-np.log2(model.probabilities(distinct.to_numpy()))[index], grams.offsets).sums()
+        if saved_bits is not None:
+            rows = np.repeat(np.arange(len(texts)), saved_bits.value_lengths().fill_null(0))
+            columns, saved = (field.to_numpy() for field in saved_bits.flatten().flatten())
+            bits[rows, columns] -= saved
         return bits / np.maximum(grams.lengths, 1)[:, None], grams.lengths
 
 
@@ -137,9 +163,8 @@ def fit_language_models(
 ) -> LanguageModels:
     """Learn a model and a limit for each ``lang`` from all rows that have one and a ``text`` with a letter.
 
-    ``max_grams`` bounds the highest order: each language keeps an equal part of it for its most frequent n-grams, and
-    leaves the mass of the others to the lower orders. Discounts, context totals and the lower orders come from all
-    counts and are never pruned, so the lower orders must fit in memory.
+    Every n-gram counts, whatever ``max_grams`` is. Up to so many of the highest order are held in memory, the most
+    frequent first; the others stay in a stored table to which texts are joined. The lower orders must fit in memory.
 
     A limit is set where it rejects the share ``false_rejections`` of its language's held-back texts. It is at most the
     usual bits of those texts read backwards, which stand for an unknown language of the same letters, and at least
@@ -158,8 +183,7 @@ def fit_language_models(
         [row.lang for row in sizes if row.n_outside < MIN_TEXTS_TO_SPARE or not row.n_inside]
     )
 
-    models = _estimate_models(labelled.where(~in_fold | is_scarce), order, max(max_grams // max(len(sizes), 1), 1))
-    unlimited = LanguageModels(order, tuple(models), tuple(models.values()), (MAX_BITS,) * len(models))
+    unlimited = _estimate_models(labelled.where(~in_fold | is_scarce), order, max_grams)
     return replace(unlimited, limits=_calibrate(labelled.where(in_fold | is_scarce), unlimited, false_rejections))
 
 
@@ -171,9 +195,11 @@ def with_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
     limit, so a rejected text scores under a half. A text without a letter, or null, is ``und``, scores 0 and is
     rejected. If no language was learned, every text is ``und`` with score 0, and those with letters are not rejected.
     """
+    docs, saved_bits = _join_rare_grams(docs, models)
+    models = models.in_memory()
 
-    def identify(column: pa.Array) -> dict:
-        entropies, lengths = models.cross_entropies(column)
+    def identify(column: pa.Array, saved: pa.Array | None = None) -> dict:
+        entropies, lengths = models.cross_entropies(column, saved)
         if not models.languages:
             unknown = {"lang_pred": [UNDETERMINED] * len(column), "cross_entropy": [None] * len(column)}
             return unknown | {"score": np.zeros(len(column)), "rejected": lengths == 0}
@@ -191,7 +217,8 @@ def with_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
             "rejected": (lengths == 0) | (lowest > limits),
         }
 
-    return with_fields(docs, chunked_udf(identify, RESULT_SCHEMA, CHUNK_BYTES)(whole_text()))
+    identified = chunked_udf(identify, RESULT_SCHEMA, CHUNK_BYTES)(whole_text(), *saved_bits)
+    return with_fields(docs, identified).drop("_saved_bits")
 
 
 def character_grams(texts: pa.Array, order: int) -> Ragged:
@@ -222,29 +249,89 @@ def _last_characters(grams: np.ndarray, length: int, order: int) -> np.ndarray:
     return grams & np.uint64((1 << (64 // order * length)) - 1)
 
 
-@scratch_scope()
-def _estimate_models(labelled: DataFrame, order: int, max_per_language: int) -> dict[str, KneserNey]:
-    """The model of each language, in sorted order. All sums are taken before the highest order is pruned."""
-    counts, bits = _count_grams(labelled, order), 64 // order
-    sizes = counts.groupBy("lang").agg(F.count("*").alias("n_grams"), *(F.count_if(F.col("n") == n) for n in (1, 2)))
-    sizes = sorted(sizes.collect())
-    context = F.shiftrightunsigned("gram", bits).alias("gram")
-    ending = F.col("gram").bitwiseAND((1 << bits * (order - 1)) - 1).alias("gram")
-    totals = counts.groupBy("lang", context).agg(F.sum("n").alias("n")).toArrow()
-    continuations = counts.groupBy("lang", ending).agg(F.count("*").alias("n")).toArrow()
-    if any(row.n_grams > max_per_language for row in sizes):
-        counts = top_per_group(counts, ["lang"], [-F.col("n"), F.col("gram")], max_per_language)
-    kept = counts.select("lang", "gram", "n").toArrow()
+def _estimate_models(labelled: DataFrame, order: int, max_grams: int) -> LanguageModels:
+    """The model of each language, in sorted order and without limits."""
+
+    def own(table: pa.Table, language: str) -> list[np.ndarray]:
+        grams, *numbers = table.filter(pc.field("lang") == language).sort_by("gram").drop_columns("lang").columns
+        return [grams.to_numpy().view(np.uint64), *(column.to_numpy() for column in numbers)]
+
+    callers_scope = current_scope()
+    with scratch_scope():
+        counts, bits = _count_grams(labelled, order), 64 // order
+        n_with_count = (F.count_if(F.col("n") == n) for n in (1, 2))
+        sizes = sorted(counts.groupBy("lang").agg(F.count("*").alias("n_grams"), *n_with_count).collect())
+        context = F.shiftrightunsigned("gram", bits).alias("gram")
+        ending = F.col("gram").bitwiseAND((1 << bits * (order - 1)) - 1).alias("gram")
+        totals = counts.groupBy("lang", context).agg(F.sum("n"), F.count("*")).toArrow()
+        continuations = counts.groupBy("lang", ending).count().toArrow()
+        all_fit = sum(row.n_grams for row in sizes) <= max_grams
+        frequent, rare = (counts, None) if all_fit else _split_by_frequency(counts, max_grams)
+        held = frequent.toArrow()
+
+        margins, models = {}, {}
+        for language, _, n_once, n_twice in sizes:
+            margins[language] = Margins(n_once, n_twice, *own(totals, language), *own(continuations, language))
+            models[language] = KneserNey.estimate(*own(held, language), order, margins[language])
+        if rare is not None:
+            rare = callers_scope.run(store, _bits_saved_by(rare, models, margins, order), "rare-grams")
+    return LanguageModels(order, tuple(models), tuple(models.values()), (MAX_BITS,) * len(models), rare)
+
+
+def _split_by_frequency(counts: DataFrame, max_grams: int) -> tuple[DataFrame, DataFrame]:
+    """At most ``max_grams`` counts of the most frequent n-grams, and all others. An n-gram is never on both sides."""
+    overall = store(counts.groupBy("gram").agg(F.sum("n").alias("total"), F.count("*").alias("n_languages")), "grams")
+    ranked = with_sequence(overall, [], [-F.col("total"), F.col("gram")], weight=F.col("n_languages"))
+    fits = (F.col("preceding") + F.col("n_languages") <= max_grams).alias("fits")
+    marked = store(counts.join(ranked.select("gram", fits), "gram"), "marked-grams")
+    return marked.where("fits").select(counts.columns), marked.where("NOT fits").select(counts.columns)
+
+
+def _bits_saved_by(rare: DataFrame, models: dict[str, KneserNey], margins: dict[str, Margins], order: int) -> DataFrame:
+    """``LanguageModels.rare_grams`` for the counts that the models in memory lack."""
+
+    def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for language in batch["lang"].unique().to_pylist():
+                rows = batch.filter(pc.equal(batch["lang"], language))
+                grams = rows["gram"].to_numpy().view(np.uint64)
+                shares = margins[language].shares(grams, rows["n"].to_numpy(), order)
+                saved = np.log2(1 + shares / models[language].probabilities(grams))
+                index = np.full(len(grams), list(models).index(language), np.int32)
+                yield pa.record_batch({"gram": rows["gram"], "language": index, "saved_bits": saved})
+
+    return rare.mapInArrow(weigh, "gram bigint, language int, saved_bits double")
+
+
+def _join_rare_grams(docs: DataFrame, models: LanguageModels) -> tuple[DataFrame, list[Column]]:
+    """The rows with the ``_saved_bits`` of their texts, and that column. Without rare n-grams there is none.
 
-    def own(table: pa.Table, language: str) -> tuple[np.ndarray, np.ndarray]:
-        rows = table.filter(pc.field("lang") == language).sort_by("gram")
-        return rows["gram"].to_numpy().view(np.uint64), rows["n"].to_numpy()
+    An n-gram that any model holds in memory is rare in no language, so only the others go through the join.
+    """
+    if models.rare_grams is None:
+        return docs, []
+    order, held = models.order, np.unique(np.concatenate([model.shares[-1].hashes for model in models.models]))
 
-    models = {}
-    for language, _, n_once, n_twice in sizes:
-        margins = Margins(n_once, n_twice, *own(totals, language), *own(continuations, language))
-        models[language] = KneserNey.estimate(*own(kept, language), order, margins)
-    return models
+    def not_held(column: pa.Array) -> dict:
+        grams = character_grams(column, order)
+        index, distinct = number_values(grams.values)
+        hashes = mix(distinct.to_numpy())
+        is_absent = held.searchsorted(hashes) == held.searchsorted(hashes, "right")
+        return {"grams": grams.where(is_absent[index]).to_lists()}
+
+    digest = F.unhex(F.sha2(whole_text(), 256))
+    grams = chunked_udf(not_held, "grams array<bigint>", CHUNK_BYTES)(whole_text())["grams"]
+    texts = docs.select(digest.alias("_digest"), grams.alias("grams")).dropDuplicates(["_digest"])
+    saved = (
+        texts.select("_digest", F.explode("grams").alias("gram"))
+        .join(models.rare_grams, "gram")
+        .groupBy("_digest", "language")
+        .agg(F.sum(F.col("saved_bits").cast(EXACT_BITS)).cast("double").alias("bits"))
+        .groupBy("_digest")
+        .agg(F.collect_list(F.struct("language", "bits")).alias("_saved_bits"))
+    )
+    joined = lookup(docs.withColumn("_digest", digest), store(saved, "saved-bits"), "_digest")
+    return joined.drop("_digest"), [F.col("_saved_bits")]
 
 
 def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
@@ -266,15 +353,17 @@ def _calibrate(labelled: DataFrame, models: LanguageModels, false_rejections: fl
     """Each language's limit, from histograms of the bits of its texts, read forwards and backwards."""
     if not models.languages:
         return ()
+    both_ways = F.posexplode(F.array("text", F.reverse("text"))).alias("side", "text")
+    texts = labelled.where(F.col("lang").isin(*models.languages)).select("lang", both_ways)
+    texts, saved_bits = _join_rare_grams(texts, models)
+    models = models.in_memory()
 
-    def measure(column: pa.Array, labels: pa.Array) -> dict:
+    def measure(column: pa.Array, labels: pa.Array, saved: pa.Array | None = None) -> dict:
         own = np.arange(len(column)), pc.index_in(labels, pa.array(models.languages)).to_numpy()
-        readings = {"forwards": column, "backwards": pc.utf8_reverse(column)}
-        return {name: models.cross_entropies(texts)[0][own] for name, texts in readings.items()}
+        return {"bits": models.cross_entropies(column, saved)[0][own]}
 
-    bits = chunked_udf(measure, "forwards double, backwards double", CHUNK_BYTES)("text", "lang")
-    measured = labelled.where(F.col("lang").isin(*models.languages)).select("lang", bits.alias("bits"))
-    steps = measured.selectExpr("lang", "posexplode(array(bits.forwards, bits.backwards)) AS (side, bits)")
+    measured = chunked_udf(measure, "bits double", CHUNK_BYTES)("text", "lang", *saved_bits)
+    steps = texts.select("lang", "side", measured["bits"].alias("bits"))
     step = F.ceil(F.least("bits", F.lit(MAX_BITS)) * STEPS_PER_BIT)
     histograms = np.zeros((len(models.languages), 2, MAX_BITS * STEPS_PER_BIT + 1))
     for language, side, at, n_texts in steps.groupBy("lang", "side", step).count().collect():

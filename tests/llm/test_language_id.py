@@ -13,7 +13,7 @@ from nextread.sources.scratch import small_table
 from tests.awkward_tables import stored_rows
 from tests.llm.brute_force import windows
 from tests.llm.made_up import ODD_ROW_TEXTS, documents, odd_documents, prose
-from tests.support import rows_of, tuples_of
+from tests.support import assert_same_rows, rows_of, tuples_of
 
 
 def packed(grams: list[str]) -> np.ndarray:
@@ -57,15 +57,28 @@ def test_probabilities_follow_the_definition_and_add_up_to_one():
 def test_pruning_changes_no_estimate_and_leaves_the_dropped_mass_to_backoff(spark, n_kept):
     texts = {"north": prose(1, 300), "south": prose(2, 300, "south") + " 語言 語言學"}
     docs = small_table(spark, texts.items(), "lang string, text string")
-    for text, model in zip(texts.values(), fit_language_models(docs, max_grams=2 * n_kept).models, strict=True):
+    fitted = fit_language_models(docs, max_grams=2 * n_kept)
+    rare = [] if fitted.rare_grams is None else tuples_of(fitted.rare_grams)
+    for index, (text, model) in enumerate(zip(texts.values(), fitted.models, strict=True)):
         grams, counts = np.unique(packed(windows(f"   {text} ", 4)), return_counts=True)
         whole = KneserNey.estimate(grams, counts, 4)
         kept = grams[model.shares[-1].get(grams, 0.0) > 0]
-        assert len(kept) == min(n_kept, len(grams))
+        saved = {gram % 2**64: bits for gram, language, bits in rare if language == index}
+        assert sorted([*kept.tolist(), *saved]) == grams.tolist()
         assert model.shares[-1].get(kept, 0.0) == pytest.approx(whole.shares[-1].get(kept, 0.0))
-        np.testing.assert_equal((model.shares[:-1], model.backoffs[:-1]), (whole.shares[:-1], whole.backoffs[:-1]))
+        np.testing.assert_equal((model.shares[:-1], model.backoffs), (whole.shares[:-1], whole.backoffs))
         for context in grams[::-40] >> np.uint64(16) << np.uint64(16):
-            assert model.probabilities(context + np.arange(2**16, dtype=np.uint64)).sum() == pytest.approx(1, rel=1e-5)
+            asked = context + np.arange(2**16, dtype=np.uint64)
+            probabilities = model.probabilities(asked) * np.exp2([saved.get(gram, 0) for gram in asked.tolist()])
+            assert probabilities.sum() == pytest.approx(1, rel=1e-5)
+
+
+@pytest.mark.parametrize("max_grams", [1, 300])
+def test_results_do_not_depend_on_how_many_grams_fit_in_memory(spark, labelled, max_grams):
+    texts = [prose(100, 40), prose(100, 40), prose(101, 3, "south"), prose(102, 40, "east"), "語言", "", None]
+    whole, tight = fit_language_models(labelled), fit_language_models(labelled, max_grams=max_grams)
+    assert tight.limits == whole.limits
+    assert_same_rows(with_language(documents(spark, texts), tight), with_language(documents(spark, texts), whole))
 
 
 @pytest.mark.parametrize("max_grams", [2_000_000, 1_200])
