@@ -62,10 +62,16 @@ def unpack_histories(histories: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def typed_reads(histories: DataFrame, cold_start_threshold: int = COLD_START_THRESHOLD) -> DataFrame:
-    """Every read of every sound history, with its pause, time features and the cold-start flag."""
+def typed_reads(
+    histories: DataFrame, cold_start_threshold: int = COLD_START_THRESHOLD, has_copies: bool = True
+) -> DataFrame:
+    """Every read of every sound history, with its pause, time features and the cold-start flag.
+
+    Only a caller who has one row per reader may say that the histories have no copies, which saves their shuffle.
+    """
     read_at = F.col("read_at")
-    return unpack_histories(distinct_histories(histories), "user_id", "user_type", "history_size").select(
+    distinct = distinct_histories(histories) if has_copies else histories
+    return unpack_histories(distinct, "user_id", "user_type", "history_size").select(
         "user_id",
         "read_no",
         "user_type",

@@ -34,26 +34,31 @@ def publication_gaps(article_reads: DataFrame) -> DataFrame:
 
 
 def with_category_shares(
-    reads: DataFrame, categories: Sequence[str] = CATEGORIES, fill_zero: bool = False, has_hot_readers: bool = True
+    reads: DataFrame,
+    categories: Sequence[str] = CATEGORIES,
+    fill_zero: bool = False,
+    has_hot_readers: bool = True,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Add the reader's ``total_reads`` and, per category column, the count and share of this row's value.
 
     ``count_<column>`` and ``rel_<column>`` are null where the value is null, or 0 with ``fill_zero``. The
     windows run over one row per reader and section of the site, and their result is joined back. Only a
     caller who has checked that no reader is hot may have them run over the reads, which saves the join.
+    A reader's reads that differ in a column of ``within`` are counted apart.
     """
 
     def with_counts(rows: DataFrame, weight: Column) -> DataFrame:
         def reads_per(*columns: str) -> Column:
-            return F.sum(weight).over(Window.partitionBy("user_id", *columns))
+            return F.sum(weight).over(Window.partitionBy("user_id", *within, *columns))
 
         counts = {f"count_{name}": F.when(F.col(name).isNotNull(), reads_per(name)) for name in categories}
         # The total comes first, so that its shuffle by reader serves the other windows too.
         return rows.withColumn("total_reads", reads_per()).withColumns(counts)
 
     if has_hot_readers:
-        sections = with_counts(_reads_per_section(reads, categories), F.col("count")).drop("count")
-        counted = lookup(reads, sections, ["user_id", *categories], "inner")
+        sections = with_counts(_reads_per_section(reads, [*within, *categories]), F.col("count")).drop("count")
+        counted = lookup(reads, sections, ["user_id", *within, *categories], "inner")
     else:
         counted = with_counts(reads, F.lit(1))
     result = counted.withColumns({f"rel_{name}": F.expr(f"count_{name} / total_reads") for name in categories})

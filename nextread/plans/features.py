@@ -16,10 +16,11 @@ from nextread.columns import CATEGORIES, GAP_COLUMNS, READ_KEYS
 from nextread.functions.times import article_age
 from nextread.functions.urls import UrlLayout
 from nextread.operators.articles import articles_read, parsed_catalogue
+from nextread.operators.few_keys import drop_copies, split_by_keys
 from nextread.operators.histories import COLD_START_THRESHOLD, rejected_histories, typed_reads
 from nextread.operators.interests import interest_profiles, publication_gaps, with_article, with_category_shares
 from nextread.operators.joins import lookup
-from nextread.operators.ordering import fair_share
+from nextread.operators.readers import by_reader, hot_readers, namesakes, short_id
 from nextread.operators.reports import stage_summary
 from nextread.operators.sampling import DEFAULT_SEED, sample_by_rate
 from nextread.operators.targets import TARGET_RANGE, EngagementWeights, engagement_score, with_scaled_target
@@ -32,7 +33,8 @@ from nextread.sources.workspace import MissingTableError, Workspace
 logger = logging.getLogger(__name__)
 
 FEATURE_INPUTS = ("reader_histories", "articles")
-READER_CONTEXT = ("user_type", "history_size", "cold_start", "is_weekend", "day_period")
+READER_TRAITS = ("user_type", "history_size", "cold_start")
+READER_CONTEXT = (*READER_TRAITS, "is_weekend", "day_period")
 
 
 def feature_table(stage: str) -> str:
@@ -65,12 +67,15 @@ class FeaturePlan:
         """All reads with what is known about their article."""
         return with_article(self.reads, self.catalogue, categories=self.settings.categories)
 
+    def score(self) -> DataFrame:
+        """All reads with their article, and the engagement score in place of the measures."""
+        kept = (*READ_KEYS, *READER_CONTEXT, "read_at", "issued_at", *self.settings.categories, "in_catalogue")
+        return self.article_reads().select(*kept, engagement_score(self.settings.weights).alias("raw_score"))
+
     @cached_property
     def scored_reads(self) -> DataFrame:
         """All reads with their article and engagement score, stored for the stages that follow."""
-        kept = (*READ_KEYS, *READER_CONTEXT, "read_at", "issued_at", *self.settings.categories, "in_catalogue")
-        scored = self.article_reads().select(*kept, engagement_score(self.settings.weights).alias("raw_score"))
-        return materialize(scored, "scored-reads").withColumns(article_age(F.col("issued_at"), F.col("read_at")))
+        return _store_with_age(self.score())
 
     def articles(self) -> DataFrame:
         """The parsed articles that anybody read."""
@@ -86,8 +91,7 @@ class FeaturePlan:
 
     def all_features(self) -> DataFrame:
         """The reads of known articles with every feature and the target, which all reads help to scale."""
-        n_reads, longest_history = self.scored_reads.agg(F.count("*"), F.max("read_no")).first()
-        has_hot_readers = (longest_history or 0) > fair_share(self.reads.sparkSession, n_reads)
+        has_hot_readers = hot_readers(self.scored_reads) is not None
         known = with_scaled_target(self.scored_reads, self.settings.target_range).where("in_catalogue")
         return with_category_shares(known, self.settings.categories, has_hot_readers=has_hot_readers)
 
@@ -116,17 +120,49 @@ class FeaturePlan:
         return self.all_features().select(*self.projections()["final"])
 
 
+class WholeFeaturePlan(FeaturePlan):
+    """The same stages, for a job that has stored its reads and wants them all.
+
+    The join with a large catalogue scatters each reader's reads. The shuffle that counts the shares gathers them again
+    before anything is stored, so that every table holds a reader's id once and sums per reader shrink where they lie.
+    """
+
+    @cached_property
+    def scored_reads(self) -> DataFrame:
+        """All reads with their article, engagement score and shares, stored for the stages that follow."""
+        readers = self.reads.where("read_no = 1").select("user_id", *READER_TRAITS)
+        unusual = namesakes(readers)
+        if (hot := hot_readers(self.reads)) is not None:
+            unusual = unusual.unionByName(hot)
+        usual_reads, unusual_reads = split_by_keys(self.reads, unusual, "user_id")
+        # Usual reads take both shuffles under a short id, and meet their reader again where the second leaves them.
+        shortened = self._with_shares(usual_reads.withColumn("user_id", short_id()), are_hot=False)
+        shortened = shortened.drop(*READER_TRAITS).withColumnRenamed("user_id", "short_id")
+        named = shortened.join(readers.withColumn("short_id", short_id()).hint("merge"), "short_id").drop("short_id")
+        return _store_with_age(named.unionByName(self._with_shares(unusual_reads, are_hot=True)))
+
+    def all_features(self) -> DataFrame:
+        return with_scaled_target(self.scored_reads, self.settings.target_range).where("in_catalogue")
+
+    def _with_shares(self, reads: DataFrame, are_hot: bool) -> DataFrame:
+        scored = FeaturePlan(reads, self.catalogue, self.settings).score()
+        scored = scored if are_hot else scored.repartition("user_id")
+        return with_category_shares(scored, self.settings.categories, has_hot_readers=are_hot, within=["in_catalogue"])
+
+
 def write_quarantine(workspace: Workspace, histories: DataFrame) -> DataFrame:
     """Set the history rows that cannot become reads aside, whole and with their reason."""
     return workspace.write(feature_table("quarantine"), rejected_histories(histories).distinct())
 
 
+@scratch_scope()
 def write_reads(
     workspace: Workspace, histories: DataFrame, cold_start_threshold: int = COLD_START_THRESHOLD
 ) -> DataFrame:
     """Write the typed reads and the quarantine, and return the reads as stored."""
+    reads = typed_reads(drop_copies(histories, "user_id"), cold_start_threshold, has_copies=False)
     writes = {
-        "reads": partial(workspace.write, feature_table("reads"), typed_reads(histories, cold_start_threshold)),
+        "reads": partial(workspace.write, feature_table("reads"), reads),
         "quarantine": partial(write_quarantine, workspace, histories),
     }
     return run_together(workspace.spark, writes)["reads"]
@@ -173,10 +209,10 @@ def write_feature_tables(
     """Write every feature table, the quarantine and the run report, and return the final table."""
     sample = sample_by_rate(histories, settings.sample_rate, settings.seed)
     reads = write_reads(workspace, sample, settings.cold_start_threshold)
-    plan = FeaturePlan(reads, parsed_catalogue(articles, settings.url_layout), settings)
+    plan = WholeFeaturePlan(reads, parsed_catalogue(articles, settings.url_layout), settings)
     writes = {
         "projections": partial(_write_projections, workspace, plan),
-        "profiles": partial(write_profiles, workspace, plan.scored_reads, settings.categories),
+        "profiles": partial(write_profiles, workspace, by_reader(plan.scored_reads), settings.categories),
         "articles": partial(workspace.write, feature_table("articles"), plan.articles()),
         "gap": partial(workspace.write, feature_table("gap"), plan.gap()),
         "target": partial(workspace.write, feature_table("target"), plan.target()),
@@ -186,8 +222,12 @@ def write_feature_tables(
     return workspace.read(feature_table("final"))
 
 
+def _store_with_age(scored: DataFrame) -> DataFrame:
+    return materialize(scored, "scored-reads").withColumns(article_age(F.col("issued_at"), F.col("read_at")))
+
+
 def _write_projections(workspace: Workspace, plan: FeaturePlan) -> None:
-    features = materialize(plan.all_features(), "all-features")
+    features = plan.all_features()
     workspace.write_all({feature_table(stage): features.select(*names) for stage, names in plan.projections().items()})
 
 

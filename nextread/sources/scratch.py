@@ -12,13 +12,14 @@ from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from nextread.sources.filesystem import hadoop_path, join_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+CODEC_SETTING = "spark.sql.parquet.compression.codec"
 
 _run_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
 _run_folders_lock = threading.Lock()
@@ -65,12 +66,17 @@ def current_scope() -> Context:
     return copy_context()
 
 
+def compact_writer(rows: DataFrame) -> DataFrameWriter:
+    """A Parquet writer with Zstandard, unless the session names a codec. Snappy cannot shrink ids that never repeat."""
+    return rows.write.option("compression", rows.sparkSession.conf.get(CODEC_SETTING, None) or "zstd")
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once into scratch Parquet.
 
     Later steps read only the columns they need, and Spark plans their joins from the true size.
     """
-    return _write_scratch(rows.sparkSession, rows, label, _scope.get())
+    return _write_scratch(rows.sparkSession, rows, label, _scope.get(), compact=True)
 
 
 def materialize_result(build: Callable[[], DataFrame], label: str) -> DataFrame:
@@ -96,9 +102,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def _write_scratch(spark: SparkSession, rows: DataFrame, label: str, cleanup: ExitStack | None) -> DataFrame:
+def _write_scratch(
+    spark: SparkSession, rows: DataFrame, label: str, cleanup: ExitStack | None, compact: bool = False
+) -> DataFrame:
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    (compact_writer(rows) if compact else rows.write).parquet(path)
     if cleanup:
         store, just_written = hadoop_path(spark, path)
         cleanup.callback(store.delete, just_written, True)

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from nextread.session import configure, run_together
 from nextread.sources.filesystem import is_complete, join_path
-from nextread.sources.scratch import scratch_path
+from nextread.sources.scratch import compact_writer, scratch_path
 
 
 class MissingTableError(FileNotFoundError):
@@ -33,7 +33,7 @@ class Workspace:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table, replacing earlier or half-written output, and return it as stored."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        compact_writer(rows).mode("overwrite").parquet(self.path(name))
         self._written[name] = rows.schema
         return self.read(name)
 
