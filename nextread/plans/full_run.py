@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nextread.models.boosting import BoostedTrees
 from nextread.models.scorer import Learner
+from nextread.operators.few_keys import split_by_keys
 from nextread.operators.holdout import true_reads
 from nextread.operators.metrics import hit_details, hit_flags, hit_rate
 from nextread.operators.recommend import in_place_order
@@ -104,7 +105,11 @@ def _recommend_to_everyone(data_root: str, workspace: Workspace) -> None:
 
 
 def _record_hit_rate(data_root: str, workspace: Workspace) -> None:
-    holdout = read_table(workspace.spark, data_root, "holdout_reads")
-    measured = hit_rate(hit_flags(true_reads(holdout), workspace.read(RECOMMENDATIONS_TABLE))).first().asDict()
+    reads = true_reads(read_table(workspace.spark, data_root, "holdout_reads"))
+    lists = workspace.read(RECOMMENDATIONS_TABLE)
+    # Only the list of someone who read a page that is on any list can hit, so the others need not be shuffled.
+    _, reads_of_listed_pages = split_by_keys(reads, lists, "page_id")
+    _, lists_that_may_hit = split_by_keys(lists, reads_of_listed_pages, "user_id")
+    measured = hit_rate(hit_flags(reads, lists_that_may_hit)).first().asDict()
     model_store(workspace).record(_champion_version(workspace), "holdout_metrics", measured)
     logger.info("on the validation file: %s", measured)

@@ -12,6 +12,7 @@ from nextread.models.boosting import BoostedTrees, BoostingSettings
 from nextread.models.encoder import FrequencyEncoder, FrequencyEncoderModel
 from nextread.models.scorer import Learner, Scorer
 from nextread.operators.metrics import ndcg
+from nextread.operators.readers import by_reader
 from nextread.operators.reports import cold_start_shares
 from nextread.operators.sampling import DEFAULT_SEED
 from nextread.operators.selection import select_inputs
@@ -170,7 +171,7 @@ def _save_model(workspace: Workspace, model: Scorer, learner: Learner, n_rows: i
 
 
 def _mean_reader_ndcg(scored: DataFrame) -> DataFrame:
-    return ndcg(scored, ["user_id"]).agg(F.avg("ndcg"))
+    return ndcg(by_reader(scored), ["user_id"]).agg(F.avg("ndcg"))
 
 
 def _measure(measures: Mapping[str, DataFrame]) -> dict[str, float | None]:
