@@ -7,6 +7,7 @@ exactly, so the hashes decide only the cost and never the result.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nextread.operators.joins import lookup
 from nextread.sources.scratch import materialize
 
 # With more hashes than this, nothing is broadcast and all rows take the shuffle.
@@ -30,6 +31,13 @@ def drop_copies(rows: DataFrame, key: str) -> DataFrame:
     return single.unionByName(repeated.dropDuplicates([key]))
 
 
+def lookup_few(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A left ``lookup`` for stored rows, of which few are expected to be in the table."""
+    table = materialize(table, "looked-up")
+    absent, others = split_by_keys(rows, table, key)
+    return lookup(others, table, key).unionByName(absent, allowMissingColumns=True)
+
+
 def _split(rows: DataFrame, key: str, hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
     hashes = materialize(hashes, "key-hashes")
     n_hashes = hashes.count()

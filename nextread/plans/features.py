@@ -16,10 +16,9 @@ from nextread.columns import CATEGORIES, GAP_COLUMNS, READ_KEYS
 from nextread.functions.times import article_age
 from nextread.functions.urls import UrlLayout
 from nextread.operators.articles import articles_read, parsed_catalogue
-from nextread.operators.few_keys import drop_copies, split_by_keys
+from nextread.operators.few_keys import drop_copies, lookup_few, split_by_keys
 from nextread.operators.histories import COLD_START_THRESHOLD, rejected_histories, typed_reads
 from nextread.operators.interests import interest_profiles, publication_gaps, with_article, with_category_shares
-from nextread.operators.joins import lookup
 from nextread.operators.readers import by_reader, hot_readers, namesakes, short_id
 from nextread.operators.reports import stage_summary
 from nextread.operators.sampling import DEFAULT_SEED, sample_by_rate
@@ -199,7 +198,7 @@ def run_refresh_job(
     final = write_feature_tables(histories, articles, workspace, settings)
     history_files = histories.where("file_path IS NOT NULL").selectExpr("user_id", "file_path AS history_file")
     article_files = articles.where("file_path IS NOT NULL").selectExpr("page AS page_id", "file_path AS article_file")
-    return lookup(lookup(final, history_files, "user_id"), article_files, "page_id")
+    return lookup_few(lookup_few(final, history_files, "user_id"), article_files, "page_id")
 
 
 @scratch_scope()

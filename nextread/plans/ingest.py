@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
+from nextread.operators.few_keys import drop_copies
 from nextread.operators.ordering import with_places
 from nextread.session import run_together
 from nextread.sources.batch_table import BatchTable
@@ -84,12 +85,13 @@ def stored_table(workspace: Workspace, table: str) -> BatchTable:
     return BatchTable(workspace.spark, workspace.path(STORED_FOLDERS[table]), schema, keys=[ID_COLUMNS[table]])
 
 
+@scratch_scope()
 def start_table(workspace: Workspace, table: str, rows: DataFrame) -> BatchTable:
     """Store the rows as the first batch of the catalogue or the histories, unless that table has any."""
     stored, key = stored_table(workspace, table), ID_COLUMNS[table]
     if not stored.batches():
         first = rows.selectExpr("*", "string(NULL) AS file_path", "timestamp(NULL) AS arrived_at")
-        stored.commit(first.where(F.col(key).isNotNull()).dropDuplicates([key]), 0)
+        stored.commit(drop_copies(first.where(F.col(key).isNotNull()), key), 0)
     return stored
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from nextread.sources.filesystem import complete_numbers, hadoop_path, is_complete, join_path, list_files
-from nextread.sources.scratch import small_table
+from nextread.sources.scratch import compact_writer, small_table
 
 BATCH_PREFIX = "batch-"
 SNAPSHOT_PREFIX = "snapshot-"
@@ -101,10 +101,10 @@ class BatchTable:
         numbered = rows.select(*self.schema.names, F.lit(target.number).cast("bigint").alias("batch_no"))
         if self.part_of:
             parted = numbered.withColumn(PART_COLUMN, self.part_of()).hint("rebalance", PART_COLUMN)
-            parted.write.mode("overwrite").partitionBy(PART_COLUMN).parquet(self._path(target))
+            compact_writer(parted).mode("overwrite").partitionBy(PART_COLUMN).parquet(self._path(target))
             parts = [path.rpartition("=")[2] for path in list_files(self.spark, self._path(target), f"{PART_COLUMN}=*")]
         else:
-            numbered.write.mode("overwrite").parquet(self._path(target))
+            compact_writer(numbered).mode("overwrite").parquet(self._path(target))
             parts = [WHOLE]
         self._own_layers.update(target._replace(part=part) for part in parts)
         return parts
