@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from nextread.operators.few_keys import drop_copies
+from nextread.operators.few_keys import drop_copies, split_repeated
 from nextread.operators.ordering import with_places
 from nextread.session import run_together
 from nextread.sources.batch_table import BatchTable
@@ -58,7 +58,7 @@ def convert_csv_inputs(workspace: Workspace, sources: Mapping[str, CsvSource], h
     spark = workspace.spark
 
     def parse(table: str) -> DataFrame:
-        parsed = materialize(rename_headers(parse_real_files(spark, sources[table]), headers), "parsed-files")
+        parsed = rename_headers(parse_real_files(spark, sources[table], stored=True), headers)
         require_headers(parsed, [name for name in required_columns(table) if name != "line_no"], table)
         return parsed
 
@@ -127,10 +127,12 @@ def _reported_records(workspace: Workspace, parsed: DataFrame, table: str) -> Da
 def _reported_versions(workspace: Workspace, records: DataFrame, table: str) -> DataFrame:
     """The last record of each id. Those left out, other than its exact copies, are written with their ``reason``."""
     key = ID_COLUMNS[table]
-    latest = materialize(latest_versions(records, key), "latest-versions")
-    replaced = replaced_versions(records, latest, key).withColumn("reason", F.lit("replaced"))
+    single, repeated = split_repeated(records.where(F.col(key).isNotNull()), key)
+    repeated = materialize(repeated, "repeated-ids")
+    latest = materialize(latest_versions(repeated, key), "latest-versions")
+    replaced = replaced_versions(repeated, latest, key).withColumn("reason", F.lit("replaced"))
     unnamed = records.where(F.col(key).isNull()).withColumn("reason", F.lit("missing_id"))
     left_out = workspace.write(f"ingest/{table}_left_out", replaced.unionByName(unnamed))
     for reason, n_records in left_out.groupBy("reason").count().collect():
         logger.warning("left out %d record(s) of %s as %s", n_records, table, reason)
-    return latest
+    return single.unionByName(latest)

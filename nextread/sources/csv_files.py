@@ -2,18 +2,20 @@
 
 A small file is parsed whole, as one row. A large one is read in splits by many tasks, by the same grammar and with the
 same result. A task cannot know whether its split begins inside a quoted field, so it follows its lines under both
-assumptions. Chaining what each split does to the two then tells which one holds.
+assumptions. Chaining what each split does to the two then tells which one holds. Only the few records that a task
+could not put together by itself are shuffled.
 """
 
 from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nextread.functions.csv_text import csv_fields, ends_inside_quote, field_value
+from nextread.functions.csv_text import csv_fields, field_value
 from nextread.operators.joins import lookup
+from nextread.sources.csv_splits import follow_splits
 from nextread.sources.deliveries import (
     ArrivingFiles,
     file_fault,
@@ -40,11 +42,15 @@ class RecordTooLargeError(ValueError):
 
 
 def parse_real_files(
-    spark: SparkSession, source: str | Sequence[str], max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
+    spark: SparkSession, source: str | Sequence[str], max_whole_bytes: int = MAX_WHOLE_FILE_BYTES, stored: bool = False
 ) -> DataFrame:
-    """Parse the ``.csv`` files that lie directly in a folder, match a glob or are named in a list."""
+    """Parse the ``.csv`` files that lie directly in a folder, match a glob or are named in a list.
+
+    A ``stored`` result can be scanned many times without parsing again; large files are stored in any case.
+    """
     paths = uniform_patterns([source] if isinstance(source, str) else source)
-    return _parse_filled_files(spark, paths, max_whole_bytes).unionByName(_parse_empty_files(spark, paths))
+    filled, empty = _parse_filled_files(spark, paths, max_whole_bytes, stored), _parse_empty_files(spark, paths)
+    return filled.unionByName(materialize(empty, "empty-files") if stored else empty)
 
 
 def read_sound_files(
@@ -52,7 +58,7 @@ def read_sound_files(
 ) -> DataFrame:
     """The records of CSV files that are of no use in part: a damaged file or a missing column is an error."""
     columns = StructType.fromDDL(schema)
-    parsed = materialize(rename_headers(parse_real_files(spark, source), headers), "parsed-files")
+    parsed = rename_headers(parse_real_files(spark, source, stored=True), headers)
     if damaged := skipped_files(parsed).where("fault != 'empty'").first():
         raise ValueError(f"cannot read {damaged.file_path}: {damaged.fault}")
     require_headers(parsed, columns.names, str(source))
@@ -73,10 +79,12 @@ def watch_folder(spark: SparkSession, folder: str, max_whole_bytes: int = MAX_WH
     return ArrivingFiles(files.selectExpr("path AS file_path"), parse)
 
 
-def _parse_filled_files(spark: SparkSession, paths: list[str], max_whole_bytes: int) -> DataFrame:
+def _parse_filled_files(spark: SparkSession, paths: list[str], max_whole_bytes: int, stored: bool = False) -> DataFrame:
     files = spark.read.load(paths, format="binaryFile", pathGlobFilter=CSV_FILES)
     is_large = F.col("_metadata.file_size") > max_whole_bytes
     parsed = _parse_whole(files.where(~is_large))
+    if stored:
+        parsed = materialize(parsed, "parsed-files")
     if files.where(is_large).select("path").isEmpty():
         return parsed
     return parsed.unionByName(
@@ -100,24 +108,26 @@ def _parse_whole(files: DataFrame) -> DataFrame:
 
 def _parse_lines(text: DataFrame) -> DataFrame:
     """One parsed row per record of a sound file, and one for each faulty file."""
-    lines = materialize(_follow_splits(text), "lines")
-    splits = materialize(_chain_splits(lines), "splits")
+    pieces = materialize(_as_fields(follow_splits(text)), "pieces")
+    splits = materialize(_chain_splits(pieces), "splits")
     fault = file_fault(~F.bool_or("has_text"), F.bool_and("is_utf8"), F.max_by("ends_inside", "split"), F.lit(False))
     files = splits.groupBy("file_path", "arrived_at").agg(fault.alias("fault"))
     # A quote that is never closed shows in the chain of splits, so the rest of its file is not gathered.
     readable = lookup(splits, files.where("fault IS NULL").select("file_path"), "file_path", "inner")
-    numbered = lookup(
-        lines, readable.select("file_path", "split", "start", "n_before"), ["file_path", "split"], "inner"
-    )
-    records = materialize(_records(numbered.withColumn("record_no", F.expr("n_before + n_ended[start]"))), "records")
-
-    header = F.min_by("fields", "record_no")
-    is_ragged = F.max(F.size("fields")) > F.size(header)
-    shapes = records.groupBy("file_path").agg(
+    starts = materialize(readable.select("file_path", "split", "start", "n_before"), "split-starts")
+    numbered = lookup(pieces, starts, ["file_path", "split"], "inner")
+    records = _records(numbered.withColumn("record_no", F.expr("n_before + n_ended[start]")))
+
+    header = F.first("first_fields", ignorenulls=True)
+    is_ragged = F.max("n_fields") > F.size(header)
+    widths = records.selectExpr("file_path", "size(fields) AS n_fields", "if(record_no = 0, fields, NULL) first_fields")
+    shapes = widths.groupBy("file_path").agg(
         F.transform(header, field_value).alias("header"),
         file_fault(F.lit(False), F.lit(True), F.lit(False), is_ragged).alias("late_fault"),
     )
     files = files.join(shapes, "file_path", "left").withColumn("fault", F.coalesce("fault", "late_fault"))
+    # Spark must know beforehand that this table is small, or it would shuffle the records to join them.
+    files = materialize(files, "files")
     sound = lookup(records.where("record_no > 0"), files.where("fault IS NULL"), "file_path", "inner").selectExpr(
         "file_path", "arrived_at", "header", "array(fields) AS records", "record_no AS first_record_no"
     )
@@ -125,37 +135,36 @@ def _parse_lines(text: DataFrame) -> DataFrame:
     return sound.unionByName(whole_files, allowMissingColumns=True)
 
 
-def _follow_splits(text: DataFrame) -> DataFrame:
-    """Each line with arrays that hold one value for a split that starts outside a quoted field, and one for inside.
-
-    They say whether the line ends ``inside`` one, whether it ``ends_record``, and how many did before it (``n_ended``).
-    """
+def _as_fields(pieces: DataFrame) -> DataFrame:
+    """Add the ``fields`` that each piece has if it is a whole record. Its ``value`` stays only where they lose text."""
     value = F.col("value")
-    lines = text.select(
-        F.expr("url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path"),
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
-        value,
-        (~value.isin("", "\r")).alias("has_text"),
-        F.array(ends_inside_quote(value), ends_inside_quote(F.concat(F.lit('"'), value))).alias("step"),
-    )
-    in_split = Window.partitionBy("file_path", "split").orderBy("line")
-    earlier = in_split.rowsBetween(Window.unboundedPreceding, -1)
+    facts = {
+        "n_bytes": F.octet_length(value) + 1,
+        "is_utf8": F.is_valid_utf8(value),
+        "line_end": F.when(value.endswith("\r"), "\r").otherwise(""),
+    }
     return (
-        _with_states(lines, in_split)
-        .withColumn("ends_record", F.expr("transform(inside, is_inside -> int(has_text AND NOT is_inside))"))
-        .withColumn("n_ended", F.array(*(F.count_if(F.col("ends_record")[at] == 1).over(earlier) for at in (0, 1))))
+        pieces.withColumns(facts)
+        .withColumn("fields", F.when(F.col("n_bytes") <= MAX_RECORD_BYTES, _fields_of(value)))
+        .withColumn("value", F.nullif(value, _rejoined_fields()))
     )
 
 
-def _chain_splits(lines: DataFrame) -> DataFrame:
+def _fields_of(record: Column) -> Column:
+    return csv_fields(F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record))
+
+
+def _rejoined_fields() -> Column:
+    return F.concat(F.array_join("fields", ","), "line_end")
+
+
+def _chain_splits(pieces: DataFrame) -> DataFrame:
     """Per split: how it does ``start``, 0 or 1, whether it ``ends_inside`` a quote, and the records before it."""
-    splits = lines.groupBy("file_path", "arrived_at", "split").agg(
+    splits = pieces.groupBy("file_path", "arrived_at", "split").agg(
         F.max_by("inside", "line").alias("step"),
         F.array(*(F.sum(F.col("ends_record")[at]) for at in (0, 1))).alias("n_records"),
         F.bool_or("has_text").alias("has_text"),
-        F.bool_and(F.is_valid_utf8("value")).alias("is_utf8"),
+        F.bool_and("is_utf8").alias("is_utf8"),
     )
     in_file = Window.partitionBy("file_path").orderBy("split")
     n_records = F.expr("n_records[start]")
@@ -182,15 +191,17 @@ def _with_states(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
     )
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    """The raw ``fields`` of each record. Blank lines before a record bear its number, and are cut off."""
-    records = lines.groupBy("file_path", "record_no")
-    sizes = records.agg(F.sum(F.octet_length("value") + 1).alias("n_bytes"))
+def _records(pieces: DataFrame) -> DataFrame:
+    """The raw ``fields`` of each record. Those that lie in several pieces are gathered, and blank lines left out."""
+    keys, is_part = ["file_path", "record_no"], F.expr("starts_inside[start] OR inside[start]")
+    whole = pieces.where(~is_part & F.col("has_text"))
+    parts = pieces.where(is_part).withColumn("value", F.coalesce("value", _rejoined_fields())).groupBy(*keys)
+    sizes = parts.agg(F.sum("n_bytes").alias("n_bytes")).unionByName(whole.select(*keys, "n_bytes"))
     if too_large := sizes.where(F.col("n_bytes") > MAX_RECORD_BYTES).first():
         raise RecordTooLargeError(
             f"record {too_large.record_no} of {too_large.file_path} has {too_large.n_bytes} bytes; "
             f"no more than {MAX_RECORD_BYTES} can be read"
         )
     joined = F.array_join(F.sort_array(F.collect_list(F.struct("split", "line", "value"))).getField("value"), "\n")
-    fields = csv_fields(F.regexp_replace(joined, r"\A(?:\r?\n)++|\r\z", ""))
-    return records.agg(fields.alias("fields"), F.bool_or("has_text").alias("has_text")).where("has_text")
+    gathered = parts.agg(joined.alias("record")).select(*keys, _fields_of(F.col("record")).alias("fields"))
+    return whole.select(*keys, "fields").unionByName(materialize(gathered, "gathered-records"))
