@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from itertools import islice
 from typing import Protocol
 
 import numpy as np
@@ -32,6 +33,10 @@ ship_with_tasks(__name__)
 TREES_PER_REWRITE = 20
 # Every task hands in a whole histogram, which only this many rows make worthwhile.
 MIN_ROWS_PER_TASK = 15_000
+# A block holds the rows of so many Arrow batches, which repays the fixed cost of walking a tree.
+BATCHES_PER_BLOCK = 5
+# Trees share one pass over a block while their leaves cut it into no more regions than this.
+MAX_REGIONS = 512
 # What a histogram sums per leaf, input and bin.
 PULL, CURVATURE, ROWS = range(3)
 
@@ -104,7 +109,7 @@ class BlockCodec:
 
     def unpack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for packed in (value for batch in batches for value in batch["block"]):
-            block = np.frombuffer(packed.as_buffer(), self.dtype).copy()
+            block = np.frombuffer(bytearray(packed.as_buffer()), self.dtype)
             block["score"] += summed_leaves(self.pending_trees, self.inputs(block))
             yield block
 
@@ -268,7 +273,8 @@ def _upper_edges(rows: DataFrame, inputs: Sequence[str], n_bins: int) -> dict[st
 def _first_blocks(
     codec: BlockCodec, cut: Callable, start_score: float, batches: Iterable[pa.RecordBatch]
 ) -> Iterable[np.ndarray]:
-    return cut(codec.records(batch, start_score) for batch in batches)
+    chunks = (codec.records(batch, start_score) for batch in batches)
+    return cut(map(np.concatenate, iter(lambda: list(islice(chunks, BATCHES_PER_BLOCK)), [])))
 
 
 def _store_blocks(
@@ -283,23 +289,54 @@ def _leaf_histograms(
 ) -> list[np.ndarray]:
     """One scan: for each growing tree, the gradient sums by statistic, leaf, input and bin."""
     gradients = objective.gradients(blocks, codec)
-    shapes = [(tree.nodes, len(tree.leaves)) for tree in growing]
-    n_inputs = len(codec.upper_edges)
-    ends = np.cumsum([n_leaves for _, n_leaves in shapes])
+    trees, sizes = [tree.nodes for tree in growing], [len(tree.leaves) for tree in growing]
+    shape, starts = (3, sum(sizes), len(codec.upper_edges), n_bins), np.cumsum([0, *sizes[:-1]])
 
     def measure(batch: pa.RecordBatch) -> np.ndarray:
-        sums = np.zeros((3, ends[-1], n_inputs * n_bins))
+        sums = np.zeros(shape)
         for rows, statistics in map(gradients, codec.unpack([batch])):
             inputs = codec.inputs(rows)
-            cells = rows["bins"] + np.arange(n_inputs) * n_bins
-            weights = statistics.repeat(n_inputs, axis=1)
-            for (nodes, n_leaves), end in zip(shapes, ends, strict=True):
-                slots = (np.reshape(leaf_values(nodes, inputs), (-1, 1)) * n_inputs * n_bins + cells).ravel()
-                totals = sums[:, end - n_leaves : end]
-                for total, weight in zip(totals, weights, strict=False):
-                    total += np.bincount(slots, weight, total.size).reshape(total.shape)
-                if len(weights) == 1:
-                    totals[CURVATURE:] += np.bincount(slots, minlength=totals[PULL].size).reshape(n_leaves, -1)
+            leaves = (leaf_values(tree, inputs) for tree in trees)
+            for regions, leaves_of_regions in _regions(len(rows), leaves, sizes):
+                _add_histograms(sums, regions, leaves_of_regions, inputs.values(), statistics)
         return sums
 
-    return np.split(blocks.total(measure, (3, ends[-1], n_inputs, n_bins)), ends[:-1], axis=1)
+    return np.split(blocks.total(measure, shape), starts[1:], axis=1)
+
+
+def _regions(n_rows: int, leaves: Iterable[np.ndarray], sizes: Sequence[int]) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each group of trees: every row's region, and per region (row) its leaf in each of those trees (column).
+
+    A region is the rows that share their leaf in all trees of the group. Successive trees are much alike, so mostly all
+    form one group. Leaves are numbered through all trees, which have ``sizes`` of them.
+    """
+    undivided = np.zeros(n_rows, np.intp), np.zeros((1, 0), np.intp)
+    (regions, members), first_leaf = undivided, 0
+    for reached, n_leaves in zip(leaves, sizes, strict=True):
+        finer = regions * n_leaves + reached
+        if members.size and np.count_nonzero(np.bincount(finer)) > MAX_REGIONS:
+            yield regions, members
+            regions, members = undivided
+            finer = regions + reached
+        is_used = np.bincount(finer) > 0
+        coarser, leaf = np.divmod(np.flatnonzero(is_used), n_leaves)
+        regions, members = (is_used.cumsum() - 1).take(finer), np.column_stack([members[coarser], first_leaf + leaf])
+        first_leaf += n_leaves
+    yield regions, members
+
+
+def _add_histograms(
+    sums: np.ndarray, regions: np.ndarray, leaves: np.ndarray, inputs: Iterable[np.ndarray], statistics: np.ndarray
+) -> None:
+    """Sum the rows once by region, input and bin, and add each region to the ``leaves`` that it lies in."""
+    n_statistics, _, n_inputs, n_bins = sums.shape
+    by_region = np.empty((len(leaves), n_statistics, n_inputs, n_bins))
+    first_slots, n_slots = regions * n_bins, len(leaves) * n_bins
+    for index, bins in enumerate(inputs):
+        slots = first_slots + bins
+        for statistic, weights in enumerate(statistics):
+            by_region[:, statistic, index] = np.bincount(slots, weights, n_slots).reshape(-1, n_bins)
+        if len(statistics) == 1:
+            by_region[:, CURVATURE:, index] = np.bincount(slots, minlength=n_slots).reshape(-1, 1, n_bins)
+    for leaf in np.unique(leaves):
+        sums[:, leaf] += by_region[(leaves == leaf).any(axis=1)].sum(axis=0)

@@ -37,8 +37,8 @@ def leaf_values(tree: Tree, inputs: Mapping[str, np.ndarray]) -> np.ndarray:
         value, left, right = inputs[node.feature], reached(node.left_node), reached(node.right_node)
         # Arithmetic on narrow indexes is several times faster than choosing between them.
         if node.null_left:
-            return left + (value > node.threshold) * (right - left)
-        return right + (value <= node.threshold) * (left - right)
+            return left + (value > node.threshold).view(np.int8) * (right - left)
+        return right + (value <= node.threshold).view(np.int8) * (left - right)
 
     return np.array([node.leaf_value or 0 for node in tree]).take(reached(0))
 
