@@ -8,6 +8,7 @@ It also lets a very long list lie in many blocks: each of them borrows the list'
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -64,7 +65,7 @@ class LambdaRank:
             listed.join(F.broadcast(rows.sparkSession.createDataFrame(long_lists)), "list_id", "left")
             .withColumn("spread", F.col("count").isNotNull())
             .repartition("list_id", piece)
-            .sortWithinPartitions("list_id")
+            .sortWithinPartitions("list_id", "row_id")
         )
 
     @staticmethod
@@ -88,38 +89,68 @@ def lambda_gradients(block: np.ndarray, heads: np.ndarray, cutoff: int) -> tuple
 
     A pair belongs to the block that owns its lower-placed row, so over all blocks each counts once.
     """
+    rows = _with_borrowed(block, heads)
+    order, places = _ranking(rows, "score")
+    discount_at = np.append(1 / np.log2(np.arange(cutoff) + 2), 0.0)
+    places = np.minimum(places, cutoff).astype(np.min_scalar_type(cutoff))
+    lists = np.cumsum(places == 0) - 1
+    best_labels = rows["label"][_ranking(rows, "label")[0]]
+    ideal_dcg = np.bincount(lists, best_labels * discount_at[places])
+    worth = np.divide(1, ideal_dcg, out=np.zeros_like(ideal_dcg), where=ideal_dcg > 0)
+
+    # In order of place, the leaders at one place and all rows below them are two slices.
+    by_place = np.argsort(places, kind="stable")
+    order, lists, places = order[by_place], lists[by_place], places[by_place]
+    rows, owned = rows.take(order), order < len(block)
+    labels, half_scores = rows["label"].astype(float), rows["score"] / 2
+    discounts, half_worth = discount_at[places], worth[lists] * owned / 2
+    pull, curvature = np.zeros((2, len(rows)))
+    leading_label, leading_score = np.zeros((2, len(worth)))
+    for place, (start, end) in enumerate(pairwise(places.searchsorted(np.arange(cutoff + 1)))):
+        led, lower = lists[start:end], lists[end:]
+        leading_label[led], leading_score[led] = labels[start:end], half_scores[start:end]
+        lead = leading_label.take(lower) - labels[end:]
+        half_stake = np.abs(lead) * (discount_at[place] - discounts[end:]) * half_worth[end:]
+        # The chance that a pair is misordered is (1 - sign(lead) * margin) / 2.
+        margin = np.tanh(leading_score.take(lower) - half_scores[end:])
+        force, stiffness = half_stake * (np.sign(lead) - margin), half_stake * (1 - margin * margin) * 0.5
+        pull[end:] -= force
+        pull[start:end] += np.bincount(lower, force, len(worth))[led]
+        curvature[end:] += stiffness
+        curvature[start:end] += np.bincount(lower, stiffness, len(worth))[led]
+    return rows, np.vstack([pull, curvature, owned])
+
+
+def _with_borrowed(block: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """The block, followed by those heads of its lists that lie in other blocks."""
+    if not len(heads):
+        return block
     identity = ["list_id", "row_id"]
     borrowed = heads[np.isin(heads["list_id"], block["list_id"])]
     borrowed = borrowed[~np.isin(borrowed[identity], block[np.isin(block["row_id"], borrowed["row_id"])][identity])]
-    rows = np.concatenate([block, borrowed])
-    order, starts, places = _ranking(rows, "score")
-    best_labels = rows["label"][_ranking(rows, "label")[0]]
-    rows, owned = rows[order], order < len(block)
+    return np.concatenate([block, borrowed]) if len(borrowed) else block
 
-    discounts = np.where(places < cutoff, 1 / np.log2(places + 2), 0.0)
-    ideal_dcg = np.bincount(starts, best_labels * discounts)[starts]
-    labels, scores = rows["label"].astype(float), rows["score"].copy()
-    pull, curvature = np.zeros((2, len(rows)))
-    for leading_place in range(cutoff):
-        lower = np.flatnonzero(owned & (places > leading_place) & (ideal_dcg > 0))
-        leader = starts[lower] + leading_place
-        lead = labels[leader] - labels[lower]
-        stake = np.abs(lead) * (discounts[leader] - discounts[lower]) / ideal_dcg[lower]
-        misordered = (1 - np.tanh(np.sign(lead) * (scores[leader] - scores[lower]) / 2)) / 2
-        force, stiffness = np.sign(lead) * stake * misordered, stake * misordered * (1 - misordered)
-        pull[lower] -= force
-        pull += np.bincount(leader, force, len(rows))
-        curvature[lower] += stiffness
-        curvature += np.bincount(leader, stiffness, len(rows))
-    return rows, np.vstack([pull, curvature, owned])
+
+def _ranking(rows: np.ndarray, by: str) -> tuple[np.ndarray, np.ndarray]:
+    """The order by list, descending field and row, and in that order each row's place in its list from 0.
+
+    Blocks lie in order of list and row. They are ranked by sorting one integer per row, which is several times faster.
+    """
+    list_ids, row_ids, values = rows["list_id"].copy(), rows["row_id"].copy(), -rows[by]
+    positions, bits = np.arange(len(rows)), len(rows).bit_length()
+    ascends = np.where(list_ids[1:] == list_ids[:-1], row_ids[1:] >= row_ids[:-1], list_ids[1:] > list_ids[:-1])
+    if ascends.all() and 3 * bits < 64:
+        ranks = np.unique(values, return_inverse=True)[1]
+        order = np.sort((_list_starts(list_ids).cumsum() << bits | ranks) << bits | positions) & (1 << bits) - 1
+    else:
+        order = np.lexsort((row_ids, values, list_ids))
+    return order, positions - np.maximum.accumulate(positions * _list_starts(list_ids[order]))
 
 
-def _ranking(rows: np.ndarray, by: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The order by list and descending field, and in that order each row's list start and place from 0."""
-    order = np.lexsort((rows["row_id"], -rows[by], rows["list_id"]))
-    list_ids = rows["list_id"][order]
-    starts = list_ids.searchsorted(list_ids)
-    return order, starts, np.arange(len(rows)) - starts
+def _list_starts(list_ids: np.ndarray) -> np.ndarray:
+    starts = np.ones(len(list_ids), bool)
+    starts[1:] = list_ids[1:] != list_ids[:-1]
+    return starts
 
 
 def _heads(blocks: Iterable[np.ndarray], dtype: np.dtype, cutoff: int) -> np.ndarray:
@@ -127,7 +158,7 @@ def _heads(blocks: Iterable[np.ndarray], dtype: np.dtype, cutoff: int) -> np.nda
     heads = np.zeros(0, dtype)
     for block in blocks:
         rows = np.concatenate([heads, block[block["spread"]]])
-        leading = [order[places < cutoff] for order, _, places in (_ranking(rows, by) for by in ("score", "label"))]
+        leading = [order[places < cutoff] for order, places in (_ranking(rows, by) for by in ("score", "label"))]
         heads = rows[np.union1d(*leading)]
     return heads
 
